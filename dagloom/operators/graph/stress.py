@@ -1,0 +1,60 @@
+"""Placing one small graph in the plane. This runs inside Spark tasks and needs only NumPy and Arrow."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+_PIVOTS = 50
+_MAX_STEPS = 100
+# Refinement ends with the step that lowers the stress by less than this share.
+_MIN_IMPROVEMENT = 1e-3
+
+
+def place_graph(nodes: pa.Table, edges: pa.Table) -> pa.Table:
+    """Append ``x`` and ``y`` to ``nodes``, centred on the origin, with an edge about one unit long."""
+    nodes = nodes.sort_by("node")
+    names = nodes["node"].to_numpy()
+    ends = [np.searchsorted(names, edges[end].to_numpy()) for end in ("src", "dst")]
+    points = _positions(_distances(len(names), *ends)) if len(names) > 1 else np.zeros((len(names), 2))
+    return nodes.append_column("x", pa.array(points[:, 0])).append_column("y", pa.array(points[:, 1]))
+
+
+def _distances(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Hops between all nodes, ignoring direction. Separate parts lie one hop beyond the diameter."""
+    hops = np.full((count, count), count, dtype=np.min_scalar_type(2 * count))
+    hops[src, dst] = hops[dst, src] = 1
+    np.fill_diagonal(hops, 0)
+    for middle in np.flatnonzero((hops == 1).sum(axis=0) > 1):
+        np.minimum(hops, hops[middle, :, None] + hops[middle], out=hops)
+    apart = hops == count
+    hops[apart] = hops[~apart].max() + 1
+    return hops.astype(np.float64)
+
+
+def _positions(distances: np.ndarray) -> np.ndarray:
+    """Minimize the Kamada-Kawai energy by stress majorization (Gansner, Koren and North, 2004)."""
+    pull = np.divide(1.0, distances, out=np.zeros_like(distances), where=distances > 0)
+    weights = pull**2
+    solver = np.linalg.inv(np.diag(weights.sum(axis=1)) - weights + 1.0)
+    points, stress_before = _first_guess(distances), np.inf
+    for _ in range(_MAX_STEPS):
+        x, y = points.T
+        gaps = np.sqrt((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2)
+        stress = (weights * (gaps - distances) ** 2).sum()
+        if stress >= (1 - _MIN_IMPROVEMENT) * stress_before:
+            break
+        stress_before = stress
+        push = pull / np.maximum(gaps, 1e-9)
+        points = solver @ (push.sum(axis=1)[:, None] * points - push @ points)
+    return points
+
+
+def _first_guess(distances: np.ndarray) -> np.ndarray:
+    """Pivot scaling (Brandes and Pich, 2006), shaken a little so that interchangeable nodes can part."""
+    random = np.random.default_rng(0)
+    squares = distances[:, random.permutation(len(distances))[:_PIVOTS]] ** 2
+    centred = squares - squares.mean(axis=0) - squares.mean(axis=1)[:, None] + squares.mean()
+    axes, strengths, _ = np.linalg.svd(centred, full_matrices=False)
+    points = axes[:, :2] * np.sqrt(strengths[:2])
+    return points * (distances.max() / np.ptp(points)) + random.normal(scale=0.1, size=points.shape)
