@@ -30,7 +30,7 @@ def optimize_workspace(spark: SparkSession, data_dir: str, output_dir: str | Non
         release.write("variable_errors", variable_errors(scanned_variables(scanned)))
         release.write("untargeted_scripts", scanned.where("target IS NULL").select("path"))
         dependencies = release.write("dependencies", lineage.dependency_table(scanned, tables.catalog))
-        states = release.write("edge_states", edge_states(graph_edges(dependencies)))
+        states = release.write("edge_states", edge_states(graph_edges(dependencies, home="path")).drop("home"))
         release.write("cyclic_edges", states.where("state = 'cyclic'").select("src", "dst"))
         graph_files.write_graph(states, states.where("state <> 'redundant'"), f"{release.folder}/graph")
         release.report("counts", reduction_counts(states))

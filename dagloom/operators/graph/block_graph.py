@@ -1,0 +1,157 @@
+"""What one task can tell about a bounded block of edges. This needs only NumPy and Arrow.
+
+A block is an Arrow table of ``src`` and ``dst``, with the degrees that both have in the whole graph.
+Comparing those with its own shows the block its *entries*, where other blocks' edges arrive, and
+its *exits*, where they leave. A block without degrees stands alone. Each public function returns
+new columns for the block's edges.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+DEGREE_COLUMNS = ("src_in_degree", "dst_in_degree", "src_out_degree", "dst_out_degree")
+
+# The length of a path that can circle forever. Twice this value still fits a bigint.
+UNBOUNDED = 2**61
+
+_NONE, _SEVERAL = -1, -2
+
+
+def find_cycles(edges: pa.Table) -> dict:
+    """``leader`` names the cyclic group of an edge. It is ``open`` if a cycle could close elsewhere."""
+    block = _Block(edges)
+    through = block.between(block.entries, block.exits)
+    leaders = block.names.take(pa.array(block.leader[block.src], mask=~block.cyclic))
+    return {"leader": leaders, "open": through, "needed": through}
+
+
+def judge_edges(edges: pa.Table) -> dict:
+    """``state`` is final unless the edge is ``open``: a cycle or detour of it could involve other blocks.
+
+    The ``needed`` edges of all blocks hold every path that matters to an open edge that is ``asked``.
+    """
+    block = _Block(edges)
+    src, dst = block.src, block.dst
+    state = np.where(block.cyclic, 2, block.implied())
+
+    # An edge from an entry to an exit may yet turn out cyclic, so a detour cannot be trusted beyond it.
+    through = block.between(block.entries, block.exits)
+    way_out = _spread(block.marked(block.exits, src[through]), dst[block.upward], src[block.upward])[src]
+    way_in = _spread(block.marked(block.entries, dst[through]), src[block.downward], dst[block.downward])[dst]
+    is_open = edges["asked"].to_numpy() & (way_out != _NONE) & (way_out != dst) & (way_in != _NONE) & (way_in != src)
+
+    shared = block.entries | block.exits
+    needed = block.between(block.marked(shared, src[is_open]), block.marked(shared, dst[is_open]))
+    return {"state": pa.array(["kept", "redundant", "cyclic"]).take(state), "open": is_open, "needed": needed}
+
+
+def longest_paths(edges: pa.Table) -> dict:
+    """``length`` of the heaviest path that ends with each edge, given a ``head_start`` for its ``src``.
+
+    Other blocks depend on the ``needed`` edges.
+    """
+    block = _Block(edges)
+    starts = np.zeros(len(block.leader), np.int64)
+    starts[block.src] = edges["head_start"].to_numpy()
+    starts[block.src[block.cyclic]] = UNBOUNDED
+    weights, best = edges["weight"].to_numpy(), starts.tolist()
+    for src, dst, weight in zip(*(column[block.downward].tolist() for column in (block.src, block.dst, weights))):
+        best[dst] = max(best[dst], min(best[src] + weight, UNBOUNDED))
+    length = np.minimum(np.array(best)[block.src] + weights, UNBOUNDED)
+    return {"length": length, "needed": block.reaching(block.exits)[block.dst]}
+
+
+class _Block:
+    """A block with its nodes numbered so that every edge on no cycle leads to a smaller number."""
+
+    def __init__(self, edges: pa.Table) -> None:
+        ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].cast(edges["src"].type).chunks])
+        _, first_mention, codes = np.unique(_codes(ends), return_index=True, return_inverse=True)
+        order, leaders = _strong_components(*np.split(codes, 2), len(first_mention))
+        number, mentions = np.argsort(order), first_mention[order]
+        self.names = ends.take(mentions)
+        self.leader = number[leaders]
+        self.src, self.dst = np.split(number[codes], 2)
+        self.cyclic = self.leader[self.src] == self.leader[self.dst]
+
+        # The edges on no cycle, from the sinks up and from the sources down.
+        by_depth = np.lexsort((-self.dst, self.src))
+        self.upward = by_depth[~self.cyclic[by_depth]]
+        self.downward = self.upward[::-1]
+
+        self.entries = self.exits = np.zeros(len(order), bool)
+        if DEGREE_COLUMNS[0] in edges.column_names:
+            in_degree, out_degree = np.stack([edges[name] for name in DEGREE_COLUMNS]).reshape(2, -1)[:, mentions]
+            self.entries = in_degree > np.bincount(self.dst, minlength=len(order))
+            self.exits = out_degree > np.bincount(self.src, minlength=len(order))
+
+    @staticmethod
+    def marked(marks: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """``marks`` with these ``nodes`` marked as well."""
+        return marks | (np.bincount(nodes, minlength=len(marks)) > 0)
+
+    def reaching(self, marks: np.ndarray) -> np.ndarray:
+        """The marked nodes and all that reach one."""
+        return self._flood(marks, self.dst[self.upward], self.src[self.upward])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which edges lie on a path from one of the marked ``starts`` to one of the marked ``ends``."""
+        reached = self._flood(starts, self.src[self.downward], self.dst[self.downward])
+        return reached[self.src] & self.reaching(ends)[self.dst]
+
+    def implied(self) -> np.ndarray:
+        """Which edges a longer path implies. Bit ``k`` of a node's set stands for the node ``k`` below it."""
+        below, implied = [1] * len(self.leader), np.zeros(len(self.src), bool)
+        for edge, src, dst in zip(self.upward.tolist(), self.src[self.upward].tolist(), self.dst[self.upward].tolist()):
+            if below[src] >> (src - dst) & 1:
+                implied[edge] = True
+            else:
+                below[src] |= below[dst] << (src - dst)
+        return implied
+
+    def _flood(self, marks: np.ndarray, senders: np.ndarray, receivers: np.ndarray) -> np.ndarray:
+        groups = self.marked(np.zeros_like(marks), self.leader[marks])
+        return _spread(groups, self.leader[senders], self.leader[receivers])[self.leader] != _NONE
+
+
+def _spread(marks: np.ndarray, senders: np.ndarray, receivers: np.ndarray) -> np.ndarray:
+    """For each node the one marked node that it hears of, ``_NONE`` or ``_SEVERAL``."""
+    heard = np.where(marks, np.arange(len(marks)), _NONE).tolist()
+    if marks.any():
+        for sender, receiver in zip(senders.tolist(), receivers.tolist()):
+            if heard[sender] not in (_NONE, heard[receiver]):
+                heard[receiver] = heard[sender] if heard[receiver] == _NONE else _SEVERAL
+    return np.array(heard)
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    """Integers that are equal exactly where the values are."""
+    if not pa.types.is_struct(values.type):
+        return values.dictionary_encode().indices.to_numpy()
+    return np.unique(np.column_stack([_codes(field) for field in values.flatten()]), axis=0, return_inverse=True)[1]
+
+
+def _strong_components(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    """All nodes, group by group with sinks first, and the leader of each one's group (Sharir, 1981)."""
+    backwards = [node for node, _ in _depth_first(dst, src, count, range(count))]
+    return np.array(list(_depth_first(src, dst, count, reversed(backwards)))).T
+
+
+def _depth_first(src: np.ndarray, dst: np.ndarray, count: int, roots: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Each node with the root that it was found from, as the search leaves it."""
+    untried: list[list[int]] = [[] for _ in range(count)]
+    for node, successor in zip(src.tolist(), dst.tolist()):
+        untried[node].append(successor)
+    seen = [False] * count
+    for root in roots:
+        path, seen[root] = [] if seen[root] else [root], True
+        while path:
+            if not (successors := untried[path[-1]]):
+                yield path.pop(), root
+            elif not seen[successor := successors.pop()]:
+                seen[successor] = True
+                path.append(successor)

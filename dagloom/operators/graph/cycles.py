@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.errors import CyclicGraphError
+from dagloom.operators.graph.block_graph import find_cycles
+from dagloom.operators.graph.blocks import settle_in_blocks
 from dagloom.operators.graph.components import described_groups
 from dagloom.operators.graph.edges import edge_endpoints, graph_nodes, node_degrees, reversed_edges
 from dagloom.operators.graph.frontier import greatest_upstream
@@ -23,13 +25,9 @@ _NODES_NAMED_IN_ERRORS = 10
 
 def cycle_leaders(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` for every node on a cycle. Nodes that reach each other share a leader."""
-    settled = []
-    core = _trimmed(materialize(edges))
-    while (routes := index_routes(core, CONNECTED)) is None:
-        members, rest = _split_by_colour(core)
-        settled.append(members)
-        core = _trimmed(materialize(rest))
-    return materialize(union_all([*settled, _leaders_from(routes)]))
+    verdict = {"leader": edges.schema.toNullable()["src"].dataType}
+    judged = settle_in_blocks(edges, find_cycles, verdict, leaders_by_joins)
+    return judged.where("leader IS NOT NULL").selectExpr("src AS node", "leader").distinct()
 
 
 def cycle_nodes(edges: DataFrame) -> DataFrame:
@@ -42,11 +40,19 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     return described_groups(cycle_leaders(edges))
 
 
-def mark_cyclic_edges(edges: DataFrame) -> DataFrame:
-    """Add ``on_cycle``: whether a path leads from the edge's ``dst`` back to its ``src``."""
-    edges = materialize(edges)
-    marked = edge_endpoints(edges, cycle_leaders(edges))
-    return materialize(marked.selectExpr(*edges.columns, "coalesce(src_leader = dst_leader, false) AS on_cycle"))
+def leaders_by_joins(edges: DataFrame) -> DataFrame:
+    """``(src, dst, leader)``: the leader of the cyclic group that holds each edge, or null.
+
+    This is the way for graphs without locality. ``edges`` should be cheap to scan.
+    """
+    settled = []
+    core = _trimmed(edges)
+    while (routes := index_routes(core, CONNECTED)) is None:
+        members, rest = _split_by_colour(core)
+        settled.append(members)
+        core = _trimmed(materialize(rest))
+    leaders = materialize(union_all([*settled, _leaders_from(routes)]))
+    return edge_endpoints(edges, leaders).selectExpr("src", "dst", "if(src_leader = dst_leader, src_leader, NULL) AS leader")
 
 
 def refuse_cycles(nodes_on_cycles: DataFrame) -> None:

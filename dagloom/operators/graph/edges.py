@@ -20,9 +20,15 @@ def proper_links(links: DataFrame) -> DataFrame:
     return links.where("src <> dst")
 
 
-def graph_edges(links: DataFrame) -> DataFrame:
-    """The distinct ``(src, dst)`` pairs of a listing, without null ends and self-loops."""
-    return proper_links(links).select("src", "dst").distinct()
+def graph_edges(links: DataFrame, home: str | None = None) -> DataFrame:
+    """The distinct ``(src, dst)`` pairs of a listing, without null ends and self-loops.
+
+    ``home`` names a column that sorts related links next to each other, such as the path of the script
+    they come from. Its least value per edge is kept as the column ``home``, which speeds up later steps.
+    """
+    if home is None:
+        return proper_links(links).select("src", "dst").distinct()
+    return proper_links(links).groupBy("src", "dst").agg(F.min(home).alias("home"))
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Building the routes of a whole graph in a number of passes that grows with the log of its depth.
 
-Nodes are ranked by degree and then at random. Each node, as a *peak*, labels what it reaches and
-what reaches it without passing a higher node. The highest node of any path has then labelled
+Nodes are ranked by their degrees and then at random. Each node, as a *peak*, labels what it reaches
+and what reaches it without passing a higher node. The highest node of any path has then labelled
 both its ends, which makes the labels a two-hop cover (Cohen, Halperin, Kaplan and Zwick, 2002).
 Hubs rank highest, so nothing is ever joined *through* a hub; on a chain, random ranks leave each
-node about ``2 ln n`` labels. A pass extends labels by other labels, so their reach multiplies.
+node about ``2 ln n`` labels. A pass extends the fresh labels by all labels, which doubles their reach.
 
 Labels that a higher peak makes needless are pruned as in Akiba, Iwata and Yoshida (2013). In a
 graph that mixes well the labels explode nonetheless. That is noticed before the join that would
@@ -35,6 +35,8 @@ FREE_JOIN_ROWS = 20_000_000
 STEADY_JOIN_ROWS_PER_EDGE = 2_000
 EXPLOSIVE_JOIN_ROWS_PER_EDGE = 100
 
+# Up to this many fresh labels are broadcast.
+_MAX_BROADCAST_LABELS = 200_000
 # Between these sizes a partitioned hash join beats both a broadcast and a sort, and fits in memory.
 _HASH_JOIN_MIN_ROWS = 30_000
 _HASH_JOIN_MAX_PARTITION_ROWS = 1_000_000
@@ -71,7 +73,8 @@ def index_routes(edges: DataFrame, measure: Measure) -> Routes | None:
 
 def _edge_labels(edges: DataFrame, measure: Measure) -> DataFrame:
     """Each edge as a label of its higher end, or of both ends if they rank alike."""
-    tiers = node_degrees(edges).selectExpr("node", "int(log2(degree) / 2) AS tier").where("tier > 0")
+    tier = "int(log2((in_degree + 1D) * (out_degree + 1))) - 1 AS tier"
+    tiers = node_degrees(edges).selectExpr("node", tier).where("tier > 0")
     ranked = edge_endpoints(edges, tiers).selectExpr(
         "src AS peak",
         "shiftleft(coalesce(src_tier, 0), 24) + shiftrightunsigned(hash(src), 8) AS peak_rank",
@@ -79,9 +82,8 @@ def _edge_labels(edges: DataFrame, measure: Measure) -> DataFrame:
         "shiftleft(coalesce(dst_tier, 0), 24) + shiftrightunsigned(hash(dst), 8) AS node_rank",
         "true AS forward",
         f"{measure.edge} AS cost",
-        "true AS fresh",
     )
-    return _from_both_ends(ranked).toDF(*ranked.columns).where("peak_rank >= node_rank")
+    return _from_both_ends(ranked).toDF(*ranked.columns).where("peak_rank >= node_rank").selectExpr("*", "true AS fresh")
 
 
 def _from_both_ends(labels: DataFrame) -> DataFrame:
@@ -90,21 +92,25 @@ def _from_both_ends(labels: DataFrame) -> DataFrame:
         "stack(2, peak, peak_rank, node, node_rank, forward, node, node_rank, peak, peak_rank, NOT forward)"
         " AS (node, start_rank, next, next_rank, forward)",
         "cost AS step_cost",
-        "fresh AS step_fresh",
     )
 
 
 def _extensions(labels: ScratchTable, measure: Measure) -> DataFrame:
-    """Labels prolonged by one step that stays below their peak, skipping what was tried before."""
+    """The fresh labels prolonged by one step that stays below their peak."""
     cost = f"if(forward, {measure.chained('cost', 'step_cost')}, {measure.chained('step_cost', 'cost')})"
     if measure.loop:
         cost = f"if(next = peak, {measure.loop}, {cost})"
     partitions = int(labels.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashable = _HASH_JOIN_MIN_ROWS < labels.count < partitions * _HASH_JOIN_MAX_PARTITION_ROWS
+    fresh = labels.rows.where("fresh")
+    if measure.fixed_width and labels.totals["fresh"] <= _MAX_BROADCAST_LABELS:
+        fresh = F.broadcast(fresh)
+    elif hashable:
+        fresh = fresh.hint("shuffle_hash")
     return (
         _from_both_ends(labels.rows)
-        .join(labels.rows.hint("shuffle_hash") if hashable else labels.rows, ["node", "forward"])
-        .where("next_rank <= peak_rank AND (fresh OR step_fresh)")
+        .join(fresh, ["node", "forward"])
+        .where("next_rank <= peak_rank")
         .selectExpr("peak", "peak_rank", "next AS node", "next_rank AS node_rank", "forward", f"{cost} AS cost")
     )
 

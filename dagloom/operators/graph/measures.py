@@ -12,8 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The length of a path that can circle forever. Twice this value still fits a bigint.
-UNBOUNDED = 2**61
+from dagloom.operators.graph.block_graph import UNBOUNDED
 
 
 @dataclass(frozen=True)
@@ -25,6 +24,8 @@ class Measure:
     prefer_greater: bool = False
     loop: str | None = None
     """The cost of a path that ends where it began, if it is not simply the chained cost."""
+    fixed_width: bool = True
+    """Whether every cost takes the same few bytes, so that a number of rows bounds a table's size."""
 
     def chained(self, first: str, second: str) -> str:
         """The cost of following the path ``first`` and then the path ``second``."""
@@ -66,4 +67,5 @@ INDIRECT = Measure(edge="false", chain="true", prefer_greater=True)
 ITINERARY = Measure(
     edge="named_struct('hops', 1, 'nodes', array(dst))",
     chain="named_struct('hops', {first}.hops + {second}.hops, 'nodes', concat({first}.nodes, {second}.nodes))",
+    fixed_width=False,
 )

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from dagloom.operators.graph.cycles import cycle_groups, cycle_leaders, mark_cyclic_edges, refuse_cycles
+from dagloom.operators.graph.block_graph import judge_edges
+from dagloom.operators.graph.blocks import settle_in_blocks
+from dagloom.operators.graph.cycles import cycle_groups, leaders_by_joins, refuse_cycles
 from dagloom.operators.graph.edges import edge_endpoints
 from dagloom.operators.graph.measures import INDIRECT, ITINERARY
 from dagloom.operators.graph.paths import best_paths
@@ -17,7 +20,7 @@ from dagloom.scratch import materialize, save
 
 
 def edge_states(edges: DataFrame, strict: bool = False) -> DataFrame:
-    """``(src, dst, state)`` for every edge, where the state is one of:
+    """Add each edge's ``state``, which is one of:
 
     * ``cyclic``: a path leads back from ``dst`` to ``src``;
     * ``redundant``: a path of two or more non-cyclic edges leads from ``src`` to ``dst``;
@@ -25,25 +28,24 @@ def edge_states(edges: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a cycle raises ``CyclicGraphError``.
     """
-    marked = mark_cyclic_edges(edges)
+    states = settle_in_blocks(edges, judge_edges, {"state": StringType()}, states_by_joins)
     if strict:
-        refuse_cycles(marked.where("on_cycle").select("src"))
-    return _states_of(marked)
+        refuse_cycles(states.where("state = 'cyclic'").select("src"))
+    return states
 
 
-def acyclic_edge_states(edges: DataFrame) -> DataFrame:
-    """``edge_states`` for edges that are known to form no cycle and are cheap to scan."""
-    return best_paths(edges, edges, INDIRECT).selectExpr("src", "dst", "if(cost, 'redundant', 'kept') AS state")
-
-
-def remaining_edges(states: DataFrame) -> DataFrame:
-    """``(src, dst, on_cycle)`` for the edges of ``edge_states`` that are not redundant."""
-    return states.where("state <> 'redundant'").selectExpr("src", "dst", "state = 'cyclic' AS on_cycle")
+def states_by_joins(edges: DataFrame) -> DataFrame:
+    """``(src, dst, state)`` for a graph without locality. ``edges`` should be cheap to scan."""
+    marked = materialize(leaders_by_joins(edges).selectExpr("src", "dst", "leader IS NOT NULL AS on_cycle"))
+    acyclic = marked.where("NOT on_cycle").select("src", "dst")
+    judged = best_paths(acyclic, acyclic, INDIRECT).selectExpr("src", "dst", "if(cost, 'redundant', 'kept') AS state")
+    return materialize(judged.union(marked.where("on_cycle").selectExpr("src", "dst", "'cyclic'")))
 
 
 def transitive_reduction(edges: DataFrame, strict: bool = False) -> DataFrame:
     """``(src, dst, on_cycle)``: the edges that stay. Nodes and reachability do not change."""
-    return remaining_edges(edge_states(edges, strict))
+    staying = edge_states(edges, strict).where("state <> 'redundant'")
+    return staying.selectExpr("src", "dst", "state = 'cyclic' AS on_cycle")
 
 
 def reduction_counts(states: DataFrame) -> DataFrame:
@@ -58,8 +60,9 @@ def reduction_counts(states: DataFrame) -> DataFrame:
 
 def redundant_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops, detour)``: each dropped edge with the shortest chain of kept edges that implies it."""
-    states = materialize(edge_states(edges))
-    detours = best_paths(states.where("state = 'kept'"), states.where("state = 'redundant'"), ITINERARY)
+    states = edge_states(edges)
+    kept, dropped = (states.where(F.col("state") == state).select("src", "dst") for state in ("kept", "redundant"))
+    detours = best_paths(kept, dropped, ITINERARY)
     return detours.selectExpr("src", "dst", "cost.hops AS hops", "concat(array(src), cost.nodes) AS detour")
 
 
@@ -69,34 +72,22 @@ def condensed_reduction(edges: DataFrame) -> DataFrame:
     A unit is named after its smallest node; ``edge_count`` counts the edges behind a link.
     """
     edges = materialize(edges)
-    units = edge_endpoints(edges, cycle_groups(edges).select("node", "group_id")).selectExpr(
+    units = edge_endpoints(edges, materialize(cycle_groups(edges).select("node", "group_id"))).selectExpr(
         "coalesce(src_group_id, src) AS src", "coalesce(dst_group_id, dst) AS dst"
     )
-    links = materialize(units.where("src <> dst").groupBy("src", "dst").agg(F.expr("count(1) AS edge_count")))
-    kept = links.join(acyclic_edge_states(links).where("state = 'kept'"), ["src", "dst"], "left_semi")
-    return kept.selectExpr("src AS src_unit", "dst AS dst_unit", "edge_count")
+    links = units.where("src <> dst").groupBy("src", "dst").agg(F.expr("count(1) AS edge_count"))
+    return edge_states(links).where("state = 'kept'").selectExpr("src AS src_unit", "dst AS dst_unit", "edge_count")
 
 
 def state_changes(states: DataFrame, edges: DataFrame) -> DataFrame:
     """``(src, dst, old_state, new_state)``: what adding ``edges`` changes in stored ``edge_states``.
 
-    A new edge was ``absent`` before. Redundant edges add no reachability, so they are left out of
-    the search for cycles, and they are judged again only if a new cycle swallows a kept edge.
+    A new edge was ``absent`` before. It can change the state of edges far away, so all are judged again.
     """
-    added = edges.join(states, ["src", "dst"], "left_anti").selectExpr("src", "dst", "'absent' AS old_state")
-    graph = materialize(added.union(states.select("src", "dst", "state")))
-    leaders = cycle_leaders(graph.where("old_state <> 'redundant'"))
-    marked = save(
-        edge_endpoints(graph, leaders).selectExpr(
-            "src", "dst", "old_state", "coalesce(src_leader = dst_leader, false) AS on_cycle"
-        ),
-        swallowed="count_if(on_cycle AND old_state = 'kept')",
+    both = states.select("src", "dst", "state").union(edges.selectExpr("src", "dst", "NULL"))
+    graph = save(
+        both.groupBy("src", "dst").agg(F.expr("coalesce(max(state), 'absent') AS old_state")),
+        added="count_if(old_state = 'absent')",
     )
-    in_doubt = marked.rows if marked.totals["swallowed"] else marked.rows.where("old_state <> 'redundant'")
-    judged = in_doubt.join(_states_of(in_doubt), ["src", "dst"])
+    judged = edge_states(graph.rows) if graph.totals["added"] else graph.rows.selectExpr("*", "old_state AS state")
     return judged.where("state <> old_state").selectExpr("src", "dst", "old_state", "state AS new_state")
-
-
-def _states_of(marked: DataFrame) -> DataFrame:
-    cyclic = marked.where("on_cycle").selectExpr("src", "dst", "'cyclic' AS state")
-    return acyclic_edge_states(marked.where("NOT on_cycle").select("src", "dst")).union(cyclic)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.exports import current_scripts, newest_revisions
-from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.graph.paths import hops_from
 from dagloom.operators.graph.waves import execution_waves
-from dagloom.operators.lineage import scan_corpus
+from dagloom.operators.lineage import edges_of_reads, scan_corpus
 from dagloom.operators.references import scan_scripts
 from dagloom.operators.skew import running_total, split_join
 from dagloom.operators.upstreams import distinct_reads, real_objects
@@ -33,7 +32,7 @@ def change_impact(scripts: DataFrame, revisions: DataFrame, catalog: DataFrame,
     """
     reads = materialize(distinct_reads(scan_corpus(_versions(scripts, revisions), rules), catalog))
     changed = _drift(reads).where("target IS NOT NULL").selectExpr("target AS node").distinct()
-    edges = materialize(graph_edges(reads.where("after").selectExpr("object AS src", "target AS dst")))
+    edges = materialize(edges_of_reads(reads.where("after")))
     affected = materialize(hops_from(edges, changed))
     waves = execution_waves(split_join(edges, affected.selectExpr("node AS src"), "src", "left_semi"))
     return affected.join(waves.withColumn("linked", F.lit(True)), "node", "left").selectExpr(

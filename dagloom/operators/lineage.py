@@ -41,8 +41,13 @@ def script_inputs(scanned: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def table_graph(scanned: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The distinct ``(src, dst)`` dependencies of the scripts that have a target."""
-    return graph_edges(distinct_reads(scanned, catalog).selectExpr("object AS src", "target AS dst"))
+    """``(src, dst, home)``: the distinct dependencies of the scripts that have a target."""
+    return edges_of_reads(distinct_reads(scanned, catalog))
+
+
+def edges_of_reads(reads: DataFrame) -> DataFrame:
+    """The graph of ``(path, object, target)`` rows. An edge is at home with the script that gives it."""
+    return graph_edges(reads.selectExpr("path", "object AS src", "target AS dst"), home="path")
 
 
 def minimal_dependencies(
@@ -77,7 +82,7 @@ def script_run_order(scanned: DataFrame, catalog: DataFrame) -> DataFrame:
     scanned = materialize(scanned.select("path", "target", "refs"))
     built = scanned.selectExpr("target AS object").distinct()
     inputs = materialize(split_join(script_inputs(scanned, catalog), built, "object", "left_semi"))
-    ready = execution_waves(graph_edges(inputs.selectExpr("object AS src", "target AS dst")))
+    ready = execution_waves(edges_of_reads(inputs))
     waits = (
         split_join(inputs, ready.selectExpr("node AS object", "wave", "wave IS NULL AS blocked"), "object", "left")
         .groupBy("path")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.cycles import cycle_nodes
-from dagloom.operators.graph.edges import graph_edges, node_degrees
-from dagloom.operators.graph.reduction import acyclic_edge_states
+from dagloom.operators.graph.edges import node_degrees, proper_links
+from dagloom.operators.graph.reduction import edge_states
 from dagloom.operators.skew import split_join
 from dagloom.operators.upstreams import distinct_reads
 from dagloom.scratch import materialize
@@ -44,11 +43,11 @@ class ListedWorkflows:
             scanned.selectExpr("path", "target", "refs", "exists(variables, v -> v.status <> 'ok') AS faulty")
         )
         self._reads = distinct_reads(self._scripts, catalog)
-        self._edges = materialize(
-            graph_edges(
-                split_join(self._lists, self._reads.where("target IS NOT NULL"), "path").selectExpr(
-                    "struct(workflow_id, object AS name) AS src", "struct(workflow_id, target AS name) AS dst"
-                )
+        links = proper_links(self._reads.selectExpr("path", "object AS src", "target AS dst"))
+        edges = split_join(self._lists, links, "path").select("workflow_id", "src", "dst").distinct()
+        self._states = edge_states(
+            edges.selectExpr(
+                "struct(workflow_id, src AS name) AS src", "struct(workflow_id, dst AS name) AS dst", "workflow_id AS home"
             )
         )
 
@@ -67,11 +66,11 @@ class ListedWorkflows:
             )
         )
         sizes = (
-            node_degrees(self._edges)
+            node_degrees(self._states)
             .groupBy(F.col("node.workflow_id").alias("workflow_id"))
             .agg(F.expr("count(1) AS node_count"), F.expr("sum(out_degree) AS edge_count"))
         )
-        cyclic = cycle_nodes(self._edges).selectExpr("node.workflow_id", "true AS cyclic").distinct()
+        cyclic = self._states.where("state = 'cyclic'").selectExpr("src.workflow_id", "true AS cyclic").distinct()
         return (
             defects.join(sizes, "workflow_id", "left")
             .join(cyclic, "workflow_id", "left")
@@ -81,10 +80,8 @@ class ListedWorkflows:
 
     def reduced_edges(self, verdicts: DataFrame) -> DataFrame:
         """``(workflow_id, src, dst)``: the transitive reduction of every workflow that ``verdicts`` accepts."""
-        edges = self._edges.selectExpr("*", "src.workflow_id")
-        accepted = split_join(edges, verdicts.where("accepted"), "workflow_id", "left_semi")
-        kept = acyclic_edge_states(materialize(accepted.select("src", "dst"))).where("state = 'kept'")
-        return kept.selectExpr("src.workflow_id", "src.name AS src", "dst.name AS dst")
+        kept = self._states.where("state = 'kept'").selectExpr("src.workflow_id", "src.name AS src", "dst.name AS dst")
+        return split_join(kept, verdicts.where("accepted"), "workflow_id", "left_semi")
 
 
 def refusals(verdicts: DataFrame) -> DataFrame:

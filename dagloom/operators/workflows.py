@@ -1,7 +1,7 @@
 """Questions about each workflow's own task graph.
 
-Workflows are never gathered one per task: their inner edges form one graph of separate parts,
-which the graph operators handle in one go, however large a single workflow is.
+Workflows are never gathered one per task. Their inner edges form one graph of separate parts, whose
+blocks hold many small workflows or a piece of a large one.
 """
 
 from __future__ import annotations
@@ -9,26 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.cycles import mark_cyclic_edges
 from dagloom.operators.graph.edges import edge_endpoints, graph_edges
 from dagloom.operators.graph.layout import layout
-from dagloom.operators.graph.measures import HEAVIEST
 from dagloom.operators.graph.reduction import edge_states
-from dagloom.operators.graph.waves import LongestPaths
+from dagloom.operators.graph.waves import longest_arrivals
 from dagloom.operators.skew import split_join
 from dagloom.scratch import materialize
 
 
-def inner_edges(tasks: DataFrame, links: DataFrame) -> DataFrame:
-    """``(src, dst, workflow_id)``: the distinct links between two tasks of the same workflow."""
-    inner = _with_workflows(tasks, links).where("src_workflow_id = dst_workflow_id")
-    return inner.selectExpr("src", "dst", "src_workflow_id AS workflow_id")
+def inner_edges(tasks: DataFrame, links: DataFrame, *columns: str) -> DataFrame:
+    """``(src, dst, home)``: the distinct links between two tasks of one workflow, which is their home.
+
+    Further ``columns`` of the tasks are added for both ends, as in ``edge_endpoints``.
+    """
+    inner = _between_tasks(tasks, links, *columns).where("src_workflow_id = dst_workflow_id")
+    return inner.withColumnRenamed("src_workflow_id", "home").drop("dst_workflow_id")
 
 
 def inner_edge_states(tasks: DataFrame, links: DataFrame) -> DataFrame:
     """``(src, dst, workflow_id, state)``: the ``inner_edges``, each judged within its workflow alone."""
-    edges = materialize(inner_edges(tasks, links))
-    return edges.join(edge_states(edges), ["src", "dst"])
+    return edge_states(inner_edges(tasks, links)).withColumnRenamed("home", "workflow_id")
 
 
 def workflow_summary(tasks: DataFrame, links: DataFrame) -> DataFrame:
@@ -36,16 +36,16 @@ def workflow_summary(tasks: DataFrame, links: DataFrame) -> DataFrame:
 
     ``wave_count`` and ``max_width`` are null for a ``cyclic`` workflow.
     """
-    edges = mark_cyclic_edges(inner_edges(tasks, links))
-    paths = LongestPaths(edges.where("NOT on_cycle"))
-    edge_counts = (
-        edges.join(paths.along_edges(), ["src", "dst"], "left")
-        .groupBy("workflow_id")
-        .agg(F.expr("count(1) AS edges"), F.expr("count_if(length > 1) AS dropped"), F.expr("max(on_cycle) AS cyclic"))
+    states = inner_edge_states(tasks, links)
+    edge_counts = states.groupBy("workflow_id").agg(
+        F.expr("count(1) AS edges"),
+        F.expr("count_if(state = 'redundant') AS dropped"),
+        F.expr("max(state = 'cyclic') AS cyclic"),
     )
+    kept = states.where("state = 'kept'").selectExpr("src", "dst", "workflow_id AS home", "1L AS weight")
     wave_counts = (
-        tasks.join(paths.into_nodes().withColumnRenamed("node", "task_id"), "task_id", "left")
-        .groupBy("workflow_id", F.expr("coalesce(length, 0)"))
+        tasks.join(longest_arrivals(kept).toDF("task_id", "wave"), "task_id", "left")
+        .groupBy("workflow_id", F.expr("coalesce(wave, 0)"))
         .agg(F.expr("count(1) AS width"))
         .groupBy("workflow_id")
         .agg(F.expr("sum(width) AS task_count"), F.expr("count(1) AS waves"), F.expr("max(width) AS widest"))
@@ -67,49 +67,45 @@ def critical_path(tasks: DataFrame, links: DataFrame) -> DataFrame:
     A task without slack is ``critical``: delaying it delays its workflow. Unknown and negative
     durations count as 0. Cyclic workflows never finish and give no rows.
     """
-    edges = materialize(inner_edges(tasks, links).select("src", "dst"))
-    followed = edges.selectExpr("src AS task_id", "true AS followed").distinct()
-    # An edge weighs its first task's duration. A task that nothing follows has no edge of its own,
-    # so its duration is the ``closing`` weight of the edges that lead to it.
-    timed = materialize(
-        tasks.join(followed, "task_id", "left").selectExpr(
-            "task_id AS node",
-            "workflow_id",
-            "greatest(bigint(duration_s), 0) AS duration",
-            "if(followed, 0, greatest(bigint(duration_s), 0)) AS closing",
-        )
+    tasks = tasks.selectExpr("task_id", "workflow_id", "greatest(bigint(duration_s), 0) AS duration")
+    # The work before and the work after each task are found together, in the graph and its mirror image.
+    both_ways = materialize(inner_edges(tasks, links, "duration")).selectExpr(
+        "home", "stack(2, false, src, dst, src_duration, true, dst, src, dst_duration) AS (mirrored, src, dst, weight)"
     )
-    weighted = edge_endpoints(edges, timed).selectExpr("src", "dst", "src_duration + dst_closing AS weight")
-    paths = LongestPaths(materialize(weighted), HEAVIEST)
-    lengths = paths.into_nodes().toDF("node", "before").join(paths.out_of_nodes().toDF("node", "after"), "node")
-    times = materialize(
-        timed.join(lengths.selectExpr("*", "before IS NULL AS blocked"), "node", "left").selectExpr(
-            "node AS task_id",
-            "workflow_id",
-            "duration",
-            "coalesce(before - closing, 0) AS start",
-            "greatest(after, duration) AS remaining",
-            "coalesce(blocked, false) AS blocked",
+    graph = both_ways.selectExpr(
+        "struct(mirrored, src AS task_id) AS src",
+        "struct(mirrored, dst AS task_id) AS dst",
+        "home",
+        "weight",
+    )
+    work = (
+        longest_arrivals(graph)
+        .groupBy(F.col("node.task_id").alias("task_id"))
+        .agg(
+            F.expr("max(length) FILTER (WHERE NOT node.mirrored) AS before"),
+            F.expr("max(length) FILTER (WHERE node.mirrored) AS after"),
+            F.expr("max(length IS NULL) AS blocked"),
         )
     )
-    ends = times.groupBy("workflow_id").agg(F.expr("max(start + duration) AS end"), F.expr("max(blocked) AS cyclic"))
+    times = materialize(tasks.join(work, "task_id", "left").fillna({"before": 0, "after": 0, "blocked": False}))
+    ends = times.groupBy("workflow_id").agg(
+        F.expr("max(before + duration + after) AS end"), F.expr("max(blocked) AS cyclic")
+    )
     return split_join(times, ends.where("NOT cyclic"), "workflow_id").selectExpr(
         "task_id",
         "workflow_id",
-        "start AS earliest_start_s",
-        "start + duration AS earliest_finish_s",
-        "end - start - remaining AS slack_s",
-        "end = start + remaining AS critical",
+        "before AS earliest_start_s",
+        "before + duration AS earliest_finish_s",
+        "end - before - duration - after AS slack_s",
+        "end = before + duration + after AS critical",
     )
 
 
 def workflow_dependencies(tasks: DataFrame, links: DataFrame) -> DataFrame:
     """``(src_workflow_id, dst_workflow_id, edge_count, state)``: task links lifted to whole workflows."""
-    crossing = _with_workflows(tasks, links).selectExpr("src_workflow_id AS src", "dst_workflow_id AS dst")
-    pairs = materialize(crossing.where("src <> dst").groupBy("src", "dst").agg(F.expr("count(1) AS edge_count")))
-    return pairs.join(edge_states(pairs), ["src", "dst"]).selectExpr(
-        "src AS src_workflow_id", "dst AS dst_workflow_id", "edge_count", "state"
-    )
+    crossing = _between_tasks(tasks, links).selectExpr("src_workflow_id AS src", "dst_workflow_id AS dst")
+    pairs = crossing.where("src <> dst").groupBy("src", "dst").agg(F.expr("count(1) AS edge_count"))
+    return edge_states(pairs).selectExpr("src AS src_workflow_id", "dst AS dst_workflow_id", "edge_count", "state")
 
 
 def workflow_layout(tasks: DataFrame, links: DataFrame) -> DataFrame:
@@ -119,5 +115,5 @@ def workflow_layout(tasks: DataFrame, links: DataFrame) -> DataFrame:
     return placed.selectExpr("graph AS workflow_id", "node AS task_id", "x", "y")
 
 
-def _with_workflows(tasks: DataFrame, links: DataFrame) -> DataFrame:
-    return edge_endpoints(graph_edges(links), tasks.selectExpr("task_id AS node", "workflow_id"), "inner")
+def _between_tasks(tasks: DataFrame, links: DataFrame, *columns: str) -> DataFrame:
+    return edge_endpoints(graph_edges(links), tasks.selectExpr("task_id AS node", "workflow_id", *columns), "inner")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dagloom.sources.filesystem import FileSystem
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
-_written_frames: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,11 +49,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/dagloom/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the result."""
-    return frame if frame in _written_frames else _write(frame)[0]
-
-
 @dataclass(frozen=True)
 class ScratchTable:
     """One state of a loop: its rows, their number, and totals measured while they were written."""
@@ -77,13 +72,29 @@ class ScratchTable:
 
 def save(frame: DataFrame, **aggregates: str) -> ScratchTable:
     """Write ``frame`` and, in the same job, count it and evaluate the named SQL ``aggregates``."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    if (folders := _scope_folders.get()) is not None:
+        folders.append(folder)
     observation = Observation()
     measured = [F.expr(f"{sql} AS {name}") for name, sql in {"row_count": "count(1)", **aggregates}.items()]
-    rows, folder = _write(frame.observe(observation, *measured))
-    totals = observation.get
+    writer = frame.observe(observation, *measured).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    rows, totals = spark.read.schema(frame.schema).parquet(folder), observation.get
+    _row_counts[rows] = totals["row_count"]
     return ScratchTable(rows, totals["row_count"], totals, aggregates, folder)
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the result. Such a scan is returned as it is."""
+    return frame if frame in _row_counts else save(frame).rows
+
+
+def row_count(frame: DataFrame) -> int:
+    """The number of rows, which takes no job for a table that this module wrote."""
+    return _row_counts[frame] if frame in _row_counts else frame.count()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the intermediate tables that were written inside it.
@@ -100,14 +111,3 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files = FileSystem(spark, folders[0])
             for folder in folders:
                 files.remove(folder)
-
-
-def _write(frame: DataFrame) -> tuple[DataFrame, str]:
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    if (folders := _scope_folders.get()) is not None:
-        folders.append(folder)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    rows = spark.read.schema(frame.schema).parquet(folder)
-    _written_frames.add(rows)
-    return rows, folder

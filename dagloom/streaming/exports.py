@@ -84,7 +84,7 @@ def stream_minimal_dependencies(
     reduced = KeyedTable(spark, f"{folder}/reduced_graph", REDUCED_GRAPH_SCHEMA, ["src", "dst"])
 
     def publish() -> None:
-        reduced.replace_all(transitive_reduction(graph_edges(store.dependencies.read())))
+        reduced.replace_all(transitive_reduction(graph_edges(store.dependencies.read(), home="path")))
 
     def apply(batch: DataFrame) -> None:
         store.apply(batch)
