@@ -10,15 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dagloom.functions import patterns
+from dagloom.functions.arrays import let
 from dagloom.functions.variables import braced
 
-_PATTERNS = {"from": patterns.FROM, "join": patterns.JOIN, "table_call": patterns.TABLE_CALL}
-_STRICT_PATTERNS = {"from": patterns.STRICT_FROM, "join": patterns.STRICT_JOIN}
-
 
 def blocks(source: Column) -> Column:
     """The pieces of a script within which references are searched, empty ones included."""
-    return F.split(source, patterns.BLOCK_DELIMITER, -1)
+    one_delimiter = F.replace(source, F.lit(patterns.CELL_MARKER), F.lit(patterns.SQL_COMMENT_START))
+    return F.split(one_delimiter, patterns.SQL_COMMENT_START, -1)
 
 
 def tokens(text: Column, kind: str, clean: bool = False) -> Column:
@@ -26,10 +25,10 @@ def tokens(text: Column, kind: str, clean: bool = False) -> Column:
 
     ``clean`` asks for whole keywords, skips import lines and trims trailing punctuation.
     """
-    if clean and kind in _STRICT_PATTERNS:
-        found = F.regexp_extract_all(text, F.lit(_STRICT_PATTERNS[kind]), 1)
+    if clean and kind in patterns.STRICT_READS:
+        found = patterns.STRICT_READS[kind].find_all(text, 1)
         return F.array_remove(F.transform(found, without_trailing_punctuation), "")
-    return F.regexp_extract_all(text, F.lit(_PATTERNS[kind]), 1)
+    return patterns.READS[kind].find_all(text, 1)
 
 
 def block_references(text: Column, block_no: Column, clean: bool = False) -> Column:
@@ -41,7 +40,7 @@ def block_references(text: Column, block_no: Column, clean: bool = False) -> Col
             lambda token: F.struct(block_no.alias("block_no"), F.lit(kind).alias("kind"), token.alias("token")),
         )
 
-    return F.concat(*map(of_kind, _PATTERNS))
+    return F.concat(*map(of_kind, patterns.READS))
 
 
 def script_references(source: Column, clean: bool = False) -> Column:
@@ -69,13 +68,11 @@ def filled(token: Column, variables: Column, sql_style: bool = True) -> Column:
     """
 
     def apply_all(start: Column, replace: Callable[..., Column]) -> Column:
-        return F.aggregate(
-            variables,
-            start,
-            lambda text, variable: F.when(
-                text.contains("{") & variable["value"].isNotNull(), replace(text, variable["name"], variable["value"])
-            ).otherwise(text),
-        )
+        def apply(text: Column, variable: Column) -> Column:
+            name, value = variable["name"], variable["value"]
+            return F.when(text.contains(name) & value.isNotNull(), replace(text, name, value)).otherwise(text)
+
+        return let(start, lambda text: F.when(text.contains("{"), F.aggregate(variables, text, apply)).otherwise(text))
 
     after_braces = apply_all(token, replace_braces)
     return apply_all(after_braces, replace_sql_variable) if sql_style else after_braces

@@ -7,6 +7,8 @@ Both live in arrays inside the script's row, so a corpus is resolved without any
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ _PIECE = r"\{[^}]*\}?|[^{]+"
 
 def widget_declarations(source: Column) -> Column:
     """The name and default of each text widget, in text order."""
-    return _parameters(source, patterns.WIDGET, "widget")
+    return _parameters(patterns.WIDGET.find_all(source, 0), patterns.WIDGET.regex, "widget")
 
 
 def conf_declarations(source: Column) -> Column:
     """The key and value of each session variable that the script sets, in text order."""
-    return _parameters(source, patterns.CONF, "conf")
+    return _parameters(patterns.CONF.find_all(source, 0), patterns.CONF.regex, "conf")
 
 
 def declarations(source: Column) -> Column:
@@ -34,7 +36,8 @@ def declarations(source: Column) -> Column:
 
 def assignments(source: Column) -> Column:
     """Every ``name = value`` in text order, with the value still quoted as written."""
-    return _parameters(source, patterns.ASSIGNMENT, "assignment")
+    matches = F.array_remove(F.regexp_extract_all(source, F.lit(patterns.NEXT_ASSIGNMENT), 1), "")
+    return _parameters(matches, patterns.ASSIGNMENT, "assignment")
 
 
 def unquoted(assignment: Column) -> Column:
@@ -83,9 +86,13 @@ def resolved(parameters: Column) -> Column:
     return let(parameters, lambda entries: F.zip_with(entries["name"], let(_templates(entries), _complete), variable))
 
 
-def script_variables(source: Column) -> Column:
-    """The resolved variables of a script under its own defaults."""
-    return resolved(needed(declarations(source), assignments(source)))
+@functools.cache
+def script_variables(source: str) -> Column:
+    """The resolved variables of the script in the column ``source``, under its own defaults.
+
+    The expression takes a noticeable time to build, so it is built once.
+    """
+    return resolved(needed(declarations(F.col(source)), assignments(F.col(source))))
 
 
 def pieces(value: Column) -> Column:
@@ -103,13 +110,13 @@ def braced(name: Column) -> Column:
     return F.concat(F.lit("{"), name, F.lit("}"))
 
 
-def _parameters(source: Column, pattern: str, kind: str) -> Column:
+def _parameters(matches: Column, regex: str, kind: str) -> Column:
     return F.transform(
-        F.regexp_extract_all(source, F.lit(pattern), 0),
+        matches,
         lambda match: F.struct(
             F.lit(kind).alias("kind"),
-            F.regexp_extract(match, pattern, 1).alias("name"),
-            F.regexp_extract(match, pattern, 2).alias("value"),
+            F.regexp_extract(match, regex, 1).alias("name"),
+            F.regexp_extract(match, regex, 2).alias("value"),
         ),
     )
 

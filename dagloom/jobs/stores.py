@@ -22,12 +22,12 @@ class Quarantine(LogTable):
     """The exports that could not be decoded, once each, with their error."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["export_id"])
+        super().__init__(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def screen(self, decoded: DataFrame) -> DataFrame:
         """Store the undecodable rows and return the usable ones, computing ``decoded`` once."""
         decoded = materialize(decoded)
-        self.append_unseen(exports.undecodable(decoded))
+        self.append(exports.undecodable(decoded).join(self.read(), "export_id", "left_anti"))
         return exports.usable_revisions(decoded)
 
     def newest_usable(self, batch: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def export_outcomes(decoded: DataFrame) -> DataFrame:
         "is_deleted",
         F.col("error").isNotNull().alias("is_damaged"),
         (delay > LATE_AFTER_SECONDS * SECOND_MICROS).alias("is_late"),
-    ).distinct()
+    ).dropDuplicates(["export_id"])
 
 
 def hourly_health(outcomes: DataFrame) -> DataFrame:

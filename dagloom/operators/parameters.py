@@ -46,12 +46,12 @@ def needed_variables(scripts: DataFrame) -> DataFrame:
 
 def resolve_variables(scripts: DataFrame) -> DataFrame:
     """``(path, ord, name, value, status)``: the needed variables with their chains filled in."""
-    return _numbered_rows(scripts, variables.script_variables(F.col("source")))
+    return _numbered_rows(scripts, variables.script_variables("source"))
 
 
 def variable_dictionaries(scripts: DataFrame) -> DataFrame:
     """Replace ``source`` by ``variables``: the script's resolved ``array<struct<name, value>>``."""
-    resolved = variables.script_variables(F.col("source"))
+    resolved = variables.script_variables("source")
     pairs = F.transform(resolved, lambda variable: variable.dropFields("status"))
     return scripts.withColumn("variables", pairs).drop("source")
 

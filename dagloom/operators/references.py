@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.functions import references
@@ -48,10 +50,8 @@ def scan_scripts(scripts: DataFrame, clean: bool = False, sql_style: bool = True
     take the result. This is the one pass over the text, and it needs no shuffle; what it leaves is
     small enough to be written once and shared by several outputs.
     """
-    source = F.col("source")
-    refs = references.expanded(references.script_references(source, clean), F.col("variables"), sql_style)
-    with_variables = scripts.select("*", once(script_variables(source)).alias("variables"))
-    return with_variables.select("*", once(refs).alias("refs")).drop("source")
+    with_variables = scripts.select("*", once(script_variables("source")).alias("variables"))
+    return with_variables.select("*", once(_expanded_references(clean, sql_style)).alias("refs")).drop("source")
 
 
 def carried_columns(scanned: DataFrame) -> list[str]:
@@ -69,6 +69,11 @@ def scanned_variables(scanned: DataFrame) -> DataFrame:
     return scanned.selectExpr(*carried_columns(scanned), "inline(variables)")
 
 
+@functools.cache
+def _expanded_references(clean: bool, sql_style: bool) -> Column:
+    return references.expanded(references.script_references(F.col("source"), clean), F.col("variables"), sql_style)
+
+
 def _token_rows(blocks: DataFrame, kind: str, clean: bool) -> DataFrame:
     found = F.explode(references.tokens(F.col("text"), kind, clean))
     return blocks.select("path", "block_no", F.lit(kind).alias("kind"), found.alias("token"))

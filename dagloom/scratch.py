@@ -56,18 +56,18 @@ class ScratchTable:
     rows: DataFrame
     count: int
     totals: Mapping[str, Any]
-    _aggregates: Mapping[str, str]
-    _folder: str
+    aggregates: Mapping[str, str]
+    folder: str
 
     def advance(self, frame: DataFrame) -> ScratchTable:
         """Write the next state, with the same totals, and free this one."""
-        successor = save(frame, **self._aggregates)
+        successor = save(frame, **self.aggregates)
         self.discard()
         return successor
 
     def discard(self) -> None:
         """Remove the files that ``save`` wrote for this table."""
-        FileSystem(self.rows.sparkSession, self._folder).remove(self._folder)
+        FileSystem(self.rows.sparkSession, self.folder).remove(self.folder)
 
 
 def save(frame: DataFrame, **aggregates: str) -> ScratchTable:
@@ -90,6 +90,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame if frame in _row_counts else save(frame).rows
 
 
+def materialize_in(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """``materialize`` a frame of another session, and return a scan that runs under the settings of ``spark``."""
+    table = save(frame)
+    rows = spark.read.schema(frame.schema).parquet(table.folder)
+    _row_counts[rows] = table.count
+    return rows
+
+
 def row_count(frame: DataFrame) -> int:
     """The number of rows, which takes no job for a table that this module wrote."""
     return _row_counts[frame] if frame in _row_counts else frame.count()

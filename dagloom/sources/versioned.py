@@ -4,8 +4,7 @@ Nothing is overwritten in place. Each write goes to a new folder and counts from
 marker appears under ``_committed``, so a job that stops midway leaves the earlier output readable
 and a rerun replaces it without doubling anything. One writer per location is assumed.
 
-A long run frees the versions that it wrote itself and has since replaced twice. What earlier runs
-wrote is never removed; ``VersionedFolder.obsolete`` lists it for a retention policy.
+Nothing is ever deleted here. ``VersionedFolder.obsolete`` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dagloom.operators.skew import split_join, union_all
@@ -24,17 +23,16 @@ from dagloom.sources.filesystem import FileSystem
 FULL, PATCH = "full", "patch"
 _MARKERS = "_committed"
 
-# A keyed table is rewritten in full once it has this many patches.
+# A keyed table is rewritten in full once it has more patches than this.
 MAX_PATCHES = 8
 
 
 class VersionedFolder:
-    """A folder whose subfolders ``<number>-<token>.<kind>`` are successive versions of one output."""
+    """A folder whose subfolders ``<number>-<token>[-<label>].<kind>`` are successive versions of one output."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._location = location.rstrip("/")
         self._files = FileSystem(spark, location)
-        self._own: list[str] = []
 
     def live(self) -> list[str]:
         """The folders that make up the output now: the last full version and the patches after it."""
@@ -50,44 +48,47 @@ class VersionedFolder:
 
     def obsolete(self) -> list[str]:
         """The folders of replaced versions and of writes that never finished."""
-        folders = (f"{self._location}/{name}" for name in self._files.names(self._location) if name.endswith((FULL, PATCH)))
-        return sorted(set(folders) - set(self.live()))
+        names = [name for name in self._files.names(self._location) if name.endswith((FULL, PATCH))]
+        return sorted({f"{self._location}/{name}" for name in names} - set(self.live()))
+
+    def has(self, label: str) -> bool:
+        """Whether a version has been published under this ``label``."""
+        return any(name.rpartition(".")[0].endswith(f"-{label}") for name in self._committed())
 
     @contextmanager
-    def new_version(self) -> Iterator[str]:
-        """Yield an unused folder, and publish it as the whole output if the block succeeds."""
-        name = self._next_name(FULL)
+    def new_version(self, kind: str = FULL, label: str | None = None) -> Iterator[str]:
+        """Yield an unused folder, and publish it if the block succeeds."""
+        number = max((int(name.split("-")[0]) for name in self._committed()), default=0) + 1
+        name = "-".join(filter(None, [f"{number:010d}", uuid.uuid4().hex[:12], label])) + f".{kind}"
         yield f"{self._location}/{name}"
-        self._commit(name)
-
-    def add_patch(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as a Parquet patch, unless there are none."""
-        name, written = self._next_name(PATCH), Observation()
-        rows.observe(written, F.expr("count(1) AS count")).write.parquet(f"{self._location}/{name}")
-        if written.get["count"]:
-            self._commit(name)
-        else:
-            self._files.remove(f"{self._location}/{name}")
+        self._files.touch(f"{self._location}/{_MARKERS}/{name}")
 
     def _committed(self) -> list[str]:
         return self._files.names(f"{self._location}/{_MARKERS}")
 
-    def _next_name(self, kind: str) -> str:
-        numbers = (int(name.split("-")[0]) for name in self._committed())
-        return f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:12]}.{kind}"
 
-    def _commit(self, name: str) -> None:
-        # Whatever was live until now stays, because a reader may be in the middle of it.
-        in_use = self.live() if self._own else []
-        self._files.touch(f"{self._location}/{_MARKERS}/{name}")
-        for unused in [own for own in self._own if f"{self._location}/{own}" not in in_use]:
-            self._files.remove(f"{self._location}/{_MARKERS}/{unused}")
-            self._files.remove(f"{self._location}/{unused}")
-            self._own.remove(unused)
-        self._own.append(name)
+class LogTable:
+    """A stored Parquet table that only grows."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str) -> None:
+        self.versions = VersionedFolder(spark, location)
+        self._spark = spark
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return _scan(self._spark, self.versions.live(), self._schema)
 
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, unless rows have already been added under the same ``label``."""
+        if label is None or not self.versions.has(label):
+            with self.versions.new_version(PATCH, label) as folder:
+                rows.write.parquet(folder)
+
+
+class KeyedTable:
+    """A stored Parquet table whose rows are replaced by key. An update writes only the rows that change."""
 
-class _ParquetTable:
     def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]) -> None:
         self.versions = VersionedFolder(spark, location)
         self._spark = spark
@@ -98,27 +99,17 @@ class _ParquetTable:
         """Whether anything has been published."""
         return bool(self.versions.live())
 
-    def _scan(self, folders: Sequence[str], keys: DataFrame | None, extra_columns: str = "") -> DataFrame:
-        schema = self._schema + extra_columns
-        rows = self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema).limit(0)
-        if keys is None:
-            return rows
-        return split_join(rows, keys.select(*self._key).distinct(), self._key, "left_semi").select(*rows.columns)
-
-
-class KeyedTable(_ParquetTable):
-    """A stored table whose rows are replaced by key. An update writes only the rows that change."""
-
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
         live = self.versions.live()
-        base = self._scan(live[:1], keys)
+        base = self._having(keys, _scan(self._spark, live[:1], self._schema))
         if len(live) < 2:
             return base
         patches = union_all(
-            self._scan([folder], keys, ", _removal boolean").selectExpr("*", f"{number} AS _patch")
+            _scan(self._spark, [folder], f"{self._schema}, _removal boolean").selectExpr("*", f"{number} AS _patch")
             for number, folder in enumerate(live[1:])
         )
+        patches = self._having(keys, patches)
         latest = patches.groupBy(*self._key).agg(F.expr("max(_patch) AS _patch"))
         patched = split_join(patches.where("NOT _removal"), latest, [*self._key, "_patch"], "left_semi")
         unpatched = split_join(base, latest, self._key, "left_anti")
@@ -138,26 +129,19 @@ class KeyedTable(_ParquetTable):
         patch = rows.selectExpr("*", "false AS _removal")
         if clear is not None:
             patch = patch.unionByName(clear.selectExpr(*self._key, "true AS _removal"), allowMissingColumns=True)
-        self.versions.add_patch(patch)
+        with self.versions.new_version(PATCH) as folder:
+            patch.write.parquet(folder)
         if len(live) > MAX_PATCHES:
             self.replace_all(self.read())
 
+    def _having(self, keys: DataFrame | None, rows: DataFrame) -> DataFrame:
+        if keys is None:
+            return rows
+        return split_join(rows, keys.select(*self._key).distinct(), self._key, "left_semi").select(*rows.columns)
 
-class LogTable(_ParquetTable):
-    """A stored table that only grows, and takes each key's rows once however often they are offered."""
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those whose key occurs in ``keys``."""
-        return self._scan(self.versions.live(), keys)
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose key is not stored yet. ``rows`` is read twice and should be cheap to scan."""
-        return split_join(rows, self.read(rows), self._key, "left_anti") if self.exists() else rows
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, whose keys must be ``unseen``."""
-        self.versions.add_patch(rows)
 
-    def append_unseen(self, rows: DataFrame) -> None:
-        """Add those of the ``rows`` whose key is not stored yet."""
-        self.append(self.unseen(rows))
+def _scan(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    if not folders:
+        # The limit tells the optimizer that there are no rows, so joins with them fall away.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)

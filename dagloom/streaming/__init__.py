@@ -1,6 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Every job takes ``(spark, data_dir, output_dir, files_per_batch)``, consumes the files that have
-arrived since its last run, and returns its table. No row may be dropped for being late, so there
-is no watermark: the state lives in stored tables, not in executor memory.
+arrived since its last run, and returns its table. Run it again, after a stop or on a schedule, with
+the same ``output_dir``.
+
+No row may be dropped for being late and a repeat may come at any time, so there are no watermarks.
+Keys and counters are kept in RocksDB, off the executors' heaps; script texts only in stored tables.
 """

@@ -10,16 +10,14 @@ from dagloom.operators.exports import decode_deliveries, decode_exports, export_
 from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.graph.reduction import transitive_reduction
 from dagloom.operators.lineage import scan_corpus
-from dagloom.operators.skew import split_join
 from dagloom.operators.upstreams import distinct_reads
-from dagloom.scratch import materialize, scratch_scope
+from dagloom.scratch import materialize_in, scratch_scope
 from dagloom.sources.tables import Tables
 from dagloom.sources.versioned import KeyedTable, LogTable
-from dagloom.streaming.runner import catch_up
+from dagloom.streaming.runner import catch_up, open_stream
 
 LINEAGE_LOG_SCHEMA = "export_id bigint, src string, dst string, path string, modified_at timestamp"
 REDUCED_GRAPH_SCHEMA = "src string, dst string, on_cycle boolean"
-OUTCOME_SCHEMA = "export_id bigint, hour_start timestamp, is_deleted boolean, is_damaged boolean, is_late boolean"
 HEALTH_SCHEMA = "hour_start timestamp, export_count bigint, deleted_count bigint, error_count bigint, late_count bigint"
 
 
@@ -29,7 +27,8 @@ def stream_latest_scripts(
     """Keep the newest usable revision of every notebook; a deleted one keeps a row without text."""
     folder = output_folder(spark, output_dir)
     store = ScriptStore(spark, folder)
-    catch_up(Tables(spark, data_dir).stream("script_exports", files_per_batch), folder, store.apply)
+    feed = open_stream(Tables(spark, data_dir), "script_exports", files_per_batch)
+    catch_up(feed, folder, lambda batch, _: store.apply(batch))
     return store.scripts.read().select("path", "export_id", "modified_at", "is_deleted", "source")
 
 
@@ -39,35 +38,27 @@ def stream_export_upstreams(
     """Scan every revision as it arrives, superseded and late ones too, and append what it reads to a log."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     quarantine = Quarantine(spark, folder)
-    lineage_log = LogTable(spark, f"{folder}/lineage", LINEAGE_LOG_SCHEMA, ["export_id"])
+    lineage_log = LogTable(spark, f"{folder}/lineage", LINEAGE_LOG_SCHEMA)
 
-    def apply(batch: DataFrame) -> None:
-        revisions = lineage_log.unseen(quarantine.screen(decode_exports(batch)).where("NOT is_deleted"))
+    def apply(first_deliveries: DataFrame, number: int) -> None:
+        # A stateful stream's session has adaptive execution off, which the join with the catalog needs.
+        revisions = quarantine.screen(materialize_in(spark, first_deliveries))
         reads = distinct_reads(scan_corpus(revisions, tables.rules), tables.catalog)
-        lineage_log.append(reads.selectExpr("export_id", "object AS src", "target AS dst", "path", "modified_at"))
+        rows = reads.selectExpr("export_id", "object AS src", "target AS dst", "path", "modified_at")
+        lineage_log.append(rows, label=f"batch{number}")
 
-    catch_up(tables.stream("script_exports", files_per_batch), folder, apply)
+    catch_up(decode_exports(open_stream(tables, "script_exports", files_per_batch)), folder, apply)
     return lineage_log.read()
 
 
 def stream_export_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count exports, deletions, damaged payloads and late arrivals by the hour of the edit.
-
-    Each export's outcome is logged once, and the hours that a batch touches are counted again.
-    """
+    """Count exports, deletions, damaged payloads and late arrivals by the hour of the edit."""
     folder = output_folder(spark, output_dir)
-    outcomes = LogTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA, ["export_id"])
     health = KeyedTable(spark, f"{folder}/hourly_health", HEALTH_SCHEMA, ["hour_start"])
-
-    def apply(batch: DataFrame) -> None:
-        arrived = materialize(export_outcomes(decode_deliveries(batch)))
-        outcomes.append_unseen(arrived)
-        touched = arrived.select("hour_start").distinct()
-        health.upsert(hourly_health(split_join(outcomes.read(), touched, "hour_start", "left_semi")))
-
-    catch_up(Tables(spark, data_dir).stream("script_exports", files_per_batch), folder, apply)
+    deliveries = decode_deliveries(open_stream(Tables(spark, data_dir), "script_exports", files_per_batch))
+    catch_up(hourly_health(export_outcomes(deliveries)), folder, lambda changed, _: health.upsert(changed))
     return health.read()
 
 
@@ -86,12 +77,12 @@ def stream_minimal_dependencies(
     def publish() -> None:
         reduced.replace_all(transitive_reduction(graph_edges(store.dependencies.read(), home="path")))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         store.apply(batch)
         publish()
 
     store.start_from(tables.scripts)
-    catch_up(tables.stream("script_exports", files_per_batch), folder, apply)
+    catch_up(open_stream(tables, "script_exports", files_per_batch), folder, apply)
     if not reduced.exists():
         with scratch_scope(spark):
             publish()

@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from dagloom.functions.times import utc_day
 from dagloom.jobs.outputs import output_folder
 from dagloom.operators.graph.edges import proper_links
-from dagloom.operators.skew import split_join
-from dagloom.scratch import materialize
 from dagloom.sources.tables import Tables
-from dagloom.sources.versioned import KeyedTable, LogTable
-from dagloom.streaming.runner import catch_up
+from dagloom.sources.versioned import KeyedTable
+from dagloom.streaming.runner import catch_up, open_stream
 
 REGISTER_SCHEMA = "src bigint, dst bigint, first_listed_at timestamp, last_listed_at timestamp"
-DAILY_EDGE_SCHEMA = "day date, node bigint, dst bigint"
 DAILY_COUNT_SCHEMA = "day date, node bigint, connections bigint"
 
 
@@ -25,37 +22,22 @@ def stream_graph_edges(
     """Keep a register of task dependencies, with when each was first and last listed."""
     folder = output_folder(spark, output_dir)
     register = KeyedTable(spark, f"{folder}/edges", REGISTER_SCHEMA, ["src", "dst"])
-
-    def apply(batch: DataFrame) -> None:
-        links = proper_links(batch)
-        spans = register.read(links).union(links.select("src", "dst", "listed_at", "listed_at"))
-        register.upsert(
-            spans.groupBy("src", "dst").agg(
-                F.expr("min(first_listed_at) AS first_listed_at"), F.expr("max(last_listed_at) AS last_listed_at")
-            )
-        )
-
-    catch_up(Tables(spark, data_dir).stream("task_links", files_per_batch), folder, apply)
+    links = proper_links(open_stream(Tables(spark, data_dir), "task_links", files_per_batch))
+    spans = links.groupBy("src", "dst").agg(
+        F.expr("min(listed_at) AS first_listed_at"), F.expr("max(listed_at) AS last_listed_at")
+    )
+    catch_up(spans, folder, lambda changed, _: register.upsert(changed))
     return register.read()
 
 
 def stream_connection_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count, exactly and per UTC day, the distinct tasks listed as waiting for each task.
-
-    Each edge is logged once per day, and the days and tasks that a batch touches are counted again.
-    """
+    """Count, exactly and per UTC day, the distinct tasks listed as waiting for each task."""
     folder = output_folder(spark, output_dir)
-    daily_edges = LogTable(spark, f"{folder}/daily_edges", DAILY_EDGE_SCHEMA, ["day", "node", "dst"])
     counts = KeyedTable(spark, f"{folder}/daily_counts", DAILY_COUNT_SCHEMA, ["day", "node"])
-
-    def apply(batch: DataFrame) -> None:
-        listed = proper_links(batch).select(utc_day("listed_at").alias("day"), F.col("src").alias("node"), "dst")
-        arrived = materialize(listed.distinct())
-        daily_edges.append_unseen(arrived)
-        touched = split_join(daily_edges.read(), arrived.select("day", "node").distinct(), ["day", "node"], "left_semi")
-        counts.upsert(touched.groupBy("day", "node").agg(F.expr("count(1) AS connections")))
-
-    catch_up(Tables(spark, data_dir).stream("task_links", files_per_batch), folder, apply)
+    links = proper_links(open_stream(Tables(spark, data_dir), "task_links", files_per_batch))
+    daily_edges = links.select(utc_day("listed_at").alias("day"), F.col("src").alias("node"), "dst").dropDuplicates()
+    daily_counts = daily_edges.groupBy("day", "node").agg(F.expr("count(1) AS connections"))
+    catch_up(daily_counts, folder, lambda changed, _: counts.upsert(changed))
     return counts.read()

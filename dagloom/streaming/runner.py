@@ -4,20 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dagloom.scratch import scratch_scope
+from dagloom.sources.tables import Tables
 
+# Used wherever the caller's session does not say otherwise.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def catch_up(stream: DataFrame, folder: str, apply: Callable[[DataFrame], None]) -> None:
-    """Hand every batch that is available to ``apply``, keeping the stream's offsets under ``folder``.
 
-    After a stop Spark delivers the unfinished batch again, so ``apply`` must be idempotent.
+def open_stream(tables: Tables, name: str, files_per_batch: int | None) -> DataFrame:
+    """One of the ``tables`` as a stream, in a copy of their session that has the ``STATE_STORE_SETTINGS``."""
+    return Tables(_with_state_store(tables.spark), tables.folder).stream(name, files_per_batch)
+
+
+def catch_up(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand the new or changed rows of every available batch, and its number, to ``apply``.
+
+    Offsets and state are kept under ``folder``. After a stop Spark delivers the unfinished batch again
+    under the same number, so ``apply`` must be idempotent.
     """
 
-    def on_batch(batch: DataFrame, _: int) -> None:
+    def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
-            apply(batch)
+            apply(batch, number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
+
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/offsets")
-    writer.trigger(availableNow=True).start().awaitTermination()
+def _with_state_store(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**STATE_STORE_SETTINGS, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
