@@ -13,106 +13,138 @@ by joins.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
-from dagloom.operators.graph import block_graph
-from dagloom.operators.graph.block_graph import DEGREE_COLUMNS
 from dagloom.operators.graph.edges import edge_endpoints, node_degrees
-from dagloom.operators.skew import union_all
+from dagloom.operators.graph.in_task.block import DEGREE_COLUMNS
+from dagloom.operators.skew import split_join, union_all
 from dagloom.scratch import materialize, row_count, save
 
-# The block functions travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(block_graph)
-
-# At this size the reachability sets of a block take under 200 MB in the worst case.
+# A block of this size takes about 200 MB in the worst case.
 MAX_BLOCK_EDGES = 50_000
-# Another round of blocks pays if the last one left at most this share of its edges.
+# Another round pays if the last one left at most this share of its edges.
 MAX_REMAINING_SHARE = 0.8
 # The edges that one task works through, block after block.
 _MIN_TASK_EDGES = 5_000
 _MAX_TASK_EDGES = 2_000_000
 
 BlockFunction = Callable[[pa.Table], dict]
-
-
-def settle_in_blocks(
-    edges: DataFrame,
-    judge: BlockFunction,
-    verdict: Mapping[str, DataType],
-    judge_by_joins: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+GraphFunction = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Round:
+    """The ``count`` edges that go into one round. They are read twice and should be cheap to scan."""
+
+    edges: DataFrame
+    count: int
+    is_last: bool = False
+
+    def next(self, remaining: DataFrame, count: int) -> Round | None:
+        """The round for the edges that this one left over, or ``None`` if they should go to the joins."""
+        fits_one_block = count <= MAX_BLOCK_EDGES
+        if count <= MAX_REMAINING_SHARE * self.count or (fits_one_block and not self.is_last):
+            return Round(remaining, count, is_last=fits_one_block)
+        return None
+
+    def annotate(self, function: BlockFunction, added: Mapping[str, DataType]) -> DataFrame:
+        """The edges with the columns that ``function`` adds to each block, and the ``block`` number."""
+        carried = {field.name: field.dataType for field in self.edges.schema}
+        names = list(carried)
+        return self.transform(lambda block: {name: block[name] for name in names} | function(block), carried | added)
+
+    def transform(self, function: BlockFunction, columns: Mapping[str, DataType]) -> DataFrame:
+        """The ``columns`` that ``function`` makes of each block, and the ``block`` number, which rises with the home."""
+        limit = MAX_BLOCK_EDGES
+
+        def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            waiting = []
+            for batch in batches:
+                rows = pa.Table.from_batches([*waiting, batch])
+                while len(rows) > limit:
+                    yield rows[:limit]
+                    rows = rows[limit:]
+                waiting = rows.to_batches()
+            if waiting:
+                yield pa.Table.from_batches(waiting)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in enumerate(blocks_of(batches), start=TaskContext.get().partitionId() << 32):
+                rows = pa.table(function(block))
+                yield from rows.append_column("block", pa.repeat(number, len(rows))).to_batches()
+
+        schema = StructType([StructField(*column) for column in {**columns, "block": LongType()}.items()])
+        return self._arranged().mapInArrow(run, schema.toNullable())
+
+    def _arranged(self) -> DataFrame:
+        """The edges by ``home``, if they have one, and then by their less connected end.
+
+        That spreads the edges of a hub over the blocks of its neighbours.
+        """
+        if self.is_last:
+            return self.edges.coalesce(1)
+        placed = edge_endpoints(self.edges, node_degrees(self.edges), "inner").selectExpr(
+            *self.edges.columns,
+            *DEGREE_COLUMNS,
+            "if(src_degree < dst_degree OR src_degree = dst_degree AND hash(src) < hash(dst), src, dst) AS anchor",
+        )
+        order = [name for name in ("home", "anchor") if name in placed.columns]
+        # Few bytes mean much work here, so the partitions must not be merged by size.
+        cores = self.edges.sparkSession.sparkContext.defaultParallelism
+        partitions = max(min(cores, 2 + self.count // _MIN_TASK_EDGES), self.count // _MAX_TASK_EDGES)
+        return placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("anchor")
+
+
+def settle(edges: DataFrame, judge: BlockFunction, verdict: Mapping[str, DataType], by_joins: GraphFunction) -> DataFrame:
     """``edges`` with the ``verdict`` columns added.
 
     ``judge`` gives a block's edges those columns, and says which verdicts are still ``open`` and which
-    edges are ``needed`` to close them. ``judge_by_joins`` maps a whole graph to ``src``, ``dst`` and
-    the verdict.
+    edges are ``needed`` to close them. ``by_joins`` maps a whole graph to ``src``, ``dst`` and the
+    verdict, at least for the edges that are ``asked`` and have one.
     """
-    rest = materialize(edges)
-    count, is_remainder = row_count(rest), False
-    rest = rest.selectExpr("*", "true AS asked")
-    added = {**verdict, "open": BooleanType(), "needed": BooleanType()}
+    edges = materialize(edges)
+    current = Round(edges.selectExpr("*", "true AS asked"), row_count(edges))
     settled = []
-    while True:
-        blocks = map_blocks(arranged(rest, count, is_remainder), judge, added)
-        judged = save(blocks, open="count_if(asked AND open)", needed="count_if(needed)")
-        settled.append(judged.rows.where("asked AND NOT open").select(*edges.columns, *verdict))
+    while current:
+        judged = current.annotate(judge, {**verdict, "open": BooleanType(), "needed": BooleanType()})
+        judged = save(judged, open="count_if(asked AND open)", needed="count_if(needed)")
+        settled.append(judged.rows.where("asked AND NOT open"))
         if not judged.totals["open"]:
-            return union_all(settled)
+            break
         rest = judged.rows.where("needed").selectExpr(*edges.columns, "asked AND open AS asked")
-        count, is_remainder = judged.totals["needed"], True
-        if not worth_another_round(judged.count, count):
-            finished = rest.where("asked").join(judge_by_joins(rest.select("src", "dst")), ["src", "dst"])
-            return union_all([*settled, finished.select(*edges.columns, *verdict)])
-
-
-def worth_another_round(edge_count: int, remaining: int) -> bool:
-    """Whether the edges that a round left over should be cut into blocks again."""
-    return remaining <= max(MAX_BLOCK_EDGES, MAX_REMAINING_SHARE * edge_count)
+        current = current.next(rest, judged.totals["needed"])
+    else:
+        settled.append(materialize(rest.where("asked").join(by_joins(rest), ["src", "dst"], "left")))
+    return union_all(part.select(*edges.columns, *verdict) for part in settled)
 
 
-def arranged(edges: DataFrame, count: int, is_remainder: bool) -> DataFrame:
-    """The ``count`` edges in the order in which to cut them, each with the degrees of its ends.
+def propagate(current: Round, deliver: BlockFunction, total: str, by_joins: GraphFunction) -> DataFrame:
+    """``(node, value)`` rows whose SQL aggregate ``total`` per node is all that its incoming edges deliver.
 
-    Edges are ordered by their column ``home``, if there is one, and then by their less connected end,
-    which spreads the edges of a hub over the blocks of its neighbours. A remainder that fits one
-    block is not cut. ``edges`` is read twice and should be cheap to scan.
+    ``deliver`` gives a block's edges their ``value``, from their ``weight`` and from any ``head_start``
+    that other blocks deliver to their ``src``. The edges that other blocks have ``needed`` form a smaller
+    graph that depends on no other edge. It is solved first, if need be ``by_joins``, and gives the head
+    starts with which each block finishes its other edges.
     """
-    if is_remainder and count <= MAX_BLOCK_EDGES:
-        return edges.coalesce(1)
-    placed = edge_endpoints(edges, node_degrees(edges), "inner").selectExpr(
-        *edges.columns, *DEGREE_COLUMNS, "if(src_degree < dst_degree, src, dst) AS anchor"
-    )
-    order = [name for name in ("home", "anchor") if name in placed.columns]
-    # Few bytes mean much work here, so the partitions must not be merged by size.
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, 1 + count // _MIN_TASK_EDGES), count // _MAX_TASK_EDGES)
-    return placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("anchor")
-
-
-def map_blocks(edges: DataFrame, function: BlockFunction, added: Mapping[str, DataType]) -> DataFrame:
-    """The ``arranged`` edges with the columns that ``function`` adds to each block, and the ``block`` number."""
-    carried = [field for field in edges.schema.toNullable() if field.name not in DEGREE_COLUMNS]
-    schema = StructType([*carried, *(StructField(*field) for field in added.items())]).add("block", "long")
-    names, limit = [field.name for field in carried], MAX_BLOCK_EDGES
-
-    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        waiting = []
-        for batch in batches:
-            rows = pa.Table.from_batches([*waiting, batch])
-            while len(rows) > limit:
-                yield rows[:limit]
-                rows = rows[limit:]
-            waiting = rows.to_batches()
-        if waiting:
-            yield pa.Table.from_batches(waiting)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(blocks_of(batches), start=TaskContext.get().partitionId() << 32):
-            columns = {name: block[name] for name in names} | function(block)
-            yield from pa.table({**columns, "block": pa.repeat(number, len(block))}).to_batches()
-
-    return edges.mapInArrow(run, schema)
+    columns, value_type = current.edges.columns, current.edges.schema["weight"].dataType
+    blocks = save(current.annotate(deliver, {"value": value_type, "needed": BooleanType()}), needed="count_if(needed)")
+    if not blocks.totals["needed"]:
+        return blocks.rows.selectExpr("dst AS node", "value")
+
+    needed = blocks.rows.where("needed").select(*columns)
+    following = current.next(needed, blocks.totals["needed"])
+    ahead = propagate(following, deliver, total, by_joins) if following else by_joins(needed).toDF("node", "value")
+    ahead = materialize(ahead.groupBy("node").agg(F.expr(f"{total}(value) AS value")))
+
+    def finish(block: pa.Table) -> pa.Table:
+        return pa.table({"node": block["dst"], "value": deliver(block)["value"]})
+
+    others = split_join(blocks.rows.where("NOT needed"), ahead.toDF("src", "head_start"), "src", "left")
+    others = others.selectExpr("block", "src", "dst", "weight", "coalesce(head_start, 0) AS head_start")
+    return ahead.union(others.groupBy("block").applyInArrow(finish, ahead.schema))

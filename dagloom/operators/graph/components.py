@@ -4,33 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from dagloom.operators.graph.blocks import Round
 from dagloom.operators.graph.edges import edge_endpoints
+from dagloom.operators.graph.in_task.merging import connect
 from dagloom.operators.skew import split_join
-from dagloom.scratch import materialize, save
+from dagloom.scratch import materialize, row_count, save
 
+_IS_TIE = "shared AND node <> leader"
 # Pointers to a random-order minimum form short chains; this many jumps reach the end of nearly all.
 _POINTER_JUMPS = 3
 
 
 def component_leaders(edges: DataFrame) -> DataFrame:
-    """``(node, leader)`` for every end of an edge. Connected nodes share a leader, whatever the direction.
-
-    Each pass merges every node into its least neighbour in a random order and carries on with the
-    merged graph, which shrinks by a constant factor even along a chain.
-    """
-    merges = []
-    links = save(edges.select("src", "dst"))
-    while not merges or links.count:
-        merges.append(_merge_step(links.rows))
-        moved = edge_endpoints(links.rows, merges[-1], "inner").where("src_leader <> dst_leader")
-        links = links.advance(
-            moved.selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst").distinct()
-        )
-    leaders = merges.pop()
-    for earlier in reversed(merges):
-        leaders = follow_leaders(earlier, leaders)
-    return leaders
+    """``(node, leader)`` for every end of an edge. Connected nodes share a leader, whatever the direction."""
+    edges = materialize(edges)
+    return _leaders(Round(edges, row_count(edges)))
 
 
 def independent_groups(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -52,6 +42,37 @@ def follow_leaders(leaders: DataFrame, further: DataFrame) -> DataFrame:
     return split_join(leaders, onward, "leader", "left").selectExpr("node", "coalesce(next_leader, leader) AS leader")
 
 
+def _leaders(current: Round) -> DataFrame:
+    """Each block connects what it can. The nodes that blocks share then connect their leaders."""
+    node_type = current.edges.schema["src"].dataType
+    parts = current.transform(connect, {"node": node_type, "leader": node_type, "shared": BooleanType()})
+    parts = save(parts, ties=f"count_if({_IS_TIE})")
+    leaders = parts.rows.select("node", "leader")
+    if parts.totals["ties"]:
+        ties = parts.rows.where(_IS_TIE).selectExpr("leader AS src", "node AS dst", "block AS home")
+        following = current.next(ties, parts.totals["ties"])
+        leaders = follow_leaders(leaders, _leaders(following) if following else _leaders_by_joins(ties))
+    return leaders.distinct()
+
+
+def _leaders_by_joins(edges: DataFrame) -> DataFrame:
+    """Each pass merges every node into its least neighbour in a random order.
+
+    The merged graph shrinks by a constant factor even along a chain.
+    """
+    merges = []
+    links = save(edges.select("src", "dst"))
+    while links.count:
+        merges.append(_merge_step(links.rows))
+        moved = edge_endpoints(links.rows, merges[-1], "inner").where("src_leader <> dst_leader")
+        merged = moved.selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
+        links = links.advance(merged.distinct())
+    leaders = merges.pop()
+    for earlier in reversed(merges):
+        leaders = follow_leaders(earlier, leaders)
+    return leaders
+
+
 def _merge_step(links: DataFrame) -> DataFrame:
     choices = links.selectExpr(
         "explode(array(src, dst)) AS node", "if(xxhash64(src) < xxhash64(dst), src, dst) AS choice"

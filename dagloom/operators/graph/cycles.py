@@ -3,56 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dagloom.errors import CyclicGraphError
-from dagloom.operators.graph.block_graph import find_cycles
-from dagloom.operators.graph.blocks import settle_in_blocks
-from dagloom.operators.graph.components import described_groups
-from dagloom.operators.graph.edges import edge_endpoints, graph_nodes, node_degrees, reversed_edges
+from dagloom.operators.graph.blocks import settle
+from dagloom.operators.graph.components import component_leaders, described_groups
+from dagloom.operators.graph.contraction import lightest_routes
+from dagloom.operators.graph.edges import edge_endpoints, graph_nodes, reversed_edges
 from dagloom.operators.graph.frontier import greatest_upstream
-from dagloom.operators.graph.index import index_routes
-from dagloom.operators.graph.measures import CONNECTED
-from dagloom.operators.graph.routes import Routes
-from dagloom.operators.skew import union_all
-from dagloom.scratch import materialize, save
-
-# Trimming goes on while the graph is this large and the last pass left at most this share of it.
-_TRIM_MIN_EDGES = 20_000
-_TRIM_MAX_SHARE = 0.75
-_NODES_NAMED_IN_ERRORS = 10
-
+from dagloom.operators.graph.in_task.questions import find_cycles
+from dagloom.operators.skew import split_join, union_all
+from dagloom.scratch import materialize
 
-def cycle_leaders(edges: DataFrame) -> DataFrame:
-    """``(node, leader)`` for every node on a cycle. Nodes that reach each other share a leader."""
-    verdict = {"leader": edges.schema.toNullable()["src"].dataType}
-    judged = settle_in_blocks(edges, find_cycles, verdict, leaders_by_joins)
-    return judged.where("leader IS NOT NULL").selectExpr("src AS node", "leader").distinct()
+_NODES_NAMED_IN_ERRORS = 10
 
 
 def cycle_nodes(edges: DataFrame) -> DataFrame:
     """The nodes that wait for themselves through other nodes; none exactly if the graph is acyclic."""
-    return cycle_leaders(edges).select("node")
+    return _cycle_leaders(edges).select("node")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """``(node, group_id, group_size)`` for the strongly connected groups of two or more nodes."""
-    return described_groups(cycle_leaders(edges))
-
-
-def leaders_by_joins(edges: DataFrame) -> DataFrame:
-    """``(src, dst, leader)``: the leader of the cyclic group that holds each edge, or null.
-
-    This is the way for graphs without locality. ``edges`` should be cheap to scan.
-    """
-    settled = []
-    core = _trimmed(edges)
-    while (routes := index_routes(core, CONNECTED)) is None:
-        members, rest = _split_by_colour(core)
-        settled.append(members)
-        core = _trimmed(materialize(rest))
-    leaders = materialize(union_all([*settled, _leaders_from(routes)]))
-    return edge_endpoints(edges, leaders).selectExpr("src", "dst", "if(src_leader = dst_leader, src_leader, NULL) AS leader")
+    return described_groups(_cycle_leaders(edges))
 
 
 def refuse_cycles(nodes_on_cycles: DataFrame) -> None:
@@ -62,37 +34,37 @@ def refuse_cycles(nodes_on_cycles: DataFrame) -> None:
         raise CyclicGraphError(f"The graph is cyclic. Nodes on a cycle include {[row.node for row in examples]}.")
 
 
-def _trimmed(edges: DataFrame) -> DataFrame:
-    """Peel off sources and sinks, which lie on no cycle, for as long as that pays."""
+def cyclic_edges_by_joins(edges: DataFrame) -> DataFrame:
+    """The ``(src, dst)`` edges with a path back, in a graph that blocks cannot settle and that is cheap to scan."""
+    settled = []
+    while (routes := lightest_routes(edges)) is None:
+        cyclic, edges = _split_by_colour(edges)
+        settled.append(cyclic)
+    settled.append(reversed_edges(routes.between(reversed_edges(edges))))
+    return materialize(union_all(part.select("src", "dst") for part in settled))
 
-    def peeled(graph: DataFrame) -> DataFrame:
-        inner = node_degrees(graph).where("in_degree > 0 AND out_degree > 0").select("node")
-        return edge_endpoints(graph.select("src", "dst"), inner, "inner")
 
-    core, count_before = save(peeled(edges)), float("inf")
-    while _TRIM_MIN_EDGES < core.count <= _TRIM_MAX_SHARE * count_before:
-        core, count_before = core.advance(peeled(core.rows)), core.count
-    return core.rows
+def _cycle_leaders(edges: DataFrame) -> DataFrame:
+    """``(node, leader)`` for every node on a cycle. Nodes that reach each other share a leader."""
+    judged = settle(edges, find_cycles, {"leader": edges.schema["src"].dataType}, _leaders_by_joins)
+    return judged.where("leader IS NOT NULL").selectExpr("src AS node", "leader").distinct()
 
 
-def _leaders_from(routes: Routes) -> DataFrame:
-    """The highest node of a group has a leg to and a leg from every member, itself included."""
-    ends = routes.legs.selectExpr("if(falling, dst, src) AS node", "if(falling, src, dst) AS peak", "height")
-    mutual = ends.groupBy("node", "peak", "height").count().where("count = 2")
-    return mutual.groupBy("node").agg(F.expr("max(struct(height, peak)).peak AS leader"))
+def _leaders_by_joins(edges: DataFrame) -> DataFrame:
+    cyclic = cyclic_edges_by_joins(edges)
+    return split_join(cyclic, materialize(component_leaders(cyclic)).toDF("src", "leader"), "src")
 
 
 def _split_by_colour(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Settle some groups with one value per node; return their members and the edges still in doubt.
+    """Settle some cyclic groups with one value per node; return their edges and the edges still in doubt.
 
     Members of a group agree on their greatest ancestor and on their greatest descendant, in a
     random order of the nodes, so an edge whose ends disagree is on no cycle. Where the two are
-    the same node, that node leads the group.
+    the same node, that node is a member.
     """
     order = graph_nodes(edges).selectExpr("node", "struct(xxhash64(node) AS draw, node) AS value")
     above = greatest_upstream(edges, order).selectExpr("node", "value.node AS above")
     below = greatest_upstream(reversed_edges(edges), order).selectExpr("node", "value.node AS below")
     coloured = edge_endpoints(edges, materialize(above.join(below, "node")), "inner")
     alike = materialize(coloured.where("src_above = dst_above AND src_below = dst_below"))
-    members = alike.where("src_above = src_below").selectExpr("src AS node", "src_above AS leader").distinct()
-    return members, alike.where("src_above <> src_below").select("src", "dst")
+    return alike.where("src_above = src_below"), alike.where("src_above <> src_below").select(*edges.columns)

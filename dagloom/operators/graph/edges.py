@@ -42,6 +42,11 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src", "src AS dst", *others)
 
 
+def with_weight(edges: DataFrame, weight: str) -> DataFrame:
+    """Only the ends of the edges, their ``home`` if they have one, and the SQL expression ``weight``."""
+    return edges.selectExpr(*(name for name in ("src", "dst", "home") if name in edges.columns), f"{weight} AS weight")
+
+
 def node_degrees(edges: DataFrame) -> DataFrame:
     """``(node, in_degree, out_degree, degree)`` for every end of an edge."""
     ends = edges.selectExpr("posexplode(array(src, dst)) AS (side, node)")

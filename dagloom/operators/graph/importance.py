@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.edges import node_degrees
+from dagloom.operators.graph.blocks import Round, propagate
+from dagloom.operators.graph.edges import graph_nodes, reversed_edges, with_weight
+from dagloom.operators.graph.in_task.questions import flows
 from dagloom.operators.skew import split_join, union_all
 from dagloom.scratch import materialize, save
 
@@ -18,40 +20,46 @@ def node_importance(edges: DataFrame, damping: float = 0.85, tolerance: float =
 
     Scores add up to 1, and each is within the relative ``tolerance`` of the exact solution.
 
-    Every node starts with one unit of weight in hand. In each step it banks what it holds and hands
-    the damped amount on to its predecessors. Weight that a node without predecessors would share
-    among all nodes only scales every score alike, which the final normalization does too. If no
-    node holds more than ``tolerance``, no score can still grow by more than that share. Only nodes
-    that still hold weight take part in later passes.
+    A node weighs one unit more than it receives, and hands the damped amount on to its predecessors.
+    Weight that a node without predecessors would share among all nodes only scales every score alike,
+    which the final normalization does too.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    edges = materialize(edges)
-    degrees = materialize(node_degrees(edges).select("node", "in_degree"))
-    handovers = split_join(edges.selectExpr("dst AS node", "src AS receiver"), degrees, "node").selectExpr(
-        "node", "receiver", f"double({damping}) / in_degree AS share"
-    )
-    # A move to itself with a null share lets a node carry its bank along in the same join.
-    moves = materialize(handovers.union(degrees.selectExpr("node", "node", "NULL")))
+    handovers = reversed_edges(materialize(edges))
+    counted = split_join(handovers, handovers.groupBy("src").count(), "src")
+    shares = save(with_weight(counted, f"double({damping}) / count"))
+
+    received = propagate(Round(shares.rows, shares.count), flows, "sum", lambda rest: _flows_by_joins(rest, tolerance))
+    per_node = received.union(handovers.selectExpr("src", "0D")).groupBy("node")
+    weights = save(per_node.agg(F.expr("1 + sum(value) AS weight")), total="coalesce(sum(weight), 1D)")
+    return weights.rows.select("node", (F.col("weight") / weights.totals["total"]).alias("score"))
+
 
+def _flows_by_joins(shares: DataFrame, tolerance: float) -> DataFrame:
+    """``(node, value)`` rows that add up to what each node receives.
+
+    Every node starts with one unit in hand. In each step it hands on what it holds, and banks what it
+    gets. Once no node holds more than ``tolerance``, no weight can still grow by more than that share.
+    Only nodes that still hold something take part in later passes.
+    """
+    nodes = graph_nodes(shares)
+    # A move to itself with a null weight lets a node carry its bank along in the same join.
+    moves = materialize(shares.select("src", "dst", "weight").union(nodes.selectExpr("node", "node", "NULL")))
     banks = []
-    holders, largest = degrees.selectExpr("node", "1D AS held"), 1.0
+    holders, largest = nodes.selectExpr("node AS src", "1D AS held"), float("inf")
     while largest > tolerance:
-        state = holders.selectExpr("node", "held", "0D AS banked")
+        state = holders.selectExpr("src", "held", "0D AS banked")
         for _ in range(_STEPS_PER_PASS):
             state = _step(state, moves)
         written = save(state, largest="coalesce(max(held), 0D)")
-        banks.append(written.rows.select("node", "banked"))
+        banks.append(written.rows.select("src", "banked"))
         holders, largest = written.rows.where("held > 0"), written.totals["largest"]
-
-    parts = union_all([*banks, holders.selectExpr("node", "held AS banked")])
-    weights = save(parts.groupBy("node").agg(F.expr("sum(banked) AS weight")), total="coalesce(sum(weight), 1D)")
-    return weights.rows.select("node", (F.col("weight") / weights.totals["total"]).alias("score"))
+    return union_all(banks)
 
 
 def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = split_join(moves, state, "node").selectExpr(
-        "receiver AS node", "coalesce(held * share, 0D) AS held", "if(share IS NULL, banked + held, 0D) AS banked"
+    moved = split_join(moves, state, "src").selectExpr(
+        "dst AS src", "coalesce(held * weight, 0D) AS held", "coalesce(held * weight, banked) AS banked"
     )
-    arrived = moved.where("held > 0 OR banked > 0").groupBy("node")
-    return arrived.agg(F.expr("sum(held) AS held"), F.expr("sum(banked) AS banked"))
+    return moved.where("banked > 0").groupBy("src").agg(F.expr("sum(held) AS held"), F.expr("sum(banked) AS banked"))

@@ -1,4 +1,4 @@
-"""Placing one small graph in the plane. This runs inside Spark tasks and needs only NumPy and Arrow."""
+"""Placing one small graph in the plane."""
 
 from __future__ import annotations
 

@@ -45,8 +45,7 @@ _HASH_JOIN_MAX_PARTITION_ROWS = 1_000_000
 def index_routes(edges: DataFrame, measure: Measure) -> Routes | None:
     """The routes between all nodes, or ``None`` if the graph is too tangled to index.
 
-    The legs also carry ``height``, the rank of their peak. ``edges`` is read several times and
-    should be cheap to scan.
+    ``edges`` is read several times and should be cheap to scan.
     """
     labels = save(_edge_labels(edges, measure), fresh="count_if(fresh)")
     edge_count = found_before = labels.count
@@ -66,7 +65,6 @@ def index_routes(edges: DataFrame, measure: Measure) -> Routes | None:
         "cost",
         "NOT forward AS rising",
         "forward AS falling",
-        "peak_rank AS height",
     )
     return Routes(legs, measure)
 

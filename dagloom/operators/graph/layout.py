@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph import stress
 from dagloom.operators.graph.edges import edge_endpoints
+from dagloom.operators.graph.in_task.stress import place_graph
 from dagloom.operators.graph.partition import bounded_groups
 from dagloom.operators.skew import split_join
 from dagloom.scratch import materialize, save
 
-# The solver travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(stress)
-
 # The most nodes that one task places at once; it holds a few square matrices of this order.
 MAX_TASK_NODES = 2_000
 # The size of the pieces into which a larger graph is cut.
@@ -44,7 +40,7 @@ def _solve_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     node_groups, edge_groups = (table.repartition(partitions, "graph").groupBy("graph") for table in (nodes, edges))
     placed = nodes.selectExpr("*", "double(NULL) AS x", "double(NULL) AS y").schema
-    return node_groups.cogroup(edge_groups).applyInArrow(stress.place_graph, placed)
+    return node_groups.cogroup(edge_groups).applyInArrow(place_graph, placed)
 
 
 def _solve_in_pieces(nodes: DataFrame, edges: DataFrame, max_task_nodes: int) -> DataFrame:

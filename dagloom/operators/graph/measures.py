@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.block_graph import UNBOUNDED
+from dagloom.operators.graph.in_task.questions import UNBOUNDED
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,9 @@ class Measure:
         )
 
 
-# The fewest edges.
+# The fewest edges, and the least total of the edges' ``weight`` column.
 SHORTEST = Measure(edge="1", chain="{first} + {second}")
+LIGHTEST = replace(SHORTEST, edge="weight")
 
 # The most edges, and the greatest total of the edges' ``weight`` column.
 LONGEST = Measure(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.components import follow_leaders
 from dagloom.operators.graph.edges import edge_endpoints, node_degrees, reversed_edges
+from dagloom.operators.graph.in_task.merging import cluster
 from dagloom.operators.skew import running_total, split_join
 from dagloom.scratch import materialize, save
 
 # Merging ends with the pass that pulls less than this share of all edges inside groups.
-_MIN_GAIN = 0.005
+_MIN_GAIN = 0.01
+_BLOCK_EDGES = 5_000
 
 
 def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int) -> DataFrame:
@@ -19,29 +22,41 @@ def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int) -> DataFra
 
     Clusters start as single nodes and repeatedly join the neighbour they are most tied to, relative
     to how many edges both have (Bonald, Charpentier, Galland and Hollocou, 2018), so a hub that
-    everything touches attracts little. Clusters that stay under half the limit are then packed
-    together in node order. Direction is ignored, and the result depends on the graph alone.
+    everything touches attracts little. That happens within blocks first, and then across them by joins.
+    Clusters that stay under half the limit are finally packed together in node order. Direction is
+    ignored, and the result depends on the graph alone.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
     links = save(edges.selectExpr("src", "dst", "1L AS weight"), weight="coalesce(sum(weight), 0)")
-    clusters = materialize(
-        nodes.join(node_degrees(links.rows), "node", "left").selectExpr("node", "1L AS size", "degree AS volume")
-    )
-    leaders = clusters.selectExpr("node", "node AS leader")
-    gain = edge_count = links.count
-    while links.count and gain > _MIN_GAIN * edge_count:
-        moves = materialize(_admitted(_movers(_wishes(links.rows, clusters, max_size)), max_size))
+    enough = _MIN_GAIN * links.count
+    clusters = nodes.join(node_degrees(links.rows), "node", "left").selectExpr("node", "1L AS size", "degree AS volume")
+    leaders = nodes.selectExpr("node", "node AS leader")
+    moves, cut_before = _moves_in_blocks(links.rows, max_size), float("inf")
+    while True:
+        moves = materialize(moves)
         leaders = follow_leaders(leaders, moves)
         clusters = materialize(
             clusters.join(moves, "node", "left")
             .groupBy(F.expr("coalesce(leader, node) AS node"))
             .agg(F.expr("sum(size) AS size"), F.expr("sum(volume) AS volume"))
         )
-        cut_before = links.totals["weight"]
         links = links.advance(_contracted(links.rows, moves))
-        gain = cut_before - links.totals["weight"]
-    return follow_leaders(leaders, _packed(clusters, max_size))
+        if not links.count or cut_before - links.totals["weight"] <= enough:
+            return follow_leaders(leaders, _packed(clusters, max_size))
+        moves = _admitted(_movers(_wishes(links.rows, clusters, max_size)), max_size)
+        cut_before = links.totals["weight"]
+
+
+def _moves_in_blocks(links: DataFrame, max_size: int) -> DataFrame:
+    """The cut shapes the result here, so blocks are counted off exactly instead of being sampled."""
+
+    def cluster_block(block: pa.Table) -> pa.Table:
+        return pa.table(cluster(block.sort_by("place"), max_size))
+
+    placed = running_total(edge_endpoints(links, node_degrees(links), "inner"), "place", [], ["dst", "src"])
+    blocks = placed.withColumn("block", F.expr(f"place DIV {_BLOCK_EDGES}")).groupBy("block")
+    return blocks.applyInArrow(cluster_block, links.selectExpr("src AS node", "src AS leader").schema)
 
 
 def _wishes(links: DataFrame, clusters: DataFrame, max_size: int) -> DataFrame:

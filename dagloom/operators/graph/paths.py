@@ -1,4 +1,4 @@
-"""Path questions, answered from the route index where the graph allows and by search otherwise."""
+"""Path questions, answered from routes where the graph allows and by search otherwise."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph import frontier
+from dagloom.operators.graph.contraction import lightest_routes
 from dagloom.operators.graph.edges import node_degrees
 from dagloom.operators.graph.index import index_routes
 from dagloom.operators.graph.measures import CONNECTED, SHORTEST, Measure
@@ -14,27 +15,18 @@ from dagloom.operators.skew import split_join
 from dagloom.scratch import materialize, save
 
 
-def all_routes(edges: DataFrame, measure: Measure, origins: DataFrame | None = None) -> Routes:
-    """Routes that are complete for the nodes ``origins.src``, or for every node."""
+def all_routes(edges: DataFrame, origins: DataFrame | None = None) -> Routes:
+    """Shortest routes that are complete for the nodes ``origins.src``, or for every node."""
     edges = materialize(edges)
-    routes = index_routes(edges, measure)
-    return routes or frontier.search_from(edges, edges if origins is None else origins, measure)
-
-
-def best_paths(edges: DataFrame, pairs: DataFrame, measure: Measure) -> DataFrame:
-    """``(src, dst, cost)`` for each of the distinct ``pairs`` that a path of one or more edges joins.
-
-    Both tables are read several times and should be cheap to scan.
-    """
-    routes = index_routes(edges, measure) or frontier.search_between(edges, pairs, measure)
-    return routes.between(pairs)
+    return lightest_routes(edges) or frontier.search_from(edges, edges if origins is None else origins, SHORTEST)
 
 
 def unconnected_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` for which no path leads from ``src`` to ``dst``."""
-    pairs = materialize(pairs)
-    connected = best_paths(materialize(edges), pairs.select("src", "dst").distinct(), CONNECTED)
-    return split_join(pairs, connected, ["src", "dst"], "left_anti")
+    edges, pairs = materialize(edges), materialize(pairs)
+    distinct_pairs = pairs.select("src", "dst").distinct()
+    routes = lightest_routes(edges) or frontier.search_between(edges, distinct_pairs, CONNECTED)
+    return split_join(pairs, routes.between(distinct_pairs), ["src", "dst"], "left_anti")
 
 
 def reachability(edges: DataFrame) -> DataFrame:
@@ -42,14 +34,14 @@ def reachability(edges: DataFrame) -> DataFrame:
 
     A node on a cycle is paired with itself, at the length of its shortest cycle.
     """
-    return all_routes(edges, SHORTEST).leaving().withColumnRenamed("cost", "hops")
+    return all_routes(edges).leaving().withColumnRenamed("cost", "hops")
 
 
 def root_sources(edges: DataFrame) -> DataFrame:
     """``(node, root, hops)``: the nodes without incoming edges that each node descends from."""
     edges = materialize(edges)
     roots = node_degrees(edges).where("in_degree = 0").selectExpr("node AS src")
-    return all_routes(edges, SHORTEST, roots).leaving(roots).selectExpr("dst AS node", "src AS root", "cost AS hops")
+    return all_routes(edges, roots).leaving(roots).selectExpr("dst AS node", "src AS root", "cost AS hops")
 
 
 def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -62,6 +54,6 @@ def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     stand_in = F.lit(seeds.totals["smallest"])
     outward = split_join(edges, seeds.rows.toDF("dst"), "dst", "left_anti")
     marked = split_join(outward, seeds.rows.select(F.col("node").alias("src"), stand_in.alias("seed")), "src", "left")
-    merged = marked.selectExpr("coalesce(seed, src) AS src", "dst").distinct()
+    merged = marked.withColumn("src", F.coalesce("seed", "src")).select(*edges.columns).distinct()
     origin = seeds.rows.where(F.col("node") == stand_in).toDF("src")
-    return at_start.union(all_routes(merged, SHORTEST, origin).leaving(origin).select("dst", "cost"))
+    return at_start.union(all_routes(merged, origin).leaving(origin).select("dst", "cost"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dagloom.operators.graph.contraction import lightest_routes
 from dagloom.operators.graph.edges import graph_nodes, reversed_edges
-from dagloom.operators.graph.index import index_routes
-from dagloom.operators.graph.measures import CONNECTED
 from dagloom.operators.graph.paths import all_routes
 from dagloom.operators.graph.routes import Routes
 from dagloom.operators.skew import split_join
@@ -25,7 +24,7 @@ def most_depended_nodes(edges: DataFrame, count: int = 100) -> DataFrame:
     of the others, only those whose bound could still beat the weakest of them are counted.
     """
     edges = materialize(edges)
-    peaks, shares = _cover(all_routes(edges, CONNECTED), graph_nodes(edges))
+    peaks, shares = _cover(all_routes(edges), graph_nodes(edges))
     shares = materialize(shares)
     sizes = shares.groupBy("peak").agg(F.expr("count(1) AS size"))
     peaks = materialize(split_join(peaks, sizes, "peak"))
@@ -52,7 +51,7 @@ def approx_reach_counts(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     nodes = materialize(graph_nodes(edges))
-    if routes := index_routes(edges, CONNECTED):
+    if routes := lightest_routes(edges):
         downstream, upstream = (_sizes_from_routes(side, nodes) for side in (routes, routes.reversed()))
     else:
         downstream, upstream = (_sizes_by_spreading(side, nodes) for side in (edges, reversed_edges(edges)))

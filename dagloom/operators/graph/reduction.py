@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
-from dagloom.operators.graph.block_graph import judge_edges
-from dagloom.operators.graph.blocks import settle_in_blocks
-from dagloom.operators.graph.cycles import cycle_groups, leaders_by_joins, refuse_cycles
+from dagloom.operators.graph.blocks import settle
+from dagloom.operators.graph.contraction import lightest_routes
+from dagloom.operators.graph.cycles import cycle_groups, cyclic_edges_by_joins, refuse_cycles
 from dagloom.operators.graph.edges import edge_endpoints
+from dagloom.operators.graph.frontier import search_between
+from dagloom.operators.graph.in_task.questions import judge_edges, trace_detours
+from dagloom.operators.graph.index import index_routes
 from dagloom.operators.graph.measures import INDIRECT, ITINERARY
-from dagloom.operators.graph.paths import best_paths
 from dagloom.scratch import materialize, save
 
 
@@ -28,20 +30,12 @@ def edge_states(edges: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, a cycle raises ``CyclicGraphError``.
     """
-    states = settle_in_blocks(edges, judge_edges, {"state": StringType()}, states_by_joins)
+    states = settle(edges, judge_edges, {"state": StringType()}, _states_by_joins)
     if strict:
         refuse_cycles(states.where("state = 'cyclic'").select("src"))
     return states
 
 
-def states_by_joins(edges: DataFrame) -> DataFrame:
-    """``(src, dst, state)`` for a graph without locality. ``edges`` should be cheap to scan."""
-    marked = materialize(leaders_by_joins(edges).selectExpr("src", "dst", "leader IS NOT NULL AS on_cycle"))
-    acyclic = marked.where("NOT on_cycle").select("src", "dst")
-    judged = best_paths(acyclic, acyclic, INDIRECT).selectExpr("src", "dst", "if(cost, 'redundant', 'kept') AS state")
-    return materialize(judged.union(marked.where("on_cycle").selectExpr("src", "dst", "'cyclic'")))
-
-
 def transitive_reduction(edges: DataFrame, strict: bool = False) -> DataFrame:
     """``(src, dst, on_cycle)``: the edges that stay. Nodes and reachability do not change."""
     staying = edge_states(edges, strict).where("state <> 'redundant'")
@@ -60,10 +54,9 @@ def reduction_counts(states: DataFrame) -> DataFrame:
 
 def redundant_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops, detour)``: each dropped edge with the shortest chain of kept edges that implies it."""
-    states = edge_states(edges)
-    kept, dropped = (states.where(F.col("state") == state).select("src", "dst") for state in ("kept", "redundant"))
-    detours = best_paths(kept, dropped, ITINERARY)
-    return detours.selectExpr("src", "dst", "cost.hops AS hops", "concat(array(src), cost.nodes) AS detour")
+    acyclic = edge_states(edges).where("state <> 'cyclic'").selectExpr(*edges.columns, "state = 'kept' AS kept")
+    traced = settle(acyclic, trace_detours, {"detour": ArrayType(edges.schema["src"].dataType)}, _detours_by_joins)
+    return traced.where("NOT kept").selectExpr("src", "dst", "size(detour) - 1 AS hops", "detour")
 
 
 def condensed_reduction(edges: DataFrame) -> DataFrame:
@@ -91,3 +84,21 @@ def state_changes(states: DataFrame, edges: DataFrame) -> DataFrame:
     )
     judged = edge_states(graph.rows) if graph.totals["added"] else graph.rows.selectExpr("*", "old_state AS state")
     return judged.where("state <> old_state").selectExpr("src", "dst", "old_state", "state AS new_state")
+
+
+def _states_by_joins(edges: DataFrame) -> DataFrame:
+    cyclic = cyclic_edges_by_joins(edges)
+    acyclic = materialize(edges.join(cyclic, ["src", "dst"], "left_anti"))
+    asked = acyclic.where("asked")
+    if routes := lightest_routes(acyclic, weight=-1):
+        judged = routes.between(asked).selectExpr("src", "dst", "cost < -1 AS implied")
+    else:
+        judged = search_between(acyclic, asked, INDIRECT).between(asked).withColumnRenamed("cost", "implied")
+    states = judged.selectExpr("src", "dst", "if(implied, 'redundant', 'kept') AS state")
+    return states.union(cyclic.selectExpr("src", "dst", "'cyclic'"))
+
+
+def _detours_by_joins(edges: DataFrame) -> DataFrame:
+    kept, asked = edges.where("kept"), edges.where("asked AND NOT kept")
+    routes = index_routes(kept, ITINERARY) or search_between(kept, asked, ITINERARY)
+    return routes.between(asked).selectExpr("src", "dst", "concat(array(src), cost.nodes) AS detour")

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
 
 from dagloom.operators.graph import frontier
-from dagloom.operators.graph.block_graph import UNBOUNDED, longest_paths
-from dagloom.operators.graph.blocks import arranged, map_blocks, worth_another_round
+from dagloom.operators.graph.blocks import Round, propagate
 from dagloom.operators.graph.cycles import cycle_nodes, refuse_cycles
+from dagloom.operators.graph.edges import with_weight
+from dagloom.operators.graph.in_task.questions import UNBOUNDED, longest_paths
 from dagloom.operators.graph.index import index_routes
 from dagloom.operators.graph.measures import HEAVIEST
-from dagloom.operators.skew import split_join
-from dagloom.scratch import materialize, row_count, save
+from dagloom.scratch import materialize, row_count
 
 
 def execution_waves(edges: DataFrame, strict: bool = False) -> DataFrame:
@@ -29,42 +27,17 @@ def execution_waves(edges: DataFrame, strict: bool = False) -> DataFrame:
     return longest_arrivals(edges).selectExpr("node", "int(length) AS wave")
 
 
-def longest_arrivals(edges: DataFrame) -> DataFrame:
+def longest_arrivals(edges: DataFrame, weight: str = "1") -> DataFrame:
     """``(node, length)``: the greatest total ``weight`` of a path into each node; null on or after a cycle.
 
-    Weights must not be negative; without that column every edge weighs 1. ``edges`` is read several
+    ``weight`` is an SQL expression for a whole number that is not negative. ``edges`` is read several
     times and should be cheap to scan.
     """
-    columns = [name for name in edges.columns if name in ("src", "dst", "home")]
-    weighted = edges.selectExpr(*columns, f"bigint({'weight' if 'weight' in edges.columns else 1}) AS weight")
-    every_node = _path_ends(weighted, row_count(edges)).union(edges.selectExpr("src", "0L"))
-    return every_node.groupBy("node").agg(F.expr(f"nullif(max(length), {UNBOUNDED}) AS length"))
+    first_round = Round(with_weight(edges, f"bigint({weight})"), row_count(edges))
+    lengths = propagate(first_round, longest_paths, "max", _arrivals_by_joins).union(edges.selectExpr("src", "0L"))
+    return lengths.groupBy("node").agg(F.expr(f"nullif(max(value), {UNBOUNDED}) AS length"))
 
 
-def _path_ends(edges: DataFrame, count: int, is_remainder: bool = False) -> DataFrame:
-    """``(node, length)`` rows that include the longest path into each node with an incoming edge.
-
-    The edges that lead out of their block, and all before them, form a smaller graph that is solved
-    first. Its lengths are the head starts with which each block then finishes its other edges.
-    """
-    added = {"length": LongType(), "needed": BooleanType()}
-    from_zero = arranged(edges, count, is_remainder).selectExpr("*", "0L AS head_start")
-    blocks = save(map_blocks(from_zero, longest_paths, added), needed="count_if(needed)")
-    if not (needed_count := blocks.totals["needed"]):
-        return blocks.rows.selectExpr("dst AS node", "length")
-
-    needed = blocks.rows.where("needed").select(*edges.columns)
-    if worth_another_round(blocks.count, needed_count):
-        ahead = _path_ends(needed, needed_count, is_remainder=True)
-    else:
-        routes = index_routes(needed, HEAVIEST)
-        ahead = (routes.arriving() if routes else frontier.longest_arrivals(needed, HEAVIEST)).toDF("node", "length")
-    ahead = materialize(ahead.groupBy("node").agg(F.expr("max(length) AS length")))
-
-    def finish(block: pa.Table) -> pa.Table:
-        return pa.table({"node": block["dst"], "length": longest_paths(block)["length"]})
-
-    others = split_join(blocks.rows.where("NOT needed"), ahead.toDF("src", "ahead"), "src", "left").selectExpr(
-        "block", "src", "dst", "weight", "coalesce(ahead, 0) AS head_start"
-    )
-    return ahead.union(others.groupBy("block").applyInArrow(finish, ahead.schema))
+def _arrivals_by_joins(edges: DataFrame) -> DataFrame:
+    routes = index_routes(edges, HEAVIEST)
+    return routes.arriving() if routes else frontier.longest_arrivals(edges, HEAVIEST)

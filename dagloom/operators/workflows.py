@@ -79,7 +79,7 @@ def critical_path(tasks: DataFrame, links: DataFrame) -> DataFrame:
         "weight",
     )
     work = (
-        longest_arrivals(graph)
+        longest_arrivals(graph, "weight")
         .groupBy(F.col("node.task_id").alias("task_id"))
         .agg(
             F.expr("max(length) FILTER (WHERE NOT node.mirrored) AS before"),
