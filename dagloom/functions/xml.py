@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _FORBIDDEN = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 # The ampersand goes first. A parser would turn raw tabs and line breaks in an attribute into blanks.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
+_HARMLESS = r"\A[\w .-]*+\z"
 
 
 def attribute_text(text: Column) -> Column:
@@ -16,4 +17,4 @@ def attribute_text(text: Column) -> Column:
     escaped = F.regexp_replace(text, _FORBIDDEN, "")
     for character, entity in _ESCAPES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return escaped
+    return F.when(text.rlike(_HARMLESS), text).otherwise(escaped)

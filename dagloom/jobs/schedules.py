@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dagloom.jobs.outputs import new_release, output_folder
 from dagloom.operators import task_links
 from dagloom.operators.categories import held_out_accuracy, predict_categories
-from dagloom.operators.gexf import gexf_documents
+from dagloom.operators.gexf import whole_documents, workflow_document_parts
 from dagloom.operators.graph.reduction import edge_states
 from dagloom.operators.lineage import scan_corpus
 from dagloom.operators.script_lists import ListedWorkflows, listed_scripts, refusals, script_lists
@@ -72,8 +72,8 @@ def export_workflow_gexf(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write every workflow's original and reduced task graph as GEXF documents for graph viewers."""
     tables = Tables(spark, data_dir)
     with new_release(spark, output_dir) as release:
-        documents = gexf_documents(tables.tasks, inner_edge_states(tables.tasks, tables.links))
-        return release.write("documents", documents)
+        parts = workflow_document_parts(tables.tasks, inner_edge_states(tables.tasks, tables.links))
+        return whole_documents(release.write("documents", parts))
 
 
 def learn_node_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

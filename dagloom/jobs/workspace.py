@@ -68,12 +68,22 @@ def write_graph(
     """Write the original and reduced table graph as Parquet, CSV or JSON; returns each node's successors."""
     tables = Tables(spark, data_dir)
     with new_release(spark, output_dir) as release:
-        edges = lineage.table_graph(lineage.scan_corpus(tables.scripts, tables.rules), tables.catalog)
-        states = materialize(edge_states(edges))
+        states = _table_edge_states(tables)
         graph_files.write_graph(states, states.where("state <> 'redundant'"), release.folder, file_format)
     return graph_files.successor_lists(*graph_files.read_graph(spark, release.folder, file_format))
 
 
+def export_table_gexf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the original and reduced table graph as GEXF documents of any size; returns what each holds."""
+    with new_release(spark, output_dir) as release:
+        graph_files.write_gexf(_table_edge_states(Tables(spark, data_dir)), release.folder)
+    return graph_files.gexf_sizes(spark, release.folder)
+
+
+def _table_edge_states(tables: Tables) -> DataFrame:
+    return edge_states(lineage.table_graph(lineage.scan_corpus(tables.scripts, tables.rules), tables.catalog))
+
+
 def _screened_revisions(tables: Tables, release: Release) -> DataFrame:
     """Decode the feed once, quarantine what cannot be read, and return each path's newest revision."""
     screened = materialize(exports.without_superseded(exports.decode_deliveries(tables.exports)))

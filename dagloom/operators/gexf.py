@@ -1,46 +1,93 @@
-"""Rendering workflows as GEXF 1.2 documents for graph viewers."""
+"""Rendering graphs as GEXF 1.2 documents for graph viewers.
+
+A document is built as rows of ``(section, line)``. Lines are rendered where their nodes and edges
+lie, and any order that keeps the sections in sequence is a valid document.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.functions.xml import attribute_text
+from dagloom.operators.skew import split_join, union_all
+
+VARIANTS = ("original", "reduced")
 
-_OPENING = (
-    '<?xml version="1.0" encoding="UTF-8"?>\n'
-    '<gexf xmlns="http://www.gexf.net/1.2draft" version="1.2">\n'
-    '<graph mode="static" defaultedgetype="directed">\n'
-    "<nodes>"
-)
-_NODE = '<node id="%s" label="%s"/>'
-_BETWEEN = "</nodes>\n<edges>"
-_EDGE = '<edge id="%1$s_%2$s" source="%1$s" target="%2$s"/>'
-_CLOSING = "</edges>\n</graph>\n</gexf>"
+# A document with more lines than this is kept in several parts.
+MAX_PART_LINES = 50_000
 
+_FRAME = {
+    0: (
+        '<?xml version="1.0" encoding="UTF-8"?>\n'
+        '<gexf xmlns="http://www.gexf.net/1.2draft" version="1.2">\n'
+        '<graph mode="static" defaultedgetype="directed">\n'
+        "<nodes>"
+    ),
+    2: "</nodes>\n<edges>",
+    4: "</edges>\n</graph>\n</gexf>",
+}
+_NODES, _EDGES = 1, 3
 
-def gexf_documents(tasks: DataFrame, states: DataFrame) -> DataFrame:
-    """``(workflow_id, variant, node_count, edge_count, gexf)`` for the ``original`` and ``reduced`` graphs.
 
-    ``states`` comes from ``inner_edge_states``. Elements are rendered where their rows lie; a
-    document is a single value, so only its final concatenation happens in one place.
+def gexf_lines(graphs: DataFrame, nodes: DataFrame, states: DataFrame) -> DataFrame:
+    """``(graph, variant, section, line)`` for the ``original`` and the ``reduced`` variant of each graph.
+
+    The inputs are ``(graph)``, ``(graph, node, label)`` and ``(graph, src, dst, state)``.
     """
-    node = F.format_string(_NODE, "task_id", attribute_text(F.col("task_key")))
-    edge = F.format_string(_EDGE, "src", "dst")
-    nodes = tasks.groupBy("workflow_id").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    edges = states.groupBy("workflow_id").agg(
-        F.sort_array(F.collect_list(edge)).alias("original"),
-        F.sort_array(F.collect_list(F.when(F.col("state") != "redundant", edge))).alias("reduced"),
+
+    def text(name: str) -> Column:
+        return attribute_text(F.col(name).cast("string"))
+
+    def lines(rows: DataFrame, section: int, line: Column, variants: Column) -> DataFrame:
+        rendered = rows.select("graph", F.lit(section).alias("section"), line.alias("line"), variants.alias("variants"))
+        return rendered.select("graph", F.explode("variants").alias("variant"), "section", "line")
+
+    both = F.lit(list(VARIANTS))
+    node = F.format_string('<node id="%s" label="%s"/>', text("node"), text("label"))
+    # The length of the source keeps edge ids apart whatever the names hold.
+    edge = F.format_string(
+        '<edge id="%3$s:%1$s:%2$s" source="%1$s" target="%2$s"/>', text("src"), text("dst"), F.length("src")
     )
-    variants = nodes.join(edges, "workflow_id", "left").selectExpr(
-        "workflow_id",
-        "nodes",
-        "stack(2, 'original', coalesce(original, array()), 'reduced', coalesce(reduced, array())) AS (variant, edges)",
+    return union_all(
+        [
+            *(lines(graphs, section, F.lit(line), both) for section, line in _FRAME.items()),
+            lines(nodes, _NODES, node, both),
+            lines(states, _EDGES, edge, F.when(F.col("state") == "redundant", F.lit(["original"])).otherwise(both)),
+        ]
     )
-    return variants.select(
-        "workflow_id",
-        "variant",
-        F.expr("bigint(size(nodes)) AS node_count"),
-        F.expr("bigint(size(edges)) AS edge_count"),
-        F.concat_ws("\n", F.lit(_OPENING), "nodes", F.lit(_BETWEEN), "edges", F.lit(_CLOSING)).alias("gexf"),
+
+
+def workflow_document_parts(tasks: DataFrame, states: DataFrame, max_lines: int = MAX_PART_LINES) -> DataFrame:
+    """``(workflow_id, variant, part, node_count, edge_count, gexf)``: both documents of every workflow.
+
+    ``states`` comes from ``inner_edge_states``. ``part`` is null for a whole document. A workflow with
+    more than ``max_lines`` tasks and links comes in parts of about that size, to be joined in order.
+    """
+    nodes = tasks.selectExpr("workflow_id AS graph", "task_id AS node", "task_key AS label")
+    states = states.withColumnRenamed("workflow_id", "graph")
+    sizes = nodes.select("graph").union(states.select("graph")).groupBy("graph").count()
+    large = sizes.where(F.col("count") > max_lines).selectExpr("graph", f"ceil(count / {max_lines}) AS pieces")
+    return (
+        split_join(gexf_lines(nodes.select("graph").distinct(), nodes, states), large, "graph", "left")
+        .groupBy(F.expr("graph AS workflow_id"), "variant", F.expr("section * pieces + pmod(hash(line), pieces) AS part"))
+        .agg(
+            F.expr(f"count_if(section = {_NODES}) AS node_count"),
+            F.expr(f"count_if(section = {_EDGES}) AS edge_count"),
+            _joined("section", "line").alias("gexf"),
+        )
     )
+
+
+def whole_documents(parts: DataFrame) -> DataFrame:
+    """``workflow_document_parts`` with every document as one value, which has to fit in memory."""
+    joined = (
+        parts.where("part IS NOT NULL")
+        .groupBy("workflow_id", "variant")
+        .agg(F.sum("node_count"), F.sum("edge_count"), _joined("part", "gexf"))
+    )
+    return parts.where("part IS NULL").drop("part").union(joined)
+
+
+def _joined(order: str, text: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
 from dagloom.operators.graph.edges import edge_endpoints, node_degrees
-from dagloom.operators.graph.in_task.block import DEGREE_COLUMNS
 from dagloom.operators.skew import split_join, union_all
 from dagloom.scratch import materialize, row_count, save
 
@@ -91,7 +90,7 @@ class Round:
             return self.edges.coalesce(1)
         placed = edge_endpoints(self.edges, node_degrees(self.edges), "inner").selectExpr(
             *self.edges.columns,
-            *DEGREE_COLUMNS,
+            *(f"{end}_{side}_degree" for end in ("src", "dst") for side in ("in", "out")),
             "if(src_degree < dst_degree OR src_degree = dst_degree AND hash(src) < hash(dst), src, dst) AS anchor",
         )
         order = [name for name in ("home", "anchor") if name in placed.columns]

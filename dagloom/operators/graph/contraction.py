@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from dagloom.operators.graph.blocks import Round
 from dagloom.operators.graph.edges import with_weight
@@ -31,7 +31,8 @@ def lightest_routes(edges: DataFrame, weight: int = 1) -> Routes | None:
 
 def _routes(current: Round) -> Routes | None:
     node_type = current.edges.schema["src"].dataType
-    columns = {"src": node_type, "dst": node_type, "weight": IntegerType(), "role": StringType()}
+    ends = {"src": node_type, "dst": node_type, "src_load": DoubleType(), "dst_load": DoubleType()}
+    columns = {**ends, "weight": IntegerType(), "role": StringType()}
     parts = save(current.transform(contract, columns), core="count_if(role = 'core')")
     legs = parts.rows.where("role <> 'core'").selectExpr(
         "src", "dst", "weight AS cost", "role = 'rise' AS rising", "role = 'fall' AS falling"
@@ -40,7 +41,7 @@ def _routes(current: Round) -> Routes | None:
     if not parts.totals["core"]:
         return lower
 
-    core = parts.rows.where("role = 'core'").select("src", "dst", "weight", "block")
+    core = parts.rows.where("role = 'core'").drop("role")
     core = core.withColumnRenamed("block", "home") if "home" in current.edges.columns else core.drop("block")
     following = current.next(core, parts.totals["core"])
     upper = _routes(following) if following else index_routes(core, LIGHTEST)

@@ -7,25 +7,23 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-DEGREE_COLUMNS = ("src_in_degree", "dst_in_degree", "src_out_degree", "dst_out_degree")
-
 _NONE, _SEVERAL = -1, -2
 
 
 class Block:
     """An Arrow table of ``src`` and ``dst``, with nodes numbered so that edges on no cycle lead downwards.
 
-    Comparing the whole graph's ``DEGREE_COLUMNS`` with its own shows the block its ``entries``, where
-    edges of other blocks arrive, and its ``exits``, where they leave. Without them it stands alone.
+    Comparing its nodes' degrees in the whole graph with its own shows the block its ``entries``, where
+    edges of other blocks arrive, and its ``exits``, where they leave. Without degrees it stands alone.
     """
 
     def __init__(self, edges: pa.Table) -> None:
         ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].cast(edges["src"].type).chunks])
         _, first_mention, codes = np.unique(_codes(ends), return_index=True, return_inverse=True)
         order, leaders = _strong_components(*np.split(codes, 2), len(first_mention))
-        number, mentions = np.argsort(order), first_mention[order]
+        number, self._mentions, self._edges = np.argsort(order), first_mention[order], edges
         self.size = len(order)
-        self.names = ends.take(mentions)
+        self.names = ends.take(self._mentions)
         self.leader = number[leaders]
         self.src, self.dst = np.split(number[codes], 2)
         self.cyclic = self.leader[self.src] == self.leader[self.dst]
@@ -35,13 +33,17 @@ class Block:
         self.upward = by_height[~self.cyclic[by_height]]
         self.downward = self.upward[::-1]
 
-        self.entries = self.exits = np.zeros(self.size, bool)
-        if DEGREE_COLUMNS[0] in edges.column_names:
-            in_degree, out_degree = np.stack([edges[name] for name in DEGREE_COLUMNS]).reshape(2, -1)[:, mentions]
-            self.entries = in_degree > np.bincount(self.dst, minlength=self.size)
-            self.exits = out_degree > np.bincount(self.src, minlength=self.size)
+        own_in, own_out = (np.bincount(end, minlength=self.size) for end in (self.dst, self.src))
+        self.in_degree, self.out_degree = self.per_node("in_degree", own_in), self.per_node("out_degree", own_out)
+        self.entries, self.exits = self.in_degree > own_in, self.out_degree > own_out
         self.shared = self.entries | self.exits
 
+    def per_node(self, name: str, default: np.ndarray) -> np.ndarray:
+        """The columns ``src_<name>`` and ``dst_<name>`` as one value per node, if the block has them."""
+        if f"src_{name}" not in self._edges.column_names:
+            return default
+        return np.concatenate([self._edges[f"{end}_{name}"] for end in ("src", "dst")])[self._mentions]
+
     def marks(self, nodes: np.ndarray) -> np.ndarray:
         """For each node, whether it is one of ``nodes``."""
         return np.bincount(nodes, minlength=self.size) > 0

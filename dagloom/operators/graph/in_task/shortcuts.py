@@ -12,20 +12,44 @@ _MAX_EXTRA_SHORTCUTS = 1_000
 # A block that would hold more shortcuts and legs than this per edge is too tangled, and is left as it is.
 _MAX_ROWS_PER_EDGE = 40
 
+_ROLES = ("core", "rise", "fall", "loop")
+
+# For each node, the weight of the way to or from each neighbour.
 _Neighbours = list[dict[int, int]]
 
 
 def contract(edges: pa.Table) -> dict:
-    """``src``, ``dst``, ``weight`` and ``role`` of the rows that take the place of a block's edges.
+    """The ends, their loads, the ``weight`` and the ``role`` of the rows that take the place of a block's edges.
+
+    Nodes are removed one by one, and the ``core`` rows keep all distances between those that stay.
+    A ``rise`` leads from a removed node to one removed later or never, a ``fall`` the other way, and a
+    ``loop`` is a cycle that has shrunk to its last node.
 
-    Nodes are removed one by one, least connected first. The ``core`` rows keep all distances between
-    the nodes that stay. A ``rise`` leads from a removed node to one removed later or never, a ``fall``
-    the other way, and a ``loop`` is a cycle that has shrunk to its last node.
+    Nodes go in order of their load, which remembers the degrees of earlier rounds, so hubs go last.
+    Ties are broken at random, which leaves each node of a chain only about ``2 ln n`` legs.
     """
-    block = Block(edges)
-    after: _Neighbours = [{} for _ in range(block.size)]
-    before: _Neighbours = [{} for _ in range(block.size)]
-    loops: _Neighbours = [{} for _ in range(block.size)]
+    block, weights = Block(edges), edges["weight"].to_numpy()
+    load = (block.in_degree + 1.0) * (block.out_degree + 1)
+    load = np.maximum(load, block.per_node("load", load))
+    order = np.argsort(load + np.random.default_rng(0).random(block.size))
+
+    rows = _contracted(block, weights, order[~block.shared[order]].tolist())
+    if rows is None or rows[0].shape[1] > len(edges):
+        rows = [np.stack([block.src, block.dst, weights])]
+    src, dst, weight = np.hstack(rows)
+    return {
+        "src": block.names.take(src),
+        "dst": block.names.take(dst),
+        "src_load": load[src],
+        "dst_load": load[dst],
+        "weight": weight.astype(np.int32),
+        "role": pa.array(_ROLES).take(np.repeat(range(len(rows)), [part.shape[1] for part in rows])),
+    }
+
+
+def _contracted(block: Block, weights: np.ndarray, order: list[int]) -> list[np.ndarray] | None:
+    """The ``(src, dst, weight)`` arrays for each of the ``_ROLES``, or ``None`` if they outgrow their room."""
+    after, before, loops = ([{} for _ in range(block.size)] for _ in range(3))
 
     def link(src: int, dst: int, weight: int) -> bool:
         known = (loops if src == dst else after)[src]
@@ -36,48 +60,39 @@ def contract(edges: pa.Table) -> dict:
                 before[dst][src] = weight
         return is_new
 
-    unchanged = {name: edges[name] for name in ("src", "dst", "weight")} | {"role": pa.repeat("core", len(edges))}
-    room = _MAX_ROWS_PER_EDGE * sum(map(link, block.src.tolist(), block.dst.tolist(), edges["weight"].to_numpy().tolist()))
-
-    removed: dict[int, None] = {}
-    for node in _removal_order(block):
+    room = _MAX_ROWS_PER_EDGE * sum(map(link, block.src.tolist(), block.dst.tolist(), weights.tolist()))
+    removed = [False] * block.size
+    for node in order:
         sources, targets = before[node], after[node]
         if (len(sources) - 1) * (len(targets) - 1) <= _MAX_EXTRA_SHORTCUTS:
-            removed[node] = None
+            removed[node] = True
             for target in targets:
                 del before[target][node]
             for source, first in sources.items():
                 del after[source][node]
                 room -= sum(link(source, target, first + second) for target, second in targets.items())
+            if room < 0:
+                return None
+
+    for node in filter(removed.__getitem__, reversed(order)):
+        room -= _prolong(after, node, removed) + _prolong(before, node, removed)
         if room < 0:
-            return unchanged
-
-    for node in reversed(removed):
-        for legs in (after, before):
-            own = legs[node]
-            for higher, first in list(own.items()):
-                for peak, second in legs[higher].items() if higher in removed else ():
-                    if peak not in own or first + second < own[peak]:
-                        own[peak] = first + second
-            room -= len(own)
-        if room < 0:
-            return unchanged
-
-    leaving, arriving, looping = map(_rows, (after, before, loops))
-    is_rise = block.marks(np.fromiter(removed, np.int64))[leaving[0]]
-    if np.count_nonzero(~is_rise) > len(edges):
-        return unchanged
-    src, dst, weight = np.hstack([leaving, arriving[[1, 0, 2]], looping])
-    roles = np.concatenate([is_rise, np.full(arriving.shape[1], 2), np.full(looping.shape[1], 3)])
-    role = pa.array(["core", "rise", "fall", "loop"]).take(roles)
-    return {"src": block.names.take(src), "dst": block.names.take(dst), "weight": weight.astype(np.int32), "role": role}
-
-
-def _removal_order(block: Block) -> list[int]:
-    """Ties are broken at random, which leaves each node of a chain only about ``2 ln n`` legs."""
-    in_degree, out_degree = (np.bincount(ends, minlength=block.size) for ends in (block.dst, block.src))
-    order = np.argsort((in_degree + 1) * (out_degree + 1) + np.random.default_rng(0).random(block.size))
-    return order[~block.shared[order]].tolist()
+            return None
+
+    leaving = _rows(after)
+    is_rise = np.array(removed)[leaving[0]]
+    return [leaving[:, ~is_rise], leaving[:, is_rise], _rows(before)[[1, 0, 2]], _rows(loops)]
+
+
+def _prolong(legs: _Neighbours, node: int, removed: list[bool]) -> int:
+    """Add the finished legs of a node's removed neighbours to its own, and return how many it has then."""
+    own = legs[node]
+    for neighbour, first in list(own.items()):
+        if removed[neighbour]:
+            for peak, second in legs[neighbour].items():
+                if peak not in own or first + second < own[peak]:
+                    own[peak] = first + second
+    return len(own)
 
 
 def _rows(neighbours: _Neighbours) -> np.ndarray:

@@ -70,14 +70,18 @@ def index_routes(edges: DataFrame, measure: Measure) -> Routes | None:
 
 
 def _edge_labels(edges: DataFrame, measure: Measure) -> DataFrame:
-    """Each edge as a label of its higher end, or of both ends if they rank alike."""
-    tier = "int(log2((in_degree + 1D) * (out_degree + 1))) - 1 AS tier"
-    tiers = node_degrees(edges).selectExpr("node", tier).where("tier > 0")
-    ranked = edge_endpoints(edges, tiers).selectExpr(
+    """Each edge as a label of its higher end, or of both ends if they rank alike.
+
+    The edges of a contracted graph bring the loads that their ends had before.
+    """
+    if "src_load" not in edges.columns:
+        loads = node_degrees(edges).selectExpr("node", "(in_degree + 1D) * (out_degree + 1) AS load")
+        edges = edge_endpoints(edges, loads, "inner")
+    ranked = edges.selectExpr(
         "src AS peak",
-        "shiftleft(coalesce(src_tier, 0), 24) + shiftrightunsigned(hash(src), 8) AS peak_rank",
+        "shiftleft(int(log2(src_load)), 24) + shiftrightunsigned(hash(src), 8) AS peak_rank",
         "dst AS node",
-        "shiftleft(coalesce(dst_tier, 0), 24) + shiftrightunsigned(hash(dst), 8) AS node_rank",
+        "shiftleft(int(log2(dst_load)), 24) + shiftrightunsigned(hash(dst), 8) AS node_rank",
         "true AS forward",
         f"{measure.edge} AS cost",
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.edges import edge_endpoints
+from dagloom.operators.graph.edges import connection_counts, edge_endpoints, node_degrees
 from dagloom.operators.graph.in_task.stress import place_graph
 from dagloom.operators.graph.partition import bounded_groups
+from dagloom.operators.graph.reduction import edge_states
 from dagloom.operators.skew import split_join
 from dagloom.scratch import materialize, save
 
@@ -34,6 +35,18 @@ def layout(nodes: DataFrame, edges: DataFrame, max_task_nodes: int = MAX_TASK_NO
     return _solve_in_tasks(*small_graphs).unionByName(_solve_in_pieces(*large_graphs, max_task_nodes))
 
 
+def drawing(edges: DataFrame) -> DataFrame:
+    """``(node, x, y, degree, connections, label)``: all that a picture of one graph needs to know of its nodes.
+
+    Place and ``degree`` follow the reduced graph; ``connections`` counts direct dependants in the original.
+    """
+    states = edge_states(edges)
+    reduced = states.where("state <> 'redundant'").selectExpr("0 AS graph", "src", "dst")
+    nodes = materialize(node_degrees(reduced).selectExpr("0 AS graph", "node", "degree"))
+    placed = layout(nodes, reduced).drop("graph")
+    return placed.join(nodes.drop("graph"), "node").join(connection_counts(states), "node")
+
+
 def _solve_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     spark = nodes.sparkSession
     # Few bytes mean much work here, so the partitions must not be merged by size.

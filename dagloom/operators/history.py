@@ -48,8 +48,10 @@ def dependency_history(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     reading the object rise together, so their difference names the run. The numbering is spread
     over many tasks, however many revisions one path has.
     """
-    scanned = scan_scripts(newest_revisions(decoded, per=("path", "modified_at")))
-    revisions = materialize(scanned.selectExpr("path", "modified_at", "array_distinct(refs.token) AS tokens"))
+    scanned = scan_scripts(decoded).selectExpr(
+        "path", "modified_at", "export_id", "error", "array_distinct(refs.token) AS tokens"
+    )
+    revisions = newest_revisions(scanned, per=("path", "modified_at"))
     timeline = materialize(running_total(revisions, "number", ["path"], ["modified_at"]))
     tokens = timeline.selectExpr("path", "number", "modified_at", "explode(tokens) AS object")
     runs = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dagloom.operators import audits, catalog, grouping, history, lineage, targets, upstreams
 from dagloom.operators.exports import decode_deliveries, newest_revisions
-from dagloom.operators.graph import paths, reach
+from dagloom.operators.graph import layout, paths, reach
 from dagloom.operators.references import scan_scripts
 from dagloom.sources.tables import Tables
 
@@ -108,6 +108,11 @@ def most_depended_objects(spark: SparkSession, data_dir: str, count: int = 100)
     return reach.most_depended_nodes(_table_graph(Tables(spark, data_dir)), count).withColumnRenamed("node", "object")
 
 
+def table_graph_drawing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to draw each node of the reduced table graph, with its degree and its label."""
+    return layout.drawing(_table_graph(Tables(spark, data_dir)))
+
+
 def suggest_workflow_groups(
     spark: SparkSession, data_dir: str, max_size: int = grouping.MAX_WORKFLOW_SCRIPTS
 ) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Handing the original and the reduced graph to other tools as node and edge tables."""
+"""Handing the original and the reduced graph to other tools, as node and edge tables or as GEXF."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dagloom.operators.gexf import VARIANTS, gexf_lines
 from dagloom.operators.graph.edges import graph_nodes
 
 # The CSV options let blanks, quotes, backslashes and line breaks in a name come back unchanged.
@@ -59,6 +60,31 @@ def successor_lists(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return mentions.groupBy("variant", "node").agg(F.sort_array(F.collect_list("dst")).alias("successors"))
 
 
+def write_gexf(states: DataFrame, folder: str) -> None:
+    """Write the graph of ``edge_states`` under the unused ``folder`` as one GEXF document per ``variant``.
+
+    Many tasks write a large document together. It is their files joined in name order, as by ``cat part-*``.
+    """
+    nodes = graph_nodes(states).selectExpr("0 AS graph", "node", "node AS label")
+    lines = gexf_lines(states.sparkSession.sql("SELECT 0 AS graph"), nodes, states.selectExpr("0 AS graph", "*"))
+    for variant in VARIANTS:
+        document = lines.where(F.col("variant") == variant).orderBy("section", "line")
+        document.select("line").write.text(f"{folder}/variant={variant}")
+
+
+def gexf_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``(variant, node_count, edge_count, byte_count)`` of the documents that ``write_gexf`` wrote."""
+    return (
+        spark.read.text(folder)
+        .groupBy("variant")
+        .agg(
+            F.expr("count_if(startswith(value, '<node ')) AS node_count"),
+            F.expr("count_if(startswith(value, '<edge ')) AS edge_count"),
+            F.expr("sum(octet_length(value) + 1) AS byte_count"),
+        )
+    )
+
+
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {sorted(FORMAT_OPTIONS)}")
