@@ -5,13 +5,17 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dagloom.sources.tables import SCHEMAS
+from dagloom.sources.versioned import VersionedFolder
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -29,9 +33,8 @@ def sample_tables(scale: str) -> str:
 
 
 def arrow_table(rows, schema: str) -> pa.Table:
-    fields = [field.split() for field in schema.split(",")]
-    rows = list(rows)
-    return pa.table({name: pa.array([row[at] for row in rows], ARROW_TYPES[kind]) for at, (name, kind) in enumerate(fields)})
+    rows, fields = list(rows), enumerate(field.split() for field in schema.split(","))
+    return pa.table({name: pa.array([row[at] for row in rows], ARROW_TYPES[kind]) for at, (name, kind) in fields})
 
 
 def frame(spark, rows, schema: str):
@@ -64,10 +67,29 @@ def export(export_id: int, path: str, modified: float, text: str | None, arrived
     return export_id, path, at(modified), at(modified if arrived is None else arrived), text is None, content
 
 
+def published(spark, output_dir, table: str):
+    """One table of a job's current release."""
+    return spark.read.parquet(f"{VersionedFolder(spark, str(output_dir)).current()}/{table}")
+
+
+def run_together(work: Mapping[object, Callable[[], object]]) -> dict[object, Future]:
+    """Run independent pieces of Spark work side by side; small ones mostly wait for planning."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(function) for name, function in work.items()}
+
+
+def sql_result(statement: str, folder: str) -> pa.Table:
+    """Run a DuckDB statement over views of the tables in ``folder``."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return connection.sql(statement).to_arrow_table()
+
+
 def bag(rows) -> Counter:
-    """A DataFrame or an iterable of rows as a multiset of nested tuples."""
-    rows = rows.toArrow().to_pylist() if hasattr(rows, "toArrow") else rows
-    return Counter(map(_hashable, rows))
+    """A DataFrame, an Arrow table or an iterable of rows as a multiset of nested tuples."""
+    rows = rows.toArrow() if hasattr(rows, "toArrow") else rows
+    return Counter(map(_hashable, rows.to_pylist() if isinstance(rows, pa.Table) else rows))
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -79,6 +101,8 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _hashable(value):
+    if isinstance(value, datetime):
+        return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_hashable, value)) if isinstance(value, (list, tuple)) else value
