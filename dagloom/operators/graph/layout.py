@@ -14,8 +14,9 @@ from dagloom.scratch import materialize, save
 
 # The most nodes that one task places at once; it holds a few square matrices of this order.
 MAX_TASK_NODES = 2_000
-# The size of the pieces into which a larger graph is cut.
-_PIECE_NODES = 128
+# A larger graph is cut into pieces, no coarser than it takes for their own graph to fit one task.
+_MIN_PIECE_NODES = 8
+_MAX_PIECE_NODES = 128
 
 
 def layout(nodes: DataFrame, edges: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
@@ -24,15 +25,17 @@ def layout(nodes: DataFrame, edges: DataFrame, max_task_nodes: int = MAX_TASK_NO
     A graph of up to ``max_task_nodes`` nodes is solved inside one task. A larger one is cut into
     small pieces. Those are solved on their own, and the graph of the pieces is laid out in turn.
     """
-    if max_task_nodes < 4:
-        raise ValueError("max_task_nodes must be at least 4")
+    if max_task_nodes < _MIN_PIECE_NODES:
+        raise ValueError(f"max_task_nodes must be at least {_MIN_PIECE_NODES}")
     nodes, edges = nodes.select("graph", "node"), materialize(edges.select("graph", "src", "dst"))
-    large = save(nodes.groupBy("graph").count().where(F.col("count") > max_task_nodes).select("graph"))
+    large = save(nodes.groupBy("graph").count().where(F.col("count") > max_task_nodes), largest="max(count)")
     if not large.count:
         return _solve_in_tasks(nodes, edges)
     small_graphs = (split_join(table, large.rows, "graph", "left_anti") for table in (nodes, edges))
     large_graphs = (materialize(split_join(table, large.rows, "graph", "left_semi")) for table in (nodes, edges))
-    return _solve_in_tasks(*small_graphs).unionByName(_solve_in_pieces(*large_graphs, max_task_nodes))
+    piece_nodes = min(max(2 * large.totals["largest"] // max_task_nodes, _MIN_PIECE_NODES), _MAX_PIECE_NODES)
+    in_pieces = _solve_in_pieces(*large_graphs, min(piece_nodes, max_task_nodes), max_task_nodes)
+    return _solve_in_tasks(*small_graphs).unionByName(in_pieces)
 
 
 def drawing(edges: DataFrame) -> DataFrame:
@@ -56,8 +59,8 @@ def _solve_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return node_groups.cogroup(edge_groups).applyInArrow(place_graph, placed)
 
 
-def _solve_in_pieces(nodes: DataFrame, edges: DataFrame, max_task_nodes: int) -> DataFrame:
-    groups = bounded_groups(nodes.select("node"), edges, min(_PIECE_NODES, max_task_nodes))
+def _solve_in_pieces(nodes: DataFrame, edges: DataFrame, piece_nodes: int, max_task_nodes: int) -> DataFrame:
+    groups = bounded_groups(nodes.select("node"), edges, piece_nodes, mix_strangers=False)
     members = materialize(nodes.join(groups.withColumnRenamed("leader", "piece"), "node"))
     links = materialize(edge_endpoints(edges, members.select("node", "piece")))
     inner = links.where("src_piece = dst_piece").selectExpr("src_piece AS graph", "src", "dst")
@@ -71,19 +74,24 @@ def _solve_in_pieces(nodes: DataFrame, edges: DataFrame, max_task_nodes: int) ->
 
     # One step between pieces is as long as a typical piece is wide, which is four mean radii for a line.
     spacing = local.groupBy("graph").agg(F.expr("1 + 4 * avg(hypot(x, y)) AS spacing"))
-    poses = centres.toDF("piece", "centre_x", "centre_y").join(_angles(crossing, local, centres), "piece", "left")
-    return split_join(split_join(local, poses.fillna({"angle": 0.0}), "piece"), spacing, "graph").selectExpr(
+    poses = centres.toDF("piece", "centre_x", "centre_y").join(_turns(crossing, local, centres), "piece", "left")
+    posed = split_join(local, poses.fillna({"angle": 0.0, "mirror": 1}), "piece")
+    return split_join(posed, spacing, "graph").selectExpr(
         "graph",
         "node",
-        "spacing * centre_x + x * cos(angle) - y * sin(angle) AS x",
-        "spacing * centre_y + x * sin(angle) + y * cos(angle) AS y",
+        "spacing * centre_x + x * cos(angle) - mirror * y * sin(angle) AS x",
+        "spacing * centre_y + x * sin(angle) + mirror * y * cos(angle) AS y",
     )
 
 
-def _angles(crossing: DataFrame, local: DataFrame, centres: DataFrame) -> DataFrame:
-    """``(piece, angle)``: the turn that points a piece's outward edges best at the pieces they lead to."""
+def _turns(crossing: DataFrame, local: DataFrame, centres: DataFrame) -> DataFrame:
+    """``(piece, mirror, angle)``: the pose that points a piece's outward edges best at the pieces they lead to."""
     exits = crossing.selectExpr("stack(2, src, src_piece, dst_piece, dst, dst_piece, src_piece) AS (node, src, dst)")
     aims = edge_endpoints(split_join(exits, local.select("node", "x", "y"), "node"), centres).selectExpr(
-        "src AS piece", "x", "y", "dst_x - src_x AS aim_x", "dst_y - src_y AS aim_y"
+        "src AS piece", "x", "y", "dst_x - src_x AS aim_x", "dst_y - src_y AS aim_y", "explode(array(1, -1)) AS mirror"
     )
-    return aims.groupBy("piece").agg(F.expr("atan2(sum(x * aim_y - y * aim_x), sum(x * aim_x + y * aim_y)) AS angle"))
+    fits = aims.groupBy("piece", "mirror").agg(
+        F.expr("sum(x * aim_x + mirror * y * aim_y) AS along"), F.expr("sum(x * aim_y - mirror * y * aim_x) AS across")
+    )
+    best = "max(struct(round(hypot(along, across), 6), mirror, atan2(across, along) AS angle)) AS best"
+    return fits.groupBy("piece").agg(F.expr(best)).select("piece", "best.mirror", "best.angle")

@@ -17,14 +17,15 @@ _MIN_GAIN = 0.01
 _BLOCK_EDGES = 5_000
 
 
-def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int) -> DataFrame:
+def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int, mix_strangers: bool = True) -> DataFrame:
     """``(node, leader)``: every node of ``nodes`` in a group of at most ``max_size``.
 
     Clusters start as single nodes and repeatedly join the neighbour they are most tied to, relative
     to how many edges both have (Bonald, Charpentier, Galland and Hollocou, 2018), so a hub that
     everything touches attracts little. That happens within blocks first, and then across them by joins.
-    Clusters that stay under half the limit are finally packed together in node order. Direction is
-    ignored, and the result depends on the graph alone.
+    Clusters that stay under half the limit are finally packed together in node order; without
+    ``mix_strangers`` only if they have the same closest neighbour, or none. Direction is ignored, and
+    the result depends on the graph alone.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
@@ -43,9 +44,11 @@ def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int) -> DataFra
         )
         links = links.advance(_contracted(links.rows, moves))
         if not links.count or cut_before - links.totals["weight"] <= enough:
-            return follow_leaders(leaders, _packed(clusters, max_size))
+            break
         moves = _admitted(_movers(_wishes(links.rows, clusters, max_size)), max_size)
         cut_before = links.totals["weight"]
+    shelved = clusters.withColumn("shelf", F.lit(0)) if mix_strangers else _by_closest_neighbour(clusters, links.rows)
+    return follow_leaders(leaders, _packed(shelved, max_size))
 
 
 def _moves_in_blocks(links: DataFrame, max_size: int) -> DataFrame:
@@ -95,9 +98,16 @@ def _contracted(links: DataFrame, moves: DataFrame) -> DataFrame:
     return between.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
 
 
+def _by_closest_neighbour(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    sides = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
+    closest = sides.groupBy("node").agg(F.expr("max(struct(weight, other)).other AS closest"))
+    return clusters.join(closest, "node", "left").selectExpr("node", "size", "xxhash64(closest) AS shelf")
+
+
 def _packed(clusters: DataFrame, max_size: int) -> DataFrame:
-    """Bin the small clusters. A bin spans half the limit and its last cluster adds under the other half."""
+    """Bin the small clusters of each ``shelf``. A bin spans half the limit, and its last cluster adds under half."""
     half = (max_size + 1) // 2
-    placed = running_total(clusters.where(F.col("size") <= half), "offset", [], ["node"], F.col("size"))
-    binned = placed.selectExpr("node", f"offset DIV {half} AS bin")
-    return split_join(binned, binned.groupBy("bin").agg(F.expr("min(node) AS leader")), "bin").select("node", "leader")
+    placed = running_total(clusters.where(F.col("size") <= half), "offset", ["shelf"], ["node"], F.col("size"))
+    binned = placed.selectExpr("node", "shelf", f"offset DIV {half} AS bin")
+    firsts = binned.groupBy("shelf", "bin").agg(F.expr("min(node) AS leader"))
+    return split_join(binned, firsts, ["shelf", "bin"]).select("node", "leader")
