@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.edges import graph_edges
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import lookup_side, split_join
 from dagloom.scratch import materialize, save
 
 # Every labelled task whose id is a multiple of this is kept out of training, to measure accuracy.
@@ -32,8 +32,9 @@ def predict_categories(tasks: DataFrame, links: DataFrame, attrs: DataFrame) ->
     )
     evidence = materialize(_evidence(labelled.rows, graph_edges(links)))
     features = evidence.selectExpr("task_id", "lesson", "explode(features) AS feature")
+    weights = lookup_side(_weights(features, labelled.rows, labelled.totals["lessons"]))
     best = (
-        split_join(features.drop("lesson"), _weights(features, labelled.rows, labelled.totals["lessons"]), "feature")
+        split_join(features.drop("lesson"), weights, "feature")
         .groupBy("task_id", "lesson")
         .agg(F.expr("sum(weight) + max(prior) AS score"))
         .groupBy("task_id")

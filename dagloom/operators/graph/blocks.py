@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
+from dagloom.operators.graph.coarsening import ids_are_local, with_derived_home
 from dagloom.operators.graph.edges import edge_endpoints, node_degrees
 from dagloom.operators.skew import split_join, union_all
 from dagloom.scratch import materialize, row_count, save
@@ -28,7 +29,7 @@ from dagloom.scratch import materialize, row_count, save
 # A block of this size takes about 200 MB in the worst case.
 MAX_BLOCK_EDGES = 50_000
 # Another round pays if the last one left at most this share of its edges.
-MAX_REMAINING_SHARE = 0.8
+MAX_REMAINING_SHARE = 0.6
 # The edges that one task works through, block after block.
 _MIN_TASK_EDGES = 5_000
 _MAX_TASK_EDGES = 2_000_000
@@ -45,6 +46,13 @@ class Round:
     count: int
     is_last: bool = False
 
+    @staticmethod
+    def first(edges: DataFrame, count: int) -> Round:
+        """The round for a whole graph. If neither a ``home`` nor the ids keep neighbours together, a home is derived."""
+        if count > MAX_BLOCK_EDGES and "home" not in edges.columns and not ids_are_local(edges, count):
+            edges = with_derived_home(edges)
+        return Round(edges, count)
+
     def next(self, remaining: DataFrame, count: int) -> Round | None:
         """The round for the edges that this one left over, or ``None`` if they should go to the joins."""
         fits_one_block = count <= MAX_BLOCK_EDGES
@@ -108,7 +116,7 @@ def settle(edges: DataFrame, judge: BlockFunction, verdict: Mapping[str, DataTyp
     verdict, at least for the edges that are ``asked`` and have one.
     """
     edges = materialize(edges)
-    current = Round(edges.selectExpr("*", "true AS asked"), row_count(edges))
+    current = Round.first(edges.selectExpr("*", "true AS asked"), row_count(edges))
     settled = []
     while current:
         judged = current.annotate(judge, {**verdict, "open": BooleanType(), "needed": BooleanType()})
@@ -116,7 +124,7 @@ def settle(edges: DataFrame, judge: BlockFunction, verdict: Mapping[str, DataTyp
         settled.append(judged.rows.where("asked AND NOT open"))
         if not judged.totals["open"]:
             break
-        rest = judged.rows.where("needed").selectExpr(*edges.columns, "asked AND open AS asked")
+        rest = judged.rows.where("needed").withColumn("asked", F.expr("asked AND open")).select(current.edges.columns)
         current = current.next(rest, judged.totals["needed"])
     else:
         settled.append(materialize(rest.where("asked").join(by_joins(rest), ["src", "dst"], "left")))

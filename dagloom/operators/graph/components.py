@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from dagloom.operators.graph.blocks import Round
-from dagloom.operators.graph.edges import edge_endpoints
+from dagloom.operators.graph.coarsening import follow_leaders, merge_closest, merged_links
 from dagloom.operators.graph.in_task.merging import connect
 from dagloom.operators.skew import split_join
 from dagloom.scratch import materialize, row_count, save
 
 _IS_TIE = "shared AND node <> leader"
-# Pointers to a random-order minimum form short chains; this many jumps reach the end of nearly all.
-_POINTER_JUMPS = 3
 
 
 def component_leaders(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` for every end of an edge. Connected nodes share a leader, whatever the direction."""
     edges = materialize(edges)
-    return _leaders(Round(edges, row_count(edges)))
+    return _leaders(Round.first(edges, row_count(edges)))
 
 
 def independent_groups(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -36,12 +34,6 @@ def described_groups(leaders: DataFrame) -> DataFrame:
     return split_join(leaders, groups, "leader").select("node", "group_id", "group_size")
 
 
-def follow_leaders(leaders: DataFrame, further: DataFrame) -> DataFrame:
-    """Replace each leader by its own leader in ``further``, if it has one there."""
-    onward = further.selectExpr("node AS leader", "leader AS next_leader")
-    return split_join(leaders, onward, "leader", "left").selectExpr("node", "coalesce(next_leader, leader) AS leader")
-
-
 def _leaders(current: Round) -> DataFrame:
     """Each block connects what it can. The nodes that blocks share then connect their leaders."""
     node_type = current.edges.schema["src"].dataType
@@ -56,29 +48,13 @@ def _leaders(current: Round) -> DataFrame:
 
 
 def _leaders_by_joins(edges: DataFrame) -> DataFrame:
-    """Each pass merges every node into its least neighbour in a random order.
-
-    The merged graph shrinks by a constant factor even along a chain.
-    """
+    """Each pass merges every node with a neighbour, which shrinks even a chain by a constant factor."""
     merges = []
-    links = save(edges.select("src", "dst"))
+    links = save(edges.selectExpr("src", "dst", "1L AS weight"))
     while links.count:
-        merges.append(_merge_step(links.rows))
-        moved = edge_endpoints(links.rows, merges[-1], "inner").where("src_leader <> dst_leader")
-        merged = moved.selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
-        links = links.advance(merged.distinct())
+        merges.append(merge_closest(links.rows).select("node", "leader"))
+        links = links.advance(merged_links(links.rows, merges[-1]))
     leaders = merges.pop()
     for earlier in reversed(merges):
         leaders = follow_leaders(earlier, leaders)
     return leaders
-
-
-def _merge_step(links: DataFrame) -> DataFrame:
-    choices = links.selectExpr(
-        "explode(array(src, dst)) AS node", "if(xxhash64(src) < xxhash64(dst), src, dst) AS choice"
-    )
-    pointers = materialize(choices.groupBy("node").agg(F.expr("min_by(choice, xxhash64(choice)) AS leader")))
-    leaders = pointers
-    for _ in range(_POINTER_JUMPS):
-        leaders = follow_leaders(leaders, pointers)
-    return materialize(leaders)

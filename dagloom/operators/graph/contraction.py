@@ -26,7 +26,7 @@ def lightest_routes(edges: DataFrame, weight: int = 1) -> Routes | None:
     In an acyclic graph a weight of -1 finds the longest paths. ``edges`` is read several times and
     should be cheap to scan.
     """
-    return _routes(Round(with_weight(edges, str(weight)), row_count(edges)))
+    return _routes(Round.first(with_weight(edges, str(weight)), row_count(edges)))
 
 
 def _routes(current: Round) -> Routes | None:

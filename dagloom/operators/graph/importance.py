@@ -30,7 +30,8 @@ def node_importance(edges: DataFrame, damping: float = 0.85, tolerance: float =
     counted = split_join(handovers, handovers.groupBy("src").count(), "src")
     shares = save(with_weight(counted, f"double({damping}) / count"))
 
-    received = propagate(Round(shares.rows, shares.count), flows, "sum", lambda rest: _flows_by_joins(rest, tolerance))
+    first_round = Round.first(shares.rows, shares.count)
+    received = propagate(first_round, flows, "sum", lambda rest: _flows_by_joins(rest, tolerance))
     per_node = received.union(handovers.selectExpr("src", "0D")).groupBy("node")
     weights = save(per_node.agg(F.expr("1 + sum(value) AS weight")), total="coalesce(sum(weight), 1D)")
     return weights.rows.select("node", (F.col("weight") / weights.totals["total"]).alias("score"))

@@ -21,32 +21,39 @@ def place_graph(nodes: pa.Table, edges: pa.Table) -> pa.Table:
 
 
 def _distances(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Hops between all nodes, ignoring direction. Separate parts lie one hop beyond the diameter."""
-    hops = np.full((count, count), count, dtype=np.min_scalar_type(2 * count))
-    hops[src, dst] = hops[dst, src] = 1
-    np.fill_diagonal(hops, 0)
-    for middle in np.flatnonzero((hops == 1).sum(axis=0) > 1):
-        np.minimum(hops, hops[middle, :, None] + hops[middle], out=hops)
-    apart = hops == count
-    hops[apart] = hops[~apart].max() + 1
-    return hops.astype(np.float64)
+    """Hops between all nodes, ignoring direction. Separate parts lie one hop beyond the diameter.
+
+    All nodes search at once: each holds a bit for every node it has reached, and takes over its neighbours' bits.
+    """
+    takers, givers = np.concatenate([[src, dst], [dst, src], [np.arange(count)] * 2], axis=1)
+    order = np.argsort(takers)
+    givers, firsts = givers[order], np.searchsorted(takers[order], np.arange(count))
+    hops = np.zeros((count, count), np.uint16)
+    reached, before = np.packbits(np.eye(count, dtype=bool), axis=1), None
+    while not np.array_equal(reached, before):
+        hops += np.unpackbits(~reached, axis=1, count=count)
+        reached, before = np.bitwise_or.reduceat(reached[givers], firsts), reached
+    return hops.astype(np.float32)
 
 
 def _positions(distances: np.ndarray) -> np.ndarray:
     """Minimize the Kamada-Kawai energy by stress majorization (Gansner, Koren and North, 2004)."""
-    pull = np.divide(1.0, distances, out=np.zeros_like(distances), where=distances > 0)
-    weights = pull**2
+    count = len(distances)
+    pull = np.divide(1, distances, out=np.zeros_like(distances), where=distances > 0)
+    weights = np.square(pull, dtype=np.float64)
     solver = np.linalg.inv(np.diag(weights.sum(axis=1)) - weights + 1.0)
     points, stress_before = _first_guess(distances), np.inf
     for _ in range(_MAX_STEPS):
-        x, y = points.T
-        gaps = np.sqrt((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2)
-        stress = (weights * (gaps - distances) ** 2).sum()
-        if stress >= (1 - _MIN_IMPROVEMENT) * stress_before:
+        x, y = points.astype(np.float32).T
+        across, along = x[:, None] - x, y[:, None] - y
+        push = pull / np.sqrt(across * across + along * along + 1e-12)
+        forces = np.stack([np.einsum("ij,ij->i", push, gap) for gap in (across, along)], axis=1)
+        points = solver @ forces
+        # The step itself yields this tight upper bound on the new stress.
+        stress = count * (count - 1) / 2 - (points * forces).sum()
+        if stress >= (1 - _MIN_IMPROVEMENT) * stress_before or stress < _MIN_IMPROVEMENT:
             break
         stress_before = stress
-        push = pull / np.maximum(gaps, 1e-9)
-        points = solver @ (push.sum(axis=1)[:, None] * points - push @ points)
     return points
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dagloom.operators.graph.edges import edge_endpoints, node_degrees
 from dagloom.operators.graph.measures import Measure
 from dagloom.operators.graph.routes import Routes
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import MAX_BROADCAST_ROWS, split_join
 from dagloom.scratch import ScratchTable, save
 
 # A label says that a path leads from ``peak`` to ``node`` (``forward``) or from ``node`` to ``peak``.
@@ -35,12 +35,6 @@ FREE_JOIN_ROWS = 20_000_000
 STEADY_JOIN_ROWS_PER_EDGE = 2_000
 EXPLOSIVE_JOIN_ROWS_PER_EDGE = 100
 
-# Up to this many fresh labels are broadcast.
-_MAX_BROADCAST_LABELS = 200_000
-# Between these sizes a partitioned hash join beats both a broadcast and a sort, and fits in memory.
-_HASH_JOIN_MIN_ROWS = 30_000
-_HASH_JOIN_MAX_PARTITION_ROWS = 1_000_000
-
 
 def index_routes(edges: DataFrame, measure: Measure) -> Routes | None:
     """The routes between all nodes, or ``None`` if the graph is too tangled to index.
@@ -102,13 +96,9 @@ def _extensions(labels: ScratchTable, measure: Measure) -> DataFrame:
     cost = f"if(forward, {measure.chained('cost', 'step_cost')}, {measure.chained('step_cost', 'cost')})"
     if measure.loop:
         cost = f"if(next = peak, {measure.loop}, {cost})"
-    partitions = int(labels.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashable = _HASH_JOIN_MIN_ROWS < labels.count < partitions * _HASH_JOIN_MAX_PARTITION_ROWS
     fresh = labels.rows.where("fresh")
-    if measure.fixed_width and labels.totals["fresh"] <= _MAX_BROADCAST_LABELS:
+    if measure.fixed_width and labels.totals["fresh"] <= MAX_BROADCAST_ROWS:
         fresh = F.broadcast(fresh)
-    elif hashable:
-        fresh = fresh.hint("shuffle_hash")
     return (
         _from_both_ends(labels.rows)
         .join(fresh, ["node", "forward"])

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.components import follow_leaders
+from dagloom.operators.graph.coarsening import follow_leaders, merged_links
 from dagloom.operators.graph.edges import edge_endpoints, node_degrees, reversed_edges
 from dagloom.operators.graph.in_task.merging import cluster
 from dagloom.operators.skew import running_total, split_join
@@ -42,7 +42,7 @@ def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int, mix_strang
             .groupBy(F.expr("coalesce(leader, node) AS node"))
             .agg(F.expr("sum(size) AS size"), F.expr("sum(volume) AS volume"))
         )
-        links = links.advance(_contracted(links.rows, moves))
+        links = links.advance(merged_links(links.rows, moves))
         if not links.count or cut_before - links.totals["weight"] <= enough:
             break
         moves = _admitted(_movers(_wishes(links.rows, clusters, max_size)), max_size)
@@ -90,14 +90,6 @@ def _admitted(movers: DataFrame, max_size: int) -> DataFrame:
     return shortlist.withColumn("filled", filled).where(F.col("filled") <= max_size).select("node", "leader")
 
 
-def _contracted(links: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = edge_endpoints(links, moves).selectExpr(
-        "coalesce(src_leader, src) AS one", "coalesce(dst_leader, dst) AS other", "weight"
-    )
-    between = moved.where("one <> other").selectExpr("least(one, other) AS src", "greatest(one, other) AS dst", "weight")
-    return between.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
-
-
 def _by_closest_neighbour(clusters: DataFrame, links: DataFrame) -> DataFrame:
     sides = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
     closest = sides.groupBy("node").agg(F.expr("max(struct(weight, other)).other AS closest"))

@@ -33,7 +33,7 @@ def longest_arrivals(edges: DataFrame, weight: str = "1") -> DataFrame:
     ``weight`` is an SQL expression for a whole number that is not negative. ``edges`` is read several
     times and should be cheap to scan.
     """
-    first_round = Round(with_weight(edges, f"bigint({weight})"), row_count(edges))
+    first_round = Round.first(with_weight(edges, f"bigint({weight})"), row_count(edges))
     lengths = propagate(first_round, longest_paths, "max", _arrivals_by_joins).union(edges.selectExpr("src", "0L"))
     return lengths.groupBy("node").agg(F.expr(f"nullif(max(value), {UNBOUNDED}) AS length"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.edges import node_degrees, proper_links
+from dagloom.operators.graph.edges import graph_edges, node_degrees, proper_links
 from dagloom.operators.graph.reduction import edge_states
 from dagloom.operators.skew import split_join
 from dagloom.operators.upstreams import distinct_reads
@@ -44,12 +44,12 @@ class ListedWorkflows:
         )
         self._reads = distinct_reads(self._scripts, catalog)
         links = proper_links(self._reads.selectExpr("path", "object AS src", "target AS dst"))
-        edges = split_join(self._lists, links, "path").select("workflow_id", "src", "dst").distinct()
-        self._states = edge_states(
-            edges.selectExpr(
-                "struct(workflow_id, src AS name) AS src", "struct(workflow_id, dst AS name) AS dst", "workflow_id AS home"
-            )
+        listed_links = split_join(self._lists, links, "path").selectExpr(
+            "struct(workflow_id, src AS name) AS src",
+            "struct(workflow_id, dst AS name) AS dst",
+            "concat(workflow_id, ':', path) AS listing",
         )
+        self._states = edge_states(graph_edges(listed_links, home="listing"))
 
     def verdicts(self) -> DataFrame:
         """Per workflow: the defects of its list, the size of its graph, and whether it is ``accepted``."""

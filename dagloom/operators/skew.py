@@ -8,7 +8,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dagloom.scratch import materialize
+from dagloom.scratch import materialize, save
+
+# Rows of a few numbers and short names; this many make a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def split_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +28,15 @@ def split_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """Compute the narrow ``frame`` for a join: broadcast if it proves small, and otherwise shuffled.
+
+    Left to itself Spark may broadcast the other side, whose size it misjudges after an ``explode``.
+    """
+    table = save(frame)
+    return table.rows.hint("broadcast" if table.count <= MAX_BROADCAST_ROWS else "merge")
+
+
 def running_total(
     frame: DataFrame, name: str, group: Sequence[str], order: Sequence[str], amount: Column | None = None
 ) -> DataFrame:

@@ -53,7 +53,7 @@ def derive_task_links(tasks: DataFrame, links: DataFrame, scanned: DataFrame, ca
     between scripts and only the links that stay are spelled out for their tasks.
     """
     runs, needs = _script_needs(tasks, scanned, catalog)
-    pairs = _between_tasks(transitive_reduction(needs.select("src", "dst")), runs)
+    pairs = _between_tasks(transitive_reduction(needs.drop("object")), runs)
     declared = graph_edges(links).withColumn("listed", F.lit(True))
     return pairs.join(declared, ["src", "dst"], "left").selectExpr(
         "src", "dst", "workflow_id", "on_cycle", "listed IS NOT NULL AS declared"
@@ -92,7 +92,7 @@ def unneeded_task_links(tasks: DataFrame, links: DataFrame, scanned: DataFrame,
 def _script_needs(tasks: DataFrame, scanned: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Who needs whom within each workflow, between one *stand-in* task per script.
 
-    Returns ``(stand_in, task_id, workflow_id)`` and ``(src, dst, object)``.
+    Returns ``(stand_in, task_id, workflow_id)`` and ``(home, object, dst, src)``.
     """
     scanned = materialize(scanned.select("path", "target", "refs"))
     running = tasks.where("script_path IS NOT NULL").selectExpr("workflow_id", "script_path AS path", "task_id")
@@ -102,7 +102,7 @@ def _script_needs(tasks: DataFrame, scanned: DataFrame, catalog: DataFrame) -> t
         "workflow_id", "object", "stand_in AS dst"
     )
     runs = split_join(running, listed, ["workflow_id", "path"]).select("stand_in", "task_id", "workflow_id")
-    return runs, split_join(readers, builders, ["workflow_id", "object"]).select("src", "dst", "object")
+    return runs, split_join(readers, builders, ["workflow_id", "object"]).withColumnRenamed("workflow_id", "home")
 
 
 def _between_tasks(edges: DataFrame, runs: DataFrame) -> DataFrame:
