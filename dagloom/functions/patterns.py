@@ -3,33 +3,13 @@
 The flag ``U`` makes white space and letter case follow Unicode.
 """
 
-from __future__ import annotations
-
-from typing import NamedTuple
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-class Pattern(NamedTuple):
-    """A regular expression, and a lower-case ``cue`` that every match contains in some letter case."""
-
-    regex: str
-    cue: str
-
-    def find_all(self, text: Column, group: int) -> Column:
-        """One group of every match. Most texts lack the cue, which is several times cheaper to look for."""
-        found = F.regexp_extract_all(text, F.lit(self.regex), group)
-        return F.when(~F.lower(text).contains(self.cue), F.array()).otherwise(found)
-
-
 # Java looks behind by UTF-16 units, and a letter can take two.
 _WORD = r"[\p{L}\p{N}_]"
 _WORD_BEHIND = rf"{_WORD}{{1,2}}"
 
 # Declarations. Group 1 is the name and group 2 the value.
-WIDGET = Pattern(r'(?iU)dbutils\.widgets\.text\("([^"]+)",\s*"([^"]+)"\)', cue=".text(")
-CONF = Pattern(r"""(?iU)spark\.conf\.set\("([^"]*var[^"]*)",\s*f'([^']*)'""", cue=".conf.")
+WIDGET = r'(?iU)dbutils\.widgets\.text\("([^"]+)",\s*"([^"]+)"\)'
+CONF = r"""(?iU)spark\.conf\.set\("([^"]*var[^"]*)",\s*f'([^']*)'"""
 ASSIGNMENT = r"(?U)([^\s=]++)\s*+=\s*([^;\n]+)"
 PLACEHOLDER = r"\{([^}]*)\}"
 
@@ -43,9 +23,9 @@ SQL_COMMENT_START = "\n--"
 
 # Reads by kind. Group 1 is the token that may name a table or a file source.
 READS = {
-    "from": Pattern(r"(?iU)FROM\s+([^\s;]+)", cue="from"),
-    "join": Pattern(r"(?iU)JOIN\s+([^\s;]+)", cue="jo"),
-    "table_call": Pattern(r"""(?iU)spark\.table\s*\(\s*f?['"]([^'"]+)['"]\s*\)""", cue=".table"),
+    "from": r"(?iU)FROM\s+([^\s;]+)",
+    "join": r"(?iU)JOIN\s+([^\s;]+)",
+    "table_call": r"""(?iU)spark\.table\s*\(\s*f?['"]([^'"]+)['"]\s*\)""",
 }
 
 # Literal text that marks a token as a direct file read.
@@ -54,8 +34,8 @@ PATH_MARKERS = ("parquet.", "delta.")
 # The stricter reads. An import line is matched with an empty token, so that the search goes on after it.
 _IMPORT_LINE = rf"^[ \t]*+FROM\s+[^\s;]++(?=[ \t]+(?-i:import)(?!{_WORD}))"
 STRICT_READS = {
-    "from": Pattern(rf"(?imdU){_IMPORT_LINE}|FROM(?<!{_WORD_BEHIND}FROM)\s+([^\s;]+)", cue="from"),
-    "join": Pattern(rf"(?iU)JOIN(?<!{_WORD_BEHIND}JOIN)\s+([^\s;]+)", cue="jo"),
+    "from": rf"(?imdU){_IMPORT_LINE}|FROM(?<!{_WORD_BEHIND}FROM)\s+([^\s;]+)",
+    "join": rf"(?iU)JOIN(?<!{_WORD_BEHIND}JOIN)\s+([^\s;]+)",
 }
 TRAILING_PUNCTUATION = "),'\""
 

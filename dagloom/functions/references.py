@@ -26,9 +26,9 @@ def tokens(text: Column, kind: str, clean: bool = False) -> Column:
     ``clean`` asks for whole keywords, skips import lines and trims trailing punctuation.
     """
     if clean and kind in patterns.STRICT_READS:
-        found = patterns.STRICT_READS[kind].find_all(text, 1)
+        found = F.regexp_extract_all(text, F.lit(patterns.STRICT_READS[kind]), 1)
         return F.array_remove(F.transform(found, without_trailing_punctuation), "")
-    return patterns.READS[kind].find_all(text, 1)
+    return F.regexp_extract_all(text, F.lit(patterns.READS[kind]), 1)
 
 
 def block_references(text: Column, block_no: Column, clean: bool = False) -> Column:

@@ -21,12 +21,12 @@ _PIECE = r"\{[^}]*\}?|[^{]+"
 
 def widget_declarations(source: Column) -> Column:
     """The name and default of each text widget, in text order."""
-    return _parameters(patterns.WIDGET.find_all(source, 0), patterns.WIDGET.regex, "widget")
+    return _parameters(F.regexp_extract_all(source, F.lit(patterns.WIDGET), 0), patterns.WIDGET, "widget")
 
 
 def conf_declarations(source: Column) -> Column:
     """The key and value of each session variable that the script sets, in text order."""
-    return _parameters(patterns.CONF.find_all(source, 0), patterns.CONF.regex, "conf")
+    return _parameters(F.regexp_extract_all(source, F.lit(patterns.CONF), 0), patterns.CONF, "conf")
 
 
 def declarations(source: Column) -> Column:

@@ -60,10 +60,11 @@ def path_source_tables(scanned: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A location is looked up under each of its parent folders, and the deepest stored folder wins.
     """
+    location = F.rtrim(F.regexp_extract("object", patterns.FILE_READ, 1), F.lit("/"))
     reads = (
         distinct_tokens(scanned)
         .where(F.col("object").rlike(patterns.FILE_READ))
-        .select("path", "object", F.rtrim(F.regexp_extract("object", patterns.FILE_READ, 1), F.lit("/")).alias("location"))
+        .select("path", "object", location.alias("location"))
     )
     folders = F.expr(
         "transform(sequence(1, size(split(location, '/'))), depth -> substring_index(location, '/', depth))"

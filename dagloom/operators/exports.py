@@ -48,7 +48,8 @@ def decode_exports(exports: DataFrame) -> DataFrame:
 
 def undecodable(decoded: DataFrame) -> DataFrame:
     """The exports to quarantine, once each, with their error."""
-    return decoded.where("error IS NOT NULL").select("export_id", "path", "modified_at", "exported_at", "error").distinct()
+    damaged = decoded.where("error IS NOT NULL")
+    return damaged.select("export_id", "path", "modified_at", "exported_at", "error").distinct()
 
 
 def without_superseded(decoded: DataFrame, per: Sequence[str] = ("path",)) -> DataFrame:
@@ -79,7 +80,8 @@ def current_scripts(revisions: DataFrame) -> DataFrame:
 def superseding(revisions: DataFrame, stored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``revisions`` that are newer than what ``stored`` holds for their path, with its ``keep`` columns."""
     held = stored.selectExpr("path", "struct(modified_at, export_id) AS held", *keep)
-    newer = revisions.join(held, "path", "left").where("held.export_id IS NULL OR struct(modified_at, export_id) > held")
+    is_newer = "held.export_id IS NULL OR struct(modified_at, export_id) > held"
+    newer = revisions.join(held, "path", "left").where(is_newer)
     return newer.select(*revisions.columns, *keep)
 
 

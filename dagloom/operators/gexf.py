@@ -70,7 +70,8 @@ def workflow_document_parts(tasks: DataFrame, states: DataFrame, max_lines: int
     large = sizes.where(F.col("count") > max_lines).selectExpr("graph", f"ceil(count / {max_lines}) AS pieces")
     return (
         split_join(gexf_lines(nodes.select("graph").distinct(), nodes, states), large, "graph", "left")
-        .groupBy(F.expr("graph AS workflow_id"), "variant", F.expr("section * pieces + pmod(hash(line), pieces) AS part"))
+        .withColumn("part", F.expr("section * pieces + pmod(hash(line), pieces)"))
+        .groupBy(F.expr("graph AS workflow_id"), "variant", "part")
         .agg(
             F.expr(f"count_if(section = {_NODES}) AS node_count"),
             F.expr(f"count_if(section = {_EDGES}) AS edge_count"),

@@ -2,4 +2,10 @@
 
 Nodes may be numbers, strings or structs. Unless a function says otherwise, ``edges`` is a set
 without null ends or self-loops, as ``graph_edges`` returns it, and may be deep or cyclic.
+
+A question goes through up to three stages, each taking only what the one before left open:
+
+1. ``blocks`` settles what lies within bounded blocks of neighbouring edges, which is nearly everything.
+2. ``contraction`` and ``index`` describe all remaining paths as ``routes``, whatever their depth.
+3. ``frontier`` searches level by level in graphs too tangled for routes, which are shallow.
 """

@@ -28,7 +28,7 @@ from dagloom.scratch import materialize, row_count, save
 
 # A block of this size takes about 200 MB in the worst case.
 MAX_BLOCK_EDGES = 50_000
-# Another round pays if the last one left at most this share of its edges.
+# Another level pays if the last one left at most this share of its edges.
 MAX_REMAINING_SHARE = 0.6
 # The edges that one task works through, block after block.
 _MIN_TASK_EDGES = 5_000
@@ -39,25 +39,25 @@ GraphFunction = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Round:
-    """The ``count`` edges that go into one round. They are read twice and should be cheap to scan."""
+class Level:
+    """The ``count`` edges of a graph or of its remainder. They are read twice and should be cheap to scan."""
 
     edges: DataFrame
     count: int
     is_last: bool = False
 
     @staticmethod
-    def first(edges: DataFrame, count: int) -> Round:
-        """The round for a whole graph. If neither a ``home`` nor the ids keep neighbours together, a home is derived."""
+    def first(edges: DataFrame, count: int) -> Level:
+        """The level of a whole graph. A ``home`` is derived if there is none and the ids cannot stand in."""
         if count > MAX_BLOCK_EDGES and "home" not in edges.columns and not ids_are_local(edges, count):
             edges = with_derived_home(edges)
-        return Round(edges, count)
+        return Level(edges, count)
 
-    def next(self, remaining: DataFrame, count: int) -> Round | None:
-        """The round for the edges that this one left over, or ``None`` if they should go to the joins."""
+    def next(self, remaining: DataFrame, count: int) -> Level | None:
+        """The level of the edges that this one left over, or ``None`` if they should go to the joins."""
         fits_one_block = count <= MAX_BLOCK_EDGES
         if count <= MAX_REMAINING_SHARE * self.count or (fits_one_block and not self.is_last):
-            return Round(remaining, count, is_last=fits_one_block)
+            return Level(remaining, count, is_last=fits_one_block)
         return None
 
     def annotate(self, function: BlockFunction, added: Mapping[str, DataType]) -> DataFrame:
@@ -67,7 +67,7 @@ class Round:
         return self.transform(lambda block: {name: block[name] for name in names} | function(block), carried | added)
 
     def transform(self, function: BlockFunction, columns: Mapping[str, DataType]) -> DataFrame:
-        """The ``columns`` that ``function`` makes of each block, and the ``block`` number, which rises with the home."""
+        """The ``columns`` that ``function`` makes of each block, and a ``block`` number that rises with the home."""
         limit = MAX_BLOCK_EDGES
 
         def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -95,7 +95,7 @@ class Round:
         That spreads the edges of a hub over the blocks of its neighbours.
         """
         if self.is_last:
-            return self.edges.coalesce(1)
+            return self.edges.repartition(1)
         placed = edge_endpoints(self.edges, node_degrees(self.edges), "inner").selectExpr(
             *self.edges.columns,
             *(f"{end}_{side}_degree" for end in ("src", "dst") for side in ("in", "out")),
@@ -108,7 +108,9 @@ class Round:
         return placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("anchor")
 
 
-def settle(edges: DataFrame, judge: BlockFunction, verdict: Mapping[str, DataType], by_joins: GraphFunction) -> DataFrame:
+def settle(
+    edges: DataFrame, judge: BlockFunction, verdict: Mapping[str, DataType], by_joins: GraphFunction
+) -> DataFrame:
     """``edges`` with the ``verdict`` columns added.
 
     ``judge`` gives a block's edges those columns, and says which verdicts are still ``open`` and which
@@ -116,7 +118,7 @@ def settle(edges: DataFrame, judge: BlockFunction, verdict: Mapping[str, DataTyp
     verdict, at least for the edges that are ``asked`` and have one.
     """
     edges = materialize(edges)
-    current = Round.first(edges.selectExpr("*", "true AS asked"), row_count(edges))
+    current = Level.first(edges.selectExpr("*", "true AS asked"), row_count(edges))
     settled = []
     while current:
         judged = current.annotate(judge, {**verdict, "open": BooleanType(), "needed": BooleanType()})
@@ -131,7 +133,7 @@ def settle(edges: DataFrame, judge: BlockFunction, verdict: Mapping[str, DataTyp
     return union_all(part.select(*edges.columns, *verdict) for part in settled)
 
 
-def propagate(current: Round, deliver: BlockFunction, total: str, by_joins: GraphFunction) -> DataFrame:
+def propagate(current: Level, deliver: BlockFunction, total: str, by_joins: GraphFunction) -> DataFrame:
     """``(node, value)`` rows whose SQL aggregate ``total`` per node is all that its incoming edges deliver.
 
     ``deliver`` gives a block's edges their ``value``, from their ``weight`` and from any ``head_start``

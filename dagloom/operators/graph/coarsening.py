@@ -45,7 +45,8 @@ def merged_links(links: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = edge_endpoints(links, leaders.select("node", "leader")).selectExpr(
         "coalesce(src_leader, src) AS one", "coalesce(dst_leader, dst) AS other", "weight"
     )
-    pairs = moved.where("one <> other").groupBy(F.expr("least(one, other) AS src"), F.expr("greatest(one, other) AS dst"))
+    ends = F.expr("least(one, other) AS src"), F.expr("greatest(one, other) AS dst")
+    pairs = moved.where("one <> other").groupBy(*ends)
     return pairs.agg(F.expr("sum(weight) AS weight"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from dagloom.operators.graph.blocks import Round
+from dagloom.operators.graph.blocks import Level
 from dagloom.operators.graph.coarsening import follow_leaders, merge_closest, merged_links
 from dagloom.operators.graph.in_task.merging import connect
 from dagloom.operators.skew import split_join
@@ -18,7 +18,7 @@ _IS_TIE = "shared AND node <> leader"
 def component_leaders(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` for every end of an edge. Connected nodes share a leader, whatever the direction."""
     edges = materialize(edges)
-    return _leaders(Round.first(edges, row_count(edges)))
+    return _leaders(Level.first(edges, row_count(edges)))
 
 
 def independent_groups(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def described_groups(leaders: DataFrame) -> DataFrame:
     return split_join(leaders, groups, "leader").select("node", "group_id", "group_size")
 
 
-def _leaders(current: Round) -> DataFrame:
+def _leaders(current: Level) -> DataFrame:
     """Each block connects what it can. The nodes that blocks share then connect their leaders."""
     node_type = current.edges.schema["src"].dataType
     parts = current.transform(connect, {"node": node_type, "leader": node_type, "shared": BooleanType()})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
-from dagloom.operators.graph.blocks import Round
+from dagloom.operators.graph.blocks import Level
 from dagloom.operators.graph.edges import with_weight
 from dagloom.operators.graph.in_task.shortcuts import contract
 from dagloom.operators.graph.index import index_routes
@@ -26,10 +26,10 @@ def lightest_routes(edges: DataFrame, weight: int = 1) -> Routes | None:
     In an acyclic graph a weight of -1 finds the longest paths. ``edges`` is read several times and
     should be cheap to scan.
     """
-    return _routes(Round.first(with_weight(edges, str(weight)), row_count(edges)))
+    return _routes(Level.first(with_weight(edges, str(weight)), row_count(edges)))
 
 
-def _routes(current: Round) -> Routes | None:
+def _routes(current: Level) -> Routes | None:
     node_type = current.edges.schema["src"].dataType
     ends = {"src": node_type, "dst": node_type, "src_load": DoubleType(), "dst_load": DoubleType()}
     columns = {**ends, "weight": IntegerType(), "role": StringType()}

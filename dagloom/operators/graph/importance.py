@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.blocks import Round, propagate
+from dagloom.operators.graph.blocks import Level, propagate
 from dagloom.operators.graph.edges import graph_nodes, reversed_edges, with_weight
 from dagloom.operators.graph.in_task.questions import flows
 from dagloom.operators.skew import split_join, union_all
@@ -30,8 +30,8 @@ def node_importance(edges: DataFrame, damping: float = 0.85, tolerance: float =
     counted = split_join(handovers, handovers.groupBy("src").count(), "src")
     shares = save(with_weight(counted, f"double({damping}) / count"))
 
-    first_round = Round.first(shares.rows, shares.count)
-    received = propagate(first_round, flows, "sum", lambda rest: _flows_by_joins(rest, tolerance))
+    whole_graph = Level.first(shares.rows, shares.count)
+    received = propagate(whole_graph, flows, "sum", lambda rest: _flows_by_joins(rest, tolerance))
     per_node = received.union(handovers.selectExpr("src", "0D")).groupBy("node")
     weights = save(per_node.agg(F.expr("1 + sum(value) AS weight")), total="coalesce(sum(weight), 1D)")
     return weights.rows.select("node", (F.col("weight") / weights.totals["total"]).alias("score"))

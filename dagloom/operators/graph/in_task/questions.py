@@ -28,7 +28,8 @@ def judge_edges(edges: pa.Table) -> dict:
     states = np.where(block.cyclic, "cyclic", "kept").tolist()
     # Bit k of a node's set says that it reaches the node k below it. Nearer successors come first.
     below = [1] * block.size
-    for edge, src, dst in zip(block.upward.tolist(), block.src[block.upward].tolist(), block.dst[block.upward].tolist()):
+    order = block.upward
+    for edge, src, dst in zip(order.tolist(), block.src[order].tolist(), block.dst[order].tolist()):
         if below[src] >> (src - dst) & 1:
             states[edge] = "redundant"
         else:
@@ -65,7 +66,8 @@ def longest_paths(edges: pa.Table) -> dict:
     for src, dst, weight in zip(*(column[block.downward].tolist() for column in (block.src, block.dst, weights))):
         if (length := best[src] + weight) > best[dst]:
             best[dst] = min(length, UNBOUNDED)
-    return {"value": np.minimum(np.array(best)[block.src] + weights, UNBOUNDED), "needed": block.leading_to(block.exits)}
+    lengths = np.minimum(np.array(best)[block.src] + weights, UNBOUNDED)
+    return {"value": lengths, "needed": block.leading_to(block.exits)}
 
 
 def flows(edges: pa.Table) -> dict:

@@ -25,7 +25,7 @@ def contract(edges: pa.Table) -> dict:
     A ``rise`` leads from a removed node to one removed later or never, a ``fall`` the other way, and a
     ``loop`` is a cycle that has shrunk to its last node.
 
-    Nodes go in order of their load, which remembers the degrees of earlier rounds, so hubs go last.
+    Nodes go in order of their load, which remembers the degrees of lower levels, so hubs go last.
     Ties are broken at random, which leaves each node of a chain only about ``2 ln n`` legs.
     """
     block, weights = Block(edges), edges["weight"].to_numpy()

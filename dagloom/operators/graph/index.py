@@ -79,7 +79,8 @@ def _edge_labels(edges: DataFrame, measure: Measure) -> DataFrame:
         "true AS forward",
         f"{measure.edge} AS cost",
     )
-    return _from_both_ends(ranked).toDF(*ranked.columns).where("peak_rank >= node_rank").selectExpr("*", "true AS fresh")
+    labels = _from_both_ends(ranked).toDF(*ranked.columns)
+    return labels.where("peak_rank >= node_rank").selectExpr("*", "true AS fresh")
 
 
 def _from_both_ends(labels: DataFrame) -> DataFrame:

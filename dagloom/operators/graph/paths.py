@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from dagloom.operators.graph import frontier
 from dagloom.operators.graph.contraction import lightest_routes
 from dagloom.operators.graph.edges import node_degrees
-from dagloom.operators.graph.index import index_routes
-from dagloom.operators.graph.measures import CONNECTED, SHORTEST, Measure
+from dagloom.operators.graph.measures import CONNECTED, SHORTEST
 from dagloom.operators.graph.routes import Routes
 from dagloom.operators.skew import split_join
 from dagloom.scratch import materialize, save

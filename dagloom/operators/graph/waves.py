@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph import frontier
-from dagloom.operators.graph.blocks import Round, propagate
+from dagloom.operators.graph.blocks import Level, propagate
 from dagloom.operators.graph.cycles import cycle_nodes, refuse_cycles
 from dagloom.operators.graph.edges import with_weight
 from dagloom.operators.graph.in_task.questions import UNBOUNDED, longest_paths
@@ -33,8 +33,8 @@ def longest_arrivals(edges: DataFrame, weight: str = "1") -> DataFrame:
     ``weight`` is an SQL expression for a whole number that is not negative. ``edges`` is read several
     times and should be cheap to scan.
     """
-    first_round = Round.first(with_weight(edges, f"bigint({weight})"), row_count(edges))
-    lengths = propagate(first_round, longest_paths, "max", _arrivals_by_joins).union(edges.selectExpr("src", "0L"))
+    whole_graph = Level.first(with_weight(edges, f"bigint({weight})"), row_count(edges))
+    lengths = propagate(whole_graph, longest_paths, "max", _arrivals_by_joins).union(edges.selectExpr("src", "0L"))
     return lengths.groupBy("node").agg(F.expr(f"nullif(max(value), {UNBOUNDED}) AS length"))
 
 

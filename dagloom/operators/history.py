@@ -57,7 +57,11 @@ def dependency_history(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     runs = (
         running_total(materialize(real_objects(tokens, catalog)), "read_number", ["path", "object"], ["number"])
         .groupBy("path", "object", F.expr("number - read_number"))
-        .agg(F.expr("min(modified_at) AS valid_from"), F.expr("max(number) + 1 AS number"), F.expr("count(1) AS revisions"))
+        .agg(
+            F.expr("min(modified_at) AS valid_from"),
+            F.expr("max(number) + 1 AS number"),
+            F.expr("count(1) AS revisions"),
+        )
     )
     ends = timeline.selectExpr("path", "number", "modified_at AS valid_to")
     return runs.join(ends, ["path", "number"], "left").select("path", "object", "valid_from", "valid_to", "revisions")

@@ -88,14 +88,14 @@ def script_run_order(scanned: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.expr("max(coalesce(wave, 0)) + 1 AS wave"), F.expr("max(blocked) AS blocked"))
     )
-    return scanned.join(waits, "path", "left").selectExpr("path", "target", "if(blocked, NULL, coalesce(wave, 0)) AS wave")
+    wave = "if(blocked, NULL, coalesce(wave, 0)) AS wave"
+    return scanned.join(waits, "path", "left").selectExpr("path", "target", wave)
 
 
 def catalog_usage(scanned: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(object, builders, readers, role)``: how many scripts build, and how many others read, each table."""
-    mentions = scanned.selectExpr(
-        "posexplode(concat(array(target), array_except(coalesce(refs.token, array()), array(target)))) AS (place, object)"
-    )
+    inputs = "array_except(coalesce(refs.token, array()), array(target))"
+    mentions = scanned.selectExpr(f"posexplode(concat(array(target), {inputs})) AS (place, object)")
     counts = (
         mentions.union(catalog_names(catalog).selectExpr("NULL", "object"))
         .groupBy("object")

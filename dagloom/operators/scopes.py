@@ -27,9 +27,12 @@ def needed_variables(declared: DataFrame, assigned: DataFrame, scope: str = "pat
     name; those that placeholders lead to, at any depth, follow the declarations.
     """
     declared, key = materialize(declared), [scope, "name"]
-    winners = declared.groupBy(*key).agg(F.expr("min(ord) AS place"), F.expr("max_by(struct(kind, value), ord) AS last"))
+    winners = declared.groupBy(*key).agg(
+        F.expr("min(ord) AS place"), F.expr("max_by(struct(kind, value), ord) AS last")
+    )
     winners = materialize(winners.selectExpr(*key, "last.kind", "last.value", "false AS assigned", "place"))
-    unused = assigned.selectExpr(*key, "kind", "value", "true AS assigned", "ord AS place").join(winners, key, "left_anti")
+    spare = assigned.selectExpr(*key, "kind", "value", "true AS assigned", "ord AS place")
+    unused = spare.join(winners, key, "left_anti")
 
     found, seeds = [winners], declared
     while True:
@@ -53,7 +56,8 @@ def resolve_variables(params: DataFrame, scope: str = "path") -> DataFrame:
     waiting_before = None
     while state.totals["waiting"] not in (0, waiting_before):
         waiting_before = state.totals["waiting"]
-        parts = state.rows.where("value IS NULL").select(*key, F.posexplode(pieces(F.col("template"))).alias("pos", "piece"))
+        cut = F.posexplode(pieces(F.col("template"))).alias("pos", "piece")
+        parts = state.rows.where("value IS NULL").select(*key, cut)
         named = state.rows.select(scope, braced(F.col("name")).alias("piece"), "value", "unknown")
         filled = split_join(parts, named, [scope, "piece"], "left").select(
             *key,

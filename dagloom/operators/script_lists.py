@@ -54,7 +54,8 @@ class ListedWorkflows:
     def verdicts(self) -> DataFrame:
         """Per workflow: the defects of its list, the size of its graph, and whether it is ``accepted``."""
         untargeted = self._reads.where("target IS NULL").selectExpr("path", "true AS untargeted").distinct()
-        facts = self._scripts.selectExpr("path", "faulty", "refs IS NOT NULL AS present").join(untargeted, "path", "left")
+        scripts = self._scripts.selectExpr("path", "faulty", "refs IS NOT NULL AS present")
+        facts = scripts.join(untargeted, "path", "left")
         defects = (
             split_join(self._lists, facts, "path", "left")
             .groupBy("workflow_id")

@@ -49,7 +49,8 @@ def matching_rules(scripts: DataFrame, rules: DataFrame, max_inline_rules: int =
 
 def rule_coverage(scripts: DataFrame, rules: DataFrame) -> DataFrame:
     """``(priority, path_fragment, matched, won)``: how many scripts each rule matches, and how many it names."""
-    matches = matching_rules(scripts.select("path"), rules).selectExpr("posexplode(rules.priority) AS (place, priority)")
+    matched = matching_rules(scripts.select("path"), rules)
+    matches = matched.selectExpr("posexplode(rules.priority) AS (place, priority)")
     counts = matches.groupBy("priority").agg(F.expr("count(1) AS matched"), F.expr("count_if(place = 0) AS won"))
     return rules.select("priority", "path_fragment").join(counts, "priority", "left").fillna(0, ["matched", "won"])
 
@@ -60,7 +61,8 @@ def target_audit(targets: DataFrame, catalog: DataFrame) -> DataFrame:
     The problems are ``no_rule``, ``not_in_catalog`` and ``shared_target``.
     """
     builders = targets.where("target IS NOT NULL").groupBy("target").count()
-    problems = builders.join(catalog_objects(catalog).withColumnRenamed("object", "target"), "target", "left").selectExpr(
+    listed = catalog_objects(catalog).withColumnRenamed("object", "target")
+    problems = builders.join(listed, "target", "left").selectExpr(
         "target",
         "explode(array_compact(array(if(entry IS NULL, 'not_in_catalog', NULL), if(count > 1, 'shared_target', NULL))))"
         " AS problem",
@@ -85,4 +87,5 @@ def _matching_rules_by_join(scripts: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.sort_array(F.collect_list(F.struct(*_RULE_COLUMNS))).alias("rules"))
     )
-    return split_join(scripts, matched, "path", "left").selectExpr(*scripts.columns, "coalesce(rules, array()) AS rules")
+    joined = split_join(scripts, matched, "path", "left")
+    return joined.selectExpr(*scripts.columns, "coalesce(rules, array()) AS rules")

@@ -75,14 +75,16 @@ def proposed_task_lists(tasks: DataFrame, derived: DataFrame) -> DataFrame:
 def missing_task_links(tasks: DataFrame, links: DataFrame, scanned: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(src, dst, workflow_id, object)``: ``dst`` reads what ``src`` builds, but nothing makes it wait."""
     runs, needs = _script_needs(tasks, scanned, catalog)
-    return unconnected_pairs(graph_edges(links), _between_tasks(needs, runs)).select("src", "dst", "workflow_id", "object")
+    missing = unconnected_pairs(graph_edges(links), _between_tasks(needs, runs))
+    return missing.select("src", "dst", "workflow_id", "object")
 
 
 def unneeded_task_links(tasks: DataFrame, links: DataFrame, scanned: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(src, dst, src_target, dst_target)``: declared links between tables that no flow of data joins."""
     scanned = materialize(scanned.select("path", "target", "refs"))
     targets = split_join(tasks.selectExpr("task_id AS node", "script_path AS path"), scanned, "path")
-    judged = edge_endpoints(graph_edges(links), targets.select("node", "target"), "inner").where("src_target <> dst_target")
+    targeted = edge_endpoints(graph_edges(links), targets.select("node", "target"), "inner")
+    judged = targeted.where("src_target <> dst_target")
     pairs = judged.selectExpr("src_target AS src", "dst_target AS dst", "src AS src_task", "dst AS dst_task")
     return unconnected_pairs(table_graph(scanned, catalog), pairs).selectExpr(
         "src_task AS src", "dst_task AS dst", "src AS src_target", "dst AS dst_target"

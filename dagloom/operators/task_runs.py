@@ -53,13 +53,17 @@ def task_upstreams(
         raw = runs.oversized_scripts.selectExpr("task_id", "explode(raw_tokens) AS token", "defaults")
         expanded = scopes.expand_sql_vars(scopes.expand_braces(raw, resolved, "task_id"), resolved, "task_id")
         objects = objects.union(expanded.distinct())
-    return real_objects(objects.selectExpr("task_id", "object", "array_contains(defaults, object) AS by_default"), catalog)
+    compared = objects.selectExpr("task_id", "object", "array_contains(defaults, object) AS by_default")
+    return real_objects(compared, catalog)
 
 
 def _with_parameters(scripts: DataFrame) -> DataFrame:
     source = F.col("source")
     return scripts.select(
-        "path", "source", variables.declarations(source).alias("declared"), variables.assignments(source).alias("assigned")
+        "path",
+        "source",
+        variables.declarations(source).alias("declared"),
+        variables.assignments(source).alias("assigned"),
     )
 
 
@@ -82,7 +86,8 @@ class _Runs:
         """The tasks of ordinary size, with their script's columns and their resolved ``variables``."""
         params, scripts = self._params, self._scripts
         if self.oversized.count:
-            params, scripts = (split_join(rows, self.oversized.rows, "task_id", "left_anti") for rows in (params, scripts))
+            params = split_join(params, self.oversized.rows, "task_id", "left_anti")
+            scripts = scripts.join(self.oversized.rows, "task_id", "left_anti")
         in_order = "sort_array(collect_list(struct(ord, struct(kind, name, value) AS param))).param AS overrides"
         overrides = params.groupBy("task_id").agg(F.expr(in_order)).join(self._tasks, "task_id", "left_semi")
         declared = F.expr("concat(coalesce(declared, array()), coalesce(overrides, array()))")

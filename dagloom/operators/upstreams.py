@@ -46,10 +46,13 @@ def all_reads(scanned: DataFrame, catalog: DataFrame, markers: Sequence[str] = P
 
     def candidate(token: Column, object_kind: str, block_no: Column, kind: Column) -> Column:
         return F.struct(
-            token.alias("object"), F.lit(object_kind).alias("object_kind"), block_no.alias("block_no"), kind.alias("kind")
+            token.alias("object"),
+            F.lit(object_kind).alias("object_kind"),
+            F.lit(block_no).alias("block_no"),
+            F.lit(kind).alias("kind"),
         )
 
-    tables = F.transform(F.array_distinct("refs.token"), lambda token: candidate(token, "table", F.lit(None), F.lit(None)))
+    tables = F.transform(F.array_distinct("refs.token"), lambda token: candidate(token, "table", None, None))
     files = F.transform(
         F.filter("refs", lambda ref: is_path_source(ref["token"], markers)),
         lambda ref: candidate(ref["token"], "path", ref["block_no"], ref["kind"]),

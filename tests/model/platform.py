@@ -118,7 +118,7 @@ class Platform:
 
     def script_lists(self):
         paths = grouped((task.workflow_id, task.script_path) for task in self.tasks.values())
-        lists = {key: {path: self.scripts.get(path) for path in found if path is not None} for key, found in paths.items()}
+        lists = {key: {path: self.scripts.get(path) for path in set(found) - {None}} for key, found in paths.items()}
         return {workflow: listed for workflow, listed in lists.items() if listed}
 
     # Script text
@@ -139,10 +139,14 @@ class Platform:
         return self.per_script(texts.assignments, numbered=True)
 
     def placeholder_refs(self):
-        return [(path, name, ref) for path, _, _, name, value in self.declared_params() for ref in texts.placeholders(value)]
+        declared = self.declared_params()
+        return [(path, name, ref) for path, _, _, name, value in declared for ref in texts.placeholders(value)]
 
     def needed_variables(self):
-        return self.per_script(lambda text: texts.needed(texts.declarations(text), texts.assignments(text)), numbered=True)
+        def needed(text):
+            return texts.needed(texts.declarations(text), texts.assignments(text))
+
+        return self.per_script(needed, numbered=True)
 
     def resolve_variables(self):
         return self.per_script(texts.variables, numbered=True)
@@ -237,7 +241,7 @@ class Platform:
     def catalog_usage(self):
         builders = Counter(map(self.target, self.scripts))
         readers = Counter(name for path in self.scripts for name in self.inputs(path))
-        roles = {(True, True): "intermediate", (False, True): "source", (True, False): "final", (False, False): "unused"}
+        roles = {(1, 1): "intermediate", (0, 1): "source", (1, 0): "final", (0, 0): "unused"}
         return [(name, builders[name], readers[name], roles[name in builders, name in readers]) for name in self.places]
 
     # The table graph
@@ -309,7 +313,8 @@ class Platform:
 
     def dependency_history(self):
         counted = {(export.path, export.modified_at): export for export in self.exports if not export.error}
-        for path, revisions in grouped((e.path, (e.modified_at, self.reads(e.source))) for e in counted.values()).items():
+        histories = grouped((e.path, (e.modified_at, self.reads(e.source))) for e in counted.values())
+        for path, revisions in histories.items():
             running = {}
             for moment, reads in [*revisions, (None, set())]:
                 for name in running.keys() - reads:
@@ -329,7 +334,8 @@ class Platform:
         ]
 
     def stream_export_health(self):
-        for hour, found in grouped((e.modified_at.replace(minute=0, second=0, microsecond=0), e) for e in self.exports).items():
+        hours = grouped((e.modified_at.replace(minute=0, second=0, microsecond=0), e) for e in self.exports)
+        for hour, found in hours.items():
             late = sum(e.exported_at - e.modified_at > timedelta(hours=1) for e in found)
             yield hour, len(found), sum(e.is_deleted for e in found), sum(bool(e.error) for e in found), late
 
@@ -413,7 +419,8 @@ class Platform:
     def simplify_task_lists(self):
         states = Graph(self.known_edges()).states()
         lists = grouped(((b, state == "redundant"), a) for (a, b), state in sorted(states.items()))
-        return [(key, task.workflow_id, task.task_key, lists[key, False], lists[key, True]) for key, task in self.tasks.items()]
+        for key, task in self.tasks.items():
+            yield key, task.workflow_id, task.task_key, lists[key, False], lists[key, True]
 
     def workflow_summary(self):
         for workflow, graph in self.workflow_graphs().items():
@@ -443,7 +450,9 @@ class Platform:
         return [
             (task.task_id, number, *variable)
             for task in self.tasks.values()
-            for number, variable in enumerate(texts.variables(self.scripts.get(task.script_path) or "", self.overrides(task)))
+            for number, variable in enumerate(
+                texts.variables(self.scripts.get(task.script_path) or "", self.overrides(task))
+            )
         ]
 
     def task_upstreams(self):
@@ -476,9 +485,10 @@ class Platform:
             graph = self.table_graph(listed)
             defects = list(listed.values()).count(None), len(faulty & listed.keys()), len(untargeted & listed.keys())
             cyclic = bool(graph.cyclic_edges())
-            yield workflow, len(listed), *defects, len(graph.nodes), len(graph.edges), cyclic, not (any(defects) or cyclic)
+            accepted = not (any(defects) or cyclic)
+            yield workflow, len(listed), *defects, len(graph.nodes), len(graph.edges), cyclic, accepted
 
     def optimize_listed_workflows(self):
         lists = self.script_lists()
         accepted = [verdict[0] for verdict in self.validate_listed_workflows() if verdict[-1]]
-        return [(workflow, *edge) for workflow in accepted for edge in self.table_graph(lists[workflow]).reduced().edges]
+        return [(key, *edge) for key in accepted for edge in self.table_graph(lists[key]).reduced().edges]

@@ -218,7 +218,8 @@ def is_file_source(token):
 
 def without_comments(text):
     def is_comment(line):
-        return line.startswith(("--", "# MAGIC --")) or (line[:1] == "#" and not line.startswith(("# MAGIC", "# COMMAND")))
+        is_python_comment = line.startswith("#") and not line.startswith(("# MAGIC", "# COMMAND"))
+        return is_python_comment or line.startswith(("--", "# MAGIC --"))
 
     return "\n".join("" if is_comment(line.lstrip(BLANKS)) else line for line in text.split("\n"))
 

@@ -36,7 +36,10 @@ SCRIPTS = [
         f"{CELL}FROM {{cat}}.stg.s JOIN ${{var.cat}}.raw.r\n-- FROM old.t"
         f"{CELL}FROM parquet.`${{var.root}}/deep/day=1/` JOIN delta.`/vol/s_tmp` FROM delta.`/vol/s`",
     ),
-    ("/etl/core/b", "spark.table( f'lake.core.a' ) FROM lake.stg.s\nDELETE FROM lake.core.b\nfrom delta.tables import X"),
+    (
+        "/etl/core/b",
+        "spark.table( f'lake.core.a' ) FROM lake.stg.s\nDELETE FROM lake.core.b\nfrom delta.tables import X",
+    ),
     ("/copy [1]/core/b", 'spark.sql("SELECT valid_from x FROM lake.raw.nested") FROM lake.my_delta.t'),
     ("/etl/core/c", "FROM lake.core.b JOIN lake.core.a JOIN `LAKE`.raw.r) JOIN raw.r,\n  # FROM lake.raw.r"),
     (
@@ -114,7 +117,13 @@ PARAMS = [
     (99, 0, "unknown", "task"),
 ]
 
-ATTRS = [(1, 0.5, None, "bronze"), (2, None, None, None), (3, 1.0, 2.0, "silver"), (5, 0.0, 0.0, "gold"), (77, 1.0, 1.0, "x")]
+ATTRS = [
+    (1, 0.5, None, "bronze"),
+    (2, None, None, None),
+    (3, 1.0, 2.0, "silver"),
+    (5, 0.0, 0.0, "gold"),
+    (77, 1.0, 1.0, "of a deleted task"),
+]
 
 TABLES = {
     "naming_rules": RULES,

@@ -111,7 +111,7 @@ NO_ROOM_FOR_LABELS = [
     (index, name, 0)
     for name in ("FADING_GROWTH", "FREE_JOIN_ROWS", "STEADY_JOIN_ROWS_PER_EDGE", "EXPLOSIVE_JOIN_ROWS_PER_EDGE")
 ]
-WAYS = {"two_rounds": [], "many_rounds": SMALL_BLOCKS, "index": NO_LOCALITY, "search": NO_LOCALITY + NO_ROOM_FOR_LABELS}
+WAYS = {"two_levels": [], "many_levels": SMALL_BLOCKS, "index": NO_LOCALITY, "search": NO_LOCALITY + NO_ROOM_FOR_LABELS}
 
 
 @pytest.fixture(scope="module", params=WAYS)

@@ -88,7 +88,8 @@ def test_longest_paths_follow_from_the_head_starts_of_the_needed_edges(cut):
         return {node: questions.UNBOUNDED if start is None else start for node, start in starts.items()}
 
     ahead = bounded(needed_graph(per_edge(questions.longest_paths, cut, weight=lambda edge: 1)).starts())
-    answers = per_edge(questions.longest_paths, cut, weight=lambda edge: 1, head_start=lambda edge: ahead.get(edge[0], 0))
+    columns = {"weight": lambda edge: 1, "head_start": lambda edge: ahead.get(edge[0], 0)}
+    answers = per_edge(questions.longest_paths, cut, **columns)
     lengths = grouped((dst, row["value"]) for (_, dst), row in answers.items())
     assert {node: max(lengths[node], default=0) for node in Graph(cut).nodes} == bounded(Graph(cut).starts())
 

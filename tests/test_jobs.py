@@ -82,7 +82,8 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(restarted, model, name
 def fed_in_pieces(spark, tmp_path_factory):
     """Run each job on the first third of its feed, then on all of it, and then repeat its last batch."""
     outputs = tmp_path_factory.mktemp("pieces")
-    tables = write_tables(tmp_path_factory.mktemp("growing"), **TABLES | {"script_exports": EXPORTS[:5], "task_links": LINKS[:9]})
+    beginning = TABLES | {"script_exports": EXPORTS[:5], "task_links": LINKS[:9]}
+    tables = write_tables(tmp_path_factory.mktemp("growing"), **beginning)
 
     def run_all():
         def run(name):
@@ -157,7 +158,11 @@ def test_the_workspace_job_reports_every_defect(spark, folder, model, tmp_path):
 
 def test_unusable_links_are_quarantined_with_their_reason(spark, folder, tmp_path):
     schedules.simplify_task_lists(spark, folder, str(tmp_path))
-    reasons = {"null_end": [(None, 1), (1, None), (None, None)], "self_link": [(14, 14)], "unknown_task": [(5, 99), (99, 4)]}
+    reasons = {
+        "null_end": [(None, 1), (1, None), (None, None)],
+        "self_link": [(14, 14)],
+        "unknown_task": [(5, 99), (99, 4)],
+    }
     expected = [(*link, 1, reason) for reason, links in reasons.items() for link in links]
     assert_same_rows(published(spark, tmp_path, "quarantine"), expected)
     assert_same_rows(published(spark, tmp_path, "cyclic_edges"), [(7, 8), (8, 7)])
@@ -180,7 +185,8 @@ def test_proposed_task_lists_hold_every_script_task(spark, folder, model, tmp_pa
 def test_a_rerun_replaces_only_the_listed_workflows(spark, folder, tmp_path):
     def run(lists):
         rows = [(workflow, f"/etl/core/{name}") for workflow, names in lists.items() for name in names]
-        edges = schedules.optimize_listed_workflows(spark, folder, str(tmp_path), frame(spark, rows, "workflow_id bigint, path string"))
+        listed = frame(spark, rows, "workflow_id bigint, path string")
+        edges = schedules.optimize_listed_workflows(spark, folder, str(tmp_path), listed)
         return edges.groupBy("workflow_id").count()
 
     refused = KeyedTable(spark, f"{tmp_path}/refused", schedules.REFUSALS_SCHEMA, ["workflow_id"])

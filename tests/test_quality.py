@@ -62,4 +62,5 @@ def test_large_reach_counts_err_by_a_few_percent(spark):
     length = 8_000
     counts = approx_reach_counts(spark.range(length).selectExpr("id AS src", "id + 1 AS dst")).collect()
     assert len(counts) == length + 1
-    assert all((row.descendants, row.ancestors) == pytest.approx((length - row.node, row.node), rel=0.1) for row in counts)
+    for row in counts:
+        assert (row.descendants, row.ancestors) == pytest.approx((length - row.node, row.node), rel=0.1)

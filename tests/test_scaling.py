@@ -66,7 +66,8 @@ def test_revisions_are_thinned_out_before_the_shuffle(tables, plan_of):
 
 
 def test_a_hot_key_is_split_even_next_to_an_aggregation(cluster_like, plan_of):
-    rows = cluster_like.range(0, 150_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
+    numbers = cluster_like.range(0, 150_000, 1, 8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
     joined = split_join(rows, rows.groupBy("key").count(), "key").selectExpr("count(count)", "max(text)")
     assert joined.collect()[0][0] == 150_000
     assert "skew=true" in plan_of(joined)
@@ -82,5 +83,5 @@ def test_a_hot_group_is_numbered_by_many_tasks(cluster_like):
 def test_no_block_exceeds_the_limit_whatever_the_home(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BLOCK_EDGES", 700)
     star = spark.range(1, 30_001).selectExpr("0L AS src", "id AS dst", "'one workflow' AS home")
-    sizes = blocks.Round(star, 30_000).annotate(lambda block: {}, {}).groupBy("block").count()
+    sizes = blocks.Level(star, 30_000).annotate(lambda block: {}, {}).groupBy("block").count()
     assert tuple(sizes.selectExpr("max(count)", "sum(count)").first()) == (700, 30_000)

@@ -15,7 +15,7 @@ from tests.model.gexf import parse_gexf
 from tests.support import assert_same_rows, frame
 
 EDGES = "src string, dst string"
-ODD_NAMES = ["", " padded ", "a,b", 'say "x"', "back\\slash\\", "two\nlines\r\n", "`süd`", "#first", "null", "<&>", '""']
+ODD_NAMES = ["", " a ", "a,b", 'say "x"', "back\\slash\\", "two\nlines\r\n", "`süd`", "#first", "null", "<&>", '""']
 
 
 def write_files(root: Path, files: dict[str, str]) -> None:
@@ -47,7 +47,8 @@ def test_an_escaped_tree_holds_any_path(spark, tmp_path):
 @pytest.mark.parametrize("file_format", graph_files.FORMAT_OPTIONS)
 def test_names_survive_every_graph_format(spark, tmp_path, file_format):
     original = [(name, "target") for name in ODD_NAMES]
-    graph_files.write_graph(frame(spark, original, EDGES), frame(spark, original[:3], EDGES), str(tmp_path), file_format)
+    graphs = frame(spark, original, EDGES), frame(spark, original[:3], EDGES)
+    graph_files.write_graph(*graphs, str(tmp_path), file_format)
     nodes, edges = graph_files.read_graph(spark, str(tmp_path), file_format)
     assert_same_rows(nodes, [(name, variant) for name in [*ODD_NAMES, "target"] for variant in gexf.VARIANTS])
     assert_same_rows(edges, [(*edge, "original") for edge in original] + [(*edge, "reduced") for edge in original[:3]])

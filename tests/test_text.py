@@ -60,7 +60,7 @@ def random_script(draw: random.Random) -> str:
     statements = [
         lambda: f'dbutils.Widgets.text("{draw.choice(NAMES)}",{draw.choice(SPACES)}"{template()}")',
         lambda: f"SPARK.conf.set(\"{draw.choice(NAMES)}\",{draw.choice(SPACES)}f'{template()}'",
-        lambda: f"{draw.choice(NAMES)}{draw.choice(SPACES)}={draw.choice(SPACES)}f'{template()}'{draw.choice(SPACES)}\n",
+        lambda: draw.choice(SPACES).join([draw.choice(NAMES), "=", f"f'{template()}'", "\n"]),
         lambda: f"{draw.choice(['FROM', 'join'])}{draw.choice(SPACES)}{template()}",
         lambda: "".join(draw.choices(NOISE + NAMES + SPACES, k=5)),
     ]
