@@ -66,8 +66,7 @@ def ids_are_local(edges: DataFrame, count: int) -> bool:
 def with_derived_home(edges: DataFrame) -> DataFrame:
     """Add a ``home`` that sorts closely connected edges together. ``edges`` should be cheap to scan.
 
-    The high bits of a home name the coarsest group of the edge's less connected end, and each lower
-    byte a finer one.
+    A home lists the ever finer groups that hold the edge's less connected end.
     """
     links = edges.selectExpr("src", "dst", "1L AS weight")
     merges = [merge_closest(links)]
@@ -75,10 +74,10 @@ def with_derived_home(edges: DataFrame) -> DataFrame:
         links = materialize(merged_links(links, merges[-1]))
         merges.append(merge_closest(links))
 
-    homes = merges.pop().selectExpr("node", "xxhash64(leader) AS home")
-    for level, merge in reversed(list(enumerate(merges, start=1))):
+    homes = merges.pop().selectExpr("node", "array(hash(leader)) AS home")
+    for merge in reversed(merges):
         homes = split_join(merge, homes.selectExpr("node AS leader", "home"), "leader", "left").selectExpr(
-            "node", "volume", f"coalesce(home, xxhash64(leader)) ^ pmod(hash(leader), {256**level}) AS home"
+            "node", "volume", "array_append(coalesce(home, array()), hash(leader)) AS home"
         )
     placed = edge_endpoints(edges, materialize(homes), "inner")
     return materialize(placed.selectExpr(*edges.columns, "if(src_volume < dst_volume, src_home, dst_home) AS home"))

@@ -1,4 +1,4 @@
-"""Shortest routes from contracting a graph block by block (Geisberger, Sanders, Schultes and Delling, 2008).
+"""Routes from contracting a graph block by block (Geisberger, Sanders, Schultes and Delling, 2008).
 
 Each block replaces the nodes that only it knows by shortcuts, and tells them their legs to the nodes
 that stay. The shortcuts form a smaller graph, whose routes then prolong those legs.
@@ -6,56 +6,61 @@ that stay. The shortcuts form a smaller graph, whose routes then prolong those l
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from dagloom.operators.graph.blocks import Level
 from dagloom.operators.graph.edges import with_weight
 from dagloom.operators.graph.in_task.shortcuts import contract
 from dagloom.operators.graph.index import index_routes
-from dagloom.operators.graph.measures import LIGHTEST
+from dagloom.operators.graph.measures import LIGHTEST, Measure
 from dagloom.operators.graph.routes import Routes
 from dagloom.operators.skew import split_join
 from dagloom.scratch import materialize, row_count, save
 
 
-def lightest_routes(edges: DataFrame, weight: int = 1) -> Routes | None:
-    """The routes between all nodes if every edge has this ``weight``, or ``None`` if the graph is too tangled.
+def find_routes(edges: DataFrame, measure: Measure = LIGHTEST, weight: str = "1") -> Routes | None:
+    """The ``LIGHTEST`` or ``HEAVIEST`` routes between all nodes, or ``None`` if the graph is too tangled.
 
-    In an acyclic graph a weight of -1 finds the longest paths. ``edges`` is read several times and
-    should be cheap to scan.
+    ``weight`` is an SQL expression. ``edges`` is read several times and should be cheap to scan.
     """
-    return _routes(Level.first(with_weight(edges, str(weight)), row_count(edges)))
+    return _routes(Level.first(with_weight(edges, f"bigint({weight})"), row_count(edges)), measure)
 
 
-def _routes(current: Level) -> Routes | None:
+def _routes(current: Level, measure: Measure) -> Routes | None:
     node_type = current.edges.schema["src"].dataType
     ends = {"src": node_type, "dst": node_type, "src_load": DoubleType(), "dst_load": DoubleType()}
-    columns = {**ends, "weight": IntegerType(), "role": StringType()}
-    parts = save(current.transform(contract, columns), core="count_if(role = 'core')")
+    contracted = current.transform(
+        functools.partial(contract, heaviest=measure.prefer_greater),
+        {**ends, "weight": LongType(), "role": StringType()},
+    )
+    parts = save(contracted, core="count_if(role = 'core')")
     legs = parts.rows.where("role <> 'core'").selectExpr(
-        "src", "dst", "weight AS cost", "role = 'rise' AS rising", "role = 'fall' AS falling"
+        "src", "dst", "weight AS cost", "role <> 'fall' AS rising", "role <> 'rise' AS falling"
     )
-    lower = Routes(legs, LIGHTEST)
+    lower = Routes(legs, measure)
     if not parts.totals["core"]:
         return lower
 
     core = parts.rows.where("role = 'core'").drop("role")
     core = core.withColumnRenamed("block", "home") if "home" in current.edges.columns else core.drop("block")
     following = current.next(core, parts.totals["core"])
-    upper = _routes(following) if following else index_routes(core, LIGHTEST)
+    upper = _routes(following, measure) if following else index_routes(core, measure)
     return upper and _stacked(lower, upper)
 
 
 def _stacked(lower: Routes, upper: Routes) -> Routes:
     """The legs of both, and the ``lower`` legs carried on from their peaks to the ``upper`` peaks."""
+    measure = lower.measure
     rises = split_join(lower.rises, upper.rises.toDF("peak", "dst", "further"), "peak")
     falls = split_join(lower.falls, upper.falls.toDF("src", "peak", "further"), "peak")
     legs = (
         lower.legs.union(upper.legs.select(*lower.legs.columns))
-        .union(rises.selectExpr("src", "dst", "rise + further", "true", "false"))
-        .union(falls.selectExpr("src", "dst", "further + fall", "false", "true"))
+        .union(rises.selectExpr("src", "dst", measure.chained("rise", "further"), "true", "false"))
+        .union(falls.selectExpr("src", "dst", measure.chained("further", "fall"), "false", "true"))
     )
-    best = legs.groupBy("src", "dst", "rising", "falling").agg(F.expr("min(cost) AS cost"))
-    return Routes(materialize(best), LIGHTEST)
+    best = legs.groupBy("src", "dst", "rising", "falling").agg(F.expr(f"{measure.best('cost')} AS cost"))
+    return Routes(materialize(best), measure)

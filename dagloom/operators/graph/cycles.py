@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from dagloom.errors import CyclicGraphError
 from dagloom.operators.graph.blocks import settle
 from dagloom.operators.graph.components import component_leaders, described_groups
-from dagloom.operators.graph.contraction import lightest_routes
+from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.edges import edge_endpoints, graph_nodes, reversed_edges
 from dagloom.operators.graph.frontier import greatest_upstream
 from dagloom.operators.graph.in_task.questions import find_cycles
@@ -37,7 +37,7 @@ def refuse_cycles(nodes_on_cycles: DataFrame) -> None:
 def cyclic_edges_by_joins(edges: DataFrame) -> DataFrame:
     """The ``(src, dst)`` edges with a path back, in a graph that blocks cannot settle and that is cheap to scan."""
     settled = []
-    while (routes := lightest_routes(edges)) is None:
+    while (routes := find_routes(edges)) is None:
         cyclic, edges = _split_by_colour(edges)
         settled.append(cyclic)
     settled.append(reversed_edges(routes.between(reversed_edges(edges))))

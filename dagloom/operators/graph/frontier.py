@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.edges import edge_endpoints, graph_nodes, node_degrees
-from dagloom.operators.graph.in_task.questions import UNBOUNDED
+from dagloom.operators.graph.in_task.block import UNBOUNDED
 from dagloom.operators.graph.measures import LONGEST, Measure
 from dagloom.operators.graph.routes import Routes
 from dagloom.operators.skew import split_join

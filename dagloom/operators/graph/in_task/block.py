@@ -7,6 +7,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+# The length of a path that can circle forever. Twice this value still fits a bigint.
+UNBOUNDED = 2**61
+
 _NONE, _SEVERAL = -1, -2
 
 

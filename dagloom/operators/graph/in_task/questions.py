@@ -6,10 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dagloom.operators.graph.in_task.block import Block, adjacency
-
-# The length of a path that can circle forever. Twice this value still fits a bigint.
-UNBOUNDED = 2**61
+from dagloom.operators.graph.in_task.block import UNBOUNDED, Block, adjacency
 
 _NEGLIGIBLE_FLOW = 1e-9
 

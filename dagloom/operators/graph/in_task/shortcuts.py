@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from dagloom.operators.graph.in_task.block import Block
+from dagloom.operators.graph.in_task.block import UNBOUNDED, Block
 
 # A node stays if bypassing it takes this many more edges than it has.
 _MAX_EXTRA_SHORTCUTS = 1_000
@@ -18,17 +18,19 @@ _ROLES = ("core", "rise", "fall", "loop")
 _Neighbours = list[dict[int, int]]
 
 
-def contract(edges: pa.Table) -> dict:
+def contract(edges: pa.Table, heaviest: bool = False) -> dict:
     """The ends, their loads, the ``weight`` and the ``role`` of the rows that take the place of a block's edges.
 
-    Nodes are removed one by one, and the ``core`` rows keep all distances between those that stay.
-    A ``rise`` leads from a removed node to one removed later or never, a ``fall`` the other way, and a
-    ``loop`` is a cycle that has shrunk to its last node.
+    Nodes are removed one by one, and the ``core`` rows keep the lightest or ``heaviest`` paths between
+    those that stay. A ``rise`` leads from a removed node to one removed later or never, a ``fall`` the
+    other way, and a ``loop`` is a cycle that has shrunk to its last node.
 
     Nodes go in order of their load, which remembers the degrees of lower levels, so hubs go last.
     Ties are broken at random, which leaves each node of a chain only about ``2 ln n`` legs.
     """
     block, weights = Block(edges), edges["weight"].to_numpy()
+    sign = -1 if heaviest else 1
+    weights = sign * np.where(block.cyclic & heaviest, UNBOUNDED, weights)
     load = (block.in_degree + 1.0) * (block.out_degree + 1)
     load = np.maximum(load, block.per_node("load", load))
     order = np.argsort(load + np.random.default_rng(0).random(block.size))
@@ -42,7 +44,7 @@ def contract(edges: pa.Table) -> dict:
         "dst": block.names.take(dst),
         "src_load": load[src],
         "dst_load": load[dst],
-        "weight": weight.astype(np.int32),
+        "weight": sign * weight,
         "role": pa.array(_ROLES).take(np.repeat(range(len(rows)), [part.shape[1] for part in rows])),
     }
 
@@ -99,5 +101,5 @@ def _rows(neighbours: _Neighbours) -> np.ndarray:
     """Three arrays: each node, once per neighbour, that neighbour, and the weight between them."""
     nodes = np.repeat(np.arange(len(neighbours)), list(map(len, neighbours)))
     others = np.fromiter((other for known in neighbours for other in known), np.int64)
-    weights = np.fromiter((weight for known in neighbours for weight in known.values()), np.int64)
+    weights = np.fromiter((max(weight, -UNBOUNDED) for known in neighbours for weight in known.values()), np.int64)
     return np.stack([nodes, others, weights])

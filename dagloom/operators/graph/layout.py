@@ -27,7 +27,7 @@ def layout(nodes: DataFrame, edges: DataFrame, max_task_nodes: int = MAX_TASK_NO
     """
     if max_task_nodes < _MIN_PIECE_NODES:
         raise ValueError(f"max_task_nodes must be at least {_MIN_PIECE_NODES}")
-    nodes, edges = nodes.select("graph", "node"), materialize(edges.select("graph", "src", "dst"))
+    nodes, edges = nodes.select("graph", "node"), materialize(edges)
     large = save(nodes.groupBy("graph").count().where(F.col("count") > max_task_nodes), largest="max(count)")
     if not large.count:
         return _solve_in_tasks(nodes, edges)
@@ -44,7 +44,7 @@ def drawing(edges: DataFrame) -> DataFrame:
     Place and ``degree`` follow the reduced graph; ``connections`` counts direct dependants in the original.
     """
     states = edge_states(edges)
-    reduced = states.where("state <> 'redundant'").selectExpr("0 AS graph", "src", "dst")
+    reduced = states.where("state <> 'redundant'").selectExpr("0 AS graph", *edges.columns)
     nodes = materialize(node_degrees(reduced).selectExpr("0 AS graph", "node", "degree"))
     placed = layout(nodes, reduced).drop("graph")
     return placed.join(nodes.drop("graph"), "node").join(connection_counts(states), "node")

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.in_task.questions import UNBOUNDED
+from dagloom.operators.graph.in_task.block import UNBOUNDED
 
 
 @dataclass(frozen=True)

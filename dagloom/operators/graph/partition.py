@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.coarsening import follow_leaders, merged_links
-from dagloom.operators.graph.edges import edge_endpoints, node_degrees, reversed_edges
+from dagloom.operators.graph.edges import edge_endpoints, node_degrees, reversed_edges, with_weight
 from dagloom.operators.graph.in_task.merging import cluster
 from dagloom.operators.skew import running_total, split_join
 from dagloom.scratch import materialize, save
 
 # Merging ends with the pass that pulls less than this share of all edges inside groups.
-_MIN_GAIN = 0.01
+_MIN_GAIN = 0.02
 _BLOCK_EDGES = 5_000
 
 
@@ -29,7 +29,7 @@ def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int, mix_strang
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
-    links = save(edges.selectExpr("src", "dst", "1L AS weight"), weight="coalesce(sum(weight), 0)")
+    links = save(with_weight(edges, "1L"), weight="coalesce(sum(weight), 0)")
     enough = _MIN_GAIN * links.count
     clusters = nodes.join(node_degrees(links.rows), "node", "left").selectExpr("node", "1L AS size", "degree AS volume")
     leaders = nodes.selectExpr("node", "node AS leader")
@@ -57,7 +57,8 @@ def _moves_in_blocks(links: DataFrame, max_size: int) -> DataFrame:
     def cluster_block(block: pa.Table) -> pa.Table:
         return pa.table(cluster(block.sort_by("place"), max_size))
 
-    placed = running_total(edge_endpoints(links, node_degrees(links), "inner"), "place", [], ["dst", "src"])
+    order = [name for name in ("home", "dst", "src") if name in links.columns]
+    placed = running_total(edge_endpoints(links, node_degrees(links), "inner"), "place", [], order)
     blocks = placed.withColumn("block", F.expr(f"place DIV {_BLOCK_EDGES}")).groupBy("block")
     return blocks.applyInArrow(cluster_block, links.selectExpr("src AS node", "src AS leader").schema)
 

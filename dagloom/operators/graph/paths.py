@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph import frontier
-from dagloom.operators.graph.contraction import lightest_routes
+from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.edges import node_degrees
 from dagloom.operators.graph.measures import CONNECTED, SHORTEST
 from dagloom.operators.graph.routes import Routes
@@ -17,14 +17,14 @@ from dagloom.scratch import materialize, save
 def all_routes(edges: DataFrame, origins: DataFrame | None = None) -> Routes:
     """Shortest routes that are complete for the nodes ``origins.src``, or for every node."""
     edges = materialize(edges)
-    return lightest_routes(edges) or frontier.search_from(edges, edges if origins is None else origins, SHORTEST)
+    return find_routes(edges) or frontier.search_from(edges, edges if origins is None else origins, SHORTEST)
 
 
 def unconnected_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` for which no path leads from ``src`` to ``dst``."""
     edges, pairs = materialize(edges), materialize(pairs)
     distinct_pairs = pairs.select("src", "dst").distinct()
-    routes = lightest_routes(edges) or frontier.search_between(edges, distinct_pairs, CONNECTED)
+    routes = find_routes(edges) or frontier.search_between(edges, distinct_pairs, CONNECTED)
     return split_join(pairs, routes.between(distinct_pairs), ["src", "dst"], "left_anti")
 
 
@@ -33,14 +33,14 @@ def reachability(edges: DataFrame) -> DataFrame:
 
     A node on a cycle is paired with itself, at the length of its shortest cycle.
     """
-    return all_routes(edges).leaving().withColumnRenamed("cost", "hops")
+    return all_routes(edges).leaving().selectExpr("src", "dst", "int(cost) AS hops")
 
 
 def root_sources(edges: DataFrame) -> DataFrame:
     """``(node, root, hops)``: the nodes without incoming edges that each node descends from."""
     edges = materialize(edges)
     roots = node_degrees(edges).where("in_degree = 0").selectExpr("node AS src")
-    return all_routes(edges, roots).leaving(roots).selectExpr("dst AS node", "src AS root", "cost AS hops")
+    return all_routes(edges, roots).leaving(roots).selectExpr("dst AS node", "src AS root", "int(cost) AS hops")
 
 
 def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -55,4 +55,4 @@ def hops_from(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     marked = split_join(outward, seeds.rows.select(F.col("node").alias("src"), stand_in.alias("seed")), "src", "left")
     merged = marked.withColumn("src", F.coalesce("seed", "src")).select(*edges.columns).distinct()
     origin = seeds.rows.where(F.col("node") == stand_in).toDF("src")
-    return at_start.union(all_routes(merged, origin).leaving(origin).select("dst", "cost"))
+    return at_start.union(all_routes(merged, origin).leaving(origin).selectExpr("dst", "int(cost)"))

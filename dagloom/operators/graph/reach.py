@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.contraction import lightest_routes
+from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.edges import graph_nodes, reversed_edges
 from dagloom.operators.graph.paths import all_routes
 from dagloom.operators.graph.routes import Routes
@@ -51,7 +51,7 @@ def approx_reach_counts(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     nodes = materialize(graph_nodes(edges))
-    if routes := lightest_routes(edges):
+    if routes := find_routes(edges):
         downstream, upstream = (_sizes_from_routes(side, nodes) for side in (routes, routes.reversed()))
     else:
         downstream, upstream = (_sizes_by_spreading(side, nodes) for side in (edges, reversed_edges(edges)))

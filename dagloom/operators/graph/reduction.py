@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from dagloom.operators.graph.blocks import settle
-from dagloom.operators.graph.contraction import lightest_routes
+from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.cycles import cycle_groups, cyclic_edges_by_joins, refuse_cycles
 from dagloom.operators.graph.edges import edge_endpoints
 from dagloom.operators.graph.frontier import search_between
 from dagloom.operators.graph.in_task.questions import judge_edges, trace_detours
 from dagloom.operators.graph.index import index_routes
-from dagloom.operators.graph.measures import INDIRECT, ITINERARY
+from dagloom.operators.graph.measures import HEAVIEST, INDIRECT, ITINERARY
 from dagloom.scratch import materialize, save
 
 
@@ -90,8 +90,8 @@ def _states_by_joins(edges: DataFrame) -> DataFrame:
     cyclic = cyclic_edges_by_joins(edges)
     acyclic = materialize(edges.join(cyclic, ["src", "dst"], "left_anti"))
     asked = acyclic.where("asked")
-    if routes := lightest_routes(acyclic, weight=-1):
-        judged = routes.between(asked).selectExpr("src", "dst", "cost < -1 AS implied")
+    if routes := find_routes(acyclic, HEAVIEST):
+        judged = routes.between(asked).selectExpr("src", "dst", "cost > 1 AS implied")
     else:
         judged = search_between(acyclic, asked, INDIRECT).between(asked).withColumnRenamed("cost", "implied")
     states = judged.selectExpr("src", "dst", "if(implied, 'redundant', 'kept') AS state")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dagloom.operators.graph import frontier
 from dagloom.operators.graph.blocks import Level, propagate
+from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.cycles import cycle_nodes, refuse_cycles
 from dagloom.operators.graph.edges import with_weight
-from dagloom.operators.graph.in_task.questions import UNBOUNDED, longest_paths
-from dagloom.operators.graph.index import index_routes
+from dagloom.operators.graph.in_task.block import UNBOUNDED
+from dagloom.operators.graph.in_task.questions import longest_paths
 from dagloom.operators.graph.measures import HEAVIEST
 from dagloom.scratch import materialize, row_count
 
@@ -39,5 +40,5 @@ def longest_arrivals(edges: DataFrame, weight: str = "1") -> DataFrame:
 
 
 def _arrivals_by_joins(edges: DataFrame) -> DataFrame:
-    routes = index_routes(edges, HEAVIEST)
+    routes = find_routes(edges, HEAVIEST, "weight")
     return routes.arriving() if routes else frontier.longest_arrivals(edges, HEAVIEST)

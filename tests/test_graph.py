@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -9,7 +10,11 @@ import pytest
 
 from dagloom.errors import CyclicGraphError
 from dagloom.operators.graph import blocks, components, cycles, importance, index, paths, reach, reduction, waves
+from dagloom.operators.graph.coarsening import ids_are_local, with_derived_home
+from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.edges import graph_edges
+from dagloom.operators.graph.in_task.block import UNBOUNDED
+from dagloom.operators.graph.measures import HEAVIEST
 from tests.model.graphs import Graph
 from tests.support import assert_same_rows, frame, run_together
 
@@ -54,6 +59,10 @@ def check_waves(edges, graph):
     assert_same_rows(waves.execution_waves(edges), graph.starts().items())
 
 
+def check_weighted_arrivals(edges, graph):
+    assert_same_rows(waves.longest_arrivals(edges, "abs(src) % 3"), graph.starts(lambda node: abs(node) % 3).items())
+
+
 def check_reachability(edges, graph):
     assert_same_rows(paths.reachability(edges), [(a, *end) for a in graph.nodes for end in graph.hops(a).items()])
 
@@ -95,6 +104,7 @@ CHECKS = (
     check_detours,
     check_cycle_groups,
     check_waves,
+    check_weighted_arrivals,
     check_reachability,
     check_root_sources,
     check_unconnected_pairs,
@@ -105,8 +115,9 @@ CHECKS = (
 )
 
 # Limits that send a small graph the way of a large one.
-SMALL_BLOCKS = [(blocks, "MAX_BLOCK_EDGES", 12), (blocks, "MAX_REMAINING_SHARE", 0.95)]
-NO_LOCALITY = [(blocks, "MAX_BLOCK_EDGES", 1), (blocks, "MAX_REMAINING_SHARE", 0)]
+POOR_ORDER = (blocks, "ids_are_local", lambda edges, count: True)
+SMALL_BLOCKS = [POOR_ORDER, (blocks, "MAX_BLOCK_EDGES", 12), (blocks, "MAX_REMAINING_SHARE", 0.95)]
+NO_LOCALITY = [POOR_ORDER, (blocks, "MAX_BLOCK_EDGES", 1), (blocks, "MAX_REMAINING_SHARE", 0)]
 NO_ROOM_FOR_LABELS = [
     (index, name, 0)
     for name in ("FADING_GROWTH", "FREE_JOIN_ROWS", "STEADY_JOIN_ROWS_PER_EDGE", "EXPLOSIVE_JOIN_ROWS_PER_EDGE")
@@ -129,6 +140,16 @@ def test_operator_matches_exhaustive_search(outcomes, check):
     outcomes[check].result()
 
 
+def test_heaviest_routes_are_unbounded_after_cycles(spark, monkeypatch):
+    for limit in SMALL_BLOCKS:
+        monkeypatch.setattr(*limit)
+    graph = mixed_graph()
+    arrivals = find_routes(frame(spark, graph.edges, EDGES), HEAVIEST, weight="abs(src) % 3").arriving()
+    starts = graph.starts(lambda node: abs(node) % 3)
+    expected = [(node, UNBOUNDED if start is None else start) for node, start in starts.items() if graph.before[node]]
+    assert_same_rows(arrivals, expected)
+
+
 def test_a_layered_workflow_loses_only_its_shortcuts(spark):
     needed = [("a", "left"), ("b", "left"), ("b", "right"), ("c", "right"), ("left", "final"), ("right", "final")]
     listing = [*needed, *needed, ("a", "final"), ("c", "final"), ("a", "a"), (None, "a")]
@@ -178,3 +199,18 @@ def test_nothing_is_paired_through_a_hub(spark):
     edges = star.union(frame(spark, [(-5, 70_000)], EDGES))
     assert_same_rows(reduction.redundant_edges(edges), [(-5, 70_000, 2, [-5, 0, 70_000])])
     assert_same_rows(reach.most_depended_nodes(edges, 1), [(1, -side, 1, side + 1)])
+
+
+def test_hashed_ids_get_a_home_that_keeps_workflows_together(spark):
+    workflows, size = 3_000, 10
+    tasks = spark.range(workflows * size).selectExpr("id", f"id DIV {size} AS workflow")
+    links = tasks.selectExpr("workflow", "explode(array(-1, id - 1, id - 2)) AS src", "id AS dst")
+    numbered = links.where(f"src = -1 OR floor(src / {size}) = workflow").distinct()
+    hashed = numbered.selectExpr("workflow", "xxhash64(src) AS src", "xxhash64(dst) AS dst")
+    count = numbered.count()
+    assert count > blocks.MAX_BLOCK_EDGES
+    assert ids_are_local(numbered, count) and not ids_are_local(hashed, count)
+
+    in_order = with_derived_home(hashed).orderBy("home", "workflow").toArrow()["workflow"].to_pylist()
+    assert len(list(itertools.groupby(in_order))) < 1.1 * workflows
+    assert reduction.transitive_reduction(hashed).count() == workflows * size

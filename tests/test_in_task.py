@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dagloom.operators.graph.in_task import merging, questions, shortcuts
+from dagloom.operators.graph.in_task.block import UNBOUNDED
 from tests.model.graphs import Graph
 from tests.model.platform import grouped
 
@@ -85,7 +86,7 @@ def test_detours_are_final_or_lie_among_the_needed_edges(cut):
 @given(cut_graphs())
 def test_longest_paths_follow_from_the_head_starts_of_the_needed_edges(cut):
     def bounded(starts):
-        return {node: questions.UNBOUNDED if start is None else start for node, start in starts.items()}
+        return {node: UNBOUNDED if start is None else start for node, start in starts.items()}
 
     ahead = bounded(needed_graph(per_edge(questions.longest_paths, cut, weight=lambda edge: 1)).starts())
     columns = {"weight": lambda edge: 1, "head_start": lambda edge: ahead.get(edge[0], 0)}
