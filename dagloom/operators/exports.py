@@ -86,7 +86,7 @@ def superseding(revisions: DataFrame, stored: DataFrame, keep: Sequence[str] = (
 
 
 def export_outcomes(decoded: DataFrame) -> DataFrame:
-    """``(export_id, hour_start, is_deleted, is_damaged, is_late)``, once per export."""
+    """``(export_id, hour_start, is_deleted, is_damaged, is_late)`` for each row."""
     delay = F.unix_micros("exported_at") - F.unix_micros("modified_at")
     return decoded.select(
         "export_id",
@@ -94,7 +94,7 @@ def export_outcomes(decoded: DataFrame) -> DataFrame:
         "is_deleted",
         F.col("error").isNotNull().alias("is_damaged"),
         (delay > LATE_AFTER_SECONDS * SECOND_MICROS).alias("is_late"),
-    ).dropDuplicates(["export_id"])
+    )
 
 
 def hourly_health(outcomes: DataFrame) -> DataFrame:

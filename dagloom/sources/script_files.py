@@ -29,7 +29,7 @@ def read_scripts(
     escaped: bool = False,
     drop_extension: bool = False,
 ) -> DataFrame:
-    """``(path, source)``: the whole UTF-8 text of each file in ``locations``, which must not overlap.
+    """``(path, source)``: the whole UTF-8 text of each file in ``locations``, once.
 
     Folders are searched to any depth. ``path`` is the file's plain location without scheme and
     without ``root``. ``drop_extension`` removes an extension that exporting added to the name.

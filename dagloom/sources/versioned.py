@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dagloom.operators.skew import split_join, union_all
@@ -28,7 +28,7 @@ MAX_PATCHES = 8
 
 
 class VersionedFolder:
-    """A folder whose subfolders ``<number>-<token>[-<label>].<kind>`` are successive versions of one output."""
+    """A folder whose subfolders ``<number>-<token>[.<label>].<kind>`` are successive versions of one output."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._location = location.rstrip("/")
@@ -51,16 +51,28 @@ class VersionedFolder:
         names = [name for name in self._files.names(self._location) if name.endswith((FULL, PATCH))]
         return sorted({f"{self._location}/{name}" for name in names} - set(self.live()))
 
-    def has(self, label: str) -> bool:
-        """Whether a version has been published under this ``label``."""
-        return any(name.rpartition(".")[0].endswith(f"-{label}") for name in self._committed())
-
     @contextmanager
-    def new_version(self, kind: str = FULL, label: str | None = None) -> Iterator[str]:
-        """Yield an unused folder, and publish it if the block succeeds."""
-        number = max((int(name.split("-")[0]) for name in self._committed()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:010d}", uuid.uuid4().hex[:12], label])) + f".{kind}"
+    def new_version(self) -> Iterator[str]:
+        """Yield an unused folder, and publish it as the whole output if the block succeeds."""
+        name = self._next_name(FULL)
         yield f"{self._location}/{name}"
+        self._commit(name)
+
+    def add_patch(self, rows: DataFrame, label: str | None = None) -> None:
+        """Publish ``rows`` as a Parquet patch, unless there are none or a patch with this ``label`` exists."""
+        ending = f"{label}.{PATCH}" if label else PATCH
+        if label and any(name.endswith(f".{ending}") for name in self._committed()):
+            return
+        name, written = self._next_name(ending), Observation()
+        rows.observe(written, F.expr("count(1) AS count")).write.parquet(f"{self._location}/{name}")
+        if written.get["count"]:
+            self._commit(name)
+
+    def _next_name(self, ending: str) -> str:
+        number = max((int(name.split("-")[0]) for name in self._committed()), default=0) + 1
+        return f"{number:010d}-{uuid.uuid4().hex[:12]}.{ending}"
+
+    def _commit(self, name: str) -> None:
         self._files.touch(f"{self._location}/{_MARKERS}/{name}")
 
     def _committed(self) -> list[str]:
@@ -81,9 +93,7 @@ class LogTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless rows have already been added under the same ``label``."""
-        if label is None or not self.versions.has(label):
-            with self.versions.new_version(PATCH, label) as folder:
-                rows.write.parquet(folder)
+        self.versions.add_patch(rows, label)
 
 
 class KeyedTable:
@@ -129,8 +139,7 @@ class KeyedTable:
         patch = rows.selectExpr("*", "false AS _removal")
         if clear is not None:
             patch = patch.unionByName(clear.selectExpr(*self._key, "true AS _removal"), allowMissingColumns=True)
-        with self.versions.new_version(PATCH) as folder:
-            patch.write.parquet(folder)
+        self.versions.add_patch(patch)
         if len(live) > MAX_PATCHES:
             self.replace_all(self.read())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dagloom.jobs.outputs import output_folder
 from dagloom.jobs.stores import DependencyStore, Quarantine, ScriptStore
-from dagloom.operators.exports import decode_deliveries, decode_exports, export_outcomes, hourly_health
+from dagloom.operators.exports import decode_deliveries, export_outcomes, hourly_health
 from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.graph.reduction import transitive_reduction
 from dagloom.operators.lineage import scan_corpus
@@ -14,7 +14,7 @@ from dagloom.operators.upstreams import distinct_reads
 from dagloom.scratch import materialize_in, scratch_scope
 from dagloom.sources.tables import Tables
 from dagloom.sources.versioned import KeyedTable, LogTable
-from dagloom.streaming.runner import catch_up, open_stream
+from dagloom.streaming.runner import catch_up, open_stream, without_repeats
 
 LINEAGE_LOG_SCHEMA = "export_id bigint, src string, dst string, path string, modified_at timestamp"
 REDUCED_GRAPH_SCHEMA = "src string, dst string, on_cycle boolean"
@@ -47,7 +47,8 @@ def stream_export_upstreams(
         rows = reads.selectExpr("export_id", "object AS src", "target AS dst", "path", "modified_at")
         lineage_log.append(rows, label=f"batch{number}")
 
-    catch_up(decode_exports(open_stream(tables, "script_exports", files_per_batch)), folder, apply)
+    feed = without_repeats(open_stream(tables, "script_exports", files_per_batch), ["export_id"])
+    catch_up(decode_deliveries(feed), folder, apply)
     return lineage_log.read()
 
 
@@ -58,7 +59,8 @@ def stream_export_health(
     folder = output_folder(spark, output_dir)
     health = KeyedTable(spark, f"{folder}/hourly_health", HEALTH_SCHEMA, ["hour_start"])
     deliveries = decode_deliveries(open_stream(Tables(spark, data_dir), "script_exports", files_per_batch))
-    catch_up(hourly_health(export_outcomes(deliveries)), folder, lambda changed, _: health.upsert(changed))
+    outcomes = without_repeats(export_outcomes(deliveries), ["export_id"])
+    catch_up(hourly_health(outcomes), folder, lambda changed, _: health.upsert(changed))
     return health.read()
 
 

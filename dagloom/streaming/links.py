@@ -10,7 +10,7 @@ from dagloom.jobs.outputs import output_folder
 from dagloom.operators.graph.edges import proper_links
 from dagloom.sources.tables import Tables
 from dagloom.sources.versioned import KeyedTable
-from dagloom.streaming.runner import catch_up, open_stream
+from dagloom.streaming.runner import catch_up, open_stream, without_repeats
 
 REGISTER_SCHEMA = "src bigint, dst bigint, first_listed_at timestamp, last_listed_at timestamp"
 DAILY_COUNT_SCHEMA = "day date, node bigint, connections bigint"
@@ -37,7 +37,8 @@ def stream_connection_counts(
     folder = output_folder(spark, output_dir)
     counts = KeyedTable(spark, f"{folder}/daily_counts", DAILY_COUNT_SCHEMA, ["day", "node"])
     links = proper_links(open_stream(Tables(spark, data_dir), "task_links", files_per_batch))
-    daily_edges = links.select(utc_day("listed_at").alias("day"), F.col("src").alias("node"), "dst").dropDuplicates()
+    listed = links.select(utc_day("listed_at").alias("day"), F.col("src").alias("node"), "dst")
+    daily_edges = without_repeats(listed, listed.columns)
     daily_counts = daily_edges.groupBy("day", "node").agg(F.expr("count(1) AS connections"))
     catch_up(daily_counts, folder, lambda changed, _: counts.upsert(changed))
     return counts.read()

@@ -1,9 +1,10 @@
-"""Running a stream until it has caught up."""
+"""Opening a table as a stream, and running the stream until it has caught up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dagloom.scratch import scratch_scope
@@ -24,6 +25,22 @@ def open_stream(tables: Tables, name: str, files_per_batch: int | None) -> DataF
     return Tables(_with_state_store(tables.spark), tables.folder).stream(name, files_per_batch)
 
 
+def without_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of each ``key``, however late it comes again.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a much-repeated row would swamp
+    one task. Each task therefore first thins out the repeats that it sees itself.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(key).append_column("row", pa.array(range(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates(key)
+
+
 def catch_up(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand the new or changed rows of every available batch, and its number, to ``apply``.
 

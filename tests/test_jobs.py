@@ -122,6 +122,14 @@ def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, folder, tmp_pa
         assert_same_rows(store.scripts.read().select("path", "source"), SCRIPTS)
 
 
+def test_merging_the_same_exports_again_publishes_nothing(spark, folder, tmp_path):
+    def markers_after_a_run():
+        incremental.merge_script_exports(spark, folder, str(tmp_path))
+        return set(tmp_path.glob("*/_committed/*"))
+
+    assert markers_after_a_run() == markers_after_a_run()
+
+
 def test_a_batch_rewrites_only_the_scripts_it_changes(spark, folder, tmp_path):
     tables = Tables(spark, folder)
     store = DependencyStore(spark, str(tmp_path), tables.catalog, tables.rules)

@@ -27,7 +27,8 @@ def write_files(root: Path, files: dict[str, str]) -> None:
 def test_files_folders_and_patterns_are_read_whole(spark, tmp_path):
     wanted = {"one.py": "﻿a\r\nb\n", "deep/er/50% [x]+#.py": "é", "some/a.sql": "x"}
     write_files(tmp_path, wanted | {"some/b.txt": "skipped", "other.py": "skipped"})
-    scripts = read_scripts(spark, [f"{tmp_path}/{place}" for place in ("one.py", "deep", "some/*.sql")], str(tmp_path))
+    overlapping = [f"{tmp_path}/{place}" for place in ("one.py", "deep", "deep/er", "some/*.sql", "some/a.sql")]
+    scripts = read_scripts(spark, overlapping, str(tmp_path))
     assert_same_rows(scripts, [(f"/{name}", text) for name, text in wanted.items()])
 
 
