@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from dagloom.errors import LineageError
 from dagloom.jobs import incremental, schedules, workspace
 from dagloom.plans import lineage, scripts, task_graph, workflows
 from dagloom.scratch import scratch_scope
@@ -41,7 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("dagloom").setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope(spark):
-        result = command(spark, **options)
+        try:
+            result = command(spark, **options)
+        except LineageError as refusal:
+            raise SystemExit(f"dagloom: {refusal}") from refusal
         if save_as:
             result.write.parquet(save_as)
         else:

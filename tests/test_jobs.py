@@ -208,3 +208,5 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, folder, mod
     monkeypatch.setattr("dagloom.cli.build_session", lambda: spark)
     main(["most_depended_objects", folder, "--count", "3", "--save-as", f"{tmp_path}/result"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), model.most_depended_objects()[:3])
+    with pytest.raises(SystemExit, match="cyclic"):
+        main(["execution_waves", folder, "--strict"])
