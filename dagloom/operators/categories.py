@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.edges import graph_edges
-from dagloom.operators.skew import lookup_side, split_join
+from dagloom.operators.skew import lookup_side, split_join, spread
 from dagloom.scratch import materialize, save
 
 # Every labelled task whose id is a multiple of this is kept out of training, to measure accuracy.
@@ -90,7 +90,8 @@ def _evidence(labelled: DataFrame, edges: DataFrame) -> DataFrame:
             feature("task"),
         ),
     )
-    return labelled.join(neighbours, "task_id", "left").select("task_id", "lesson", features.alias("features"))
+    described = spread(labelled, "task_id").join(neighbours, "task_id", "left")
+    return described.select("task_id", "lesson", features.alias("features"))
 
 
 def _weights(features: DataFrame, labelled: DataFrame, lesson_count: int) -> DataFrame:

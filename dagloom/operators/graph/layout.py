@@ -9,7 +9,7 @@ from dagloom.operators.graph.edges import connection_counts, edge_endpoints, nod
 from dagloom.operators.graph.in_task.stress import place_graph
 from dagloom.operators.graph.partition import bounded_groups
 from dagloom.operators.graph.reduction import edge_states
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import split_join, spread
 from dagloom.scratch import materialize, save
 
 # The most nodes that one task places at once; it holds a few square matrices of this order.
@@ -51,10 +51,7 @@ def drawing(edges: DataFrame) -> DataFrame:
 
 
 def _solve_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    spark = nodes.sparkSession
-    # Few bytes mean much work here, so the partitions must not be merged by size.
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    node_groups, edge_groups = (table.repartition(partitions, "graph").groupBy("graph") for table in (nodes, edges))
+    node_groups, edge_groups = (spread(table, "graph").groupBy("graph") for table in (nodes, edges))
     placed = nodes.selectExpr("*", "double(NULL) AS x", "double(NULL) AS y").schema
     return node_groups.cogroup(edge_groups).applyInArrow(place_graph, placed)
 

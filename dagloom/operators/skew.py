@@ -37,6 +37,13 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return table.rows.hint("broadcast" if table.count <= MAX_BROADCAST_ROWS else "merge")
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` ahead of a step in which few bytes mean much work, so that nothing is merged by size."""
+    spark = frame.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(partitions, key)
+
+
 def running_total(
     frame: DataFrame, name: str, group: Sequence[str], order: Sequence[str], amount: Column | None = None
 ) -> DataFrame:

@@ -1,15 +1,21 @@
-"""What scheduled tasks really run with, once their parameters override their script's defaults."""
+"""What scheduled tasks really run with, once their parameters override their script's defaults.
+
+A script is read once, however many tasks run it. It is joined to them last, so its copies are never
+shuffled, and tasks without parameters simply take over its results.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.functions import references, variables
-from dagloom.functions.arrays import first_by_name, once
+from dagloom.functions.arrays import first_by_name, let, once
 from dagloom.operators import scopes
 from dagloom.operators.references import scan_scripts
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import split_join, spread
 from dagloom.operators.upstreams import real_objects
 from dagloom.scratch import materialize, save
 
@@ -24,10 +30,12 @@ def task_variables(
 
     A task's non-null parameters count as declarations that follow those of its script.
     """
-    runs = _Runs(tasks, params, _with_parameters(scripts).drop("source"), max_params_per_row)
-    in_rows = runs.packed().selectExpr("task_id", "posexplode(variables) AS (ord, variable)")
-    result = in_rows.select("task_id", "ord", "variable.*")
-    return result.unionByName(runs.oversized_variables()) if runs.oversized.count else result
+    parsed = _with_parameters(scripts).select("*", once(variables.script_variables("source")).alias("defaults"))
+    runs = _Runs(tasks, params, parsed.drop("source"), max_params_per_row)
+    resolved = F.when(F.isnull("overrides"), F.col("defaults")).otherwise(_overridden_variables())
+    numbered = runs.ordinary.select("task_id", F.posexplode(resolved).alias("ord", "variable"))
+    result = numbered.select("task_id", "ord", "variable.*")
+    return result if runs.oversized is None else result.unionByName(runs.oversized_variables())
 
 
 def task_upstreams(
@@ -46,11 +54,15 @@ def task_upstreams(
         "array_distinct(refs.token) AS defaults",
     )
     runs = _Runs(tasks.where("script_path IS NOT NULL"), params, parsed, max_params_per_row)
-    tokens = F.array_distinct(F.transform("raw_tokens", lambda token: references.filled(token, F.col("variables"))))
-    objects = runs.packed().select("task_id", F.explode(tokens).alias("object"), "defaults")
-    if runs.oversized.count:
+
+    def filled_tokens(resolved: Column) -> Column:
+        return F.array_distinct(F.transform("raw_tokens", lambda token: references.filled(token, resolved)))
+
+    tokens = F.when(F.isnull("overrides"), F.col("defaults")).otherwise(let(_overridden_variables(), filled_tokens))
+    objects = runs.ordinary.select("task_id", F.explode(tokens).alias("object"), "defaults")
+    if runs.oversized is not None:
         resolved = runs.oversized_variables()
-        raw = runs.oversized_scripts.selectExpr("task_id", "explode(raw_tokens) AS token", "defaults")
+        raw = runs.oversized.selectExpr("task_id", "explode(raw_tokens) AS token", "defaults")
         expanded = scopes.expand_sql_vars(scopes.expand_braces(raw, resolved, "task_id"), resolved, "task_id")
         objects = objects.union(expanded.distinct())
     compared = objects.selectExpr("task_id", "object", "array_contains(defaults, object) AS by_default")
@@ -67,43 +79,42 @@ def _with_parameters(scripts: DataFrame) -> DataFrame:
     )
 
 
+@functools.cache
+def _overridden_variables() -> Column:
+    declared = F.expr("concat(coalesce(declared, array()), overrides)")
+    return variables.resolved(variables.needed(declared, F.expr("coalesce(assigned, array())")))
+
+
 class _Runs:
-    """Tasks beside their parsed scripts, divided by whether their parameters fit in one row.
+    """Tasks beside the columns of their parsed scripts, divided by whether their parameters fit in one row.
 
-    Each script is parsed once, however many tasks run it.
+    The ``ordinary`` tasks have those as ``overrides``, or null. ``oversized`` is ``None`` if there are no others.
     """
 
     def __init__(self, tasks: DataFrame, params: DataFrame, parsed: DataFrame, max_params_per_row: int) -> None:
-        self._tasks = tasks.select("task_id")
-        self._params = params.where("value IS NOT NULL").withColumn("kind", F.lit("task"))
-        self._scripts = split_join(tasks.selectExpr("task_id", "script_path AS path"), parsed, "path")
-        sizes = self._params.groupBy("task_id").count().where(F.col("count") > max_params_per_row)
-        self.oversized = save(sizes.select("task_id"))
-        if self.oversized.count:
-            self.oversized_scripts = materialize(self._scripts.join(self.oversized.rows, "task_id", "left_semi"))
-
-    def packed(self) -> DataFrame:
-        """The tasks of ordinary size, with their script's columns and their resolved ``variables``."""
-        params, scripts = self._params, self._scripts
-        if self.oversized.count:
-            params = split_join(params, self.oversized.rows, "task_id", "left_anti")
-            scripts = scripts.join(self.oversized.rows, "task_id", "left_anti")
+        tasks = tasks.selectExpr("task_id", "script_path AS path")
+        self._params = params = params.where("value IS NOT NULL").withColumn("kind", F.lit("task"))
+        self.oversized = None
+        crowded = save(params.groupBy("task_id").count().where(F.col("count") > max_params_per_row))
+        if crowded.count:
+            parsed = materialize(parsed)
+            self.oversized = materialize(split_join(tasks.join(crowded.rows, "task_id"), parsed, "path", "left"))
+            tasks, params = (split_join(rows, crowded.rows, "task_id", "left_anti") for rows in (tasks, params))
+
         in_order = "sort_array(collect_list(struct(ord, struct(kind, name, value) AS param))).param AS overrides"
-        overrides = params.groupBy("task_id").agg(F.expr(in_order)).join(self._tasks, "task_id", "left_semi")
-        declared = F.expr("concat(coalesce(declared, array()), coalesce(overrides, array()))")
-        resolved = variables.resolved(variables.needed(declared, F.expr("coalesce(assigned, array())")))
-        return scripts.join(overrides, "task_id", "full").select("*", once(resolved).alias("variables"))
+        configured = tasks.join(params.groupBy("task_id").agg(F.expr(in_order)), "task_id", "left")
+        active = configured.where("path IS NOT NULL OR overrides IS NOT NULL")
+        self.ordinary = split_join(spread(active, "task_id"), parsed, "path", "left")
 
     def oversized_variables(self) -> DataFrame:
-        """The variables of the other tasks, one row each."""
-        known = self.oversized.rows.join(self._tasks, "task_id", "left_semi")
-        # A parameter's ord is an int, so this shift puts it behind every declaration of the script.
-        overrides = split_join(self._params, known, "task_id", "left_semi").withColumn("ord", F.col("ord") + 2**32)
+        """The variables of the oversized tasks, one row each."""
 
-        def rows_of(entries) -> DataFrame:
-            exploded = self.oversized_scripts.select("task_id", F.posexplode(entries).alias("ord", "entry"))
+        def rows_of(entries: Column) -> DataFrame:
+            exploded = self.oversized.select("task_id", F.posexplode(entries).alias("ord", "entry"))
             return exploded.select("task_id", "ord", "entry.*")
 
-        declared = rows_of(F.col("declared")).unionByName(overrides)
+        overrides = split_join(self._params, self.oversized, "task_id", "left_semi")
+        # A parameter's ord is an int, so this shift puts it behind every declaration of the script.
+        declared = rows_of(F.col("declared")).unionByName(overrides.withColumn("ord", F.col("ord") + 2**32))
         assigned = rows_of(F.transform(first_by_name(F.col("assigned")), variables.unquoted))
         return scopes.resolve_variables(scopes.needed_variables(declared, assigned, "task_id"), "task_id")
