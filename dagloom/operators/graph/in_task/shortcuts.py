@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,19 +27,15 @@ def contract(edges: pa.Table, heaviest: bool = False) -> dict:
 
     Nodes are removed one by one, and the ``core`` rows keep the lightest or ``heaviest`` paths between
     those that stay. A ``rise`` leads from a removed node to one removed later or never, a ``fall`` the
-    other way, and a ``loop`` is a cycle that has shrunk to its last node.
-
-    Nodes go in order of their load, which remembers the degrees of lower levels, so hubs go last.
-    Ties are broken at random, which leaves each node of a chain only about ``2 ln n`` legs.
+    other way, and a ``loop`` is a cycle that has shrunk to its last node. A node's load remembers its
+    degrees on lower levels, so that a hub is still known as one.
     """
-    block, weights = Block(edges), edges["weight"].to_numpy()
-    sign = -1 if heaviest else 1
-    weights = sign * np.where(block.cyclic & heaviest, UNBOUNDED, weights)
+    block, sign = Block(edges), -1 if heaviest else 1
+    weights = sign * np.where(block.cyclic & heaviest, UNBOUNDED, edges["weight"].to_numpy())
     load = (block.in_degree + 1.0) * (block.out_degree + 1)
     load = np.maximum(load, block.per_node("load", load))
-    order = np.argsort(load + np.random.default_rng(0).random(block.size))
 
-    rows = _contracted(block, weights, order[~block.shared[order]].tolist())
+    rows = _contracted(block, weights, load)
     if rows is None or rows[0].shape[1] > len(edges):
         rows = [np.stack([block.src, block.dst, weights])]
     src, dst, weight = np.hstack(rows)
@@ -49,7 +49,7 @@ def contract(edges: pa.Table, heaviest: bool = False) -> dict:
     }
 
 
-def _contracted(block: Block, weights: np.ndarray, order: list[int]) -> list[np.ndarray] | None:
+def _contracted(block: Block, weights: np.ndarray, load: np.ndarray) -> list[np.ndarray] | None:
     """The ``(src, dst, weight)`` arrays for each of the ``_ROLES``, or ``None`` if they outgrow their room."""
     after, before, loops = ([{} for _ in range(block.size)] for _ in range(3))
 
@@ -63,34 +63,56 @@ def _contracted(block: Block, weights: np.ndarray, order: list[int]) -> list[np.
         return is_new
 
     room = _MAX_ROWS_PER_EDGE * sum(map(link, block.src.tolist(), block.dst.tolist(), weights.tolist()))
-    removed = [False] * block.size
-    for node in order:
-        sources, targets = before[node], after[node]
-        if (len(sources) - 1) * (len(targets) - 1) <= _MAX_EXTRA_SHORTCUTS:
-            removed[node] = True
-            for target in targets:
-                del before[target][node]
-            for source, first in sources.items():
-                del after[source][node]
-                room -= sum(link(source, target, first + second) for target, second in targets.items())
-            if room < 0:
-                return None
-
-    for node in filter(removed.__getitem__, reversed(order)):
+    order = []
+    for node in _removal_order(after, before, load, np.flatnonzero(~block.shared).tolist()):
+        order.append(node)
+        for target in after[node]:
+            del before[target][node]
+        for source, first in before[node].items():
+            del after[source][node]
+            room -= sum(link(source, target, first + second) for target, second in after[node].items())
+        if room < 0:
+            return None
+
+    removed = set(order)
+    for node in reversed(order):
         room -= _prolong(after, node, removed) + _prolong(before, node, removed)
         if room < 0:
             return None
 
     leaving = _rows(after)
-    is_rise = np.array(removed)[leaving[0]]
+    is_rise = np.isin(leaving[0], order)
     return [leaving[:, ~is_rise], leaving[:, is_rise], _rows(before)[[1, 0, 2]], _rows(loops)]
 
 
-def _prolong(legs: _Neighbours, node: int, removed: list[bool]) -> int:
+def _removal_order(after: _Neighbours, before: _Neighbours, load: np.ndarray, nodes: list[int]) -> Iterator[int]:
+    """The cheapest of the ``nodes``, time and again, as the caller removes them.
+
+    A node is dear if it has a high load, needs many shortcuts, or stands on many removed ones. Removals
+    so spread evenly, which leaves each node of a deep graph only logarithmically many legs.
+    """
+    base, depth = (np.log2(load) + np.random.default_rng(0).random(len(load))).tolist(), [0] * len(load)
+
+    def price(node: int) -> float:
+        return base[node] + depth[node] + 2 * math.sqrt(len(before[node]) * len(after[node]))
+
+    queue = sorted((price(node), node) for node in nodes)
+    while queue:
+        quoted, node = heapq.heappop(queue)
+        if (current := price(node)) > quoted:
+            heapq.heappush(queue, (current, node))
+        elif (len(before[node]) - 1) * (len(after[node]) - 1) <= _MAX_EXTRA_SHORTCUTS:
+            for neighbour in (*before[node], *after[node]):
+                if depth[neighbour] <= depth[node]:
+                    depth[neighbour] = depth[node] + 1
+            yield node
+
+
+def _prolong(legs: _Neighbours, node: int, removed: set[int]) -> int:
     """Add the finished legs of a node's removed neighbours to its own, and return how many it has then."""
     own = legs[node]
     for neighbour, first in list(own.items()):
-        if removed[neighbour]:
+        if neighbour in removed:
             for peak, second in legs[neighbour].items():
                 if peak not in own or first + second < own[peak]:
                     own[peak] = first + second

@@ -36,15 +36,16 @@ STEADY_JOIN_ROWS_PER_EDGE = 2_000
 EXPLOSIVE_JOIN_ROWS_PER_EDGE = 100
 
 
-def index_routes(edges: DataFrame, measure: Measure) -> Routes | None:
+def index_routes(edges: DataFrame, measure: Measure, wanted: str = "true") -> Routes | None:
     """The routes between all nodes, or ``None`` if the graph is too tangled to index.
 
-    ``edges`` is read several times and should be cheap to scan.
+    Legs are prolonged only while their ``cost`` meets the SQL condition ``wanted``. ``edges`` is read
+    several times and should be cheap to scan.
     """
     labels = save(_edge_labels(edges, measure), fresh="count_if(fresh)")
     edge_count = found_before = labels.count
     while labels.totals["fresh"]:
-        labels = labels.advance(measure.merge(labels.rows, _extensions(labels, measure), _LABEL_KEYS))
+        labels = labels.advance(measure.merge(labels.rows, _extensions(labels, measure).where(wanted), _LABEL_KEYS))
         found = labels.totals["fresh"]
         growth, found_before = found / found_before, found
         if growth > FADING_GROWTH and found > NEGLIGIBLE_SHARE * edge_count:

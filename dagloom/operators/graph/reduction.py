@@ -99,6 +99,10 @@ def _states_by_joins(edges: DataFrame) -> DataFrame:
 
 
 def _detours_by_joins(edges: DataFrame) -> DataFrame:
+    """Distances come first, so that no path longer than the longest detour is ever spelled out."""
     kept, asked = edges.where("kept"), edges.where("asked AND NOT kept")
-    routes = index_routes(kept, ITINERARY) or search_between(kept, asked, ITINERARY)
+    if routes := find_routes(kept):
+        longest = routes.between(asked).selectExpr("max(cost)").first()[0]
+        routes = index_routes(kept, ITINERARY, wanted=f"cost.hops <= {longest}")
+    routes = routes or search_between(kept, asked, ITINERARY)
     return routes.between(asked).selectExpr("src", "dst", "concat(array(src), cost.nodes) AS detour")

@@ -115,8 +115,9 @@ def test_contraction_keeps_every_distance(cut):
         assert distances == graph.hops(start) | {start: 0}
 
 
-def test_contraction_leaves_a_chain_few_legs():
-    chain = {(node, node + 1): 0 for node in range(5_000)}
+@pytest.mark.parametrize("width", [1, 3])
+def test_contraction_leaves_a_chain_few_legs(width):
+    chain = {(node, node + step + 1): 0 for node in range(5_000) for step in range(width)}
     rows = all_rows(shortcuts.contract, chain, weight=lambda edge: 1)
     assert {row["role"] for row in rows} == {"rise", "fall"}
     assert len(rows) < 20 * len(chain)
