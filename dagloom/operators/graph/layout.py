@@ -14,6 +14,8 @@ from dagloom.scratch import materialize, save
 
 # The most nodes that one task places at once; it holds a few square matrices of this order.
 MAX_TASK_NODES = 2_000
+# In a dense graph, this many edges count as one more node.
+_EDGES_PER_NODE = 50
 # A larger graph is cut into pieces, no coarser than it takes for their own graph to fit one task.
 _MIN_PIECE_NODES = 8
 _MAX_PIECE_NODES = 128
@@ -22,13 +24,16 @@ _MAX_PIECE_NODES = 128
 def layout(nodes: DataFrame, edges: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
     """``(graph, node, x, y)`` for many separate graphs, from ``(graph, node)`` and ``(graph, src, dst)``.
 
-    A graph of up to ``max_task_nodes`` nodes is solved inside one task. A larger one is cut into
-    small pieces. Those are solved on their own, and the graph of the pieces is laid out in turn.
+    No node may belong to two graphs. A graph of up to ``max_task_nodes`` nodes is solved inside one task.
+    A larger one is cut into small pieces. Those are solved on their own, and the graph of the pieces is
+    laid out in turn.
     """
     if max_task_nodes < _MIN_PIECE_NODES:
         raise ValueError(f"max_task_nodes must be at least {_MIN_PIECE_NODES}")
     nodes, edges = nodes.select("graph", "node"), materialize(edges)
-    large = save(nodes.groupBy("graph").count().where(F.col("count") > max_task_nodes), largest="max(count)")
+    shares = nodes.selectExpr("graph", f"{_EDGES_PER_NODE} AS share").union(edges.selectExpr("graph", "1"))
+    sizes = shares.groupBy("graph").agg(F.expr(f"sum(share) DIV {_EDGES_PER_NODE} AS size"))
+    large = save(sizes.where(F.col("size") > max_task_nodes), largest="max(size)")
     if not large.count:
         return _solve_in_tasks(nodes, edges)
     small_graphs = (split_join(table, large.rows, "graph", "left_anti") for table in (nodes, edges))
