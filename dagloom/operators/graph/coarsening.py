@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,13 @@ def follow_leaders(leaders: DataFrame, further: DataFrame) -> DataFrame:
 
 
 def ids_are_local(edges: DataFrame, count: int) -> bool:
-    """Whether sorting the ``count`` edges by an end keeps neighbours together. Hashed ids do not."""
+    """Whether sorting the ``count`` edges by an end keeps neighbours together. Hashed ids do not.
+
+    The edges of hubs say nothing about that, since they are placed with their other end anyway.
+    """
     sample = edges.select("src", "dst").sample(min(1.0, _SAMPLE_EDGES / count), seed=0).collect()
+    mentions = Counter(end for edge in sample for end in edge)
+    sample = [(src, dst) for src, dst in sample if max(mentions[src], mentions[dst]) <= _CLOSE_PLACES]
     places = {node: place for place, node in enumerate(sorted(end for edge in sample for end in edge))}
     return sum(abs(places[src] - places[dst]) <= _CLOSE_PLACES for src, dst in sample) >= _LOCAL_SHARE * len(sample)
 
