@@ -104,7 +104,9 @@ class _Runs:
         in_order = "sort_array(collect_list(struct(ord, struct(kind, name, value) AS param))).param AS overrides"
         configured = tasks.join(params.groupBy("task_id").agg(F.expr(in_order)), "task_id", "left")
         active = configured.where("path IS NOT NULL OR overrides IS NOT NULL")
-        self.ordinary = split_join(spread(active, "task_id"), parsed, "path", "left")
+        # Most tasks run no script. Without a salt they would all meet in the partition of the null path.
+        salted = spread(active, "task_id").selectExpr("*", "if(path IS NULL, task_id, 0) AS salt")
+        self.ordinary = split_join(salted, parsed.withColumn("salt", once(F.lit(0))), ["path", "salt"], "left")
 
     def oversized_variables(self) -> DataFrame:
         """The variables of the oversized tasks, one row each."""
