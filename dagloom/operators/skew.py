@@ -23,7 +23,12 @@ def split_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     shuffles of its own. In outer, semi and anti joins the hot side must be ``left``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
+    hashed = keys
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
+        # Equal values hash alike only in the same type.
+        hashed = [f"CAST({key} AS {kind})" for key, kind in left.select(keys).union(right.select(keys)).dtypes]
+    key_hash = f"hash({', '.join(hashed)}) AS _key_hash"
     joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")
 

@@ -106,6 +106,7 @@ class _Runs:
         active = configured.where("path IS NOT NULL OR overrides IS NOT NULL")
         # Most tasks run no script. Without a salt they would all meet in the partition of the null path.
         salted = spread(active, "task_id").selectExpr("*", "if(path IS NULL, task_id, 0) AS salt")
+        # The optimizer would turn a plain constant into a filter, and stop partitioning by it.
         self.ordinary = split_join(salted, parsed.withColumn("salt", once(F.lit(0))), ["path", "salt"], "left")
 
     def oversized_variables(self) -> DataFrame:

@@ -73,6 +73,11 @@ def test_a_hot_key_is_split_even_next_to_an_aggregation(cluster_like, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_keys_of_different_widths_still_meet(spark):
+    wide, narrow = spark.range(5), spark.range(3, 9).selectExpr("int(id) AS id")
+    assert_same_rows(split_join(wide, narrow, "id"), [(3,), (4,)])
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(cluster_like):
     rows = cluster_like.range(3_000).selectExpr("id >= 100 AS hot", "id")
     numbered = running_total(rows, "number", ["hot"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
