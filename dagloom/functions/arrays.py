@@ -41,6 +41,20 @@ def find(entries: Column, keys: Column, key: Column) -> Column:
     return F.get(entries, index_of(keys, key))
 
 
+def sorted_index(values: Column, value: Column) -> Column:
+    """The first position of ``value`` in the ascending ``values``, counted from 0, or -1. Found by halving.
+
+    Both are evaluated at every step, so they must be plain columns or lambda variables.
+    """
+
+    def advance(smaller: Column, bit: Column) -> Column:
+        ahead = smaller + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(values, ahead - 1) < value, ahead).otherwise(smaller)
+
+    bits = F.sequence(F.log2(F.size(values) + 1).cast("int"), F.lit(0))
+    return F.aggregate(bits, F.lit(0), advance, lambda at: F.when(F.get(values, at) == value, at).otherwise(-1))
+
+
 def index_of(values: Column, value: Column) -> Column:
     """The position of ``value`` counted from 0, or -1."""
     return (F.array_position(values, value) - 1).cast("int")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dagloom.scratch import materialize, save
+from dagloom.scratch import materialize, row_count
 
 # Rows of a few numbers and short names; this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
@@ -33,20 +33,23 @@ def split_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
-def lookup_side(frame: DataFrame) -> DataFrame:
+def lookup_side(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Compute the narrow ``frame`` for a join: broadcast if it proves small, and otherwise shuffled.
 
     Left to itself Spark may broadcast the other side, whose size it misjudges after an ``explode``.
     """
-    table = save(frame)
-    return table.rows.hint("broadcast" if table.count <= MAX_BROADCAST_ROWS else "merge")
+    rows = materialize(frame)
+    return rows.hint("broadcast" if row_count(rows) <= (max_rows or MAX_BROADCAST_ROWS) else "merge")
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` ahead of a step in which few bytes mean much work, so that nothing is merged by size."""
-    spark = frame.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(partitions, key)
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step in which few bytes mean much work, so that nothing is merged by size."""
+    return frame.repartition(full_width(frame.sparkSession), *keys)
+
+
+def full_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before any are merged, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def running_total(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,10 @@ class FileSystem:
         """``location`` as an absolute path with its scheme."""
         return self._files.makeQualified(self._path(location)).toString()
 
+    def arrow_uri(self, location: str) -> str:
+        """``location`` as the URI by which Arrow reaches it from inside a task."""
+        return quote(re.sub(r"^s3a:", "s3:", self.qualified(location)), safe="/:@")
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it does not exist."""
         path = self._path(folder)

@@ -100,10 +100,13 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def _read_text_table(self, name: str) -> DataFrame:
-        """Text costs far more to search than to read, so a small table is dealt out to all cores."""
-        location = self._location(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        table = self.read(name)
-        if FileSystem(self.spark, location).size(location) < cores * SMALLEST_SPLIT_BYTES:
-            return table.repartition(cores)
-        return table
+        return read_text_table(self.spark, self._location(name), SCHEMAS[name])
+
+
+def read_text_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Text costs far more to search than to read, so a small table is dealt out to all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.read.schema(schema).parquet(location)
+    if FileSystem(spark, location).size(location) < cores * SMALLEST_SPLIT_BYTES:
+        return table.repartition(cores)
+    return table
