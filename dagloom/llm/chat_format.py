@@ -151,10 +151,10 @@ def _pattern(literal: str, gap: str = "") -> str:
 def _escaped(content: Column, controls: Sequence[str], gap: str | None) -> Column:
     if gap is None:
         return content
-    first_characters = "|".join(f"{_pattern(control[0])}(?={_pattern(control[1:], gap)})" for control in controls)
-    return F.regexp_replace(content, first_characters, r"$0\\")
+    starts = "|".join(f"{_pattern(control[0])}(?={_pattern(control[1:], gap)})" for control in controls)
+    return F.regexp_replace(content, starts, r"$0\\")
 
 
 def _unescaped(content: Column, controls: Sequence[str]) -> Column:
-    places = "|".join(rf"(?<={_pattern(control[0])}\\)(?={_pattern(control[1:], _BACKSLASHES)})" for control in controls)
-    return F.regexp_replace(content, rf"\\(?:{places})", "")
+    starts = "|".join(rf"{_pattern(control[0])}(?=\\{_pattern(control[1:], _BACKSLASHES)})" for control in controls)
+    return F.regexp_replace(content, rf"({starts})\\", "$1")
