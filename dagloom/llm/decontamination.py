@@ -112,7 +112,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_matched: int)
 
     def describe(at: Column, width: int) -> Column:
         template, values = (F.slice(name, at + 1, width) for name in ("template", "values"))
-        return F.struct(at.alias("at"), values.alias("found"), F.array(*_keys(template, values)).alias("keys"))
+        keys = F.array_distinct(F.array(F.xxhash64(template), F.xxhash64(values)))
+        return F.struct(at.alias("at"), values.alias("found"), keys.alias("keys"))
 
     windows = suspects.select("digest", F.inline(F.array(canonical(F.col("text")))))
     windows = windows.select("digest", F.inline(_each_window(F.col("template"), widths, describe)))
@@ -133,8 +134,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     def describe(at: Column, width: Column) -> Column:
         template, values = (F.slice(name, at + 1, width) for name in ("template", "values"))
         is_specific = (width == window) & (2 * F.size(F.filter(template, _is_slot)) <= window)
-        by_template, by_values = _keys(template, values)
-        key = F.when(is_specific, by_template).otherwise(by_values)
+        key = F.xxhash64(F.when(is_specific, template).otherwise(values))
         return F.struct(at.alias("start"), template.alias("template"), values.alias("values"), key.alias("key"))
 
     return forms.select(
@@ -203,10 +203,5 @@ def _each_window(tokens: Column, widths: Sequence[int | Column], describe: Calla
     return F.concat(*map(of_width, widths))
 
 
-def _keys(template: Column, values: Column) -> tuple[Column, Column]:
-    """The join keys of a window: one that ignores the values in its slots, and one that does not."""
-    return F.xxhash64(template), F.xxhash64(template, values)
-
-
 def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
