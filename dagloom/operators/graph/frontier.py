@@ -24,7 +24,7 @@ def greatest_upstream(edges: DataFrame, values: DataFrame) -> DataFrame:
     state = save(values.selectExpr("node", "value AS cost", "true AS fresh"), fresh="count_if(fresh)")
     while state.totals["fresh"]:
         senders = state.rows.where("fresh").selectExpr("node AS src", "cost")
-        received = edges.join(senders, "src").selectExpr("dst AS node", "cost")
+        received = split_join(edges, senders, "src").selectExpr("dst AS node", "cost")
         state = state.advance(_GREATEST_VALUE.merge(state.rows, received, ["node"]))
     return state.rows.selectExpr("node", "cost AS value")
 
@@ -41,7 +41,7 @@ def longest_arrivals(edges: DataFrame, measure: Measure = LONGEST) -> DataFrame:
     while state.totals["open"] not in (0, open_before):
         open_before = state.totals["open"]
         senders = state.rows.where("open").selectExpr("node AS src", "cost")
-        received = steps.join(senders, "src").selectExpr("dst", measure.chained("cost", "step"), "true")
+        received = split_join(steps, senders, "src").selectExpr("dst", measure.chained("cost", "step"), "true")
         both = state.rows.selectExpr("node", "cost", "false AS open").union(received)
         state = state.advance(both.groupBy("node").agg(F.expr("max(cost) AS cost"), F.expr("max(open) AS open")))
     return state.rows.selectExpr("node", f"if(open, {UNBOUNDED}, cost) AS cost")
@@ -81,10 +81,9 @@ def _search(steps: DataFrame, horizons: DataFrame, measure: Measure) -> Routes:
     handed_over = "at_hub AND NOT from_hub"
     state = save(first_steps.selectExpr(*keys, "step AS cost", "true AS fresh"), fresh="count_if(fresh)")
     while state.totals["fresh"]:
+        tips = state.rows.where(f"fresh AND NOT ({handed_over}) AND (level < horizon OR horizon = {UNBOUNDED})")
         found = (
-            state.rows.where(f"fresh AND NOT ({handed_over}) AND (level < horizon OR horizon = {UNBOUNDED})")
-            .selectExpr("src", "from_hub", "horizon", "dst AS via", "cost")
-            .join(next_steps, "via")
+            split_join(tips.selectExpr("src", "from_hub", "horizon", "dst AS via", "cost"), next_steps, "via")
             .where("level <= horizon")
             .selectExpr(*keys, f"{measure.chained('cost', 'step')} AS cost")
         )

@@ -102,8 +102,7 @@ def _extensions(labels: ScratchTable, measure: Measure) -> DataFrame:
     if measure.fixed_width and labels.totals["fresh"] <= MAX_BROADCAST_ROWS:
         fresh = F.broadcast(fresh)
     return (
-        _from_both_ends(labels.rows)
-        .join(fresh, ["node", "forward"])
+        split_join(_from_both_ends(labels.rows), fresh, ["node", "forward"])
         .where("next_rank <= peak_rank")
         .selectExpr("peak", "peak_rank", "next AS node", "next_rank AS node_rank", "forward", f"{cost} AS cost")
     )

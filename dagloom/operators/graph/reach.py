@@ -9,7 +9,7 @@ from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.edges import graph_nodes, reversed_edges
 from dagloom.operators.graph.paths import all_routes
 from dagloom.operators.graph.routes import Routes
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import product_join, split_join
 from dagloom.scratch import materialize, save
 
 # 2**11 HyperLogLog registers: at most 1 KB per node, for a standard error of 2.3%.
@@ -71,7 +71,7 @@ def _cover(routes: Routes, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _exact_counts(candidates: DataFrame, peaks: DataFrame, shares: DataFrame) -> DataFrame:
     """Count a node's largest share by its size, and list only what its other shares add to that."""
     others = peaks.join(candidates.selectExpr("node", "largest.peak AS main"), "node").where("peak <> main")
-    members = split_join(others, shares, "peak").selectExpr("node", "main AS peak", "member")
+    members = product_join(materialize(others), shares, "peak").selectExpr("node", "main AS peak", "member")
     added = split_join(members, shares, ["peak", "member"], "left_anti")
     extra = added.groupBy("node").agg(F.expr("count(DISTINCT member) AS extra"))
     return candidates.join(extra, "node", "left").selectExpr(
@@ -92,7 +92,7 @@ def _sizes_by_spreading(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     state = save(own.selectExpr("node", "sketch", "1L AS size", "true AS fresh"), fresh="count_if(fresh)")
     while state.totals["fresh"]:
         senders = state.rows.where("fresh").selectExpr("node AS dst", "sketch")
-        both = state.rows.drop("fresh").union(edges.join(senders, "dst").selectExpr("src", "sketch", "0L"))
+        both = state.rows.drop("fresh").union(split_join(edges, senders, "dst").selectExpr("src", "sketch", "0L"))
         merged = both.groupBy("node").agg(F.expr("hll_union_agg(sketch) AS sketch"), F.expr("max(size) AS before"))
         sized = merged.selectExpr("node", "sketch", "greatest(hll_sketch_estimate(sketch), before) AS size", "before")
         state = state.advance(sized.selectExpr("node", "sketch", "size", "size > before AS fresh"))

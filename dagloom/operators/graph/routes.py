@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.measures import Measure
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import product_join, split_join
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Routes:
         direct, rises = self.legs, self.rises
         if origins is not None:
             direct, rises = (split_join(legs, origins, "src", "left_semi") for legs in (direct, rises))
-        crossing = split_join(rises, self.falls, "peak").selectExpr("src", "dst", self._two_legs)
+        crossing = product_join(rises, self.falls, "peak").selectExpr("src", "dst", self._two_legs)
         return self._best(direct, crossing, "src", "dst")
 
     def arriving(self) -> DataFrame:

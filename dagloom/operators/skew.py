@@ -8,10 +8,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dagloom.scratch import materialize, row_count
+from dagloom.scratch import materialize, row_count, save
 
 # Rows of a few numbers and short names; this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
+# A key that gives no more rows than this is not worth splitting.
+MIN_CELL_ROWS = 50_000
+_CELLS_PER_PARTITION = 8
 
 
 def split_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,6 +36,38 @@ def split_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
+def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner equi-join whose tasks are balanced by the rows that they produce. Both sides are read twice.
+
+    Adaptive execution splits by the bytes that go in, and misses a key with a few thousand rows on each side.
+    Here such a key's product is cut into a grid. A left row picks one row of the grid and is copied along it,
+    and a right row one column, so that each pair meets in exactly one cell.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    sizes = sides.groupBy(*keys).agg(
+        F.expr("greatest(count_if(_is_left), 1D) AS _left"), F.expr("greatest(count_if(NOT _is_left), 1D) AS _right")
+    )
+    large = save(sizes.where(f"_left * _right > {MIN_CELL_ROWS}"), pairs="sum(_left * _right)")
+    if not large.count:
+        return split_join(left, right, keys)
+
+    cell_rows = max(MIN_CELL_ROWS, large.totals["pairs"] / (_CELLS_PER_PARTITION * full_width(left.sparkSession)))
+    cells = F.ceil(F.expr("_left * _right") / cell_rows)
+    height = F.least(F.ceil(F.sqrt(cells * F.expr("_left / _right"))), cells)
+    # Each of these keys fills more than a cell, so there are fewer of them than cells.
+    grids = large.rows.where(cells > 1).select(*keys, height.alias("_rows"), F.ceil(cells / height).alias("_columns"))
+
+    def placed(side: DataFrame, picked: str, copied: str) -> DataFrame:
+        sized = side.join(F.broadcast(grids), keys, "left").fillna(1, ["_rows", "_columns"])
+        pick = F.pmod(F.xxhash64(*side.columns), f"{picked}s").alias(picked)
+        copies = F.expr(f"explode(sequence(0, {copied}s - 1)) AS {copied}")
+        return spread(sized.select(*side.columns, pick, copies), *keys, "_row", "_column")
+
+    joined = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [*keys, "_row", "_column"])
+    return joined.drop("_row", "_column")
+
+
 def lookup_side(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Compute the narrow ``frame`` for a join: broadcast if it proves small, and otherwise shuffled.
 
