@@ -1,15 +1,15 @@
-"""Merging the nodes of one block into groups."""
+"""What one block can tell of how its nodes hang together, whatever the direction of its edges."""
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dagloom.operators.graph.in_task.block import Block
 
+_UNREACHED = 1 << 30
+
 
 def connect(edges: pa.Table) -> dict:
     """Each ``node`` of a block, the ``leader`` of its connected part, and whether it is ``shared``."""
@@ -23,34 +23,33 @@ def connect(edges: pa.Table) -> dict:
     return {"node": block.names, "leader": block.names.take(leader), "shared": block.shared}
 
 
-def cluster(edges: pa.Table, max_size: int) -> dict:
-    """The ``leader`` of each ``node`` that only this block knows, in clusters of at most ``max_size``.
-
-    The two clusters most tied to each other, for how many edges they have, merge first.
-    """
+def shared_ends(edges: pa.Table) -> dict:
+    """For each end of each edge, whether other blocks have that node too."""
     block = Block(edges)
-    volume = np.bincount(np.concatenate([block.src, block.dst])).tolist()
-    leader, members = list(range(block.size)), [[node] for node in range(block.size)]
-    ties, offers = [Counter() for _ in range(block.size)], []
-    own = ~(block.shared[block.src] | block.shared[block.dst])
-    for one, other in zip(block.src[own].tolist(), block.dst[own].tolist()):
-        ties[one][other] = ties[other][one] = ties[one][other] + 1
-        heapq.heappush(offers, (-ties[one][other] / (volume[one] * volume[other]), one, other))
-
-    while offers:
-        offered, one, other = heapq.heappop(offers)
-        one, other = leader[one], leader[other]
-        if one == other or len(members[one]) + len(members[other]) > max_size:
-            continue
-        if (strength := -ties[one][other] / (volume[one] * volume[other])) > offered:
-            heapq.heappush(offers, (strength, one, other))
-            continue
-        small, large = sorted((one, other), key=volume.__getitem__)
-        for neighbour, count in ties[small].items():
-            if leader[neighbour] == neighbour != large:
-                ties[large][neighbour] = ties[neighbour][large] = ties[large][neighbour] + count
-        for member in members[small]:
-            leader[member] = large
-        members[large] += members[small]
-        volume[large] += volume[small]
-    return {"node": block.names.filter(~block.shared), "leader": block.names.take(leader).filter(~block.shared)}
+    return {"src_shared": block.shared[block.src], "dst_shared": block.shared[block.dst]}
+
+
+def spread_hops(edges: pa.Table, starts: pa.Table, only_shared: bool) -> pa.Table:
+    """``(node, hops)``: the least distances that follow from the ``(node, slot, cost)`` of ``starts``, or nulls."""
+    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
+    names, takers = ends.dictionary, ends.indices.to_numpy()
+    is_wanted = np.concatenate([edges["src_shared"], edges["dst_shared"]]) | (not only_shared)
+    wanted, order = np.unique(takers[is_wanted]), np.argsort(takers)
+    takers, givers = takers[order], np.roll(takers, len(edges))[order]
+
+    slots = starts["slot"].to_numpy()
+    hops = np.full((len(names), slots.max(initial=0) + 1), _UNREACHED, np.int32)
+    hops[pc.index_in(starts["node"], names).to_numpy(), slots] = starts["cost"].to_numpy()
+    has_news = hops.min(axis=1) < _UNREACHED
+    while len(wanted) and len(active := np.flatnonzero(has_news[givers])):
+        nodes, firsts = np.unique(takers[active], return_index=True)
+        best = np.minimum(hops[nodes], np.minimum.reduceat(hops[givers[active]], firsts) + 1)
+        has_news[:] = False
+        has_news[nodes], hops[nodes] = (best < hops[nodes]).any(axis=1), best
+
+    hops = hops[wanted]
+    # Each list ends with the last slot that was reached.
+    listed = np.logical_or.accumulate(hops[:, ::-1] < _UNREACHED, axis=1)[:, ::-1]
+    values, bounds = hops[listed], np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
+    lists = pa.ListArray.from_arrays(bounds, pa.array(values, mask=values == _UNREACHED))
+    return pa.table({"node": names.take(wanted), "hops": lists})

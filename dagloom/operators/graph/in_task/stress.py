@@ -1,67 +1,76 @@
-"""Placing one small graph in the plane."""
+"""Placing the pivots of one connected part in the plane, and other nodes relative to them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-_PIVOTS = 50
-_MAX_STEPS = 100
-# Refinement ends with the step that lowers the stress by less than this share.
-_MIN_IMPROVEMENT = 1e-3
+# The pivots rest after a step that lowers their stress by less than this share.
+_MIN_IMPROVEMENT = 1e-4
+# Any other node rests after a step shorter than this.
+_MIN_MOVE = 0.02
+_SCATTER = 0.4
+_NODES_AT_ONCE = 500
 
 
-def place_graph(nodes: pa.Table, edges: pa.Table) -> pa.Table:
-    """Append ``x`` and ``y`` to ``nodes``, centred on the origin, with an edge about one unit long."""
-    nodes = nodes.sort_by("node")
-    names = nodes["node"].to_numpy()
-    ends = [np.searchsorted(names, edges[end].to_numpy()) for end in ("src", "dst")]
-    points = _positions(_distances(len(names), *ends)) if len(names) > 1 else np.zeros((len(names), 2))
-    return nodes.append_column("x", pa.array(points[:, 0])).append_column("y", pa.array(points[:, 1]))
+def place_pivots(pivots: pa.Table) -> pa.Table:
+    """``(node, part, x, y, slot)`` for the pivots of one part, from their ``hops`` to each other."""
+    pivots = pivots.sort_by("slot")
+    x, y = _positions(_matrix(pivots["hops"].combine_chunks())).T
+    return pa.table({"node": pivots["node"], "part": pivots["part"], "x": x, "y": y, "slot": pivots["slot"]})
 
 
-def _distances(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Hops between all nodes, ignoring direction. Separate parts lie one hop beyond the diameter.
+def place_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(node, part, x, y)`` from each node's ``hops`` to pivots at ``x`` and ``y``. No row affects another.
 
-    All nodes search at once: each holds a bit for every node it has reached, and takes over its neighbours' bits.
+    A node starts among its nearest pivots. Nodes with equal hops end alike, so a ``draw`` sets each a little aside.
     """
-    takers, givers = np.concatenate([[src, dst], [dst, src], [np.arange(count)] * 2], axis=1)
-    order = np.argsort(takers)
-    givers, firsts = givers[order], np.searchsorted(takers[order], np.arange(count))
-    hops = np.zeros((count, count), np.uint16)
-    reached, before = np.packbits(np.eye(count, dtype=bool), axis=1), None
-    while not np.array_equal(reached, before):
-        hops += np.unpackbits(~reached, axis=1, count=count)
-        reached, before = np.bitwise_or.reduceat(reached[givers], firsts), reached
-    return hops.astype(np.float32)
+    for batch in batches:
+        for first in range(0, len(batch), _NODES_AT_ONCE):
+            rows = batch[first : first + _NODES_AT_ONCE]
+            hops, pivots = _matrix(rows["hops"]), _matrix(rows["x"]) + 1j * _matrix(rows["y"])
+            points, moving = np.average(pivots, axis=1, weights=hops**-6), np.arange(len(rows))
+            while len(moving):
+                gaps = points[moving, None] - pivots[moving]
+                errors = gaps * (hops[moving] / (np.abs(gaps) + 1e-9) - 1)
+                steps = np.average(errors, axis=1, weights=1 / np.square(hops[moving]))
+                points[moving] += steps
+                moving = moving[np.abs(steps) > _MIN_MOVE]
+            area, turn = rows["draw"].to_numpy().view(np.uint32).reshape(-1, 2).T / 2**32
+            points += _SCATTER * np.sqrt(area) * np.exp(2j * np.pi * turn)
+            yield pa.record_batch({"node": rows["node"], "part": rows["part"], "x": points.real, "y": points.imag})
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
 
 
 def _positions(distances: np.ndarray) -> np.ndarray:
     """Minimize the Kamada-Kawai energy by stress majorization (Gansner, Koren and North, 2004)."""
     count = len(distances)
     pull = np.divide(1, distances, out=np.zeros_like(distances), where=distances > 0)
-    weights = np.square(pull, dtype=np.float64)
+    weights = np.square(pull)
     solver = np.linalg.inv(np.diag(weights.sum(axis=1)) - weights + 1.0)
     points, stress_before = _first_guess(distances), np.inf
-    for _ in range(_MAX_STEPS):
-        x, y = points.astype(np.float32).T
+    while True:
+        x, y = points.T
         across, along = x[:, None] - x, y[:, None] - y
         push = pull / np.sqrt(across * across + along * along + 1e-12)
-        forces = np.stack([np.einsum("ij,ij->i", push, gap) for gap in (across, along)], axis=1)
+        forces = push.sum(axis=1)[:, None] * points - push @ points
         points = solver @ forces
         # The step itself yields this tight upper bound on the new stress.
         stress = count * (count - 1) / 2 - (points * forces).sum()
-        if stress >= (1 - _MIN_IMPROVEMENT) * stress_before or stress < _MIN_IMPROVEMENT:
-            break
+        if stress >= (1 - _MIN_IMPROVEMENT) * stress_before or stress < _MIN_IMPROVEMENT * count:
+            return points
         stress_before = stress
-    return points
 
 
 def _first_guess(distances: np.ndarray) -> np.ndarray:
-    """Pivot scaling (Brandes and Pich, 2006), shaken a little so that interchangeable nodes can part."""
-    random = np.random.default_rng(0)
-    squares = distances[:, random.permutation(len(distances))[:_PIVOTS]] ** 2
-    centred = squares - squares.mean(axis=0) - squares.mean(axis=1)[:, None] + squares.mean()
-    axes, strengths, _ = np.linalg.svd(centred, full_matrices=False)
-    points = axes[:, :2] * np.sqrt(strengths[:2])
-    return points * (distances.max() / np.ptp(points)) + random.normal(scale=0.1, size=points.shape)
+    """Classical scaling, shaken a little so that interchangeable nodes can part."""
+    squares = distances**2
+    centred = squares.mean(axis=0) + squares.mean(axis=1)[:, None] - squares - squares.mean()
+    strengths, axes = np.linalg.eigh(centred / 2)
+    points = axes[:, -2:] * np.sqrt(strengths[-2:].clip(min=0))
+    return points + np.random.default_rng(0).normal(scale=0.1, size=points.shape)

@@ -1,99 +1,105 @@
-"""Drawing coordinates in which distances on the page follow distances in the graph."""
+"""Drawing coordinates in which distances on the page follow distances in the graph.
+
+One method serves every size. Each connected part gets up to ``PIVOTS`` pivots, picked by a hash of their
+names, and every node learns its distance to each of them. The pivots are placed so as to minimise the stress
+among themselves. Every other node then finds, on its own, the point where its stress against them is least.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.edges import connection_counts, edge_endpoints, node_degrees
-from dagloom.operators.graph.in_task.stress import place_graph
-from dagloom.operators.graph.partition import bounded_groups
+from dagloom.operators.graph.components import component_leaders
+from dagloom.operators.graph.distances import hops_to_pivots
+from dagloom.operators.graph.edges import connection_counts, edge_endpoints, graph_nodes, node_degrees
+from dagloom.operators.graph.in_task.stress import place_others, place_pivots
 from dagloom.operators.graph.reduction import edge_states
-from dagloom.operators.skew import split_join, spread
+from dagloom.operators.skew import running_total, split_join, spread
 from dagloom.scratch import materialize, save
 
-# The most nodes that one task places at once; it holds a few square matrices of this order.
-MAX_TASK_NODES = 2_000
-# In a dense graph, this many edges count as one more node.
-_EDGES_PER_NODE = 50
-# A larger graph is cut into pieces, no coarser than it takes for their own graph to fit one task.
-_MIN_PIECE_NODES = 8
-_MAX_PIECE_NODES = 128
+# Twice as many lower the stress of a large graph by a few percent, and double the work.
+PIVOTS = 256
 
 
-def layout(nodes: DataFrame, edges: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
-    """``(graph, node, x, y)`` for many separate graphs, from ``(graph, node)`` and ``(graph, src, dst)``.
+def layout(nodes: DataFrame, edges: DataFrame, pivots: int = PIVOTS) -> DataFrame:
+    """``(graph, node, x, y)`` for many separate graphs, from ``(graph, node)`` and the edges inside them.
 
-    No node may belong to two graphs. A graph of up to ``max_task_nodes`` nodes is solved inside one task.
-    A larger one is cut into small pieces. Those are solved on their own, and the graph of the pieces is
-    laid out in turn.
+    No node may belong to two graphs. An edge is about one unit long, the connected parts of a graph lie
+    side by side, and no graph has any influence on another. All steps run until they converge.
     """
-    if max_task_nodes < _MIN_PIECE_NODES:
-        raise ValueError(f"max_task_nodes must be at least {_MIN_PIECE_NODES}")
-    nodes, edges = nodes.select("graph", "node"), materialize(edges)
-    shares = nodes.selectExpr("graph", f"{_EDGES_PER_NODE} AS share").union(edges.selectExpr("graph", "1"))
-    sizes = shares.groupBy("graph").agg(F.expr(f"sum(share) DIV {_EDGES_PER_NODE} AS size"))
-    large = save(sizes.where(F.col("size") > max_task_nodes), largest="max(size)")
-    if not large.count:
-        return _solve_in_tasks(nodes, edges)
-    small_graphs = (split_join(table, large.rows, "graph", "left_anti") for table in (nodes, edges))
-    large_graphs = (materialize(split_join(table, large.rows, "graph", "left_semi")) for table in (nodes, edges))
-    piece_nodes = min(max(2 * large.totals["largest"] // max_task_nodes, _MIN_PIECE_NODES), _MAX_PIECE_NODES)
-    in_pieces = _solve_in_pieces(*large_graphs, min(piece_nodes, max_task_nodes), max_task_nodes)
-    return _solve_in_tasks(*small_graphs).unionByName(in_pieces)
+    if pivots < 3:
+        raise ValueError("at least 3 pivots are needed")
+    edges = materialize(edges.select(*(name for name in ("src", "dst", "home") if name in edges.columns)))
+    members = materialize(component_leaders(edges).toDF("node", "part"))
+    slot = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("node"), "node"))
+    chosen = members.withColumn("slot", slot).where(F.col("slot") <= pivots).selectExpr("node", "slot - 1 AS slot")
+    measured = materialize(members.join(hops_to_pivots(edges, chosen), "node"))
+    placed = nodes.select("graph", "node").join(_within_parts(measured), "node", "left")
+    return _side_by_side(materialize(placed.withColumn("part", F.coalesce("part", "node")).fillna(0.0, ["x", "y"])))
 
 
 def drawing(edges: DataFrame) -> DataFrame:
     """``(node, x, y, degree, connections, label)``: all that a picture of one graph needs to know of its nodes.
 
     Place and ``degree`` follow the reduced graph; ``connections`` counts direct dependants in the original.
+    The places are those of ``segments``.
     """
     states = edge_states(edges)
-    reduced = states.where("state <> 'redundant'").selectExpr("0 AS graph", *edges.columns)
-    nodes = materialize(node_degrees(reduced).selectExpr("0 AS graph", "node", "degree"))
-    placed = layout(nodes, reduced).drop("graph")
-    return placed.join(nodes.drop("graph"), "node").join(connection_counts(states), "node")
-
-
-def _solve_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    node_groups, edge_groups = (spread(table, "graph").groupBy("graph") for table in (nodes, edges))
-    placed = nodes.selectExpr("*", "double(NULL) AS x", "double(NULL) AS y").schema
-    return node_groups.cogroup(edge_groups).applyInArrow(place_graph, placed)
-
-
-def _solve_in_pieces(nodes: DataFrame, edges: DataFrame, piece_nodes: int, max_task_nodes: int) -> DataFrame:
-    groups = bounded_groups(nodes.select("node"), edges, piece_nodes, mix_strangers=False)
-    members = materialize(nodes.join(groups.withColumnRenamed("leader", "piece"), "node"))
-    links = materialize(edge_endpoints(edges, members.select("node", "piece")))
-    inner = links.where("src_piece = dst_piece").selectExpr("src_piece AS graph", "src", "dst")
-    local = _solve_in_tasks(members.selectExpr("piece AS graph", "node"), inner).withColumnRenamed("graph", "piece")
-    local = materialize(local.join(members.select("node", "graph"), "node"))
-
-    crossing = links.where("src_piece <> dst_piece")
-    piece_edges = crossing.selectExpr("graph", "src_piece AS src", "dst_piece AS dst").distinct()
-    centres = layout(members.selectExpr("graph", "piece AS node").distinct(), piece_edges, max_task_nodes)
-    centres = materialize(centres.select("node", "x", "y"))
-
-    # One step between pieces is as long as a typical piece is wide, which is four mean radii for a line.
-    spacing = local.groupBy("graph").agg(F.expr("1 + 4 * avg(hypot(x, y)) AS spacing"))
-    poses = centres.toDF("piece", "centre_x", "centre_y").join(_turns(crossing, local, centres), "piece", "left")
-    posed = split_join(local, poses.fillna({"angle": 0.0, "mirror": 1}), "piece")
-    return split_join(posed, spacing, "graph").selectExpr(
-        "graph",
-        "node",
-        "spacing * centre_x + x * cos(angle) - mirror * y * sin(angle) AS x",
-        "spacing * centre_y + x * sin(angle) + mirror * y * cos(angle) AS y",
-    )
+    reduced = states.where("state <> 'redundant'")
+    degrees = node_degrees(reduced).select("node", "degree")
+    return _on_unit_page(reduced).join(degrees, "node").join(connection_counts(states), "node")
+
 
+def segments(edges: DataFrame) -> DataFrame:
+    """``(src, dst, state, src_x, src_y, dst_x, dst_y)``: every edge as a line in the drawing of the reduced graph.
 
-def _turns(crossing: DataFrame, local: DataFrame, centres: DataFrame) -> DataFrame:
-    """``(piece, mirror, angle)``: the pose that points a piece's outward edges best at the pieces they lead to."""
-    exits = crossing.selectExpr("stack(2, src, src_piece, dst_piece, dst, dst_piece, src_piece) AS (node, src, dst)")
-    aims = edge_endpoints(split_join(exits, local.select("node", "x", "y"), "node"), centres).selectExpr(
-        "src AS piece", "x", "y", "dst_x - src_x AS aim_x", "dst_y - src_y AS aim_y", "explode(array(1, -1)) AS mirror"
+    The nodes' points average to the origin, and their largest absolute coordinate is 1.
+    """
+    states = edge_states(edges)
+    points = materialize(_on_unit_page(states.where("state <> 'redundant'")))
+    return edge_endpoints(states.select("src", "dst", "state"), points, "inner")
+
+
+def _within_parts(measured: DataFrame) -> DataFrame:
+    """``(node, part, x, y)`` from ``(node, part, hops)``, with each part around an origin of its own."""
+    points = measured.selectExpr("node", "part", "double(NULL) AS x", "double(NULL) AS y")
+    pivots = measured.selectExpr("*", "array_position(hops, 0) AS slot").where("slot > 0")
+    with_slot = points.selectExpr("*", "bigint(NULL) AS slot").schema
+    pivots = materialize(spread(pivots, "part").groupBy("part").applyInArrow(place_pivots, with_slot))
+    frames = pivots.groupBy("part").agg(F.expr("sort_array(collect_list(struct(slot, x, y))) AS frame"))
+    others = split_join(measured.where("NOT array_contains(hops, 0)"), frames, "part")
+    others = others.selectExpr("node", "part", "hops", "frame.x", "frame.y", "xxhash64(node, 'aside') AS draw")
+    return pivots.drop("slot").union(others.mapInArrow(place_others, points.schema))
+
+
+def _side_by_side(placed: DataFrame) -> DataFrame:
+    """Give each part a square whose side is a power of two. Largest first, those tile a Z-order curve."""
+    boxes = placed.groupBy("graph", "part").agg(
+        F.expr("min(node) AS first"),
+        F.expr("(min(x) + max(x)) / 2 AS middle_x"),
+        F.expr("(min(y) + max(y)) / 2 AS middle_y"),
+        F.expr("shiftleft(1L, int(ceil(log2(greatest(max(x) - min(x), max(y) - min(y)) + 0.9)))) AS side"),
     )
-    fits = aims.groupBy("piece", "mirror").agg(
-        F.expr("sum(x * aim_x + mirror * y * aim_y) AS along"), F.expr("sum(x * aim_y - mirror * y * aim_x) AS across")
+    boxes = boxes.withColumn("rank", -F.col("side"))
+    boxes = running_total(boxes, "area", ["graph"], ["rank", "first"], F.expr("side * side"))
+
+    def shifted(axis: str, lowest_bit: int) -> str:
+        bit = f"shiftleft(bigint(getbit(area, 2 * place + {lowest_bit})), place)"
+        corner = f"aggregate(sequence(0, 30), 0L, (total, place) -> total + {bit})"
+        return f"{corner} + side / 2 - middle_{axis} AS shift_{axis}"
+
+    shifts = boxes.selectExpr("part", shifted("x", 0), shifted("y", 1))
+    return split_join(placed, shifts, "part").selectExpr("graph", "node", "x + shift_x AS x", "y + shift_y AS y")
+
+
+def _on_unit_page(edges: DataFrame) -> DataFrame:
+    """``(node, x, y)`` for one graph, centred and scaled to fit between -1 and 1."""
+    placed = save(
+        layout(graph_nodes(edges).selectExpr("0 AS graph", "node"), edges),
+        middle_x="coalesce(avg(x), 0)",
+        middle_y="coalesce(avg(y), 0)",
+        reach="coalesce(greatest(max(x) - avg(x), avg(x) - min(x), max(y) - avg(y), avg(y) - min(y)), 1)",
     )
-    best = "max(struct(round(hypot(along, across), 6), mirror, atan2(across, along) AS angle)) AS best"
-    return fits.groupBy("piece").agg(F.expr(best)).select("piece", "best.mirror", "best.angle")
+    fitted = (((F.col(axis) - placed.totals[f"middle_{axis}"]) / placed.totals["reach"]).alias(axis) for axis in "xy")
+    return placed.rows.select("node", *fitted)

@@ -2,40 +2,31 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.coarsening import follow_leaders, merged_links
-from dagloom.operators.graph.edges import edge_endpoints, node_degrees, reversed_edges, with_weight
-from dagloom.operators.graph.in_task.merging import cluster
+from dagloom.operators.graph.edges import edge_endpoints, node_degrees, reversed_edges
 from dagloom.operators.skew import running_total, split_join
-from dagloom.scratch import materialize, save
+from dagloom.scratch import materialize, row_count, save
 
-# Merging ends with the pass that pulls less than this share of all edges inside groups.
-_MIN_GAIN = 0.02
-_BLOCK_EDGES = 5_000
 
-
-def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int, mix_strangers: bool = True) -> DataFrame:
+def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int) -> DataFrame:
     """``(node, leader)``: every node of ``nodes`` in a group of at most ``max_size``.
 
     Clusters start as single nodes and repeatedly join the neighbour they are most tied to, relative
     to how many edges both have (Bonald, Charpentier, Galland and Hollocou, 2018), so a hub that
-    everything touches attracts little. That happens within blocks first, and then across them by joins.
-    Clusters that stay under half the limit are finally packed together in node order; without
-    ``mix_strangers`` only if they have the same closest neighbour, or none. Direction is ignored, and
-    the result depends on the graph alone.
+    everything touches attracts little. That goes on until no two neighbours fit together. Clusters that
+    stay under half the limit are finally packed together in node order. Direction is ignored, and the
+    result depends on the graph alone.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
-    links = save(with_weight(edges, "1L"), weight="coalesce(sum(weight), 0)")
-    enough = _MIN_GAIN * links.count
+    links = save(edges.selectExpr("src", "dst", "1L AS weight"))
     clusters = nodes.join(node_degrees(links.rows), "node", "left").selectExpr("node", "1L AS size", "degree AS volume")
-    leaders = nodes.selectExpr("node", "node AS leader")
-    moves, cut_before = _moves_in_blocks(links.rows, max_size), float("inf")
-    while True:
-        moves = materialize(moves)
+    leaders, clusters = nodes.selectExpr("node", "node AS leader"), materialize(clusters)
+    while row_count(wishes := _wishes(links.rows, clusters, max_size)):
+        moves = materialize(_admitted(_movers(wishes), max_size))
         leaders = follow_leaders(leaders, moves)
         clusters = materialize(
             clusters.join(moves, "node", "left")
@@ -43,24 +34,7 @@ def bounded_groups(nodes: DataFrame, edges: DataFrame, max_size: int, mix_strang
             .agg(F.expr("sum(size) AS size"), F.expr("sum(volume) AS volume"))
         )
         links = links.advance(merged_links(links.rows, moves))
-        if not links.count or cut_before - links.totals["weight"] <= enough:
-            break
-        moves = _admitted(_movers(_wishes(links.rows, clusters, max_size)), max_size)
-        cut_before = links.totals["weight"]
-    shelved = clusters.withColumn("shelf", F.lit(0)) if mix_strangers else _by_closest_neighbour(clusters, links.rows)
-    return follow_leaders(leaders, _packed(shelved, max_size))
-
-
-def _moves_in_blocks(links: DataFrame, max_size: int) -> DataFrame:
-    """The cut shapes the result here, so blocks are counted off exactly instead of being sampled."""
-
-    def cluster_block(block: pa.Table) -> pa.Table:
-        return pa.table(cluster(block.sort_by("place"), max_size))
-
-    order = [name for name in ("home", "dst", "src") if name in links.columns]
-    placed = running_total(edge_endpoints(links, node_degrees(links), "inner"), "place", [], order)
-    blocks = placed.withColumn("block", F.expr(f"place DIV {_BLOCK_EDGES}")).groupBy("block")
-    return blocks.applyInArrow(cluster_block, links.selectExpr("src AS node", "src AS leader").schema)
+    return follow_leaders(leaders, _packed(clusters, max_size))
 
 
 def _wishes(links: DataFrame, clusters: DataFrame, max_size: int) -> DataFrame:
@@ -68,7 +42,7 @@ def _wishes(links: DataFrame, clusters: DataFrame, max_size: int) -> DataFrame:
     fitting = edge_endpoints(links, clusters, "inner").where(f"src_size + dst_size <= {max_size}")
     offers = fitting.selectExpr(
         "stack(2, src, src_size, dst, dst_size, dst, dst_size, src, src_size) AS (node, size, leader, leader_size)",
-        "weight / src_volume / dst_volume AS tie",
+        "weight / (double(src_volume) * dst_volume) AS tie",
         "xxhash64(src, dst) AS draw",
     )
     best = offers.groupBy("node", "size").agg(F.expr("max(struct(tie, draw, leader, leader_size)) AS best"))
@@ -91,16 +65,10 @@ def _admitted(movers: DataFrame, max_size: int) -> DataFrame:
     return shortlist.withColumn("filled", filled).where(F.col("filled") <= max_size).select("node", "leader")
 
 
-def _by_closest_neighbour(clusters: DataFrame, links: DataFrame) -> DataFrame:
-    sides = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
-    closest = sides.groupBy("node").agg(F.expr("max(struct(weight, other)).other AS closest"))
-    return clusters.join(closest, "node", "left").selectExpr("node", "size", "xxhash64(closest) AS shelf")
-
-
 def _packed(clusters: DataFrame, max_size: int) -> DataFrame:
-    """Bin the small clusters of each ``shelf``. A bin spans half the limit, and its last cluster adds under half."""
+    """Bin the small clusters. A bin spans half the limit, and its last cluster adds under half."""
     half = (max_size + 1) // 2
-    placed = running_total(clusters.where(F.col("size") <= half), "offset", ["shelf"], ["node"], F.col("size"))
-    binned = placed.selectExpr("node", "shelf", f"offset DIV {half} AS bin")
-    firsts = binned.groupBy("shelf", "bin").agg(F.expr("min(node) AS leader"))
-    return split_join(binned, firsts, ["shelf", "bin"]).select("node", "leader")
+    placed = running_total(clusters.where(F.col("size") <= half), "offset", [], ["node"], F.col("size"))
+    binned = placed.selectExpr("node", f"offset DIV {half} AS bin")
+    firsts = binned.groupBy("bin").agg(F.expr("min(node) AS leader"))
+    return split_join(binned, firsts, "bin").select("node", "leader")

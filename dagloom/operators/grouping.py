@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.components import described_groups
-from dagloom.operators.graph.edges import edge_endpoints, graph_edges
+from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.graph.partition import bounded_groups
 from dagloom.operators.lineage import script_inputs
 from dagloom.operators.skew import split_join
@@ -19,9 +19,9 @@ def suggest_workflow_groups(scanned: DataFrame, catalog: DataFrame, max_size: in
     """Put every script in a group of at most ``max_size``, with few dependencies between groups.
 
     Returns ``(path, target, group_id, group_size, inner_inputs, outer_inputs)``. A group is named
-    after its first path. The last two columns count the tables that the script reads which are
-    built inside and outside its group. Where several scripts build one table, the first stands for
-    the table and the others are drawn towards it, so builders are never paired with readers.
+    after its first path. The last two columns count the built tables that the script reads: those
+    whose builders are all inside its group, and the others. Where several scripts build one table, they
+    and its readers are all drawn towards the first, so builders are never paired with readers.
     """
     scanned = materialize(scanned.select("path", "target", "refs"))
     builders = scanned.where("target IS NOT NULL").selectExpr("target AS object", "path")
@@ -30,16 +30,18 @@ def suggest_workflow_groups(scanned: DataFrame, catalog: DataFrame, max_size: in
     def ties(users: DataFrame) -> DataFrame:
         return split_join(users, first_builders, "object").selectExpr("src", "path AS dst")
 
-    reads = materialize(ties(script_inputs(scanned, catalog)))
-    leaders = bounded_groups(scanned.selectExpr("path AS node"), graph_edges(reads.union(ties(builders))), max_size)
-    groups = materialize(described_groups(materialize(leaders)))
+    reads = materialize(script_inputs(scanned, catalog).select("object", "path"))
+    leaders = bounded_groups(scanned.selectExpr("path AS node"), graph_edges(ties(reads.union(builders))), max_size)
+    groups = materialize(described_groups(materialize(leaders)).withColumnRenamed("node", "path"))
+    only_group = F.expr("if(min(group_id) = max(group_id), min(group_id), NULL) AS built_in")
+    built = builders.join(groups, "path").groupBy("object").agg(only_group)
     inputs = (
-        edge_endpoints(reads, groups.select("node", "group_id"))
-        .groupBy(F.col("dst").alias("path"))
+        split_join(reads.join(groups, "path"), built, "object")
+        .groupBy("path")
         .agg(
-            F.expr("count_if(src_group_id = dst_group_id) AS inner_inputs"),
-            F.expr("count_if(src_group_id <> dst_group_id) AS outer_inputs"),
+            F.expr("count_if(built_in <=> group_id) AS inner_inputs"),
+            F.expr("count_if(NOT (built_in <=> group_id)) AS outer_inputs"),
         )
     )
-    placed = scanned.select("path", "target").join(groups.withColumnRenamed("node", "path"), "path")
+    placed = scanned.select("path", "target").join(groups, "path")
     return placed.join(inputs, "path", "left").fillna(0, ["inner_inputs", "outer_inputs"])

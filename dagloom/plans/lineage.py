@@ -113,6 +113,11 @@ def table_graph_drawing(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.drawing(_table_graph(Tables(spark, data_dir)))
 
 
+def table_graph_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table dependency, with its state, as a line between the places of its ends in the drawing."""
+    return layout.segments(_table_graph(Tables(spark, data_dir)))
+
+
 def suggest_workflow_groups(
     spark: SparkSession, data_dir: str, max_size: int = grouping.MAX_WORKFLOW_SCRIPTS
 ) -> DataFrame:

@@ -154,11 +154,13 @@ def test_shared_nodes_tie_the_connected_parts_of_blocks_together(cut):
     assert described == Graph(cut).components()
 
 
-@pytest.mark.parametrize("max_size", [1, 3, 5])
-def test_clusters_respect_their_limit_and_follow_the_ties(max_size):
-    cliques = {(10 * group + a, 10 * group + b): 0 for group in range(4) for b in range(5) for a in range(b)}
-    bridges = {(10 * group, 10 * group + 11): 0 for group in range(3)}
-    rows = all_rows(lambda block: merging.cluster(block, max_size), cliques | bridges)
-    clusters = list(grouped((row["leader"], row["node"]) for row in rows).values())
-    assert max(map(len, clusters)) == max_size
-    assert max_size < 5 or all(len({node // 10 for node in nodes}) == 1 for nodes in clusters)
+@many_examples
+@given(cut_graphs())
+def test_hops_spread_through_a_block_in_both_directions(cut):
+    graph = Graph([*cut, *(edge[::-1] for edge in cut)])
+    pivots = sorted(graph.nodes)[:2]
+    edges = pa.Table.from_pylist([{"src": a, "dst": b, "src_shared": False, "dst_shared": False} for a, b in cut])
+    starts = pa.Table.from_pylist([{"node": node, "slot": slot, "cost": 0} for slot, node in enumerate(pivots)])
+    for row in merging.spread_hops(edges, starts, only_shared=False).to_pylist() if cut else []:
+        expected = [0 if pivot == row["node"] else graph.hops(pivot).get(row["node"]) for pivot in pivots]
+        assert [*row["hops"], None, None][:2] == expected

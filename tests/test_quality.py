@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import math
+import random
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dagloom.operators.categories import held_out_accuracy, predict_categories
-from dagloom.operators.graph.layout import layout
+from dagloom.operators.graph import blocks
+from dagloom.operators.graph.layout import PIVOTS, layout
 from dagloom.operators.graph.partition import bounded_groups
 from dagloom.operators.graph.reach import approx_reach_counts
+from dagloom.operators.grouping import suggest_workflow_groups
+from dagloom.operators.references import scan_scripts
+from dagloom.plans.lineage import table_graph_segments
 from dagloom.sources.tables import Tables
 from tests.model.graphs import Graph
 from tests.support import assert_same_rows, frame, sample_tables
 
+NODES = "graph int, node bigint"
 EDGES = "src bigint, dst bigint"
 
 
@@ -32,20 +39,52 @@ def test_categories_beat_the_majority_and_ignore_held_out_labels(spark):
     assert_same_rows(again.select("task_id", "predicted"), predictions.select("task_id", "predicted"))
 
 
-@pytest.mark.parametrize("max_task_nodes, least_correlation", [(2_000, 0.95), (40, 0.8)])
-def test_page_distances_follow_graph_distances(spark, max_task_nodes, least_correlation):
-    cells = {100 * row + column for row in range(8) for column in range(25)}
-    grid = Graph((cell, cell + step) for cell in cells for step in (1, 100) if cell + step in cells)
-    nodes = frame(spark, [(0, cell) for cell in cells], "graph int, node bigint")
-    edges = frame(spark, [(0, *edge) for edge in grid.edges], f"graph int, {EDGES}")
-    places = {row.node: (row.x, row.y) for row in layout(nodes, edges, max_task_nodes).collect()}
+def grid(rows: int, columns: int, first: int = 0) -> Graph:
+    cells = {first + 100 * row + column for row in range(rows) for column in range(columns)}
+    return Graph((cell, cell + step) for cell in cells for step in (1, 100) if cell + step in cells)
 
-    undirected = Graph(grid.edges | grid.reversed().edges)
-    pairs = [(hops, math.dist(places[a], places[b])) for a in cells for b, hops in undirected.hops(a).items() if a < b]
-    assert statistics.correlation(*zip(*pairs)) > least_correlation
 
+def laid_out(spark, graphs: list[Graph], **options) -> dict:
+    nodes = frame(spark, [(number, node) for number, one in enumerate(graphs) for node in one.nodes], NODES)
+    edges = frame(spark, [edge for one in graphs for edge in one.edges], EDGES)
+    return {row.node: (row.x, row.y) for row in layout(nodes, edges, **options).collect()}
 
-def test_groups_follow_communities_despite_a_hub(spark):
+
+def hops_and_distances(graph: Graph, places: dict, origins) -> list[tuple[int, float]]:
+    hops_from = Graph(graph.edges | graph.reversed().edges).hops
+    return [(hops, math.dist(places[a], places[b])) for a in origins for b, hops in hops_from(a).items() if a != b]
+
+
+@pytest.mark.parametrize("pivots", [PIVOTS, 20], ids=["all nodes are pivots", "few are"])
+def test_page_distances_follow_graph_distances(spark, pivots):
+    graph = grid(8, 25)
+    pairs = hops_and_distances(graph, laid_out(spark, [graph], pivots=pivots), graph.nodes)
+    assert statistics.correlation(*zip(*pairs)) > 0.95
+
+
+def test_neither_other_graphs_nor_the_cut_change_a_layout(spark, monkeypatch):
+    graph = Graph(grid(4, 6).edges | {(-1, -2)})
+    alone = laid_out(spark, [graph], pivots=10)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_EDGES", 20)
+    monkeypatch.setattr(blocks, "ids_are_local", lambda edges, count: True)
+    together = laid_out(spark, [graph, Graph((1_000, leaf) for leaf in range(1_001, 1_300))], pivots=10)
+    assert {node: together[node] for node in alone} == {node: pytest.approx(place) for node, place in alone.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sample_table_graph_is_drawn_faithfully_at_every_size(spark, scale):
+    rows = table_graph_segments(spark, sample_tables(scale)).collect()
+    places = {row[end]: (row[f"{end}_x"], row[f"{end}_y"]) for row in rows for end in ("src", "dst")}
+    reduced = Graph(row[:2] for row in rows if row.state != "redundant")
+    origins = random.Random(0).sample(sorted(places), 100)
+    hops, distances = np.array(hops_and_distances(reduced, places, origins)).T
+    ratios = distances / hops
+    assert np.corrcoef(hops, distances)[0, 1] >= 0.7
+    assert 1 - ratios.mean() ** 2 / np.square(ratios).mean() <= 0.14
+    assert len(set(places.values())) == len(places)
+
+
+def test_groups_follow_communities_despite_a_hub(spark, monkeypatch):
     communities = [range(first, 240, 24) for first in range(24)]
     edges = [(a, b) for members in communities for a in members for b in members if 0 < b - a <= 72]
     edges += [(-1, node) for node in range(240)]
@@ -55,9 +94,20 @@ def test_groups_follow_communities_despite_a_hub(spark):
     assert max(Counter(leaders.values()).values()) <= 12
     assert all(len({leaders[node] for node in members}) == 1 for members in communities)
     assert len({leaders[node] for node in range(240, 300)}) <= 11
+    monkeypatch.setattr(blocks, "MAX_BLOCK_EDGES", 7)
     assert_same_rows(bounded_groups(nodes, frame(spark, edges[::-1], EDGES).repartition(3), 12), leaders.items())
 
 
+def test_an_input_is_inner_only_if_all_its_builders_are(spark):
+    rows = [("/first", "c.s.shared", ""), ("/second", "c.s.shared", ""), ("/reader", "c.s.out", "FROM c.s.shared")]
+    rows += [("/pair/a", "c.s.a", ""), ("/pair/b", "c.s.b", "FROM c.s.a")]
+    scanned = scan_scripts(frame(spark, rows, "path string, target string, source string"))
+    names = "table_catalog string, table_schema string, table_name string"
+    groups = suggest_workflow_groups(scanned, frame(spark, [("c", "s", "shared"), ("c", "s", "a")], names), max_size=2)
+    counts = groups.where("inner_inputs + outer_inputs > 0").select("path", "inner_inputs", "outer_inputs")
+    assert_same_rows(counts, [("/reader", 0, 1), ("/pair/b", 1, 0)])
+
+
 def test_large_reach_counts_err_by_a_few_percent(spark):
     length = 8_000
     counts = approx_reach_counts(spark.range(length).selectExpr("id AS src", "id + 1 AS dst")).collect()

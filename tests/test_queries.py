@@ -119,6 +119,18 @@ def test_the_drawing_describes_every_table(rows_of, model):
     assert all(math.isfinite(row.x + row.y) for row in rows)
 
 
+def test_segments_join_one_point_per_table_on_a_unit_page(rows_of, model):
+    rows, states = rows_of("table_graph_segments"), model.table_graph().states()
+    assert_same_rows([(row.src, row.dst, row.state) for row in rows], [(*edge, states[edge]) for edge in states])
+    ends = {end for row in rows for end in ((row.src, row.src_x, row.src_y), (row.dst, row.dst_x, row.dst_y))}
+    assert len(ends) == len({end[1:] for end in ends}) == len(model.table_graph().nodes)
+    drawn = {row.node: pytest.approx((row.x, row.y), abs=1e-9) for row in rows_of("table_graph_drawing")}
+    assert {end[0]: end[1:] for end in ends} == drawn
+    if ends:
+        _, xs, ys = zip(*ends)
+        assert (sum(xs), sum(ys), max(map(abs, xs + ys))) == pytest.approx((0, 0, 1), abs=1e-9)
+
+
 def test_suggested_groups_are_a_partition_of_bounded_size(rows_of, model):
     rows = rows_of("suggest_workflow_groups")
     assert sorted(row.path for row in rows) == sorted(model.scripts)
