@@ -18,7 +18,7 @@ from dagloom.operators.upstreams import upstream_objects
 from dagloom.scratch import scratch_scope
 from dagloom.session import build_session
 from dagloom.sources.graph_files import write_gexf, write_graph
-from dagloom.sources.script_files import read_scripts
+from dagloom.sources.script_files import read_listed_scripts, read_scripts
 
 __version__ = "0.1.0"
 
@@ -34,6 +34,7 @@ __all__ = [
     "graph_edges",
     "minimal_dependencies",
     "reachability",
+    "read_listed_scripts",
     "read_scripts",
     "redundant_edges",
     "resolve_variables",

@@ -34,6 +34,10 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(location)).getLength()
 
+    def make_folder(self, location: str) -> None:
+        """Create a folder and those above it."""
+        self._files.mkdirs(self._path(location))
+
     def touch(self, location: str) -> None:
         """Create an empty file that must not exist yet."""
         self._files.create(self._path(location), False).close()

@@ -1,25 +1,43 @@
-"""Loading scripts from files, folders and file patterns.
+"""Loading scripts from files, folders and file patterns, whatever they are called.
 
-Spark's file sources skip empty files and names that start with ``_`` or ``.``, and Hadoop cannot
-address a name with a colon. A workspace allows all of these, and a notebook and a folder of the
-same name too. A tree that must hold any workspace therefore spells its names as ``escaped_name``
-does, and is read with ``escaped=True``.
+Spark's file sources skip empty files and names that start with ``_`` or ``.``, cannot address a name with a
+colon, and hold the whole listing in one process. Tasks therefore list and read the files themselves, through
+Arrow's file systems. A workspace also allows paths that no file can have, such as a notebook and a folder of
+the same name. A tree that must hold those spells its names as ``escaped_name`` does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import quote
+import fnmatch
+import re
+import sys
+from collections import deque
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dagloom.operators.skew import spread, union_all
+from dagloom.scratch import save
 from dagloom.sources.filesystem import FileSystem
 
+# The listing and reading code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task that has listed this many folders hands the rest back, to be dealt out again.
+FOLDERS_PER_PASS = 200
+_BATCH_BYTES = 8 << 20
+_PLACES = "store string, location string, pattern array<string>"
+
 # In an escaped name every part of the path stands percent-encoded behind one of these marks:
 # a folder, the script itself, or the beginning of a part too long for one file name.
 _FOLDER_MARK, _SCRIPT_MARK, _CONTINUED_MARK = "d-", "s-", "c-"
 _MAX_PART_LENGTH = 200
+_MAX_NAME_BYTES = 255
 
 
 def read_scripts(
@@ -29,25 +47,47 @@ def read_scripts(
     escaped: bool = False,
     drop_extension: bool = False,
 ) -> DataFrame:
-    """``(path, source)``: the whole UTF-8 text of each file in ``locations``, once.
+    """``(path, source, status)``: the whole text of each file in ``locations``, once.
 
-    Folders are searched to any depth. ``path`` is the file's plain location without scheme and
-    without ``root``. ``drop_extension`` removes an extension that exporting added to the name.
+    Folders are searched to any depth. A location that does not exist as written is tried as a pattern with
+    ``*``, ``?``, ``[...]`` and ``{a,b}``. ``path`` is the file's plain location without scheme and without
+    ``root``; ``drop_extension`` removes an extension that exporting added to the name. ``status`` is as in
+    ``read_listed_scripts``.
     """
     locations = [locations] if isinstance(locations, str) else list(locations)
     if escaped and root is None:
         raise ValueError("An escaped tree needs its root")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(locations)
-    path = F.regexp_replace("path", r"\A[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    path = F.col("location")
     if root is not None:
-        prefix = FileSystem(spark, root).qualified(root).rstrip("/")
-        path = F.when(F.col("path").startswith(f"{prefix}/"), F.substr("path", F.lit(len(prefix) + 1))).otherwise(path)
+        prefix = _place(spark, root)[1].rstrip("/")
+        path = F.when(path.startswith(f"{prefix}/"), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
     if escaped:
         joined = F.regexp_replace(path, f"/{_FOLDER_MARK}([^/]*)", "$1%2F")
         path = F.url_decode(F.regexp_replace(joined, f"/({_SCRIPT_MARK}|{_CONTINUED_MARK})", ""))
     if drop_extension:
         path = F.regexp_replace(path, r"(?<=[^/])\.[^./]*\z", "")
-    return files.select(path.alias("path"), F.validate_utf8(F.col("content").cast("string")).alias("source"))
+    return _read(_files_at(spark, locations).withColumn("path", path))
+
+
+def read_listed_scripts(listed: DataFrame, root: str) -> DataFrame:
+    """``(path, source, status)`` for each distinct ``path`` of ``listed``, taken literally under the folder ``root``.
+
+    ``status`` is ``ok``, or else ``missing`` or ``utf8`` with a null ``source``; neither stops the others.
+    A path that would leave the tree is missing.
+    """
+    store, folder = _place(listed.sparkSession, root)
+    location = F.concat(F.lit(folder.rstrip("/")), F.regexp_replace("path", r"\A/?", "/"))
+    paths = listed.select("path").distinct()
+    return _read(paths.withColumns({"store": F.lit(store), "location": F.when(can_name_file(F.col("path")), location)}))
+
+
+def can_name_file(path: Column) -> Column:
+    """Whether every part of ``path``, after any leading slash, is a possible name inside a folder."""
+
+    def is_name(part: Column) -> Column:
+        return ~part.isin("", ".", "..") & ~part.contains("\0") & (F.octet_length(part) <= _MAX_NAME_BYTES)
+
+    return F.forall(F.split(F.regexp_replace(path, r"\A/", ""), "/"), is_name)
 
 
 def escaped_name(path: str) -> str:
@@ -61,3 +101,107 @@ def escaped_name(path: str) -> str:
             encoded = encoded[_MAX_PART_LENGTH:]
         names.append((_SCRIPT_MARK if depth == len(parts) else _FOLDER_MARK) + encoded)
     return "/".join(names)
+
+
+class _Stores:
+    """One task's connections. A *store* is the scheme and authority of a URI, and a *location* its plain path."""
+
+    def __init__(self) -> None:
+        self._open: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def entries(self, store: str, location: str) -> list[fs.FileInfo]:
+        files, name = self._resolve(store, location)
+        return files.get_file_info(fs.FileSelector(name, allow_not_found=True))
+
+    def kind(self, store: str, location: str) -> fs.FileType:
+        files, name = self._resolve(store, location)
+        return files.get_file_info(name).type
+
+    def content(self, store: str, location: str | None) -> bytes | None:
+        if location is None or self.kind(store, location) != fs.FileType.File:
+            return None
+        files, name = self._resolve(store, location)
+        with files.open_input_stream(name, compression=None) as stream:
+            return stream.read()
+
+    def _resolve(self, store: str, location: str) -> tuple[fs.FileSystem, str]:
+        if store not in self._open:
+            self._open[store] = fs.FileSystem.from_uri(f"{store}/")
+        files, top = self._open[store]
+        return files, top.rstrip("/") + (location or "/")
+
+
+def _place(spark: SparkSession, location: str) -> tuple[str, str]:
+    uri = FileSystem(spark, location).arrow_uri(location)
+    store, path = re.fullmatch(r"([^:]+:(?://[^/]*)?)(.*)", uri).groups()
+    return store, unquote(path)
+
+
+def _files_at(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """``(store, location)`` once per file, and for each location that is neither there nor a pattern.
+
+    A place with a ``pattern`` is a folder still to be listed: for those names, or for all if there are none.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = _Stores()
+        for batch in batches:
+            waiting, files = deque(zip(*batch.to_pydict().values())), []
+            for _ in range(len(batch) + FOLDERS_PER_PASS):
+                for place in _opened(stores, *waiting.popleft()) if waiting else ():
+                    (files if place[2] is None else waiting).append(place)
+            rows = [dict(zip(batch.schema.names, place)) for place in (*files, *waiting)]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    places = spark.createDataFrame([(*_place(spark, location), []) for location in locations], _PLACES)
+    found = []
+    while True:
+        listed = save(places.mapInArrow(walk, _PLACES), folders="count(pattern)")
+        found.append(listed.rows.where("pattern IS NULL"))
+        if not listed.totals["folders"]:
+            return union_all(found).select("store", "location").distinct()
+        places = spread(listed.rows.where("pattern IS NOT NULL"), "location")
+
+
+def _opened(stores: _Stores, store: str, location: str, pattern: list[str]) -> Iterator[tuple]:
+    """The places one step further than this one."""
+    if not pattern and (kind := stores.kind(store, location)) != fs.FileType.Directory:
+        if kind == fs.FileType.NotFound and (wild := re.search(r"/[^/]*[*?\[{]", location)):
+            for spelling in _without_braces(location[wild.start() + 1 :]):
+                yield store, location[: wild.start()], spelling.split("/")
+        else:
+            yield store, location, None
+        return
+    for entry in stores.entries(store, location):
+        if not pattern or entry.base_name == pattern[0] or fnmatch.fnmatchcase(entry.base_name, pattern[0]):
+            child = f"{location.rstrip('/')}/{entry.base_name}"
+            if entry.type == fs.FileType.Directory:
+                yield store, child, pattern[1:]
+            elif len(pattern) <= 1:
+                yield store, child, None
+
+
+def _without_braces(pattern: str) -> list[str]:
+    if not (group := re.search(r"\{([^{}]*)\}", pattern)):
+        return [pattern]
+    choices = (pattern[: group.start()] + choice + pattern[group.end() :] for choice in group[1].split(","))
+    return [spelling for choice in choices for spelling in _without_braces(choice)]
+
+
+def _read(files: DataFrame) -> DataFrame:
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = _Stores()
+        for batch in batches:
+            contents, held = [], 0
+            for done, place in enumerate(zip(batch["store"].to_pylist(), batch["location"].to_pylist()), start=1):
+                contents.append(stores.content(*place))
+                held += len(contents[-1] or b"")
+                if held >= _BATCH_BYTES or done == len(batch):
+                    paths = batch["path"][done - len(contents) : done]
+                    yield pa.record_batch({"path": paths, "content": pa.array(contents, pa.binary())})
+                    contents, held = [], 0
+
+    text = F.col("content").cast("string")
+    status = F.when(text.isNull(), "missing").when(F.is_valid_utf8(text), "ok").otherwise("utf8")
+    loaded = spread(files, "path").mapInArrow(load, "path string, content binary")
+    return loaded.select("path", F.try_validate_utf8(text).alias("source"), status.alias("status"))
