@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dagloom.jobs.outputs import new_release, output_folder
 from dagloom.operators import task_links
 from dagloom.operators.categories import held_out_accuracy, predict_categories
-from dagloom.operators.gexf import whole_documents, workflow_document_parts
+from dagloom.operators.gexf import whole_documents, workflow_document_lines
 from dagloom.operators.graph.reduction import edge_states
 from dagloom.operators.lineage import scan_corpus
 from dagloom.operators.script_lists import ListedWorkflows, listed_scripts, refusals, script_lists
@@ -24,6 +24,7 @@ def simplify_task_lists(spark: SparkSession, data_dir: str, output_dir: str | No
     """Turn a scheduler's raw listing into task lists with the fewest links that keep the same ordering.
 
     Unusable links go to ``quarantine`` with their reason, and links on a cycle to ``cyclic_edges``.
+    ``task_lists`` has a row per link; only the returned table gathers a task's predecessors into arrays.
     """
     tables = Tables(spark, data_dir)
     with new_release(spark, output_dir) as release:
@@ -31,8 +32,8 @@ def simplify_task_lists(spark: SparkSession, data_dir: str, output_dir: str | No
         release.write("quarantine", links.where("reason IS NOT NULL"))
         states = release.write("edge_states", edge_states(links.where("reason IS NULL").select("src", "dst")))
         release.write("cyclic_edges", states.where("state = 'cyclic'").select("src", "dst"))
-        lists = task_links.task_lists(tables.tasks, states)
-        return release.write("task_lists", lists.sortWithinPartitions("workflow_id", "task_id"))
+        release.write("task_lists", task_links.task_list_rows(tables.tasks, states.where("state <> 'redundant'")))
+    return task_links.task_lists(tables.tasks, states)
 
 
 def derive_task_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +44,8 @@ def derive_task_links(spark: SparkSession, data_dir: str, output_dir: str | None
         scanned = scan_corpus(listed_scripts(tables.scripts, lists), tables.rules)
         derived = task_links.derive_task_links(tables.tasks, tables.links, scanned, tables.catalog)
         links = release.write("links", derived)
-        release.write("proposed_task_lists", task_links.proposed_task_lists(tables.tasks, links))
+        scripted = tables.tasks.where("script_path IS NOT NULL")
+        release.write("proposed_task_lists", task_links.task_list_rows(scripted, links))
     return links
 
 
@@ -69,11 +71,14 @@ def optimize_listed_workflows(
 
 
 def export_workflow_gexf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every workflow's original and reduced task graph as GEXF documents for graph viewers."""
+    """Write every workflow's original and reduced task graph as GEXF documents for graph viewers.
+
+    ``documents`` stores them line by line; ``whole_documents`` and ``in_document_order`` read that table.
+    """
     tables = Tables(spark, data_dir)
     with new_release(spark, output_dir) as release:
-        parts = workflow_document_parts(tables.tasks, inner_edge_states(tables.tasks, tables.links))
-        return whole_documents(release.write("documents", parts))
+        lines = workflow_document_lines(tables.tasks, inner_edge_states(tables.tasks, tables.links))
+        return whole_documents(release.write("documents", lines))
 
 
 def learn_node_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

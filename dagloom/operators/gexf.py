@@ -10,13 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.functions.xml import attribute_text
-from dagloom.operators.skew import split_join, union_all
+from dagloom.operators.skew import union_all
 
 VARIANTS = ("original", "reduced")
 
-# A document with more lines than this is kept in several parts.
-MAX_PART_LINES = 50_000
-
 _FRAME = {
     0: (
         '<?xml version="1.0" encoding="UTF-8"?>\n'
@@ -58,37 +55,28 @@ def gexf_lines(graphs: DataFrame, nodes: DataFrame, states: DataFrame) -> DataFr
     )
 
 
-def workflow_document_parts(tasks: DataFrame, states: DataFrame, max_lines: int = MAX_PART_LINES) -> DataFrame:
-    """``(workflow_id, variant, part, node_count, edge_count, gexf)``: both documents of every workflow.
+def workflow_document_lines(tasks: DataFrame, states: DataFrame) -> DataFrame:
+    """``(workflow_id, variant, section, line)``: both documents of every workflow, whatever its size.
 
-    ``states`` comes from ``inner_edge_states``. ``part`` is null for a whole document. A workflow with
-    more than ``max_lines`` tasks and links comes in parts of about that size, to be joined in order.
+    ``states`` comes from ``inner_edge_states``.
     """
     nodes = tasks.selectExpr("workflow_id AS graph", "task_id AS node", "task_key AS label")
-    states = states.withColumnRenamed("workflow_id", "graph")
-    sizes = nodes.select("graph").union(states.select("graph")).groupBy("graph").count()
-    large = sizes.where(F.col("count") > max_lines).selectExpr("graph", f"ceil(count / {max_lines}) AS pieces")
-    return (
-        split_join(gexf_lines(nodes.select("graph").distinct(), nodes, states), large, "graph", "left")
-        .withColumn("part", F.expr("section * pieces + pmod(hash(line), pieces)"))
-        .groupBy(F.expr("graph AS workflow_id"), "variant", "part")
-        .agg(
-            F.expr(f"count_if(section = {_NODES}) AS node_count"),
-            F.expr(f"count_if(section = {_EDGES}) AS edge_count"),
-            _joined("section", "line").alias("gexf"),
-        )
-    )
+    lines = gexf_lines(nodes.select("graph").distinct(), nodes, states.withColumnRenamed("workflow_id", "graph"))
+    return lines.withColumnRenamed("graph", "workflow_id")
 
 
-def whole_documents(parts: DataFrame) -> DataFrame:
-    """``workflow_document_parts`` with every document as one value, which has to fit in memory."""
-    joined = (
-        parts.where("part IS NOT NULL")
-        .groupBy("workflow_id", "variant")
-        .agg(F.sum("node_count"), F.sum("edge_count"), _joined("part", "gexf"))
+def whole_documents(lines: DataFrame) -> DataFrame:
+    """``(workflow_id, variant, node_count, edge_count, gexf)`` from ``workflow_document_lines``.
+
+    Each document becomes one value, which has to fit in memory. ``in_document_order`` has no such limit.
+    """
+    return lines.groupBy("workflow_id", "variant").agg(
+        F.expr(f"count_if(section = {_NODES}) AS node_count"),
+        F.expr(f"count_if(section = {_EDGES}) AS edge_count"),
+        F.array_join(F.expr("sort_array(collect_list(struct(section, line))).line"), "\n").alias("gexf"),
     )
-    return parts.where("part IS NULL").drop("part").union(joined)
 
 
-def _joined(order: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+def in_document_order(lines: DataFrame) -> DataFrame:
+    """The ``line`` rows of one document, sorted by many tasks. Written as text, the files join up in name order."""
+    return lines.orderBy("section", "line").select("line")

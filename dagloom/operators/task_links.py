@@ -12,7 +12,7 @@ from dagloom.operators.graph.edges import edge_endpoints, graph_edges
 from dagloom.operators.graph.paths import unconnected_pairs
 from dagloom.operators.graph.reduction import transitive_reduction
 from dagloom.operators.lineage import script_inputs, table_graph
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import product_join, split_join
 from dagloom.scratch import materialize
 
 
@@ -60,22 +60,22 @@ def derive_task_links(tasks: DataFrame, links: DataFrame, scanned: DataFrame, ca
     )
 
 
-def proposed_task_lists(tasks: DataFrame, derived: DataFrame) -> DataFrame:
-    """``(workflow_id, task_id, task_key, depends_on)``: one row per script task and derived predecessor.
+def task_list_rows(tasks: DataFrame, links: DataFrame) -> DataFrame:
+    """``(workflow_id, task_id, task_key, depends_on)``: one row per task and predecessor among the ``links``.
 
     ``depends_on`` is null for a task that needs no other.
     """
-    predecessors = derived.selectExpr("dst AS task_id", "src AS depends_on")
-    scripted = tasks.where("script_path IS NOT NULL").select("workflow_id", "task_id", "task_key")
-    free = scripted.join(predecessors.select("task_id").distinct(), "task_id", "left_anti")
-    rows = split_join(predecessors, scripted, "task_id").unionByName(free, allowMissingColumns=True)
-    return rows.select(*scripted.columns, "depends_on")
+    predecessors = links.selectExpr("dst AS task_id", "src AS depends_on")
+    named = tasks.select("workflow_id", "task_id", "task_key")
+    free = named.join(predecessors.select("task_id").distinct(), "task_id", "left_anti")
+    rows = split_join(predecessors, named, "task_id").unionByName(free, allowMissingColumns=True)
+    return rows.select(*named.columns, "depends_on")
 
 
 def missing_task_links(tasks: DataFrame, links: DataFrame, scanned: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(src, dst, workflow_id, object)``: ``dst`` reads what ``src`` builds, but nothing makes it wait."""
     runs, needs = _script_needs(tasks, scanned, catalog)
-    missing = unconnected_pairs(graph_edges(links), _between_tasks(needs, runs))
+    missing = unconnected_pairs(graph_edges(links), _between_tasks(materialize(needs), runs))
     return missing.select("src", "dst", "workflow_id", "object")
 
 
@@ -104,12 +104,13 @@ def _script_needs(tasks: DataFrame, scanned: DataFrame, catalog: DataFrame) -> t
         "workflow_id", "object", "stand_in AS dst"
     )
     runs = split_join(running, listed, ["workflow_id", "path"]).select("stand_in", "task_id", "workflow_id")
-    return runs, split_join(readers, builders, ["workflow_id", "object"]).withColumnRenamed("workflow_id", "home")
+    needs = product_join(materialize(readers), builders, ["workflow_id", "object"])
+    return materialize(runs), needs.withColumnRenamed("workflow_id", "home")
 
 
 def _between_tasks(edges: DataFrame, runs: DataFrame) -> DataFrame:
     """Replace each end of ``edges`` by the tasks it stands in for, and add their ``workflow_id``."""
     others = [name for name in edges.columns if name not in ("src", "dst")]
-    return edge_endpoints(edges, runs.withColumnRenamed("stand_in", "node"), "inner").selectExpr(
-        "src_task_id AS src", "dst_task_id AS dst", "src_workflow_id AS workflow_id", *others
-    )
+    from_tasks = product_join(edges, runs.toDF("src", "src_task", "workflow_id"), "src")
+    pairs = product_join(from_tasks, runs.selectExpr("stand_in AS dst", "task_id AS dst_task"), "dst")
+    return pairs.selectExpr("src_task AS src", "dst_task AS dst", "workflow_id", *others)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dagloom.operators.gexf import VARIANTS, gexf_lines
+from dagloom.operators.gexf import VARIANTS, gexf_lines, in_document_order
 from dagloom.operators.graph.edges import graph_nodes
 
 # The CSV options let blanks, quotes, backslashes and line breaks in a name come back unchanged.
@@ -68,8 +68,7 @@ def write_gexf(states: DataFrame, folder: str) -> None:
     nodes = graph_nodes(states).selectExpr("0 AS graph", "node", "node AS label")
     lines = gexf_lines(states.sparkSession.sql("SELECT 0 AS graph"), nodes, states.selectExpr("0 AS graph", "*"))
     for variant in VARIANTS:
-        document = lines.where(F.col("variant") == variant).orderBy("section", "line")
-        document.select("line").write.text(f"{folder}/variant={variant}")
+        in_document_order(lines.where(F.col("variant") == variant)).write.text(f"{folder}/variant={variant}")
 
 
 def gexf_sizes(spark: SparkSession, folder: str) -> DataFrame:
