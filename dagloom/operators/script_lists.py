@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dagloom.operators.graph.edges import graph_edges, node_degrees, proper_links
+from dagloom.operators.graph.cycles import cycle_nodes
+from dagloom.operators.graph.edges import graph_edges
+from dagloom.operators.graph.paths import all_routes
 from dagloom.operators.graph.reduction import edge_states
-from dagloom.operators.skew import split_join
+from dagloom.operators.lineage import script_inputs
+from dagloom.operators.skew import product_join, split_join, union_all
 from dagloom.operators.upstreams import distinct_reads
 from dagloom.scratch import materialize
 
@@ -38,51 +41,79 @@ class ListedWorkflows:
     """
 
     def __init__(self, lists: DataFrame, scanned: DataFrame, catalog: DataFrame) -> None:
-        self._lists = lists.select("workflow_id", "path").distinct()
-        self._scripts = materialize(
+        scripts = materialize(
             scanned.selectExpr("path", "target", "refs", "exists(variables, v -> v.status <> 'ok') AS faulty")
         )
-        self._reads = distinct_reads(self._scripts, catalog)
-        links = proper_links(self._reads.selectExpr("path", "object AS src", "target AS dst"))
-        listed_links = split_join(self._lists, links, "path").selectExpr(
-            "struct(workflow_id, src AS name) AS src",
-            "struct(workflow_id, dst AS name) AS dst",
+        # A row for each object that a script reads, and one without an object for the script itself.
+        facts = distinct_reads(scripts.drop("faulty"), catalog).unionByName(
+            scripts.selectExpr("path", "faulty", "refs IS NOT NULL AS present"), allowMissingColumns=True
+        )
+        self._facts = materialize(split_join(lists.select("workflow_id", "path").distinct(), facts, "path", "left"))
+        links = self._facts.where("object <> target").selectExpr(
+            "struct(workflow_id, object AS name) AS src",
+            "struct(workflow_id, target AS name) AS dst",
             "concat(workflow_id, ':', path) AS listing",
         )
-        self._states = edge_states(graph_edges(listed_links, home="listing"))
+        self._edges = materialize(graph_edges(links, home="listing"))
 
     def verdicts(self) -> DataFrame:
-        """Per workflow: the defects of its list, the size of its graph, and whether it is ``accepted``."""
-        untargeted = self._reads.where("target IS NULL").selectExpr("path", "true AS untargeted").distinct()
-        scripts = self._scripts.selectExpr("path", "faulty", "refs IS NOT NULL AS present")
-        facts = scripts.join(untargeted, "path", "left")
-        defects = (
-            split_join(self._lists, facts, "path", "left")
-            .groupBy("workflow_id")
-            .agg(
-                F.expr("count(1) AS listed"),
-                F.expr("count(1) - count_if(present) AS missing"),
-                F.expr("count_if(faulty) AS bad_variables"),
-                F.expr("count(untargeted) AS untargeted"),
-            )
-        )
-        sizes = (
-            node_degrees(self._states)
-            .groupBy(F.col("node.workflow_id").alias("workflow_id"))
-            .agg(F.expr("count(1) AS node_count"), F.expr("sum(out_degree) AS edge_count"))
-        )
-        cyclic = self._states.where("state = 'cyclic'").selectExpr("src.workflow_id", "true AS cyclic").distinct()
-        return (
-            defects.join(sizes, "workflow_id", "left")
-            .join(cyclic, "workflow_id", "left")
-            .fillna({"node_count": 0, "edge_count": 0, "cyclic": False})
-            .selectExpr("*", f"NOT ({' OR '.join(REFUSALS.values())}) AS accepted")
-        )
+        """Per workflow: the defects of its list, the size of its graph, and whether it is ``accepted``.
+
+        This takes a search for cycles, but reduces nothing.
+        """
+
+        def scripts(condition: str) -> DataFrame:
+            return self._facts.where(condition).selectExpr("workflow_id", "array(path) AS item")
+
+        def nodes(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr("node.workflow_id", "array(node.name) AS item")
+
+        counted = {
+            "listed": scripts("object IS NULL"),
+            "missing": scripts("object IS NULL AND present IS NOT TRUE"),
+            "bad_variables": scripts("faulty"),
+            "untargeted": scripts("object IS NOT NULL AND target IS NULL"),
+            "node_count": nodes(self._edges.selectExpr("explode(array(src, dst)) AS node")),
+            "edge_count": self._edges.selectExpr("src.workflow_id", "array(src.name, dst.name) AS item"),
+            "cyclic": nodes(cycle_nodes(self._edges)),
+        }
+        items = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in counted.items()).distinct()
+        counts = items.groupBy("workflow_id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in counted))
+        verdicts = counts.withColumn("cyclic", F.col("cyclic") > 0)
+        return verdicts.selectExpr("*", f"NOT ({' OR '.join(REFUSALS.values())}) AS accepted")
 
     def reduced_edges(self, verdicts: DataFrame) -> DataFrame:
         """``(workflow_id, src, dst)``: the transitive reduction of every workflow that ``verdicts`` accepts."""
-        kept = self._states.where("state = 'kept'").selectExpr("src.workflow_id", "src.name AS src", "dst.name AS dst")
-        return split_join(kept, verdicts.where("accepted"), "workflow_id", "left_semi")
+        edges = self._edges.withColumn("workflow_id", F.col("src.workflow_id"))
+        states = edge_states(split_join(edges, verdicts.where("accepted"), "workflow_id", "left_semi"))
+        return states.where("state = 'kept'").selectExpr("workflow_id", "src.name AS src", "dst.name AS dst")
+
+
+def unlisted_upstream_scripts(lists: DataFrame, scanned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(workflow_id, path, target, hops, scheduled)``: the scripts that a list relies on but does not hold.
+
+    ``hops`` is the shortest chain from builder to reader that ends on the list, and ``scheduled`` says whether
+    any list holds the script. Each workflow is one more node of the table graph, which reads all that its
+    scripts read, so one search serves all workflows and builders are never paired with readers.
+    """
+    scanned = materialize(scanned.select("path", "target", "refs"))
+    lists = materialize(lists.select("workflow_id", "path").distinct())
+    built = scanned.selectExpr("target AS object").distinct()
+    inputs = materialize(split_join(script_inputs(scanned, catalog), built, "object", "left_semi"))
+    table, workflow = "concat('table ', {})", "concat('workflow ', workflow_id)"
+    readers = inputs.selectExpr(f"{table.format('target')} AS src", "object", "path").union(
+        product_join(lists, inputs, "path").selectExpr(workflow, "object", "path")
+    )
+    upstream = graph_edges(readers.selectExpr("src", f"{table.format('object')} AS dst", "path"), home="path")
+    workflows = materialize(lists.selectExpr(f"{workflow} AS src", "workflow_id").distinct())
+    reached = materialize(split_join(all_routes(upstream, workflows).leaving(workflows), workflows, "src"))
+
+    scheduled = lists.selectExpr("path", "true AS scheduled").distinct()
+    builders = scanned.where("target IS NOT NULL").selectExpr(f"{table.format('target')} AS dst", "path", "target")
+    needed = product_join(reached, builders.join(scheduled, "path", "left"), "dst")
+    return needed.join(lists, ["workflow_id", "path"], "left_anti").selectExpr(
+        "workflow_id", "path", "target", "int(cost) AS hops", "scheduled IS NOT NULL AS scheduled"
+    )
 
 
 def refusals(verdicts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ blocks hold many small workflows or a piece of a large one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.operators.graph.edges import edge_endpoints, graph_edges
@@ -101,6 +101,44 @@ def critical_path(tasks: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def workflow_speedup(tasks: DataFrame, links: DataFrame, derived: DataFrame, scripts: DataFrame) -> DataFrame:
+    """For each workflow that runs any of the ``scripts``: its run time as declared, and with the ``derived`` links.
+
+    Those replace the declared links between two such tasks. The others stay, since no code can judge them.
+    A run time is the longest path in seconds, or null if the graph has a cycle; ``saved_s`` can be negative.
+    """
+    known = scripts.selectExpr("path AS script_path", "true AS known")
+    tasks = materialize(
+        split_join(tasks, known, "script_path", "left").selectExpr(
+            "task_id", "workflow_id", "greatest(bigint(duration_s), 0) AS duration", "known IS NOT NULL AS scripted"
+        )
+    )
+    graphs = "explode(if(src_scripted AND dst_scripted, array(false), array(false, true))) AS proposed"
+    inner = inner_edges(tasks, links, "duration", "scripted")
+    declared = inner.selectExpr("src", "dst", "home", "src_duration", graphs)
+    needed = split_join(derived, tasks.selectExpr("task_id AS src", "duration"), "src")
+    both = declared.union(needed.selectExpr("src", "dst", "workflow_id", "duration", "true")).selectExpr(
+        "struct(proposed, src AS task_id) AS src", "struct(proposed, dst AS task_id) AS dst", "home", "src_duration"
+    )
+    both = materialize(both)
+    sizes = both.groupBy(F.col("home").alias("workflow_id")).agg(
+        F.expr("count_if(NOT src.proposed) AS declared_edges"), F.expr("count_if(src.proposed) AS proposed_edges")
+    )
+
+    def run_time(in_graph: str) -> Column:
+        longest = f"max(if({in_graph}, length, 0) + duration)"
+        return F.expr(f"if(any({in_graph} AND length IS NULL), NULL, {longest})")
+
+    starts = longest_arrivals(both, "src_duration").select("node.*", "length")
+    timed = tasks.join(starts, "task_id", "left").groupBy("workflow_id")
+    times = timed.agg(run_time("NOT proposed").alias("declared_s"), run_time("proposed").alias("proposed_s"))
+    totals = tasks.groupBy("workflow_id").agg(F.expr("sum(duration) AS serial_s"), F.expr("any(scripted) AS scripted"))
+    report = totals.where("scripted").join(times, "workflow_id").join(sizes, "workflow_id", "left")
+    return report.fillna(0, sizes.columns[1:]).selectExpr(
+        *sizes.columns, "serial_s", "declared_s", "proposed_s", "declared_s - proposed_s AS saved_s"
+    )
+
+
 def workflow_dependencies(tasks: DataFrame, links: DataFrame) -> DataFrame:
     """``(src_workflow_id, dst_workflow_id, edge_count, state)``: task links lifted to whole workflows."""
     crossing = _between_tasks(tasks, links).selectExpr("src_workflow_id AS src", "dst_workflow_id AS dst")
@@ -110,7 +148,7 @@ def workflow_dependencies(tasks: DataFrame, links: DataFrame) -> DataFrame:
 
 def workflow_layout(tasks: DataFrame, links: DataFrame) -> DataFrame:
     """``(workflow_id, task_id, x, y)``: where to draw each task of each workflow's reduced graph."""
-    edges = inner_edge_states(tasks, links).where("state <> 'redundant'").withColumnRenamed("workflow_id", "graph")
+    edges = edge_states(inner_edges(tasks, links)).where("state <> 'redundant'")
     placed = layout(tasks.selectExpr("workflow_id AS graph", "task_id AS node"), edges)
     return placed.selectExpr("graph AS workflow_id", "node AS task_id", "x", "y")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dagloom.operators import task_links, task_runs, workflows
 from dagloom.operators.lineage import scan_corpus
-from dagloom.operators.script_lists import ListedWorkflows, listed_scripts, script_lists
+from dagloom.operators.script_lists import ListedWorkflows, listed_scripts, script_lists, unlisted_upstream_scripts
 from dagloom.sources.tables import Tables
 
 
@@ -41,6 +41,20 @@ def validate_listed_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ListedWorkflows(script_lists(tables.tasks), _scheduled_corpus(tables), tables.catalog).verdicts()
 
 
+def complete_script_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upstream scripts that each workflow relies on without listing them, and whether anything runs those."""
+    tables = Tables(spark, data_dir)
+    scanned = scan_corpus(tables.scripts, tables.rules)
+    return unlisted_upstream_scripts(script_lists(tables.tasks), scanned, tables.catalog)
+
+
+def workflow_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run time that each workflow gains or loses if its links give way to those that its code needs."""
+    tables = Tables(spark, data_dir)
+    derived = task_links.derive_task_links(tables.tasks, tables.links, _scheduled_corpus(tables), tables.catalog)
+    return workflows.workflow_speedup(tables.tasks, tables.links, derived, tables.script_paths)
+
+
 def workflow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dependencies the reduction saves in each workflow, and how parallel it can run."""
     tables = Tables(spark, data_dir)

@@ -107,3 +107,42 @@ WORKFLOW_DEPENDENCIES = f"""
         SELECT workflow_id AS src, dst_workflow_id AS dst, count(*) AS edge_count
         FROM {TASK_EDGES} WHERE workflow_id <> dst_workflow_id GROUP BY 1, 2)
     SELECT src AS src_workflow_id, dst AS dst_workflow_id, edge_count, state FROM {states_of("lifted")}"""
+
+UNLISTED_UPSTREAM_SCRIPTS = f"""
+    WITH targets AS {TARGETS}, lists AS {_SCRIPT_LISTS},
+    precedes AS (
+        SELECT DISTINCT builder.path AS src, reader.path AS dst
+        FROM targets reader JOIN {READS} USING (path) JOIN targets builder ON builder.target = object
+        WHERE object IS DISTINCT FROM reader.target),
+    needed AS (
+        SELECT workflow_id, src AS path, min(hops) AS hops
+        FROM {closure_of("precedes")} JOIN lists ON lists.path = dst GROUP BY 1, 2)
+    SELECT workflow_id, path, target, hops, path IN (SELECT path FROM lists) AS scheduled
+    FROM needed JOIN targets USING (path) ANTI JOIN lists USING (workflow_id, path)"""
+
+
+def _run_times_of(edges: str) -> str:
+    """``(workflow_id, edges, seconds)``: the size and the longest path of each workflow's part of the edges."""
+    return f"""(
+        SELECT workflow_id, coalesce(sum(leaving), 0)::BIGINT AS edges,
+               if(bool_or(node IS NOT NULL AND length IS NULL), NULL, max(coalesce(length, 0) + duration)) AS seconds
+        FROM timed LEFT JOIN {arrivals_of(edges, "src_duration")} ON node = task_id
+        LEFT JOIN (SELECT src, count(*) AS leaving FROM {edges} GROUP BY src) ON src = task_id GROUP BY workflow_id)"""
+
+
+WORKFLOW_SPEEDUP = f"""
+    WITH timed AS (
+        SELECT task_id, workflow_id, greatest(duration_s, 0) AS duration, path IS NOT NULL AS scripted
+        FROM workflow_tasks LEFT JOIN scripts ON path = script_path),
+    as_declared AS (SELECT src, dst, src_duration FROM {_INNER_EDGES}),
+    as_proposed AS (
+        SELECT src, dst, duration AS src_duration
+        FROM {states_of(TASK_NEEDS)} JOIN timed ON task_id = src WHERE state <> 'redundant'
+        UNION ALL
+        SELECT as_declared.* FROM as_declared JOIN timed s ON s.task_id = src JOIN timed d ON d.task_id = dst
+        WHERE NOT (s.scripted AND d.scripted))
+    SELECT workflow_id, old.edges AS declared_edges, new.edges AS proposed_edges, serial_s,
+           old.seconds AS declared_s, new.seconds AS proposed_s, declared_s - proposed_s AS saved_s
+    FROM (SELECT workflow_id, sum(duration)::BIGINT AS serial_s FROM timed GROUP BY 1 HAVING bool_or(scripted))
+    JOIN {_run_times_of("as_declared")} old USING (workflow_id)
+    JOIN {_run_times_of("as_proposed")} new USING (workflow_id)"""

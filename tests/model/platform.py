@@ -492,3 +492,31 @@ class Platform:
         lists = self.script_lists()
         accepted = [verdict[0] for verdict in self.validate_listed_workflows() if verdict[-1]]
         return [(key, *edge) for key in accepted for edge in self.table_graph(lists[key]).reduced().edges]
+
+    def complete_script_lists(self):
+        builders = grouped((self.target(path), path) for path in self.scripts)
+        needs = Graph((path, a) for path in self.scripts for name in self.inputs(path) for a in builders[name])
+        scheduled = {task.script_path for task in self.tasks.values()}
+        return [
+            (workflow, path, self.target(path), hops, path in scheduled)
+            for workflow, listed in self.script_lists().items()
+            for path, hops in needs.hops_from(listed).items()
+            if path not in listed
+        ]
+
+    def workflow_speedup(self):
+        def duration(task):
+            return max(self.tasks[task].duration_s or 0, 0)
+
+        def run_time(graph, tasks):
+            starts = graph.starts(duration)
+            return None if graph.cyclic_edges() else max(starts.get(task, 0) + duration(task) for task in tasks)
+
+        scripted = {task.task_id for task in self.scripted_tasks()}
+        derived = grouped((row[2], row[:2]) for row in self.derive_task_links())
+        for workflow, declared in self.workflow_graphs().items():
+            if scripted.intersection(tasks := self.workflows[workflow]):
+                proposed = Graph(derived[workflow] + [edge for edge in declared.edges if not scripted.issuperset(edge)])
+                old, new = run_time(declared, tasks), run_time(proposed, tasks)
+                saved = None if None in (old, new) else old - new
+                yield workflow, len(declared.edges), len(proposed.edges), sum(map(duration, tasks)), old, new, saved

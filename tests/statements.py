@@ -63,6 +63,8 @@ STATEMENTS = {
     "missing_task_links": workflows_sql.MISSING_TASK_LINKS,
     "unneeded_task_links": workflows_sql.UNNEEDED_TASK_LINKS,
     "validate_listed_workflows": workflows_sql.LIST_VERDICTS,
+    "complete_script_lists": workflows_sql.UNLISTED_UPSTREAM_SCRIPTS,
+    "workflow_speedup": workflows_sql.WORKFLOW_SPEEDUP,
     "workflow_summary": workflows_sql.WORKFLOW_SUMMARY,
     "critical_path": workflows_sql.CRITICAL_PATH,
     "workflow_dependencies": workflows_sql.WORKFLOW_DEPENDENCIES,
