@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this length, scanning an array is quicker than halving it.
+_SHORT_ARRAY = 64
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
@@ -27,18 +30,30 @@ def once(value: Column) -> Column:
 
 def first_by_name(entries: Column) -> Column:
     """Keep the first struct of each ``name``, in order."""
-    return let(
-        entries,
-        lambda all_entries: let(
-            all_entries["name"],
-            lambda names: F.transform(F.array_distinct(names), lambda name: find(all_entries, names, name)),
-        ),
-    )
 
+    def firsts(all_entries: Column) -> Column:
+        names = F.array_distinct(all_entries["name"])
+        return with_lookup(all_entries["name"], lambda find: F.transform(names, lambda name: all_entries[find(name)]))
+
+    return let(entries, firsts)
+
+
+def with_lookup(values: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """Hand ``body`` a function that gives the first position of a value in ``values``, counted from 0, or -1.
+
+    A long array is sorted once and searched by halving, so that looking up all of it is not quadratic.
+    """
+
+    def indexed(plain: Column) -> Column:
+        def find(index: Column, value: Column) -> Column:
+            by_halving = F.coalesce(F.get(index["at"], sorted_index(index["value"], value)), F.lit(-1))
+            return F.when(index.isNull(), (F.array_position(plain, value) - 1).cast("int")).otherwise(by_halving)
+
+        ranked = F.sort_array(F.transform(plain, lambda value, at: F.struct(value.alias("value"), at.alias("at"))))
+        columns = let(ranked, lambda rows: F.struct(rows["value"].alias("value"), rows["at"].alias("at")))
+        return let(F.when(F.size(plain) > _SHORT_ARRAY, columns), lambda index: body(lambda value: find(index, value)))
 
-def find(entries: Column, keys: Column, key: Column) -> Column:
-    """The entry that stands where ``key`` first stands in ``keys``, or null."""
-    return F.get(entries, index_of(keys, key))
+    return let(values, indexed)
 
 
 def sorted_index(values: Column, value: Column) -> Column:
@@ -53,8 +68,3 @@ def sorted_index(values: Column, value: Column) -> Column:
 
     bits = F.sequence(F.log2(F.size(values) + 1).cast("int"), F.lit(0))
     return F.aggregate(bits, F.lit(0), advance, lambda at: F.when(F.get(values, at) == value, at).otherwise(-1))
-
-
-def index_of(values: Column, value: Column) -> Column:
-    """The position of ``value`` counted from 0, or -1."""
-    return (F.array_position(values, value) - 1).cast("int")

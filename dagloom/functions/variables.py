@@ -8,12 +8,13 @@ Both live in arrays inside the script's row, so a corpus is resolved without any
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dagloom.functions import patterns
-from dagloom.functions.arrays import find, index_of, let
+from dagloom.functions.arrays import let, with_lookup
 
 # Cuts a value into placeholders and the literal text between them, dropping nothing.
 _PIECE = r"\{[^}]*\}?|[^{]+"
@@ -123,44 +124,42 @@ def _parameters(matches: Column, regex: str, kind: str) -> Column:
 
 def _winners(declared: Column) -> Column:
     """The last declaration of each name, in the place of its first."""
-    return let(
-        F.reverse(declared),
-        lambda last_first: let(
-            last_first["name"],
-            lambda names: F.transform(F.array_distinct(declared["name"]), lambda name: find(last_first, names, name)),
-        ),
-    )
+    names, newest = F.array_distinct(declared["name"]), F.reverse(declared["name"])
+    return with_lookup(newest, lambda find: F.transform(names, lambda name: F.element_at(declared, -1 - find(name))))
 
 
 def _reachable(assigned: Column, wanted: Column, declared_names: Column) -> Column:
-    """The first assignments of the ``wanted`` names and of the undeclared names behind them."""
+    """The first assignments of the ``wanted`` names and of the undeclared names behind them, level by level."""
+
+    def search(found: Column, sought: Column) -> Column:
+        return F.struct(found.alias("found"), sought.alias("sought"))
 
-    def collect(names: Column) -> Column:
-        def positions(sought: Column) -> Column:
-            return F.array_remove(F.transform(sought, lambda name: index_of(names, name)), -1)
+    def collect(find: Callable[[Column], Column]) -> Column:
+        def descend(state: Column, _: Column) -> Column:
+            def onwards(fresh: Column) -> Column:
+                mentioned = F.flatten(F.transform(fresh, lambda position: placeholders(assigned[position]["value"])))
+                return search(F.concat(state["found"], fresh), F.array_except(mentioned, declared_names))
 
-        def visit(queue: Column, turn: Column) -> Column:
-            mentioned = placeholders(assigned[queue[turn]]["value"])
-            grown = F.array_union(queue, positions(F.array_except(mentioned, declared_names)))
-            return F.when(turn < F.size(queue), grown).otherwise(queue)
+            fresh = F.array_except(F.array_remove(F.transform(state["sought"], find), -1), state["found"])
+            return F.when(F.size(state["sought"]) > 0, let(fresh, onwards)).otherwise(state)
 
-        found = F.aggregate(F.sequence(F.lit(0), F.size(names)), positions(wanted), visit)
+        found = F.aggregate(assigned, search(F.array().cast("array<int>"), wanted), descend)["found"]
         return F.transform(F.sort_array(found), lambda position: unquoted(assigned[position]))
 
-    return let(assigned["name"], collect)
+    return with_lookup(assigned["name"], collect)
 
 
 def _templates(parameters: Column) -> Column:
     """Each value as pieces; a piece's ``slot`` is the position of the variable it names, or -1."""
 
-    def cut(known: Column) -> Column:
+    def cut(find: Callable[[Column], Column]) -> Column:
         def describe(piece: Column) -> Column:
-            slot = F.when(is_placeholder(piece), index_of(known, piece)).otherwise(-1)
+            slot = F.when(is_placeholder(piece), find(piece)).otherwise(-1)
             return F.struct(piece.alias("text"), slot.alias("slot"))
 
         return F.transform(parameters["value"], lambda value: F.transform(pieces(value), describe))
 
-    return let(F.transform(parameters["name"], braced), cut)
+    return with_lookup(F.transform(parameters["name"], braced), cut)
 
 
 def _outcome(text: Column, unknown: Column) -> Column:

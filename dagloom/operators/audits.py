@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.functions import patterns
+from dagloom.functions.arrays import once
 from dagloom.functions.references import without_comment_lines, without_trailing_punctuation
 from dagloom.operators.catalog import catalog_names, with_object_name
 from dagloom.operators.references import expanded_refs, scan_scripts
@@ -49,8 +50,9 @@ def near_miss_refs(scanned: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def comment_only_reads(scripts: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(path, object)`` for the reads that vanish once a script's comment lines are emptied."""
-    both_texts = scripts.select("path", "source", without_comment_lines(F.col("source")).alias("stripped"))
-    as_written = scan_scripts(both_texts).selectExpr("path", "refs.token AS written", "stripped AS source")
+    both_texts = scripts.select("path", "source", once(without_comment_lines(F.col("source"))).alias("stripped"))
+    commented = both_texts.where("stripped <> source")
+    as_written = scan_scripts(commented).selectExpr("path", "refs.token AS written", "stripped AS source")
     lost = scan_scripts(as_written).selectExpr("path", "explode(array_except(written, refs.token)) AS object")
     return real_objects(lost, catalog)
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from dagloom.errors import LineageError
 from dagloom.operators.catalog import catalog_names
-from dagloom.operators.graph.edges import edge_endpoints, graph_edges
+from dagloom.operators.graph.edges import edge_endpoints, graph_edges, proper_links
 from dagloom.operators.graph.reduction import edge_states, transitive_reduction
 from dagloom.operators.graph.waves import execution_waves
 from dagloom.operators.parameters import variable_errors
-from dagloom.operators.references import scan_scripts, scanned_variables
+from dagloom.operators.references import scan_scripts, scanned_variables, tokens_both_ways
 from dagloom.operators.skew import split_join
 from dagloom.operators.targets import with_target
-from dagloom.operators.upstreams import all_reads, distinct_reads
+from dagloom.operators.upstreams import all_reads, distinct_reads, real_objects
 from dagloom.scratch import materialize
 
 OUTSIDE_CATALOG = "(other)"
@@ -68,9 +68,11 @@ def minimal_dependencies(
 
 def clean_minimal_dependencies(scripts: DataFrame, catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """The reduction under the stricter matching, with ``only_clean`` on edges the ordinary matching misses."""
-    reduced = minimal_dependencies(scripts, catalog, rules, clean=True)
-    ordinary = table_graph(scan_corpus(scripts, rules), catalog).withColumn("ordinary", F.lit(True))
-    return reduced.join(ordinary, ["src", "dst"], "left").selectExpr(*reduced.columns, "ordinary IS NULL AS only_clean")
+    reads = real_objects(tokens_both_ways(with_target(scripts, rules)), catalog)
+    links = proper_links(reads.selectExpr("object AS src", "target AS dst", "path", "clean")).groupBy("src", "dst")
+    edges = links.agg(F.expr("min(path) AS home"), F.expr("any(clean) AS clean"), F.expr("every(clean) AS only_clean"))
+    staying = edge_states(edges.where("clean")).where("state <> 'redundant'")
+    return staying.selectExpr("src", "dst", "state = 'cyclic' AS on_cycle", "only_clean")
 
 
 def script_run_order(scanned: DataFrame, catalog: DataFrame) -> DataFrame:

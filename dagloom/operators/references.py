@@ -54,6 +54,20 @@ def scan_scripts(scripts: DataFrame, clean: bool = False, sql_style: bool = True
     return with_variables.select("*", once(_expanded_references(clean, sql_style)).alias("refs")).drop("source")
 
 
+def tokens_both_ways(scripts: DataFrame) -> DataFrame:
+    """Replace ``source`` by each distinct expanded token, as ``object``, under the ordinary and the ``clean`` matching.
+
+    The scripts are read and their variables resolved once for both.
+    """
+
+    def tokens(clean: bool) -> Column:
+        found = F.array_distinct(_expanded_references(clean, True)["token"])
+        return F.transform(found, lambda token: F.struct(token.alias("object"), F.lit(clean).alias("clean")))
+
+    with_variables = scripts.select("*", once(script_variables("source")).alias("variables"))
+    return with_variables.select("*", F.inline(F.concat(tokens(False), tokens(True)))).drop("source", "variables")
+
+
 def carried_columns(scanned: DataFrame) -> list[str]:
     """The columns of a scanned table that describe the script itself."""
     return [name for name in scanned.columns if name not in ("variables", "refs")]

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from dagloom.operators import exports, lineage, upstreams
-from dagloom.operators.graph import blocks
+from dagloom.operators import exports, lineage, parameters, skew, task_links, upstreams
+from dagloom.operators.graph import blocks, paths, routes
 from dagloom.operators.graph.edges import graph_edges
-from dagloom.operators.skew import running_total, split_join
+from dagloom.operators.references import scan_scripts, tokens_both_ways
+from dagloom.operators.skew import product_join, running_total, split_join
 from dagloom.plans.lineage import assign_targets
-from dagloom.sources.tables import Tables
-from tests.support import assert_same_rows, sample_tables
+from dagloom.plans.workflows import validate_listed_workflows
+from dagloom.sources.tables import SCHEMAS, Tables
+from tests.support import assert_same_rows, frame, sample_tables
 
 
 @pytest.fixture
@@ -73,6 +77,73 @@ def test_a_hot_key_is_split_even_next_to_an_aggregation(cluster_like, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def largest_task_share(rows) -> float:
+    return rows.groupBy(F.spark_partition_id()).count().selectExpr("max(count) / sum(count)").first()[0]
+
+
+@pytest.fixture
+def products(monkeypatch):
+    """Everything that the path and task link operators get from ``product_join``."""
+    joined = []
+
+    def recorded(*arguments):
+        joined.append(product_join(*arguments))
+        return joined[-1]
+
+    for module in (routes, task_links):
+        monkeypatch.setattr(module, "product_join", recorded)
+    return joined
+
+
+def test_the_pairs_across_a_hub_are_made_by_many_tasks(cluster_like, products):
+    hub = cluster_like.range(1, 2_001).selectExpr("stack(2, -id, 0L, 0L, id) AS (src, dst)")
+    paths.reachability(hub)
+    assert products[-1].count() == 2_000 * 2_000
+    assert largest_task_share(products[-1]) <= 0.25
+
+
+def test_the_links_between_much_run_scripts_are_made_by_many_tasks(cluster_like, products):
+    tasks = cluster_like.range(2_000).selectExpr("id AS task_id", "1L AS workflow_id", "string(id % 2) AS script_path")
+    scripts = [("0", "delta.first", ""), ("1", "delta.second", "FROM delta.first")]
+    scanned = scan_scripts(frame(cluster_like, scripts, "path string, target string, source string"))
+    links, catalog = (frame(cluster_like, [], SCHEMAS[name]) for name in ("task_links", "catalog_tables"))
+    task_links.derive_task_links(tasks, links, scanned, catalog)
+    assert products[-1].count() == 1_000 * 1_000
+    assert largest_task_share(products[-1]) <= 0.25
+
+
+def test_a_gridded_join_has_the_rows_of_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_CELL_ROWS", 5)
+    left = spark.range(90).selectExpr("if(id < 60, 0, nullif(id % 7, 6)) AS key", "id % 40 AS one")
+    right = spark.range(40).selectExpr("int(if(id < 25, id % 2, nullif(id % 9, 8))) AS key", "id AS other")
+    assert_same_rows(product_join(left, right, "key"), left.join(right, "key"))
+
+
+def test_both_matchings_share_one_scan(tables, plan_of):
+    assert plan_of(tokens_both_ways(tables.read("scripts"))).count("FileScan") == 1
+
+
+def test_validating_lists_takes_few_jobs(spark, tables):
+    spark.sparkContext.setJobGroup("validation", "counted")
+    validate_listed_workflows(spark, tables.folder).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("validation")) < 34
+
+
+@pytest.mark.parametrize("operator", [parameters.assignments, parameters.resolve_variables])
+def test_the_time_for_one_script_follows_its_length(spark, operator):
+    def seconds(count: int) -> float:
+        mentions = "".join(f"{{v{number}}}" for number in range(count))
+        text = f'dbutils.widgets.text("all", "{mentions}")' + "".join(f"\nv{number} = 1" for number in range(count))
+        rows = operator(frame(spark, [("/long", text)], SCHEMAS["scripts"])).where("value = '1'")
+        start = time.perf_counter()
+        assert rows.count() == count
+        return time.perf_counter() - start
+
+    short, long = (min(seconds(count) for _ in range(2)) for count in (10_000, 40_000))
+    assert long < 8 * short
+
+
 def test_keys_of_different_widths_still_meet(spark):
     wide, narrow = spark.range(5), spark.range(3, 9).selectExpr("int(id) AS id")
     assert_same_rows(split_join(wide, narrow, "id"), [(3,), (4,)])
