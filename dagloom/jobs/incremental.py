@@ -13,11 +13,13 @@ from dagloom.jobs.outputs import new_release, output_folder
 from dagloom.jobs.stores import DependencyStore, ScriptStore
 from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.graph.reduction import edge_states, state_changes
-from dagloom.scratch import scratch_scope
+from dagloom.scratch import materialize, save, scratch_scope
 from dagloom.sources.tables import Tables
-from dagloom.sources.versioned import KeyedTable
+from dagloom.sources.versioned import KeyedTable, LogTable
 
 EDGE_STATE_SCHEMA = "src bigint, dst bigint, state string"
+CHANGE_SCHEMA = "src bigint, dst bigint, old_state string, new_state string, graph_version bigint"
+FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
 
 
 def merge_script_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,21 +38,25 @@ def refresh_dependencies(
 ) -> DataFrame:
     """Keep the stored dependency table current, scanning only the scripts that exports change.
 
-    The exports that arrived since the last applied revision are taken in order of arrival, in
-    ``batches`` spans of equal length. A stop costs at most the span that was under way.
+    The exports in files that no finished run has consumed are taken in order of ``exported_at``, however
+    old that is, in ``batches`` spans of equal length. After a stop, the spans already applied change nothing.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    tables = Tables(spark, data_dir)
-    store = DependencyStore(spark, output_folder(spark, output_dir), tables.catalog, tables.rules)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    store = DependencyStore(spark, folder, tables.catalog, tables.rules)
+    consumed = LogTable(spark, f"{folder}/consumed_files", FILE_SCHEMA)
     store.start_from(tables.scripts)
-    pending = tables.exports
-    if store.revisions.exists():
-        _, applied = _time_span(store.revisions.read(), "exported_at")
-        pending = pending.where(f"exported_at >= timestamp_micros({applied})")
-    for batch in _in_arrival_order(pending, batches):
-        with scratch_scope(spark):
-            store.apply(batch)
+    with scratch_scope(spark):
+        feed, known = tables.read("script_exports"), consumed.read()
+        files = feed.select(*(f"_metadata.{name}" for name in known.columns)).distinct()
+        new_files = materialize(files.subtract(known))
+        # One name per file, as in the listing that any scan of the feed holds. Other files are not opened.
+        pending = feed.where(F.col("_metadata.file_path").isin([row.file_path for row in new_files.collect()]))
+        for batch in _in_arrival_order(pending, batches):
+            with scratch_scope(spark):
+                store.apply(batch)
+        consumed.append(new_files)
     return store.dependencies.read()
 
 
@@ -58,8 +64,9 @@ def refresh_reduced_graph(spark: SparkSession, data_dir: str, output_dir: str |
     """Fold new task links into the stored reduced graph; returns the edges whose state changed.
 
     The first run stores the graph as it stood a day before the last listing. Later runs fold in
-    whatever the stored graph lacks, however late it was listed. The ``changes`` are published before
-    they are applied, so a stop in between repeats them for the scheduler and never loses them.
+    whatever the stored graph lacks, however late it was listed. Each run's changes are appended to the log
+    ``changes``, with the ``graph_version`` that they apply to, before they are applied. So neither a stop
+    nor a later run loses them for the scheduler.
     """
     links, folder = Tables(spark, data_dir).links, output_folder(spark, output_dir)
     graph = KeyedTable(spark, f"{folder}/edge_states", EDGE_STATE_SCHEMA, ["src", "dst"])
@@ -68,10 +75,13 @@ def refresh_reduced_graph(spark: SparkSession, data_dir: str, output_dir: str |
         cutoff = (last or 0) - DAY_SECONDS * SECOND_MICROS
         with scratch_scope(spark):
             graph.replace_all(edge_states(graph_edges(links.where(f"listed_at <= timestamp_micros({cutoff})"))))
-    with new_release(spark, f"{folder}/changes") as release:
-        changes = release.write("edges", state_changes(graph.read(), graph_edges(links)))
-    graph.upsert(changes.selectExpr("src", "dst", "new_state AS state"))
-    return changes
+    version = graph.versions.number()
+    changes = save(state_changes(graph.read(), graph_edges(links)), checksum="bit_xor(xxhash64(src, dst, new_state))")
+    if changes.count:
+        entries = changes.rows.withColumn("graph_version", F.lit(version).cast("bigint"))
+        LogTable(spark, f"{folder}/changes", CHANGE_SCHEMA).append(entries, f"{version}_{changes.totals['checksum']}")
+        graph.upsert(changes.rows.selectExpr("src", "dst", "new_state AS state"))
+    return changes.rows
 
 
 def _time_span(rows: DataFrame, column: str) -> tuple[int | None, int | None]:

@@ -90,14 +90,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame if frame in _row_counts else save(frame).rows
 
 
-def materialize_in(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """``materialize`` a frame of another session, and return a scan that runs under the settings of ``spark``."""
-    table = save(frame)
-    rows = spark.read.schema(frame.schema).parquet(table.folder)
-    _row_counts[rows] = table.count
-    return rows
-
-
 def row_count(frame: DataFrame) -> int:
     """The number of rows, which takes no job for a table that this module wrote."""
     return _row_counts[frame] if frame in _row_counts else frame.count()

@@ -44,8 +44,8 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream of its files, oldest first, however they are divided into subfolders."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only through a pattern, which suits a folder as well.

@@ -9,22 +9,26 @@ Nothing is ever deleted here. ``VersionedFolder.obsolete`` lists what a retentio
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dagloom.operators.skew import split_join, union_all
+from dagloom.operators.skew import split_join
 from dagloom.sources.filesystem import FileSystem
 
 # A full version stands alone. A patch adds to the versions before it.
 FULL, PATCH = "full", "patch"
 _MARKERS = "_committed"
 
-# A keyed table is rewritten in full once it has more patches than this.
+# A bucket of a keyed table is rewritten once it has more patches than this.
 MAX_PATCHES = 8
+_BUCKET = "_bucket"
+_COMPACTED = "compacted"
 
 
 class VersionedFolder:
@@ -51,26 +55,33 @@ class VersionedFolder:
         names = [name for name in self._files.names(self._location) if name.endswith((FULL, PATCH))]
         return sorted({f"{self._location}/{name}" for name in names} - set(self.live()))
 
+    def number(self) -> int:
+        """How many versions have been published."""
+        return max((int(name.split("-")[0]) for name in self._committed()), default=0)
+
+    def has(self, label: str) -> bool:
+        """Whether a version with this ``label`` has been published."""
+        return any(f".{label}." in name for name in self._committed())
+
     @contextmanager
-    def new_version(self) -> Iterator[str]:
-        """Yield an unused folder, and publish it as the whole output if the block succeeds."""
-        name = self._next_name(FULL)
+    def new_version(self, label: str | None = None, kind: str = FULL) -> Iterator[str]:
+        """Yield an unused folder, and publish it, by default as the whole output, if the block succeeds."""
+        name = self._next_name(label, kind)
         yield f"{self._location}/{name}"
         self._commit(name)
 
-    def add_patch(self, rows: DataFrame, label: str | None = None) -> None:
+    def add_patch(self, rows: DataFrame, label: str | None = None, split_by: Sequence[str] = ()) -> None:
         """Publish ``rows`` as a Parquet patch, unless there are none or a patch with this ``label`` exists."""
-        ending = f"{label}.{PATCH}" if label else PATCH
-        if label and any(name.endswith(f".{ending}") for name in self._committed()):
+        if label and self.has(label):
             return
-        name, written = self._next_name(ending), Observation()
-        rows.observe(written, F.expr("count(1) AS count")).write.parquet(f"{self._location}/{name}")
+        name, written = self._next_name(label, PATCH), Observation()
+        writer = rows.observe(written, F.expr("count(1) AS count")).write
+        writer.partitionBy(*split_by).parquet(f"{self._location}/{name}")
         if written.get["count"]:
             self._commit(name)
 
-    def _next_name(self, ending: str) -> str:
-        number = max((int(name.split("-")[0]) for name in self._committed()), default=0) + 1
-        return f"{number:010d}-{uuid.uuid4().hex[:12]}.{ending}"
+    def _next_name(self, label: str | None, kind: str) -> str:
+        return ".".join(filter(None, (f"{self.number() + 1:010d}-{uuid.uuid4().hex[:12]}", label, kind)))
 
     def _commit(self, name: str) -> None:
         self._files.touch(f"{self._location}/{_MARKERS}/{name}")
@@ -97,57 +108,111 @@ class LogTable:
 
 
 class KeyedTable:
-    """A stored Parquet table whose rows are replaced by key. An update writes only the rows that change."""
+    """A stored Parquet table whose rows are replaced by key, with work that follows the batch and not the table.
+
+    Rows are divided into ``buckets`` by a hash of their key, by default one per core of the session that creates
+    the table. An update writes only the rows that change, a lookup reads only the buckets of its keys, and a
+    bucket with too many patches is compacted on its own.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], buckets: int | None = None
+    ) -> None:
         self.versions = VersionedFolder(spark, location)
+        self._files = FileSystem(spark, location)
         self._spark = spark
         self._schema = schema
         self._key = list(key)
+        self._first_buckets = buckets or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
         """Whether anything has been published."""
         return bool(self.versions.live())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-        live = self.versions.live()
-        base = self._having(keys, _scan(self._spark, live[:1], self._schema))
-        if len(live) < 2:
-            return base
-        patches = union_all(
-            _scan(self._spark, [folder], f"{self._schema}, _removal boolean").selectExpr("*", f"{number} AS _patch")
-            for number, folder in enumerate(live[1:])
-        )
-        patches = self._having(keys, patches)
-        latest = patches.groupBy(*self._key).agg(F.expr("max(_patch) AS _patch"))
-        patched = split_join(patches.where("NOT _removal"), latest, [*self._key, "_patch"], "left_semi")
-        unpatched = split_join(base, latest, self._key, "left_anti")
-        return unpatched.select(*base.columns).union(patched.select(*base.columns))
-
-    def replace_all(self, rows: DataFrame) -> None:
+        """The current rows, or only those whose key occurs in ``keys``, which should be cheap to scan."""
+        layers = self._layers()
+        if keys is None or not layers:
+            return self._merged(layers.values())
+        wanted = keys.select(F.collect_set(self._bucket())).first()[0]
+        return self._merged((layers[bucket] for bucket in wanted if bucket in layers), keys)
+
+    def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
         """Publish ``rows`` as the whole table."""
-        with self.versions.new_version() as folder:
-            rows.write.parquet(folder)
+        with self.versions.new_version(".".join(filter(None, (label, f"{self._buckets()}buckets")))) as folder:
+            self._bucketed(rows).write.partitionBy(_BUCKET).parquet(folder)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with their keys, and with the keys in ``clear``."""
-        live = self.versions.live()
-        if not live:
+        if not self.exists():
             self.replace_all(rows)
             return
         patch = rows.selectExpr("*", "false AS _removal")
         if clear is not None:
             patch = patch.unionByName(clear.selectExpr(*self._key, "true AS _removal"), allowMissingColumns=True)
-        self.versions.add_patch(patch)
-        if len(live) > MAX_PATCHES:
-            self.replace_all(self.read())
+        self.versions.add_patch(self._bucketed(patch), split_by=[_BUCKET])
+        self._compact()
+
+    def _compact(self) -> None:
+        """Rewrite the buckets with too many patches. All are rewritten only once the versions grow too many to list."""
+        layers = self._layers()
+        crowded = [bucket for bucket, folders in layers.items() if sum(map(_is_patch, folders)) > MAX_PATCHES]
+        if len(self.versions.live()) > 1 + MAX_PATCHES * self._buckets() or 0 < len(crowded) == len(layers):
+            self.replace_all(self._merged(layers.values()))
+        elif crowded:
+            with self.versions.new_version(_COMPACTED, PATCH) as folder:
+                self._bucketed(self._merged(map(layers.get, crowded))).write.partitionBy(_BUCKET).parquet(folder)
+                # A bucket that has lost all its rows must replace its earlier layers too.
+                for bucket in crowded:
+                    self._files.make_folder(f"{folder}/{_BUCKET}={bucket}")
+
+    def _layers(self) -> dict[int, list[str]]:
+        """The folders that make up each bucket now."""
+        layers: dict[int, list[str]] = {}
+        for version in self.versions.live():
+            for name in self._files.names(version):
+                if name.startswith(f"{_BUCKET}="):
+                    bucket, folder = int(name.partition("=")[2]), f"{version}/{name}"
+                    layers[bucket] = [*layers.get(bucket, []), folder] if _is_patch(folder) else [folder]
+        return layers
+
+    def _merged(self, layers: Iterable[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        folders = [folder for bucket in layers for folder in bucket]
+        base = _scan(self._spark, [folder for folder in folders if not _is_patch(folder)], self._schema)
+        base = self._having(keys, base)
+        if not any(map(_is_patch, folders)):
+            return base
+        patches = _scan(self._spark, list(filter(_is_patch, folders)), f"{self._schema}, _removal boolean")
+        number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -3), '-', 1))"
+        patches = self._having(keys, patches.selectExpr("*", f"{number} AS _patch"))
+        latest = patches.groupBy(*self._key).agg(F.expr("max(_patch) AS _patch"))
+        patched = split_join(patches.where("NOT _removal"), latest, [*self._key, "_patch"], "left_semi")
+        unpatched = split_join(base, latest, self._key, "left_anti")
+        return unpatched.select(*base.columns).union(patched.select(*base.columns))
 
     def _having(self, keys: DataFrame | None, rows: DataFrame) -> DataFrame:
         if keys is None:
             return rows
         return split_join(rows, keys.select(*self._key).distinct(), self._key, "left_semi").select(*rows.columns)
 
+    def _buckets(self) -> int:
+        """The number is part of the name of each full version, so it outlasts the session."""
+        live = self.versions.live()
+        return int(re.search(rf"(\d+)buckets\.{FULL}$", live[0])[1]) if live else self._first_buckets
+
+    def _bucket(self) -> Column:
+        fields = StructType.fromDDL(self._schema)
+        return F.pmod(F.xxhash64(*(F.col(name).cast(fields[name].dataType) for name in self._key)), self._buckets())
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+
+
+def _is_patch(bucket_folder: str) -> bool:
+    """Whether the folder adds to those before it, instead of holding the whole bucket."""
+    version = bucket_folder.rpartition("/")[0]
+    return version.endswith(PATCH) and not version.endswith(f".{_COMPACTED}.{PATCH}")
+
 
 def _scan(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     if not folders:

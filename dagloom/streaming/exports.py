@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dagloom.jobs.outputs import output_folder
 from dagloom.jobs.stores import DependencyStore, Quarantine, ScriptStore
-from dagloom.operators.exports import decode_deliveries, export_outcomes, hourly_health
+from dagloom.operators.exports import decode_deliveries, decode_exports, export_outcomes, hourly_health
 from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.graph.reduction import transitive_reduction
 from dagloom.operators.lineage import scan_corpus
 from dagloom.operators.upstreams import distinct_reads
-from dagloom.scratch import materialize_in, scratch_scope
+from dagloom.scratch import scratch_scope
 from dagloom.sources.tables import Tables
 from dagloom.sources.versioned import KeyedTable, LogTable
 from dagloom.streaming.runner import catch_up, open_stream, without_repeats
@@ -39,16 +39,17 @@ def stream_export_upstreams(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     quarantine = Quarantine(spark, folder)
     lineage_log = LogTable(spark, f"{folder}/lineage", LINEAGE_LOG_SCHEMA)
+    seen = KeyedTable(spark, f"{folder}/seen_exports", "export_id bigint", ["export_id"])
 
-    def apply(first_deliveries: DataFrame, number: int) -> None:
-        # A stateful stream's session has adaptive execution off, which the join with the catalog needs.
-        revisions = quarantine.screen(materialize_in(spark, first_deliveries))
-        reads = distinct_reads(scan_corpus(revisions, tables.rules), tables.catalog)
+    def apply(batch: DataFrame, number: int) -> None:
+        revisions = quarantine.screen(decode_exports(batch))
+        unseen = revisions.join(seen.read(revisions), "export_id", "left_anti")
+        reads = distinct_reads(scan_corpus(unseen, tables.rules), tables.catalog)
         rows = reads.selectExpr("export_id", "object AS src", "target AS dst", "path", "modified_at")
         lineage_log.append(rows, label=f"batch{number}")
+        seen.upsert(unseen.select("export_id"))
 
-    feed = without_repeats(open_stream(tables, "script_exports", files_per_batch), ["export_id"])
-    catch_up(decode_deliveries(feed), folder, apply)
+    catch_up(open_stream(tables, "script_exports", files_per_batch), folder, apply)
     return lineage_log.read()
 
 
@@ -69,15 +70,17 @@ def stream_minimal_dependencies(
 ) -> DataFrame:
     """Keep the reduced table graph current while notebooks are edited, added and deleted.
 
-    Only changed scripts are scanned. An edit can bring back a dropped edge anywhere, so each batch
-    publishes the complete reduction of the stored dependencies.
+    Only changed scripts are scanned. An edit can bring back a dropped edge anywhere, so each batch that
+    changes the stored dependencies publishes their complete reduction. Any other batch reduces nothing.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     store = DependencyStore(spark, folder, tables.catalog, tables.rules)
     reduced = KeyedTable(spark, f"{folder}/reduced_graph", REDUCED_GRAPH_SCHEMA, ["src", "dst"])
 
     def publish() -> None:
-        reduced.replace_all(transitive_reduction(graph_edges(store.dependencies.read(), home="path")))
+        basis = f"dependencies{store.dependencies.versions.number()}"
+        if not reduced.versions.has(basis):
+            reduced.replace_all(transitive_reduction(graph_edges(store.dependencies.read(), home="path")), basis)
 
     def apply(batch: DataFrame, _: int) -> None:
         store.apply(batch)
@@ -85,7 +88,6 @@ def stream_minimal_dependencies(
 
     store.start_from(tables.scripts)
     catch_up(open_stream(tables, "script_exports", files_per_batch), folder, apply)
-    if not reduced.exists():
-        with scratch_scope(spark):
-            publish()
+    with scratch_scope(spark):
+        publish()
     return reduced.read()

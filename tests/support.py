@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -41,20 +41,21 @@ def frame(spark, rows, schema: str):
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
-def write_tables(folder: Path, **tables) -> str:
+def write_tables(folder: Path, partitioned: Collection[str] = (), **tables) -> str:
     """Write all input tables, each as a folder with one file; those not given are empty."""
     for name in SCHEMAS:
-        add_file(folder, name, tables.get(name, []))
+        add_file(folder, name, tables.get(name, []), name in partitioned)
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows) -> None:
-    """Add a file to a table, with a later modification time than the files before it."""
+def add_file(folder: Path | str, name: str, rows, partitioned: bool = False) -> None:
+    """Add a file to a table, or to a new partition of it, with a later modification time than those before."""
     table = Path(folder) / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), table / f"part-{number}.parquet")
-    os.utime(table / f"part-{number}.parquet", (at(number).timestamp(),) * 2)
+    number = len(list(table.glob("*")))
+    file = (table / f"day={number}" if partitioned else table) / f"part-{number}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), file)
+    os.utime(file, (at(number).timestamp(),) * 2)
 
 
 def at(hours: float) -> datetime:

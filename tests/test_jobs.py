@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,12 +12,15 @@ from pyspark.errors import StreamingQueryException
 from dagloom.cli import commands, main
 from dagloom.jobs import incremental, schedules, workspace
 from dagloom.jobs.stores import DependencyStore, Quarantine, ScriptStore
+from dagloom.operators import script_lists
+from dagloom.operators.graph.reduction import edge_states, transitive_reduction
 from dagloom.sources.filesystem import FileSystem
 from dagloom.sources.tables import Tables
-from dagloom.sources.versioned import KeyedTable
+from dagloom.sources.versioned import KeyedTable, LogTable
+from dagloom.streaming import exports as export_streams
 from tests.model.platform import Platform
 from tests.odd_platform import EXPORTS, LINKS, SCRIPTS, TABLES
-from tests.support import add_file, assert_same_rows, frame, published, run_together, write_tables
+from tests.support import add_file, assert_same_rows, export, frame, published, run_together, write_tables
 
 UNDECODABLE = [(4, "base64"), (9, "utf8"), (10, "missing")]
 STREAMS = [name for name in commands() if name.startswith("stream_")]
@@ -80,10 +84,13 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(restarted, model, name
 
 @pytest.fixture(scope="module")
 def fed_in_pieces(spark, tmp_path_factory):
-    """Run each job on the first third of its feed, then on all of it, and then repeat its last batch."""
+    """Run each job on the first third of its feed, then on all of it, and then repeat its last batch.
+
+    The feeds are partitioned folders, and each later piece is a new partition.
+    """
     outputs = tmp_path_factory.mktemp("pieces")
     beginning = TABLES | {"script_exports": EXPORTS[:5], "task_links": LINKS[:9]}
-    tables = write_tables(tmp_path_factory.mktemp("growing"), **beginning)
+    tables = write_tables(tmp_path_factory.mktemp("growing"), partitioned=["script_exports", "task_links"], **beginning)
 
     def run_all():
         def run(name):
@@ -95,7 +102,7 @@ def fed_in_pieces(spark, tmp_path_factory):
     run_all()
     for name, rows, cuts in (("script_exports", EXPORTS, [5, 12, None]), ("task_links", LINKS, [9, 21, None])):
         for start, end in itertools.pairwise(cuts):
-            add_file(tables, name, rows[start:end])
+            add_file(tables, name, rows[start:end], partitioned=True)
     caught_up = run_all()
     # Without its commit record, a stream believes that it stopped after writing its last batch.
     for record in outputs.glob("*/progress/commits/*2*"):
@@ -139,9 +146,50 @@ def test_a_batch_rewrites_only_the_scripts_it_changes(spark, folder, tmp_path):
     assert_same_rows(patch.select("path").distinct(), [("/etl/core/b",), ("/etl/core/x",)])
 
 
+def test_a_late_file_is_applied_and_consumed_files_are_not_read_again(spark, tmp_path, monkeypatch):
+    tables = write_tables(tmp_path, **TABLES | {"script_exports": [export(1, "/etl/core/a", 10, "FROM old.t")]})
+    incremental.refresh_dependencies(spark, tables, f"{tmp_path}/out", batches=1)
+    add_file(tables, "script_exports", [export(2, "/etl/core/b", 9, "FROM old.t")])
+    applied, apply = [], DependencyStore.apply
+
+    def recorded(store, batch):
+        applied.extend(row.export_id for row in batch.collect())
+        apply(store, batch)
+
+    monkeypatch.setattr(DependencyStore, "apply", recorded)
+    refreshed = incremental.refresh_dependencies(spark, tables, f"{tmp_path}/out", batches=1)
+    assert_same_rows(refreshed, Platform(tables).refresh_dependencies())
+    assert applied == [2]
+
+
+def test_a_batch_without_changes_reduces_nothing(spark, model, tmp_path, monkeypatch):
+    tables = write_tables(tmp_path, **TABLES)
+    add_file(tables, "script_exports", EXPORTS[:3])
+    monkeypatch.setattr(export_streams, "transitive_reduction", reduce := Mock(wraps=transitive_reduction))
+    reduced = export_streams.stream_minimal_dependencies(spark, tables, files_per_batch=1)
+    assert reduce.call_count == 1
+    assert_same_rows(reduced, model.stream_minimal_dependencies())
+
+
+def test_a_refused_workflow_never_reaches_the_reduction(spark, folder, model, monkeypatch):
+    reduced = set()
+
+    def recorded(edges):
+        reduced.update(edge.src.workflow_id for edge in edges.collect())
+        return edge_states(edges)
+
+    monkeypatch.setattr(script_lists, "edge_states", recorded)
+    schedules.optimize_listed_workflows(spark, folder)
+    with_edges = {verdict[0]: verdict[-1] for verdict in model.validate_listed_workflows() if verdict[-3]}
+    assert reduced == {workflow for workflow, accepted in with_edges.items() if accepted} != with_edges.keys()
+
+
 def test_the_same_links_change_the_stored_graph_only_once(spark, folder, model, tmp_path):
     assert_same_rows(incremental.refresh_reduced_graph(spark, folder, str(tmp_path)), model.refresh_reduced_graph())
     assert incremental.refresh_reduced_graph(spark, folder, str(tmp_path)).isEmpty()
+    log = LogTable(spark, f"{tmp_path}/changes", incremental.CHANGE_SCHEMA)
+    assert_same_rows(log.read().drop("graph_version"), model.refresh_reduced_graph())
+    assert log.versions.number() == 1 and not log.versions.obsolete()
     stored = KeyedTable(spark, f"{tmp_path}/edge_states", incremental.EDGE_STATE_SCHEMA, ["src", "dst"])
     assert_same_rows(stored.read(), [(*edge, state) for edge, state in model.task_graph.states().items()])
 

@@ -8,11 +8,14 @@ from types import SimpleNamespace
 import pytest
 
 from dagloom import scratch
+from dagloom.jobs.files import scan_listed_files
 from dagloom.operators import gexf
-from dagloom.sources import graph_files, versioned
+from dagloom.sources import graph_files, script_files, versioned
 from dagloom.sources.script_files import escaped_name, read_scripts
+from dagloom.sources.tables import Tables
 from tests.model.gexf import parse_gexf
-from tests.support import assert_same_rows, frame
+from tests.odd_platform import TABLES
+from tests.support import assert_same_rows, frame, published, write_tables
 
 EDGES = "src string, dst string"
 ODD_NAMES = ["", " a ", "a,b", 'say "x"', "back\\slash\\", "two\nlines\r\n", "`süd`", "#first", "null", "<&>", '""']
@@ -29,20 +32,54 @@ def test_files_folders_and_patterns_are_read_whole(spark, tmp_path):
     write_files(tmp_path, wanted | {"some/b.txt": "skipped", "other.py": "skipped"})
     overlapping = [f"{tmp_path}/{place}" for place in ("one.py", "deep", "deep/er", "some/*.sql", "some/a.sql")]
     scripts = read_scripts(spark, overlapping, str(tmp_path))
-    assert_same_rows(scripts, [(f"/{name}", text) for name, text in wanted.items()])
+    assert_same_rows(scripts, [(f"/{name}", text, "ok") for name, text in wanted.items()])
+
+
+@pytest.mark.parametrize("folders_per_pass", [script_files.FOLDERS_PER_PASS, 0])
+def test_no_name_hides_a_file_and_no_file_stops_the_others(spark, tmp_path, monkeypatch, folders_per_pass):
+    monkeypatch.setattr(script_files, "FOLDERS_PER_PASS", folders_per_pass)
+    wanted = {"_setup.py": "a", ".hidden.py": "b", "_shared/b.py": "c", "09:30/[x] {y}*.gz": "d", "empty": ""}
+    write_files(tmp_path, wanted)
+    # Deliberately not UTF-8.
+    (tmp_path / "latin.py").write_bytes(b"gr\xf6\xdfe")
+    expected = [(f"/{name}", text, "ok") for name, text in wanted.items()] + [("/latin.py", None, "utf8")]
+    assert_same_rows(read_scripts(spark, str(tmp_path), str(tmp_path)), expected)
+    named = [f"{tmp_path}/{name}" for name in ("_setup.py", "{.h*,_s*/?.py}", "09:30/[x] {y}*.gz", "gone", "none*")]
+    assert_same_rows(read_scripts(spark, named, str(tmp_path)), [*expected[:4], ("/gone", None, "missing")])
+
+
+def test_listed_files_are_all_accounted_for_and_a_rerun_replaces_the_output(spark, tmp_path):
+    tables, tree = Tables(spark, write_tables(tmp_path, **TABLES)), tmp_path / "tree"
+    write_files(tree, {"core/_a": "FROM old.t JOIN lake.raw.r FROM old.t", "core/empty": "", "../outside": "x"})
+    # Deliberately not UTF-8.
+    (tree / "core/bad").write_bytes(b"\xff")
+
+    def run(*paths):
+        listed = frame(spark, zip(paths), "path string")
+        return scan_listed_files(listed, str(tree), tables.catalog, tables.rules, f"{tmp_path}/out")
+
+    unread = {"/core/bad": "utf8"} | dict.fromkeys(["/core/*", "/core", "/core/_a/below", "/../outside"], "missing")
+    loaded = [("/core/_a", "ok", ["lake.raw.r", "old.t"]), ("/core/empty", "ok", [])]
+    result = run("/core/_a", "/core/_a", "/core/empty", *unread)
+    assert_same_rows(result.drop("target"), loaded + [(*entry, None) for entry in unread.items()])
+    assert_same_rows(published(spark, f"{tmp_path}/out", "unread_files"), unread.items())
+    dependencies = [("/core/_a", name, "lake.core._a") for name in ("lake.raw.r", "old.t")]
+    assert_same_rows(published(spark, f"{tmp_path}/out", "dependencies"), dependencies)
+    run("/core/empty")
+    assert published(spark, f"{tmp_path}/out", "dependencies").isEmpty()
 
 
 def test_an_extension_can_be_dropped(spark, tmp_path):
     write_files(tmp_path, {"v1.0/table.py": "x", "v1.0/plain": "y"})
     scripts = read_scripts(spark, str(tmp_path), drop_extension=True)
-    assert_same_rows(scripts, [(f"{tmp_path}/v1.0/table", "x"), (f"{tmp_path}/v1.0/plain", "y")])
+    assert_same_rows(scripts, [(f"{tmp_path}/v1.0/table", "x", "ok"), (f"{tmp_path}/v1.0/plain", "y", "ok")])
 
 
 def test_an_escaped_tree_holds_any_path(spark, tmp_path):
     paths = ["/a", "/a/b", "a", "", "/", "/a//", "/_x/.y", "/../c:d", "/%41 +*?{[", "/s-d-c-", "/" + "é" * 300]
     write_files(tmp_path, {escaped_name(path): f"text of {path}" for path in paths})
     scripts = read_scripts(spark, str(tmp_path), root=str(tmp_path), escaped=True)
-    assert_same_rows(scripts, [(path, f"text of {path}") for path in paths])
+    assert_same_rows(scripts, [(path, f"text of {path}", "ok") for path in paths])
 
 
 @pytest.mark.parametrize("file_format", graph_files.FORMAT_OPTIONS)
@@ -68,19 +105,23 @@ def test_gexf_files_join_into_one_document(spark, tmp_path):
         assert_same_rows(edges, [state[:2] for state in expected])
 
 
-def test_a_large_workflow_is_rendered_in_bounded_parts(spark):
-    tasks = spark.range(200).selectExpr("id AS task_id", "1L AS workflow_id", "'task' AS task_key")
-    states = spark.range(199).selectExpr("id AS src", "id + 1 AS dst", "1L AS workflow_id", "'kept' AS state")
-    parts = gexf.workflow_document_parts(tasks, states, max_lines=20)
-    assert parts.selectExpr("max(node_count + edge_count)").first()[0] <= 40
-    for document in gexf.whole_documents(parts).collect():
-        assert list(map(len, parse_gexf(document.gexf))) == [document.node_count, document.edge_count] == [200, 199]
+def test_small_and_huge_workflows_are_stored_alike_and_read_back_whole(spark, tmp_path):
+    tasks = spark.range(26_003).selectExpr("id AS task_id", "if(id < 3, 3, 26000) AS workflow_id", "'task' AS task_key")
+    states = tasks.selectExpr("task_id - 1 AS src", "task_id AS dst", "workflow_id", "'kept' AS state")
+    gexf.workflow_document_lines(tasks, states.where("dst NOT IN (0, 3)")).write.parquet(f"{tmp_path}/documents")
+    lines = spark.read.parquet(f"{tmp_path}/documents")
+    assert lines.selectExpr("max(length(line))").first()[0] < 200
+    for document in gexf.whole_documents(lines).collect():
+        size = [document.workflow_id, document.workflow_id - 1]
+        assert list(map(len, parse_gexf(document.gexf))) == [document.node_count, document.edge_count] == size
+    streamed = gexf.in_document_order(lines.where("workflow_id = 26000 AND variant = 'reduced'")).toArrow()
+    assert list(map(len, parse_gexf("\n".join(streamed["line"].to_pylist())))) == [26_000, 25_999]
 
 
 def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
     schema = "key int, value int"
-    table, expected = versioned.KeyedTable(spark, str(tmp_path), schema, ["key"]), {}
+    table, expected = versioned.KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=1), {}
     for step in range(6):
         written, cleared = step % 4, (step + 2) % 4
         table.upsert(frame(spark, [(written, step)] * 2, schema), clear=frame(spark, [(cleared,)], "key int"))
@@ -90,6 +131,25 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path, m
     assert (len(table.versions.live()), len(table.versions.obsolete())) == (3, 4)
 
 
+def test_a_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    def buckets(rows) -> set[Path]:
+        return {Path(file).parent for file in rows.inputFiles()}
+
+    monkeypatch.setattr(versioned, "MAX_PATCHES", 1)
+    schema, key = "key bigint, value int", frame(spark, [(0,)], "key int")
+    versioned.KeyedTable(spark, str(tmp_path), schema, ["key"], 64).replace_all(frame(spark, [(0, 0), (1, 0)], schema))
+    table = versioned.KeyedTable(spark, str(tmp_path), schema, ["key"])
+    others = buckets(table.read()) - buckets(table.read(key))
+    for value in (1, 2):
+        table.upsert(frame(spark, [(0, value)], schema))
+    assert len(others) == len(buckets(table.read(key))) == 1 and others < buckets(table.read())
+    assert_same_rows(table.read(key), [(0, 2)])
+    for _ in range(2):
+        table.upsert(frame(spark, [], schema), clear=frame(spark, [(0,)], "key bigint"))
+    assert buckets(table.read()) == others
+    assert_same_rows(table.read(), [(1, 0)])
+
+
 def test_a_scope_frees_only_its_own_intermediate_tables(spark):
     outside = scratch.save(spark.range(3))
     with scratch.scratch_scope(spark):
