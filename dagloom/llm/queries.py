@@ -33,9 +33,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the output."""
     template, formatted = ChatTemplate(), F.col("formatted")
-    read_back = F.struct(
-        template.parse(formatted).alias("turns"), text_under_loss(formatted, F.col("loss_spans"), template).alias("loss")
-    )
+    loss = text_under_loss(formatted, F.col("loss_spans"), template)
+    read_back = F.struct(template.parse(formatted).alias("turns"), loss.alias("loss"))
     chats = format_conversations(turns, template).select("conv_id", "formatted", once(read_back).alias("read"))
     transcript = F.transform("read.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return chats.select(
@@ -57,8 +56,8 @@ def token_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as binary records, and report the place, size and checksum of each from the files."""
-    folder = output_dir or fresh_folder(spark, "token-records")
-    write_records(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, END_ID)
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or fresh_folder(spark, "token-records")
+    write_records(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, END_ID)
     return read_records(spark, folder).select(
         "doc_id",
         "start",
@@ -77,9 +76,9 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is kept, with its base counts and its probability of being good."""
-    return judge_quality(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    verdicts = judge_quality(read_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

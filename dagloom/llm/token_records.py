@@ -145,7 +145,7 @@ def _counted_across_shards(entries: DataFrame) -> DataFrame:
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     totals = entries.groupBy("shard").agg(F.expr("count(1) AS records"), F.expr("sum(n_tokens) AS tokens"))
     # One row per task.
-    before = totals.select("shard", *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals.columns[1:]))
+    before = totals.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("records", "tokens")})
     return entries.join(F.broadcast(before), "shard").selectExpr(
         "doc_id", "record + records AS record", "start + tokens AS start", "n_tokens", "file", "offset", "n_bytes"
     )

@@ -63,7 +63,7 @@ def test_hostile_turns_survive(spark, template):
     def hostile(length: int) -> str:
         return "".join(chance.choices(fragments, k=chance.randrange(length)))
 
-    rows = [(id_, turn, chance.choice(["assistant", hostile(5)]), hostile(14)) for id_ in range(400) for turn in range(4)]
+    rows = [(*divmod(number, 4), chance.choice(["assistant", hostile(5)]), hostile(14)) for number in range(1_600)]
     chats, formatted = format_conversations(docs_frame(spark, rows, TURNS), template), F.col("formatted")
     loss = text_under_loss(formatted, F.col("loss_spans"), template)
     expected = [(id_, turns, trained(turns)) for id_, turns in conversations(rows).items()]

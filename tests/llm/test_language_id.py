@@ -40,7 +40,8 @@ def test_prototypes_and_scores_follow_the_definition(spark):
 
     asked, nearest = profile("über große"), prototypes.vectors[1]
     cosine = asked @ nearest / np.linalg.norm(asked) / np.linalg.norm(nearest)
-    assert identify_language(docs_frame(spark, [(1, "über große")]), prototypes).first() == (1, "bb", pytest.approx(cosine))
+    predicted = identify_language(docs_frame(spark, [(1, "über große")]), prototypes)
+    assert predicted.first() == (1, "bb", pytest.approx(cosine))
 
 
 def test_odd_rows_ties_and_empty_tables(spark):

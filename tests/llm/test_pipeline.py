@@ -34,7 +34,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     for (name, _), texts in zip(corpus_pipeline.STAGES, kept):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{name}"), documents(texts))
     ids = {id_: library_ids(BYTE_TOKENIZER, text) for id_, text in clean.items()}
-    expected = [(id_, len(ids[id_]), ids[id_], hashlib.sha256(text.encode()).hexdigest()) for id_, text in clean.items()]
+    expected = [(id_, len(ids[id_]), ids[id_], hashlib.sha256(clean[id_].encode()).hexdigest()) for id_ in clean]
     assert_same_rows(encoded, expected)
 
 
