@@ -10,6 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,20 +25,21 @@ _MODULES = (workspace, schedules, incremental, exports, links, scripts, lineage,
 _OPTION_TYPES = {"str": str, "int": int}
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The functions of ``(spark, data_dir, ...)`` that can be run, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if "data_dir" in inspect.signature(function).parameters
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
-    command, save_as, show = commands()[options.pop("command")], options.pop("save_as"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one command of the ``modules``, and show or save its result."""
+    options = vars(_parser(modules).parse_args(arguments))
+    command, save_as, show = commands(modules)[options.pop("command")], options.pop("save_as"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("dagloom").setLevel(logging.INFO)
     spark = build_session()
@@ -52,10 +54,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(show, truncate=80)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("dagloom", description="Table lineage and workflow dependency analytics.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("dagloom", description="Runs one query or job over a folder of tables.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
