@@ -28,6 +28,25 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def repeat_while(
+    start: Column, is_going: Callable[[Column], Column], step: Callable[[Column], Column], at_most: Column
+) -> Column:
+    """Apply ``step`` to ``start`` while the result ``is_going``, which it must not be after ``at_most`` steps.
+
+    A fold cannot stop early, and copies its state at every turn. Turns therefore come in runs of doubling
+    length, and a finished state skips a whole run at once.
+    """
+
+    def turn(state: Column, _: Column) -> Column:
+        return F.when(is_going(state), step(state)).otherwise(state)
+
+    def run(state: Column, power: Column) -> Column:
+        turns = F.array_repeat(F.lit(0), F.call_function("shiftleft", F.lit(1), power))
+        return F.when(is_going(state), F.aggregate(turns, state, turn)).otherwise(state)
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(at_most + 1).cast("int")), start, run)
+
+
 def first_by_name(entries: Column) -> Column:
     """Keep the first struct of each ``name``, in order."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dagloom.functions import patterns
-from dagloom.functions.arrays import let, with_lookup
+from dagloom.functions.arrays import let, repeat_while, with_lookup
 
 # Cuts a value into placeholders and the literal text between them, dropping nothing.
 _PIECE = r"\{[^}]*\}?|[^{]+"
@@ -135,15 +135,15 @@ def _reachable(assigned: Column, wanted: Column, declared_names: Column) -> Colu
         return F.struct(found.alias("found"), sought.alias("sought"))
 
     def collect(find: Callable[[Column], Column]) -> Column:
-        def descend(state: Column, _: Column) -> Column:
+        def descend(state: Column) -> Column:
             def onwards(fresh: Column) -> Column:
                 mentioned = F.flatten(F.transform(fresh, lambda position: placeholders(assigned[position]["value"])))
                 return search(F.concat(state["found"], fresh), F.array_except(mentioned, declared_names))
 
-            fresh = F.array_except(F.array_remove(F.transform(state["sought"], find), -1), state["found"])
-            return F.when(F.size(state["sought"]) > 0, let(fresh, onwards)).otherwise(state)
+            return let(F.array_except(F.array_remove(F.transform(state["sought"], find), -1), state["found"]), onwards)
 
-        found = F.aggregate(assigned, search(F.array().cast("array<int>"), wanted), descend)["found"]
+        start = search(F.array().cast("array<int>"), wanted)
+        found = repeat_while(start, lambda state: F.size(state["sought"]) > 0, descend, F.size(assigned))["found"]
         return F.transform(F.sort_array(found), lambda position: unquoted(assigned[position]))
 
     return with_lookup(assigned["name"], collect)
@@ -170,26 +170,31 @@ def _complete(templates: Column) -> Column:
     """The outcome of each template; its text stays null while any piece's text is null."""
 
     def fill(template: Column, outcomes: Column) -> Column:
-        def append(so_far: Column, piece: Column) -> Column:
-            part = F.coalesce(F.get(outcomes, piece["slot"]), _outcome(piece["text"], is_placeholder(piece["text"])))
-            return _outcome(F.concat(so_far["text"], part["text"]), so_far["unknown"] | part["unknown"])
+        def outcome_of(piece: Column) -> Column:
+            return F.coalesce(F.get(outcomes, piece["slot"]), _outcome(piece["text"], is_placeholder(piece["text"])))
 
-        return F.aggregate(template, _outcome(F.lit(""), F.lit(False)), append)
+        def joined(parts: Column) -> Column:
+            text = F.when(F.forall(parts["text"], F.isnotnull), F.array_join(parts["text"], ""))
+            return _outcome(text, F.array_contains(parts["unknown"], True))
+
+        return let(F.transform(template, outcome_of), joined)
 
     def progress(outcomes: Column, before: Column) -> Column:
         waiting = F.size(F.filter(outcomes["text"], F.isnull))
         return F.struct(outcomes.alias("outcomes"), waiting.alias("waiting"), before.alias("waiting_before"))
 
-    def sweep(state: Column, _: Column) -> Column:
+    def is_moving(state: Column) -> Column:
+        return (state["waiting"] > 0) & (state["waiting"] < state["waiting_before"])
+
+    def sweep(state: Column) -> Column:
         outcomes, waiting = state["outcomes"], state["waiting"]
         swept = F.zip_with(
             templates,
             outcomes,
             lambda template, known: F.when(known["text"].isNull(), fill(template, outcomes)).otherwise(known),
         )
-        moving = (waiting > 0) & (waiting < state["waiting_before"])
-        return F.when(moving, let(swept, lambda latest: progress(latest, waiting))).otherwise(state)
+        return let(swept, lambda latest: progress(latest, waiting))
 
     count = F.size(templates)
     pending = F.array_repeat(_outcome(F.lit(None).cast("string"), F.lit(False)), count)
-    return F.aggregate(templates, progress(pending, count + 1), sweep)["outcomes"]
+    return repeat_while(progress(pending, count + 1), is_moving, sweep, count)["outcomes"]
