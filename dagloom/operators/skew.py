@@ -13,7 +13,7 @@ from dagloom.scratch import materialize, row_count, save
 # Rows of a few numbers and short names; this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 # A key that gives no more rows than this is not worth splitting.
-MIN_CELL_ROWS = 50_000
+MIN_CELL_ROWS = 10_000
 _CELLS_PER_PARTITION = 8
 
 
