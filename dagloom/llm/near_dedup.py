@@ -5,8 +5,10 @@ of any size, so its pairs are never listed. Texts are verified inside *tiles* of
 
 1. Every node is sent to its *anchor*, the most central node of its buckets. That settles nearly all
    buckets, and joins a large group of near copies in linear time.
-2. Where a bucket still holds several classes that no tile saw together, every block of nodes outside its
-   largest class meets every other block of the bucket. This is the exact rest: no candidate is passed over.
+2. A bucket may still hold several classes that no tile saw together, mostly texts with one passage in
+   common. A node leaves it if so many of its shingles occur in no other class that no link is possible.
+   Of the rest, every block of nodes outside the largest class meets every other block of the bucket, so
+   that no candidate is passed over.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dagloom.llm.documents import boxed, digest, texts_of
-from dagloom.llm.in_task.arrays import bounds_of, distinct, lists_of
+from dagloom.llm.in_task.arrays import bounds_of, distinct, lists_of, rows_of
 from dagloom.llm.in_task.shingles import Shingles, band_keys
 from dagloom.llm.tasks import map_slices
 from dagloom.operators.graph.components import component_leaders
@@ -29,8 +31,12 @@ from dagloom.scratch import materialize, row_count, save
 
 BLOCK_BYTES = 4 << 20
 BLOCK_TEXTS = 256
+SHARD_TEXT_BYTES = 1 << 20
 # Small slices keep the registers that are being filled within the processor's cache.
 _SIGNED_BYTES = 512 << 10
+# Stands for the class of a shingle that several texts have.
+_SHARED = -1
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -127,7 +133,10 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     merges = _merges(seats, fetched, similarity)
 
     placed = blocks.join(merges.toDF("node", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
-    unsettled = materialize(_unsettled(members, placed))
+    unsettled = _unsettled(members.join(placed, "node"))
+    if row_count(unsettled):
+        hopeless = _hopeless(unsettled, fetched, similarity)
+        unsettled = _unsettled(unsettled.join(hopeless, "node", "left_anti"))
     if row_count(unsettled):
         merges = merges.union(_merges(_remaining_seats(unsettled), fetched, similarity)).distinct()
     return merges.withColumn("home", F.col("dst"))
@@ -149,27 +158,68 @@ def _with_blocks(nodes: DataFrame, *group: str) -> DataFrame:
     return split_join(nodes, parts, group).select(*nodes.columns, block.alias("block"))
 
 
-def _unsettled(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """The members of buckets with several classes in several blocks. A ``stray`` is outside the largest class."""
-    members = members.join(placed.select("node", "n_bytes", "anchor", "block", "class"), "node")
-    members = materialize(members.drop("size"))
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes in several blocks.
+
+    ``crowd`` is the size of the bucket and its largest class, and a ``stray`` is a member outside that class.
+    """
+    members = materialize(members.select("bucket", "node", "n_bytes", "block", "class"))
     classes = members.groupBy("bucket", "class").agg(
         F.expr("count(1) AS size"), F.expr("min(block) AS low"), F.expr("max(block) AS high")
     )
     buckets = classes.groupBy("bucket").agg(
-        F.expr("max(struct(size, class)).class AS largest"), F.expr("count(1) > 1 AND min(low) < max(high) AS is_open")
-    )
-    return split_join(members, buckets.where("is_open"), "bucket").selectExpr(
-        "bucket", "node", "n_bytes", "anchor", "class", "class <> largest AS stray"
+        F.expr("struct(sum(size) AS size, max(struct(size, class)).class AS class) AS crowd"),
+        F.expr("count(1) > 1 AND min(low) < max(high) AS is_open"),
     )
+    in_open_buckets = split_join(members, buckets.where("is_open"), "bucket")
+    return materialize(in_open_buckets.selectExpr(*members.columns, "crowd", "class <> crowd.class AS stray"))
+
+
+def _hopeless(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that can link to no other class: a similarity is at most the share of a text that both have.
+
+    A slice reports each of its shingles once, so that not even the most common one swamps its shard.
+    """
+    nodes = save(unsettled.select("node", "class", "n_bytes").distinct(), n_bytes="sum(n_bytes)")
+    n_shards = 1 + nodes.totals["n_bytes"] // SHARD_TEXT_BYTES
+
+    def report(rows: pa.RecordBatch) -> dict:
+        shingles = Shingles.of(rows["text"], similarity.shingle_words)
+        hashes, firsts, holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
+        owners = rows_of(shingles.bounds)[firsts]
+        shards, sizes = np.unique((hashes >> np.uint64(33)).astype(np.int64) * n_shards >> 31, return_counts=True)
+        entries = {
+            "hashes": hashes.view(np.int64),
+            "nodes": rows["node"].to_numpy()[owners],
+            "classes": np.where(holders > 1, _SHARED, rows["class"].to_numpy()[owners]),
+            "shares": shingles.shares[firsts],
+        }
+        return {"shard": shards, **{name: lists_of(values, bounds_of(sizes)) for name, values in entries.items()}}
+
+    def add_up(reports: pa.Table) -> pa.Table:
+        hashes, owners, classes, shares = (pc.list_flatten(column).to_numpy() for column in reports.columns[1:])
+        _, firsts, which = np.unique(hashes, return_index=True, return_inverse=True)
+        is_shared = np.bincount(which, (classes != classes[firsts][which]) | (classes == _SHARED)) > 0
+        named, owner = distinct(owners)
+        return pa.table({"node": named, "private": np.bincount(owner, shares * ~is_shared[which])})
+
+    schema = "shard long, hashes array<long>, nodes array<long>, classes array<long>, shares array<double>"
+    reports = map_slices(texts.join(lookup_side(nodes.rows), "node"), report, schema)
+    parts = reports.groupBy("shard").applyInArrow(add_up, "node long, private double")
+    private = parts.groupBy("node").agg(F.expr("sum(private) AS private"))
+    return private.where(F.col("private") > 1 - similarity.threshold + _ROUNDING).select("node")
 
 
 def _remaining_seats(unsettled: DataFrame) -> DataFrame:
-    """A tile for every two blocks that share a bucket in which one of them has a stray."""
-    nodes = unsettled.groupBy("node", "n_bytes", "anchor", "class").agg(F.expr("any(stray) AS ever_stray"))
-    nodes = materialize(_with_blocks(materialize(nodes), "anchor", "ever_stray").select("node", "class", "block"))
-    present = unsettled.drop("class").join(nodes, "node").groupBy("bucket", "block").agg(F.expr("any(stray) AS stray"))
-    present = materialize(present)
+    """A tile for every two blocks that share a bucket in which one of them has a stray.
+
+    Nodes are blocked with the crowd of their largest bucket, so that the strays around it fill few blocks.
+    """
+    nodes = unsettled.groupBy("node", "n_bytes", "class")
+    nodes = materialize(nodes.agg(F.expr("max(crowd).class AS near"), F.expr("any(stray) AS ever_stray")))
+    nodes = materialize(_with_blocks(nodes, "near", "ever_stray").select("node", "class", "block"))
+    present = unsettled.select("bucket", "node", "stray").join(nodes, "node").groupBy("bucket", "block")
+    present = materialize(present.agg(F.expr("any(stray) AS stray")))
     meetings = split_join(present, present.where("stray").selectExpr("bucket", "block AS other"), "bucket")
     tiles = meetings.selectExpr("sort_array(array_distinct(array(block, other))) AS blocks").distinct()
     seats = split_join(tiles.selectExpr("xxhash64(blocks) AS tile", "explode(blocks) AS block"), nodes, "block")

@@ -36,7 +36,7 @@ def probability_jaccard(a: Counter, b: Counter) -> float:
 
 
 def brute_force(rows) -> list[tuple]:
-    """Compare every two documents that share a shingle."""
+    """Compare every two documents that have half of one's shingles in common."""
     sets, holders = {id_: shingles(text) for id_, text in rows}, defaultdict(list)
     for id_, own in sets.items():
         for shingle in own:
@@ -44,7 +44,8 @@ def brute_force(rows) -> list[tuple]:
     classes = {id_: id_ for id_ in sets}
     for a, b in {pair for group in set(map(tuple, holders.values())) for pair in itertools.combinations(group, 2)}:
         low, high = sorted((classes[a], classes[b]))
-        if low != high and probability_jaccard(sets[a], sets[b]) >= 0.8 - 1e-12:
+        common = sum(sets[a][shingle] for shingle in sets[a].keys() & sets[b].keys())
+        if low != high and 2 * common > sets[a].total() and probability_jaccard(sets[a], sets[b]) >= 0.8 - 1e-12:
             classes = {id_: low if name == high else name for id_, name in classes.items()}
     sizes = Counter(classes.values())
     return [(id_, name, sizes[name], id_ == name) for id_, name in classes.items()]
@@ -86,6 +87,7 @@ def test_stopping_early_changes_no_signature():
 @pytest.mark.parametrize("block_texts, broadcast_rows", [(256, 200_000), (4, 1)], ids=["default", "tiny blocks"])
 def test_no_link_is_lost_in_large_groups_or_chains(spark, monkeypatch, block_texts, broadcast_rows):
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block_texts)
+    monkeypatch.setattr(near_dedup, "SHARD_TEXT_BYTES", 4_000 * block_texts)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance, chain = random.Random(0), [words(1, 150)]
     for _ in range(40):
