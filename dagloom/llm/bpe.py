@@ -8,6 +8,7 @@ it agrees with both sides. The result is exactly what the tokenizer gives for th
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.llm.documents import digest, texts_of
-from dagloom.llm.in_task.arrays import bounds_of, column_of, lists_of, values_of
+from dagloom.llm.in_task.arrays import as_uint32_bytes, bounds_of, column_of, lists_of, values_of
 from dagloom.llm.in_task.joining import ByteVocabulary
 from dagloom.llm.in_task.pretokens import CachingEncoder, is_byte_level
 from dagloom.llm.tasks import PerWorker, map_slices
 
 LEAF_CHARS = 16_384
+_LEAF_KEY = "doc_id long, digest binary, leaf int"
 
 
 def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -33,42 +35,21 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -
     A null text counts as empty and has no ids. Null and repeated ids are passed on, repeated rows are
     each returned, other columns are ignored, and an empty table gives an empty result.
     """
-    if leaf_chars < 1:
-        raise ValueError("leaf_chars must be positive")
     spec = _byte_level_spec(tokenizer_file)
-    encoder = PerWorker(docs.sparkSession, CachingEncoder, spec)
-    vocabulary = PerWorker(docs.sparkSession, ByteVocabulary, spec)
+    return _encoded(docs, spec, leaf_chars, lambda ids, _: {"ids": ids}, "ids array<int>")
 
-    def encode_leaves(leaves: DataFrame) -> DataFrame:
-        def run(rows: pa.RecordBatch) -> dict:
-            return dict(zip(rows.column_names, rows.columns), ids=encoder.get().encode(rows["text"]))
 
-        return map_slices(leaves, run, leaves.drop("text").schema.toNullable().toDDL() + ", ids array<int>")
+def round_trip(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS, packed: bool = False) -> DataFrame:
+    """``(doc_id, ids, text)``: ``encode`` and then ``decode``, without the ids leaving the task's Python worker.
 
-    def halve(rows: pa.RecordBatch) -> dict:
-        trees = [_halves(text, leaf_chars) for text in rows["text"].to_pylist()]
-        owners = np.repeat(np.arange(len(trees)), list(map(len, trees)))
-        return {
-            "doc_id": rows["doc_id"].take(owners),
-            "digest": rows["digest"].take(owners),
-            "leaf": [number for leaves in trees for number in range(len(leaves))],
-            "text": [leaf for leaves in trees for leaf in leaves],
-        }
+    ``packed`` gives the ids as one binary value of little-endian unsigned 32-bit integers.
+    """
 
-    def concatenate(tree: pa.Table) -> pa.Table:
-        ids, bounds = values_of(tree.sort_by("leaf")["ids"].combine_chunks())
-        joined = vocabulary.get().concatenate(np.split(ids, bounds[1:-1]), encoder.get().encode_text)
-        return tree.select(["doc_id", "copies"])[:1].append_column("ids", lists_of(joined, bounds_of([len(joined)])))
+    def decoded(ids: pa.Array, vocabulary: PerWorker) -> dict:
+        return {"ids": as_uint32_bytes(ids) if packed else ids, "text": vocabulary.get().decode(ids)}
 
-    texts, is_long = texts_of(docs), F.length("text") > leaf_chars
-    long_texts = texts.where(is_long).select("*", digest())
-    leaves = map_slices(long_texts, halve, "doc_id long, digest binary, leaf int, text string")
-    # This shuffle deals the leaves of one text out to many tasks, and lets repeated rows share a tree.
-    leaves = leaves.groupBy(leaves.columns).agg(F.expr("int(count(1)) AS copies"))
-    trees = encode_leaves(leaves).groupBy("doc_id", "digest")
-    joined = trees.applyInArrow(concatenate, "doc_id long, copies int, ids array<int>")
-    repeated = joined.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id"), "ids")
-    return encode_leaves(texts.where(~is_long)).union(repeated)
+    columns = f"ids {'binary' if packed else 'array<int>'}, text string"
+    return _encoded(docs, _byte_level_spec(tokenizer_file), leaf_chars, decoded, columns)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -92,6 +73,52 @@ def ids_as_bytes(ids: Column | str) -> Column:
     return F.arrow_udf(pack, "binary")(ids)
 
 
+def _encoded(
+    docs: DataFrame, spec: str, leaf_chars: int, finish: Callable[[pa.Array, PerWorker], dict], columns: str
+) -> DataFrame:
+    """``doc_id`` and the ``columns`` that ``finish`` makes of the ids of whole texts and the vocabulary."""
+    if leaf_chars < 1:
+        raise ValueError("leaf_chars must be positive")
+    encoder = PerWorker(docs.sparkSession, CachingEncoder, spec)
+    vocabulary = PerWorker(docs.sparkSession, ByteVocabulary, spec)
+
+    def encode_short(rows: pa.RecordBatch) -> dict:
+        return {"doc_id": rows["doc_id"], **finish(encoder.get().encode(rows["text"]), vocabulary)}
+
+    def encode_leaves(rows: pa.RecordBatch) -> dict:
+        return dict(zip(rows.column_names, rows.columns), ids=encoder.get().encode(rows["text"]))
+
+    def concatenate(tree: pa.Table) -> pa.Table:
+        ids, bounds = values_of(tree.sort_by("leaf")["ids"].combine_chunks())
+        joined = vocabulary.get().concatenate(np.split(ids, bounds[1:-1]), encoder.get().encode_text)
+        result = finish(lists_of(joined, bounds_of([len(joined)])), vocabulary)
+        return pa.table({"copies": tree["copies"][:1], "doc_id": tree["doc_id"][:1], **result})
+
+    texts, is_long = texts_of(docs), F.length("text") > leaf_chars
+    leaves = _leaves(texts.where(is_long), leaf_chars)
+    trees = map_slices(leaves, encode_leaves, f"{_LEAF_KEY}, copies int, ids array<int>").groupBy("doc_id", "digest")
+    joined = trees.applyInArrow(concatenate, f"copies int, doc_id long, {columns}")
+    repeated = joined.withColumn("doc_id", F.explode(F.array_repeat("doc_id", "copies"))).drop("copies")
+    return map_slices(texts.where(~is_long), encode_short, f"doc_id long, {columns}").union(repeated)
+
+
+def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
+    """The shuffle here deals the leaves of one text out to many tasks, and lets repeated rows share a tree."""
+
+    def halve(rows: pa.RecordBatch) -> dict:
+        trees = [_halves(text, leaf_chars) for text in rows["text"].to_pylist()]
+        owners = np.repeat(np.arange(len(trees)), list(map(len, trees)))
+        return {
+            "doc_id": rows["doc_id"].take(owners),
+            "digest": rows["digest"].take(owners),
+            "leaf": [number for leaves in trees for number in range(len(leaves))],
+            "text": [leaf for leaves in trees for leaf in leaves],
+        }
+
+    leaves = map_slices(texts.select("*", digest()), halve, f"{_LEAF_KEY}, text string")
+    return leaves.groupBy(leaves.columns).agg(F.expr("int(count(1)) AS copies"))
+
+
 def _halves(text: str, leaf_chars: int) -> list[str]:
     if len(text) <= leaf_chars:
         return [text]

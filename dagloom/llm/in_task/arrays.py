@@ -37,6 +37,12 @@ def lists_of(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def as_uint32_bytes(lists: pa.Array) -> pa.Array:
+    """A binary column with the numbers of each list as little-endian unsigned 32-bit integers."""
+    values, bounds = values_of(lists)
+    return column_of(values.astype("<u4").view(np.uint8), 4 * bounds, pa.binary())
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of rows with these ``sizes``."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

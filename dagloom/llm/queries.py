@@ -107,10 +107,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest both its ids and the text that they give back."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), packed=True).selectExpr(
+        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
