@@ -53,8 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The digest is of the text that the ids decode to, so that a consumer can check them against its source.
     """
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
     )
 
