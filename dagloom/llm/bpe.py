@@ -13,11 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.llm.documents import digest, texts_of
-from dagloom.llm.in_task.arrays import as_uint32_bytes, bounds_of, column_of, lists_of, values_of
+from dagloom.llm.in_task.arrays import as_uint32_bytes, bounds_of, lists_of, values_of
 from dagloom.llm.in_task.joining import ByteVocabulary
 from dagloom.llm.in_task.pretokens import CachingEncoder, is_byte_level
 from dagloom.llm.tasks import PerWorker, map_slices
@@ -63,16 +63,6 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("text", spell("ids"))
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, for checksums and digests."""
-
-    def pack(id_lists):
-        values, bounds = values_of(id_lists)
-        return column_of(values.astype("<u4").view(np.uint8), 4 * bounds, pa.binary())
-
-    return F.arrow_udf(pack, "binary")(ids)
-
-
 def _encoded(
     docs: DataFrame, spec: str, leaf_chars: int, finish: Callable[[pa.Array, PerWorker], dict], columns: str
 ) -> DataFrame:

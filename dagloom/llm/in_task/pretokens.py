@@ -10,17 +10,18 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from dagloom.llm.in_task.arrays import bytes_of, column_of, lists_of
+from dagloom.llm.in_task.arrays import bounds_of, bytes_of, column_of, lists_of
+from dagloom.llm.in_task.slots import SlotTable
 
-# A full cache takes about 60 MB.
-CACHED_PRETOKENS = 400_000
-LONGEST_CACHED_PRETOKEN = 64
+# With ids of two bytes, the cache takes 84 MB.
+CACHE_SLOTS = 1 << 21
+_CACHED_IDS = 8
+_ENCODED_AT_ONCE = 256
 
 # The first bytes of all white space outside ASCII, in UTF-8.
 _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
@@ -36,14 +37,16 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 class CachingEncoder:
     """The tokenizer that the JSON text ``spec`` describes, with a bounded cache of the ids of pre-tokens."""
 
-    def __init__(self, spec: str) -> None:
+    def __init__(self, spec: str, cache_slots: int = CACHE_SLOTS) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._cut_between, self._cut_before = _cut_tables(json.loads(spec))
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
+        # A row is the number of ids, and then the ids.
+        largest_id = max(self._tokenizer.get_vocab().values())
+        self._cache = SlotTable.empty(cache_slots, 1 + _CACHED_IDS, np.min_scalar_type(largest_id))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them stands at each place, and each text's bounds among the places."""
@@ -59,16 +62,13 @@ class CachingEncoder:
 
     def packed_ids(self, pretokens: pa.Array) -> pa.Array:
         """The ids of each pre-token as 32-bit integers in a binary value."""
-        texts = pretokens.to_numpy(zero_copy_only=False)
-        packed = list(map(self._cache.get, texts))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        if len(self._cache) + len(missing) > CACHED_PRETOKENS:
-            self._cache = {text: ids for text, ids in zip(texts, packed) if ids is not None}
-        for at, text in zip(missing, texts[missing]):
-            packed[at] = array("i", self.encode_text(text)).tobytes()
-            if len(text) <= LONGEST_CACHED_PRETOKEN:
-                self._cache[text] = packed[at]
-        return pa.array(packed, pa.large_binary())
+        is_cached, rows = self._cache.lookup(pretokens)
+        sizes = rows[:, 0] * is_cached
+        cached = _packed(rows[:, 1:][np.arange(_CACHED_IDS) < sizes[:, None]], sizes)
+        missed = np.flatnonzero(~is_cached)
+        places = np.arange(len(pretokens))
+        places[missed] = len(pretokens) + np.arange(len(missed))
+        return pa.concat_arrays([cached, self._encode_and_cache(pretokens.take(missed))]).take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -80,6 +80,23 @@ class CachingEncoder:
         """The ids of one text, straight from the tokenizer."""
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_and_cache(self, pretokens: pa.Array) -> pa.Array:
+        texts, ids, sizes = pretokens.to_numpy(zero_copy_only=False), [], np.zeros(len(pretokens), np.int64)
+        for first in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = texts[first : first + _ENCODED_AT_ONCE].tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            sizes[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        ids, fits = np.array(ids, np.int32), sizes <= _CACHED_IDS
+        rows = np.zeros((fits.sum(), _CACHED_IDS), np.int32)
+        rows[np.arange(_CACHED_IDS) < sizes[fits, None]] = ids[np.repeat(fits, sizes)]
+        self._cache.store(pretokens.filter(fits), np.column_stack([sizes[fits], rows]))
+        return _packed(ids, sizes)
+
+
+def _packed(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return column_of(ids.astype(np.int32).view(np.uint8), 4 * bounds_of(sizes), pa.binary())
+
 
 def _cut_tables(config: dict) -> tuple[np.ndarray, np.ndarray]:
     """For every pair of bytes: whether a pre-token must begin between the two, and whether one must before them."""
@@ -114,8 +131,8 @@ def _splits_at_words(config: dict) -> bool:
         return config["pre_tokenizer"]["use_regex"]
     split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    normalizers = (config["normalizer"] or {}).get("normalizers")
-    return normalizers == _WORD_NORMALIZERS and (config["pre_tokenizer"] or {}).get("pretokenizers") == [split, to_bytes]
+    normalizer, splitter = config["normalizer"] or {}, config["pre_tokenizer"] or {}
+    return normalizer.get("normalizers") == _WORD_NORMALIZERS and splitter.get("pretokenizers") == [split, to_bytes]
 
 
 def is_byte_level(config: dict) -> bool:

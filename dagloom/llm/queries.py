@@ -63,12 +63,8 @@ def token_records(
     """Write all documents as binary records, and report the place, size and checksum of each from the files."""
     docs, folder = read_table(spark, data_dir, "documents"), output_dir or fresh_folder(spark, "token-records")
     write_records(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, END_ID)
-    return read_records(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(bpe.ids_as_bytes("ids")).alias("ids_crc32"),
-    )
+    records = read_records(spark, folder, packed=True)
+    return records.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ second is each worker's cache in front of the tokenizer. What the tiers hold dec
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -16,54 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from dagloom.llm.documents import texts_of
-from dagloom.llm.in_task.arrays import bounds_of, bytes_of, mixed
+from dagloom.llm.in_task.arrays import bounds_of
 from dagloom.llm.in_task.pretokens import CachingEncoder
+from dagloom.llm.in_task.slots import KEY_BYTES, SlotTable
 from dagloom.llm.tasks import PerWorker, map_slices, slices
 
-# A slot takes 17 bytes, so the table takes 9 MB.
+# A slot takes 25 bytes, so the table takes 13 MB.
 TABLE_SLOTS = 1 << 19
 SAMPLED_DOCUMENTS = 10_000
-_KEY_BYTES = 16
 _SAMPLE_TASKS = 8
 
 
-@dataclass(frozen=True)
-class LengthTable:
-    """Token counts of short pre-tokens, each in the one slot that its hash names.
-
-    A slot holds the pre-token's own bytes, so a hash collision is a miss and never a wrong count.
-    """
-
-    keys: np.ndarray
-    lengths: np.ndarray
-
-    @staticmethod
-    def of(pretokens: pa.Array, lengths: np.ndarray, size: int) -> LengthTable:
-        """A table of ``size`` slots. Of the pre-tokens that want the same slot, the first gets it."""
-        table = LengthTable(np.zeros((size, 2), np.uint64), np.zeros(size, np.uint8))
-        keys, slots = table._locate(pretokens)
-        fitting = np.flatnonzero((pc.binary_length(pretokens).to_numpy() < _KEY_BYTES) & (lengths < 256))
-        taken, first = np.unique(slots[fitting], return_index=True)
-        table.keys[taken], table.lengths[taken] = keys[fitting[first]], lengths[fitting[first]]
-        return table
-
-    def lookup(self, pretokens: pa.Array) -> np.ndarray:
-        """The number of tokens of each pre-token, or -1."""
-        keys, slots = self._locate(pretokens)
-        return np.where((self.keys[slots] == keys).all(axis=1), self.lengths[slots].astype(np.int64), -1)
-
-    def _locate(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A key is the first 15 bytes and the size. Longer pre-tokens get a size that no stored key has."""
-        data, bounds = bytes_of(pretokens)
-        sizes = np.minimum(np.diff(bounds), _KEY_BYTES)
-        windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)
-        padded = windows[bounds[:-1]] * (np.arange(_KEY_BYTES) < sizes[:, None])
-        padded[:, -1] = sizes
-        keys = np.ascontiguousarray(padded).view(np.uint64)
-        return keys, (mixed(keys[:, 0] + mixed(keys[:, 1])) % np.uint64(len(self.lengths))).astype(np.int64)
-
-
-def count_tokens(docs: DataFrame, tokenizer_file: str, table: LengthTable | None = None) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, table: SlotTable | None = None) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row, as the ``tokenizers`` JSON file counts its whole text.
 
     No special token is added and nothing is truncated. A ``table`` from ``frequent_lengths`` can be
@@ -74,14 +37,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table: LengthTable | None
     """
     spark = docs.sparkSession
     table = table or frequent_lengths(docs, tokenizer_file)
-    frequent = PerWorker(spark, lambda arrays: LengthTable(*arrays), (table.keys, table.lengths))
+    frequent = PerWorker(spark, lambda arrays: SlotTable(*arrays), (table.keys, table.values))
     encoder = PerWorker(spark, CachingEncoder, Path(tokenizer_file).read_text("utf-8"))
 
     def count(rows: pa.RecordBatch) -> dict:
         pretokens, which, bounds = encoder.get().split(rows["text"])
-        lengths = frequent.get().lookup(pretokens)
-        missed = np.flatnonzero(lengths < 0)
-        lengths[missed] = _lengths(encoder.get(), pretokens.take(missed))
+        is_frequent, held = frequent.get().lookup(pretokens)
+        lengths = held[:, 0].astype(np.int64)
+        lengths[~is_frequent] = _lengths(encoder.get(), pretokens.filter(~is_frequent))
         return {
             "doc_id": rows["doc_id"],
             "n_bytes": pc.binary_length(rows["text"]),
@@ -93,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table: LengthTable | None
 
 def frequent_lengths(
     docs: DataFrame, tokenizer_file: str, sampled_documents: int = SAMPLED_DOCUMENTS, slots: int = TABLE_SLOTS
-) -> LengthTable:
+) -> SlotTable:
     """The first tier, filled with the pre-tokens that recur in a random sample of about ``sampled_documents``.
 
     A fixed number of tasks each report at most ``slots`` pre-tokens, whatever the size of the corpus.
@@ -103,7 +66,7 @@ def frequent_lengths(
     def tally(rows: pa.RecordBatch) -> pa.Table:
         pretokens, which, _ = encoder.get().split(rows["text"])
         seen = pa.table({"pretoken": pretokens, "uses": np.bincount(which)})
-        return seen.filter(pc.less(pc.binary_length(pretokens), _KEY_BYTES))
+        return seen.filter(pc.less(pc.binary_length(pretokens), KEY_BYTES))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tallies := [tally(rows) for rows in slices(batches)]:
@@ -114,11 +77,13 @@ def frequent_lengths(
     share = min(1.0, sampled_documents / max(docs.count(), 1))
     sample = texts_of(docs).select("text").sample(share, seed=0).repartition(_SAMPLE_TASKS)
     found = _by_uses(sample.mapInArrow(report, "pretoken string, uses long, length long").toArrow())
-    return LengthTable.of(found["pretoken"].combine_chunks(), found["length"].to_numpy(), slots)
+    found, table = found.filter(pc.field("length") < 256), SlotTable.empty(slots, 1, np.uint8)
+    table.store(found["pretoken"].combine_chunks(), found["length"].to_numpy()[:, None])
+    return table
 
 
 def _lengths(encoder: CachingEncoder, pretokens: pa.Array) -> np.ndarray:
-    return pc.binary_length(encoder.packed_ids(pretokens)).to_numpy() // 4
+    return pc.binary_length(encoder.packed_ids(pretokens)).to_numpy().astype(np.int64) // 4
 
 
 def _by_uses(tallies: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dagloom.llm.documents import texts_of
-from dagloom.llm.in_task.arrays import bounds_of, lists_of, values_of
+from dagloom.llm.in_task.arrays import as_uint32_bytes, bounds_of, lists_of, values_of
 from dagloom.llm.in_task.pretokens import CachingEncoder
 from dagloom.llm.tasks import PerWorker, map_slices, slices, use_small_batches
 from dagloom.scratch import materialize
@@ -105,12 +105,17 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, folder: str, index: DataFrame | None = None, shuffle_seed: int | None = None
+    spark: SparkSession,
+    folder: str,
+    index: DataFrame | None = None,
+    shuffle_seed: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """``(doc_id, record, start, ids)`` from the files, in written order or in the one that ``shuffle_seed`` picks.
 
     Only the index is sorted; each task then fetches its records by offset. Pass some rows of
-    ``read_index`` as ``index`` to read only those. A damaged record fails the read with ``CorruptRecordError``.
+    ``read_index`` as ``index`` to read only those. ``packed`` gives the ids as one binary value of
+    little-endian unsigned 32-bit integers. A damaged record fails the read with ``CorruptRecordError``.
     """
     index = read_index(spark, folder) if index is None else index
     uri = FileSystem(spark, folder).arrow_uri(f"{folder}/records")
@@ -130,14 +135,16 @@ def read_records(
                 records.append(_unframed(data[begin:end]))
         doc_ids, ids = zip(*records)
         id_lists = lists_of(np.concatenate(ids).astype(np.int32), bounds_of(list(map(len, ids))))
-        return {"doc_id": doc_ids, "record": rows["record"], "start": rows["start"], "ids": id_lists}
+        id_column = as_uint32_bytes(id_lists) if packed else id_lists
+        return {"doc_id": doc_ids, "record": rows["record"], "start": rows["start"], "ids": id_column}
 
     # The index is tiny beside the records, so their size must decide the number of tasks.
     total_bytes = index.agg(F.sum("n_bytes")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // READ_TASK_BYTES)
     order = F.col("record") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "record")
     ordered = index.repartitionByRange(tasks, order).sortWithinPartitions(order)
-    return map_slices(ordered, fetch, "doc_id long, record long, start long, ids array<int>", sized_by="n_bytes")
+    schema = f"doc_id long, record long, start long, ids {'binary' if packed else 'array<int>'}"
+    return map_slices(ordered, fetch, schema, sized_by="n_bytes")
 
 
 def _counted_across_shards(entries: DataFrame) -> DataFrame:

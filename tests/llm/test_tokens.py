@@ -18,11 +18,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from dagloom.llm import bpe, queries
-from dagloom.llm.in_task import pretokens
 from dagloom.llm.in_task.joining import ByteVocabulary
 from dagloom.llm.in_task.pretokens import CachingEncoder
+from dagloom.llm.in_task.slots import KEY_BYTES, SlotTable
 from dagloom.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from dagloom.llm.token_counts import LengthTable, count_tokens, frequent_lengths
+from dagloom.llm.token_counts import count_tokens, frequent_lengths
 from dagloom.llm.token_records import read_index, read_records, write_records
 from tests.llm.corpus import DOCS, ODD_ROWS, docs_frame, library_ids, prose, sample_rows, tokenizer
 from tests.support import assert_same_rows, frame, sample_tables
@@ -57,9 +57,8 @@ def test_a_tokenizer_of_another_kind_is_given_whole_texts():
     assert CachingEncoder(json.dumps(config)).split(pa.array(["one, two"]))[0].to_pylist() == ["one, two"]
 
 
-def test_a_full_cache_is_emptied_without_changing_the_ids(monkeypatch):
-    monkeypatch.setattr(pretokens, "CACHED_PRETOKENS", 50)
-    encoder = built(CachingEncoder, BYTE_TOKENIZER)
+def test_a_full_cache_does_not_change_the_ids():
+    encoder = CachingEncoder(tokenizer(BYTE_TOKENIZER).to_str(), cache_slots=50)
     for text in map(prose, range(5)):
         assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(BYTE_TOKENIZER, text)]
 
@@ -87,9 +86,10 @@ def test_a_join_in_prose_encodes_only_a_small_window():
 
 
 def test_a_slot_answers_only_for_its_own_pretoken():
-    long = "x" * 20
-    table = LengthTable.of(pa.array([long, "a", "b"]), np.array([9, 1, 2]), size=1)
-    assert table.lookup(pa.array(["a", "b", "a\x00", long, long[:15]])).tolist() == [1, -1, -1, -1, -1]
+    long, table = "x" * KEY_BYTES, SlotTable.empty(1, 1, np.uint8)
+    table.store(pa.array([long, "a", "b"]), np.array([[9], [1], [2]]))
+    is_held, rows = table.lookup(pa.array(["a", "b", "a\x00", long, long[:-1]]))
+    assert is_held.tolist() == [True, False, False, False, False] and rows[0] == [1]
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
@@ -103,7 +103,7 @@ def test_counts_do_not_depend_on_the_table(spark, rows):
 def test_counting_shuffles_nothing_and_finds_frequent_pretokens_in_the_table(spark):
     docs, file = frame(spark, enumerate(map(prose, range(20))), DOCS), tokenizer_file(BYTE_TOKENIZER)
     table = frequent_lengths(docs, file)
-    assert table.lookup(pa.array([" the", " unseen"])).tolist() == [1, -1]
+    assert table.lookup(pa.array([" the", " unseen"]))[0].tolist() == [True, False]
     assert "Exchange" not in count_tokens(docs, file, table)._jdf.queryExecution().executedPlan().toString()
 
 
@@ -112,6 +112,7 @@ def test_encoding_is_the_librarys_and_decodes_to_the_text(spark, rows, leaf_char
     file = tokenizer_file(BYTE_TOKENIZER)
     expected = [(id_, library_ids(BYTE_TOKENIZER, text), text or "") for id_, text in rows]
     assert_same_rows(bpe.decode(bpe.encode(docs_frame(spark, rows), file, leaf_chars), file), expected)
+    assert_same_rows(bpe.round_trip(docs_frame(spark, rows), file, leaf_chars), expected)
 
 
 def test_broken_ids_decode_as_in_the_library(spark):
