@@ -205,7 +205,10 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*(F.col(name).cast(fields[name].dataType) for name in self._key)), self._buckets())
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        """Gather each bucket, so that it takes few files. Stateful streams run without adaptive execution."""
+        rows = rows.withColumn(_BUCKET, self._bucket())
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", _BUCKET) if is_adaptive else rows.repartition(_BUCKET)
 
 
 def _is_patch(bucket_folder: str) -> bool:
