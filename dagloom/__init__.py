@@ -7,6 +7,7 @@ The most used operators are available from here. ``dagloom.operators`` has all o
 
 from dagloom.errors import CyclicGraphError, LineageError
 from dagloom.operators.exports import decode_exports
+from dagloom.operators.graph.cuts import break_cycles
 from dagloom.operators.graph.cycles import cycle_groups
 from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.graph.paths import reachability
@@ -25,6 +26,7 @@ __version__ = "0.1.0"
 __all__ = [
     "CyclicGraphError",
     "LineageError",
+    "break_cycles",
     "build_session",
     "cycle_groups",
     "decode_exports",

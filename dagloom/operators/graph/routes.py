@@ -62,6 +62,18 @@ class Routes:
         crossing = split_join(self.falls, best_rises, "peak").selectExpr("dst", self._two_legs)
         return self._best(self.legs, crossing, "dst").withColumnRenamed("dst", "node")
 
+    def greatest_upstream(self, values: DataFrame) -> DataFrame:
+        """For each ``node``, the greatest ``value`` of itself and of all that reach it.
+
+        Further columns of ``values`` tell kinds of values apart, which are passed on side by side.
+        """
+        keys = [name for name in values.columns if name != "value"]
+        for legs in (self.legs.where("rising"), self.legs):
+            sent = split_join(legs.selectExpr("src AS node", "dst"), values, "node")
+            received = sent.drop("node").withColumnRenamed("dst", "node")
+            values = values.unionByName(received).groupBy(keys).agg(F.expr("max(value) AS value"))
+        return values
+
     @property
     def _two_legs(self) -> str:
         return f"{self.measure.chained('rise', 'fall')} AS cost"

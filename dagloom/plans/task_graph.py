@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dagloom.operators.graph import components, cycles, edges, growth, importance, paths, reach, reduction, waves
+from dagloom.operators.graph import components, cuts, cycles, edges, growth, importance, paths, reach, reduction, waves
 from dagloom.sources.tables import Tables
 
 
@@ -63,6 +63,11 @@ def cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.cycle_groups(graph_edges(spark, data_dir))
 
 
+def break_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dependencies inside each deadlock, with a few marked to be cut so that the whole graph can be ordered."""
+    return cuts.break_cycles(graph_edges(spark, data_dir))
+
+
 def transitive_reduction(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The task dependencies that no longer chain already implies."""
     return reduction.transitive_reduction(graph_edges(spark, data_dir), strict)

@@ -15,6 +15,7 @@ import pytest
 from dagloom.cli import commands
 from dagloom.operators.grouping import MAX_WORKFLOW_SCRIPTS
 from tests import odd_platform
+from tests.model.cuts import assert_sound_cuts
 from tests.model.gexf import parse_gexf
 from tests.model.platform import Platform, grouped
 from tests.statements import STATEMENTS
@@ -83,6 +84,10 @@ def test_importance_solves_the_pagerank_equations(rows_of, model):
     assert scores == pytest.approx(model.task_graph.importance(), rel=0.01)
 
 
+def test_the_proposed_cuts_end_every_deadlock(rows_of, model):
+    assert_sound_cuts(rows_of("break_cycles"), model.task_graph)
+
+
 def test_gexf_documents_hold_each_workflows_graphs(rows_of, model):
     rows, graphs = rows_of("export_workflow_gexf"), model.workflow_graphs()
     assert sorted((row.workflow_id, row.variant) for row in rows) == [
