@@ -13,6 +13,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from dagloom.llm.in_task.arrays import bounds_of, bytes_of, column_of, lists_of
@@ -55,10 +56,11 @@ class CachingEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._cut_between.take(pairs)
         is_cut[:-2] |= self._cut_before.take(pairs)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pretokens = column_of(data, cuts, pa.string()).dictionary_encode()
-        return pretokens.dictionary, pretokens.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
+        return cut_texts(data, text_bounds, is_cut)
+
+    def lengths(self, pretokens: pa.Array) -> np.ndarray:
+        """The number of tokens of each pre-token."""
+        return pc.binary_length(self.packed_ids(pretokens)).to_numpy().astype(np.int64) // 4
 
     def packed_ids(self, pretokens: pa.Array) -> pa.Array:
         """The ids of each pre-token as 32-bit integers in a binary value."""
@@ -94,6 +96,14 @@ class CachingEncoder:
         return _packed(ids, sizes)
 
 
+def cut_texts(data: np.ndarray, bounds: np.ndarray, is_cut: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut bytes between texts and where ``is_cut``: the distinct parts, which stands where, and each text's bounds."""
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pretokens = column_of(data, cuts, pa.string()).dictionary_encode()
+    return pretokens.dictionary, pretokens.indices.to_numpy(), np.searchsorted(cuts, bounds)
+
+
 def _packed(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return column_of(ids.astype(np.int32).view(np.uint8), 4 * bounds_of(sizes), pa.binary())
 

@@ -12,10 +12,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dagloom.llm.documents import texts_of
 from dagloom.llm.in_task.arrays import bounds_of
+from dagloom.llm.in_task.pieces import PieceCounter
 from dagloom.llm.in_task.pretokens import CachingEncoder
 from dagloom.llm.in_task.slots import KEY_BYTES, SlotTable
 from dagloom.llm.tasks import PerWorker, map_slices, slices
@@ -27,8 +28,9 @@ _SAMPLE_TASKS = 8
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, table: SlotTable | None = None) -> DataFrame:
-    """``(doc_id, n_bytes, n_tokens)`` for every row, as the ``tokenizers`` JSON file counts its whole text.
+    """``(doc_id, n_bytes, n_tokens)`` for every row, as the tokenizer's own library counts its whole text.
 
+    ``tokenizer_file`` is a JSON file of ``tokenizers``, or a BPE ``.model`` file of ``sentencepiece``.
     No special token is added and nothing is truncated. A ``table`` from ``frequent_lengths`` can be
     used again for any corpus with the same tokenizer; without one it is built from ``docs``.
 
@@ -38,13 +40,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table: SlotTable | None =
     spark = docs.sparkSession
     table = table or frequent_lengths(docs, tokenizer_file)
     frequent = PerWorker(spark, lambda arrays: SlotTable(*arrays), (table.keys, table.values))
-    encoder = PerWorker(spark, CachingEncoder, Path(tokenizer_file).read_text("utf-8"))
+    encoder = _encoder(spark, tokenizer_file)
 
     def count(rows: pa.RecordBatch) -> dict:
         pretokens, which, bounds = encoder.get().split(rows["text"])
         is_frequent, held = frequent.get().lookup(pretokens)
         lengths = held[:, 0].astype(np.int64)
-        lengths[~is_frequent] = _lengths(encoder.get(), pretokens.filter(~is_frequent))
+        lengths[~is_frequent] = encoder.get().lengths(pretokens.filter(~is_frequent))
         return {
             "doc_id": rows["doc_id"],
             "n_bytes": pc.binary_length(rows["text"]),
@@ -61,7 +63,7 @@ def frequent_lengths(
 
     A fixed number of tasks each report at most ``slots`` pre-tokens, whatever the size of the corpus.
     """
-    encoder = PerWorker(docs.sparkSession, CachingEncoder, Path(tokenizer_file).read_text("utf-8"))
+    encoder = _encoder(docs.sparkSession, tokenizer_file)
 
     def tally(rows: pa.RecordBatch) -> pa.Table:
         pretokens, which, _ = encoder.get().split(rows["text"])
@@ -72,7 +74,7 @@ def frequent_lengths(
         if tallies := [tally(rows) for rows in slices(batches)]:
             recurring = _by_uses(pa.concat_tables(tallies)).filter(pc.field("uses") > 1)[:slots]
             for rows in recurring.to_batches():
-                yield rows.append_column("length", pa.array(_lengths(encoder.get(), rows["pretoken"])))
+                yield rows.append_column("length", pa.array(encoder.get().lengths(rows["pretoken"])))
 
     share = min(1.0, sampled_documents / max(docs.count(), 1))
     sample = texts_of(docs).select("text").sample(share, seed=0).repartition(_SAMPLE_TASKS)
@@ -82,8 +84,11 @@ def frequent_lengths(
     return table
 
 
-def _lengths(encoder: CachingEncoder, pretokens: pa.Array) -> np.ndarray:
-    return pc.binary_length(encoder.packed_ids(pretokens)).to_numpy().astype(np.int64) // 4
+def _encoder(spark: SparkSession, tokenizer_file: str) -> PerWorker:
+    file = Path(tokenizer_file)
+    if file.suffix == ".model":
+        return PerWorker(spark, PieceCounter, file.read_bytes())
+    return PerWorker(spark, CachingEncoder, file.read_text("utf-8"))
 
 
 def _by_uses(tallies: pa.Table) -> pa.Table:

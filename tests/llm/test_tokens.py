@@ -16,9 +16,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 
 from dagloom.llm import bpe, queries
 from dagloom.llm.in_task.joining import ByteVocabulary
+from dagloom.llm.in_task.pieces import PieceCounter
 from dagloom.llm.in_task.pretokens import CachingEncoder
 from dagloom.llm.in_task.slots import KEY_BYTES, SlotTable
 from dagloom.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
@@ -27,6 +29,7 @@ from dagloom.llm.token_records import read_index, read_records, write_records
 from tests.llm.corpus import DOCS, ODD_ROWS, docs_frame, library_ids, prose, sample_rows, tokenizer
 from tests.support import assert_same_rows, frame, sample_tables
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\u00a0\u0085\u2003\u3000'.!|<>=aZ7sé\u0301\u0338Σ日🙂",
     *("  ", "'ll", "'re", "the", "ing", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "<|endoftext|>", "<|startoftext|>"),
@@ -57,6 +60,31 @@ def test_a_tokenizer_of_another_kind_is_given_whole_texts():
     assert CachingEncoder(json.dumps(config)).split(pa.array(["one, two"]))[0].to_pylist() == ["one, two"]
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    return SentencePieceProcessor(model_file=tokenizer_file(PIECE_TOKENIZER))
+
+
+@pytest.fixture(scope="module")
+def piece_counter(piece_model):
+    return PieceCounter(piece_model.serialized_model_proto(), cache_slots=50)
+
+
+@settings(deadline=None, max_examples=400)
+@given(texts=st.lists(TRICKY_TEXTS | st.text() | st.text("▁ a<s>"), min_size=1, max_size=5))
+def test_cuts_never_change_the_number_of_pieces(piece_model, piece_counter, texts):
+    pretokens, which, bounds = piece_counter.split(pa.array(texts))
+    lengths = piece_counter.lengths(pretokens)[which]
+    counts = [lengths[begin:end].sum() for begin, end in itertools.pairwise(bounds)]
+    assert counts == [len(piece_model.encode(text)) for text in texts]
+
+
+def test_counts_equal_those_of_a_sentencepiece_model(spark, piece_model):
+    rows = [*ODD_ROWS, *sample_rows("documents", "doc_id", "text")]
+    expected = [(id_, len((text or "").encode()), len(piece_model.encode(text or ""))) for id_, text in rows]
+    assert_same_rows(count_tokens(docs_frame(spark, rows), tokenizer_file(PIECE_TOKENIZER)), expected)
+
+
 def test_a_full_cache_does_not_change_the_ids():
     encoder = CachingEncoder(tokenizer(BYTE_TOKENIZER).to_str(), cache_slots=50)
     for text in map(prose, range(5)):
