@@ -54,8 +54,10 @@ class CachingEncoder:
         data, text_bounds = bytes_of(texts)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cut_between.take(pairs)
-        is_cut[:-2] |= self._cut_before.take(pairs)
+        is_cut[:-2] = self._cut_before.take(pairs)
+        # White space that ends a text stands before no word, whatever the next text begins with.
+        is_cut[text_bounds - 1] = False
+        is_cut[1:-1] |= self._cut_between.take(pairs)
         return cut_texts(data, text_bounds, is_cut)
 
     def lengths(self, pretokens: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
@@ -49,6 +49,7 @@ def as_uint32(ids) -> bytes:
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 @settings(deadline=None, max_examples=400)
 @given(texts=st.lists(TRICKY_TEXTS | st.text(), min_size=1, max_size=5))
+@example(texts=["\n\n", "0", "The end.\n\n", "", "Next"])
 def test_cuts_never_change_the_ids(name, texts):
     column = pa.array(["skipped", *texts])[1:]
     assert built(CachingEncoder, name).encode(column).to_pylist() == [library_ids(name, text) for text in texts]
