@@ -126,8 +126,8 @@ def _cut_tables(config: dict) -> tuple[np.ndarray, np.ndarray]:
         for token in config["added_tokens"]:
             content = list(token["content"].encode())
             between[content[:-1], content[1:]] = False
-            # White space in front of an added token counts as the end of a text.
-            before[spaces, content[0]] = False
+            # White space in front of an added token counts as the end of a text, and one byte cannot tell.
+            before[spaces, content[0]] = between[spaces, content[0]] = False
     return between.ravel(), before.ravel()
 
 

@@ -55,6 +55,13 @@ def test_cuts_never_change_the_ids(name, texts):
     assert built(CachingEncoder, name).encode(column).to_pylist() == [library_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_three_fragments_in_a_row_get_the_ids_of_the_library(name):
+    texts = list(map("".join, itertools.product(FRAGMENTS, repeat=3)))
+    encoded = built(CachingEncoder, name).encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != library_ids(name, text)] == []
+
+
 def test_a_tokenizer_of_another_kind_is_given_whole_texts():
     config = json.loads(tokenizer(BYTE_TOKENIZER).to_str())
     config["pre_tokenizer"]["add_prefix_space"] = True
