@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,28 +46,21 @@ def refresh_dependencies(
         raise ValueError("batches must be at least 1")
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     store = DependencyStore(spark, folder, tables.catalog, tables.rules)
-    consumed = LogTable(spark, f"{folder}/consumed_files", FILE_SCHEMA)
     store.start_from(tables.scripts)
-    with scratch_scope(spark):
-        feed, known = tables.read("script_exports"), consumed.read()
-        files = feed.select(*(f"_metadata.{name}" for name in known.columns)).distinct()
-        new_files = materialize(files.subtract(known))
-        # One name per file, as in the listing that any scan of the feed holds. Other files are not opened.
-        pending = feed.where(F.col("_metadata.file_path").isin([row.file_path for row in new_files.collect()]))
+    with scratch_scope(spark), _consuming(tables.read("script_exports"), folder) as pending:
         for batch in _in_arrival_order(pending, batches):
             with scratch_scope(spark):
                 store.apply(batch)
-        consumed.append(new_files)
     return store.dependencies.read()
 
 
 def refresh_reduced_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold new task links into the stored reduced graph; returns the edges whose state changed.
 
-    The first run stores the graph as it stood a day before the last listing. Later runs fold in
-    whatever the stored graph lacks, however late it was listed. Each run's changes are appended to the log
-    ``changes``, with the ``graph_version`` that they apply to, before they are applied. So neither a stop
-    nor a later run loses them for the scheduler.
+    The first run stores the graph as it stood a day before the last listing. Every run then folds in the links
+    of the files that no finished run has consumed, however late they were listed. Its changes are appended to
+    the log ``changes``, with the ``graph_version`` that they apply to, before they are applied. So neither a
+    stop nor a later run loses them for the scheduler.
     """
     links, folder = Tables(spark, data_dir).links, output_folder(spark, output_dir)
     graph = KeyedTable(spark, f"{folder}/edge_states", EDGE_STATE_SCHEMA, ["src", "dst"])
@@ -76,14 +70,28 @@ def refresh_reduced_graph(spark: SparkSession, data_dir: str, output_dir: str |
         with scratch_scope(spark):
             graph.replace_all(edge_states(graph_edges(links.where(f"listed_at <= timestamp_micros({cutoff})"))))
     version = graph.versions.number()
-    changes = save(state_changes(graph.read(), graph_edges(links)), checksum="bit_xor(xxhash64(src, dst, new_state))")
-    if changes.count:
-        entries = changes.rows.withColumn("graph_version", F.lit(version).cast("bigint"))
-        LogTable(spark, f"{folder}/changes", CHANGE_SCHEMA).append(entries, f"{version}_{changes.totals['checksum']}")
-        graph.upsert(changes.rows.selectExpr("src", "dst", "new_state AS state"))
+    with _consuming(links, folder) as pending:
+        changed = state_changes(graph.read(), graph_edges(pending))
+        changes = save(changed, checksum="bit_xor(xxhash64(src, dst, new_state))")
+        if changes.count:
+            entries = changes.rows.withColumn("graph_version", F.lit(version).cast("bigint"))
+            label = f"{version}_{changes.totals['checksum']}"
+            LogTable(spark, f"{folder}/changes", CHANGE_SCHEMA).append(entries, label)
+            graph.upsert(changes.rows.selectExpr("src", "dst", "new_state AS state"))
     return changes.rows
 
 
+@contextmanager
+def _consuming(feed: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """The rows of the ``feed``'s new files. They count as consumed once the block has ended without an error."""
+    consumed = LogTable(feed.sparkSession, f"{folder}/consumed_files", FILE_SCHEMA)
+    known = consumed.read()
+    new_files = materialize(feed.select(*(f"_metadata.{name}" for name in known.columns)).distinct().subtract(known))
+    # One name per file, as in the listing that any scan of the feed holds. Other files are not opened.
+    yield feed.where(F.col("_metadata.file_path").isin([row.file_path for row in new_files.collect()]))
+    consumed.append(new_files)
+
+
 def _time_span(rows: DataFrame, column: str) -> tuple[int | None, int | None]:
     """The first and last instant in microseconds, which no time zone can distort."""
     return tuple(rows.selectExpr(f"unix_micros(min({column}))", f"unix_micros(max({column}))").first())

@@ -13,9 +13,12 @@ from dagloom.operators.graph.edges import edge_endpoints, graph_nodes, node_degr
 from dagloom.operators.graph.in_task.block import UNBOUNDED
 from dagloom.operators.graph.measures import LONGEST, Measure
 from dagloom.operators.graph.routes import Routes
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import MAX_BROADCAST_ROWS, split_join
 from dagloom.scratch import materialize, save
 
+# Beyond this many scans of a graph, it is cheaper to work on all of it.
+MAX_NEARBY_PASSES = 32
+
 _GREATEST_VALUE = Measure(edge="NULL", chain="{first}", prefer_greater=True)
 
 
@@ -29,6 +32,25 @@ def greatest_upstream(edges: DataFrame, values: DataFrame) -> DataFrame:
     return state.rows.selectExpr("node", "cost AS value")
 
 
+def reached_nearby(edges: DataFrame, seeds: DataFrame, max_nodes: int) -> DataFrame | None:
+    """The nodes ``seeds.node`` and all that they reach, or ``None`` if those prove too many or too far away.
+
+    Each pass scans the edges and shuffles none of them.
+    """
+    state = save(seeds.selectExpr("node", "true AS fresh").distinct(), fresh="count_if(fresh)")
+    for _ in range(MAX_NEARBY_PASSES):
+        if state.count > min(max_nodes, MAX_BROADCAST_ROWS):
+            break
+        if not state.totals["fresh"]:
+            return state.rows.select("node")
+        tips = F.broadcast(state.rows.where("fresh").selectExpr("node AS src"))
+        found = edges.join(tips, "src", "left_semi").selectExpr("dst AS node", "true AS fresh")
+        both = found.union(state.rows.selectExpr("node", "false"))
+        state = state.advance(both.groupBy("node").agg(F.expr("every(fresh) AS fresh")))
+    state.discard()
+    return None
+
+
 def longest_arrivals(edges: DataFrame, measure: Measure = LONGEST) -> DataFrame:
     """``(node, cost)``: the longest path into each node; ``UNBOUNDED`` on and after cycles.
 

@@ -13,12 +13,15 @@ from pyspark.sql.types import ArrayType, StringType
 from dagloom.operators.graph.blocks import settle
 from dagloom.operators.graph.contraction import find_routes
 from dagloom.operators.graph.cycles import cycle_groups, cyclic_edges_by_joins, refuse_cycles
-from dagloom.operators.graph.edges import edge_endpoints
-from dagloom.operators.graph.frontier import search_between
+from dagloom.operators.graph.edges import edge_endpoints, reversed_edges
+from dagloom.operators.graph.frontier import reached_nearby, search_between
 from dagloom.operators.graph.in_task.questions import judge_edges, trace_detours
 from dagloom.operators.graph.index import index_routes
 from dagloom.operators.graph.measures import HEAVIEST, INDIRECT, ITINERARY
-from dagloom.scratch import materialize, save
+from dagloom.scratch import materialize, row_count
+
+# Finding the nodes around a change pays while there are at most this many per edge of the graph.
+MAX_SURROUNDING_SHARE = 0.01
 
 
 def edge_states(edges: DataFrame, strict: bool = False) -> DataFrame:
@@ -75,17 +78,30 @@ def condensed_reduction(edges: DataFrame) -> DataFrame:
 def state_changes(states: DataFrame, edges: DataFrame) -> DataFrame:
     """``(src, dst, old_state, new_state)``: what adding ``edges`` changes in stored ``edge_states``.
 
-    A new edge was ``absent`` before. It can change the state of edges far away, so all are judged again.
+    A new edge was ``absent`` before. Only the part of the graph around the new edges is judged again.
     """
-    both = states.select("src", "dst", "state").union(edges.selectExpr("src", "dst", "NULL"))
-    graph = save(
-        both.groupBy("src", "dst").agg(F.expr("coalesce(max(state), 'absent') AS old_state")),
-        added="count_if(old_state = 'absent')",
-    )
-    judged = edge_states(graph.rows) if graph.totals["added"] else graph.rows.selectExpr("*", "old_state AS state")
+    added = materialize(edges.select("src", "dst").subtract(states.select("src", "dst")))
+    new = added.withColumn("old_state", F.lit("absent"))
+    if not row_count(added):
+        return new.withColumn("new_state", F.col("old_state"))
+    graph = new.union(states.select("src", "dst", "state"))
+    judged = edge_states(_surroundings(graph, added))
     return judged.where("state <> old_state").selectExpr("src", "dst", "old_state", "state AS new_state")
 
 
+def _surroundings(edges: DataFrame, changed: DataFrame) -> DataFrame:
+    """Every edge whose state the ``changed`` edges can affect, and every edge that decides the state of those.
+
+    An edge's state depends only on paths that end at its ``dst``. It can therefore change only if ``dst`` lies
+    below a changed edge, and is then decided among the ancestors of ``dst``. If these are no small part of the
+    graph, all of it is returned, which gives the same states.
+    """
+    max_nodes = int(edges.count() * MAX_SURROUNDING_SHARE)
+    below = reached_nearby(edges, changed.selectExpr("dst AS node"), max_nodes)
+    above = None if below is None else reached_nearby(reversed_edges(edges), below, max_nodes)
+    return edges if above is None else edges.join(F.broadcast(above.toDF("dst")), "dst", "left_semi")
+
+
 def _states_by_joins(edges: DataFrame) -> DataFrame:
     cyclic = cyclic_edges_by_joins(edges)
     acyclic = materialize(edges.join(cyclic, ["src", "dst"], "left_anti"))
