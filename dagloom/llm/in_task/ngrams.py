@@ -6,26 +6,29 @@ import numpy as np
 
 from dagloom.llm.in_task.arrays import distinct, mixed
 
-# The token that ends a document and stands before its start, and that of every word outside the vocabulary.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
+# The token that ends a document and stands before its start, and the hash that it has in place of a word's.
+BOUNDARY, FIRST_WORD = 0, 1
+_BOUNDARY_HASH = np.ones(1, np.uint64)
 
 
 class ChunkNgrams:
-    """The n-grams up to ``order`` that end at each of the ``tokens``, whose ids are below ``base``.
+    """The n-grams up to ``order`` that end at each of the ``tokens``, which number ``words`` from ``FIRST_WORD``.
 
+    An n-gram's key is a 64-bit hash of its words' hashes, and so the same in every chunk.
     ``keys`` lists each once, by shard and then ascending, and ``shards`` says where each is counted.
     """
 
-    def __init__(self, tokens: np.ndarray, order: int, base: int, n_shards: int) -> None:
-        self._base = base
+    def __init__(self, tokens: np.ndarray, words: np.ndarray, order: int, n_symbols: int, n_shards: int) -> None:
+        self._n_symbols = n_symbols
         self._is_first = np.roll(tokens, 1) == BOUNDARY
         self.documents = np.cumsum(self._is_first) - 1
-        grams, padding = [tokens], BOUNDARY
+        hashes = np.concatenate([_BOUNDARY_HASH, words.view(np.uint64)])[tokens]
+        grams, padding = [hashes], _BOUNDARY_HASH
         for _ in range(1, order):
-            grams.append(np.where(self._is_first, padding, np.roll(grams[-1], 1)) * base + tokens)
-            padding = padding * base + BOUNDARY
+            grams.append(mixed(np.where(self._is_first, padding, np.roll(grams[-1], 1))) + hashes)
+            padding = mixed(padding) + _BOUNDARY_HASH
         keys, which = np.unique(np.concatenate(grams), return_inverse=True)
-        shards = (mixed(keys.astype(np.uint64)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+        shards = (mixed(keys) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
         arranged = np.argsort(shards, kind="stable")
         places = np.empty_like(arranged)
         places[arranged] = np.arange(len(arranged))
@@ -48,13 +51,13 @@ class ChunkNgrams:
 
         ``counts`` are the corpus-wide counts of the keys, and ``totals`` those of documents and tokens. Each
         order whose context was seen takes ``weight`` from the order below. Unigrams give a hundredth to
-        the uniform distribution.
+        the uniform distribution over the ``n_symbols`` of the whole corpus.
         """
         lengths = np.bincount(self.documents)
         others = counts[self._which] - own * is_counted[self.documents]
         other_documents = (totals[0] - is_counted)[self.documents]
         contexts = (totals[1] - lengths * is_counted)[self.documents]
-        probability, share = np.full(len(contexts), 1 / (self._base - 1)), 0.99
+        probability, share = np.full(len(contexts), 1 / self._n_symbols), 0.99
         for seen in others:
             probability += share * (contexts > 0) * (seen / np.maximum(contexts, 1) - probability)
             contexts, share = np.where(self._is_first, other_documents, np.roll(seen, 1)), weight

@@ -1,7 +1,7 @@
 """Scoring documents by the cross-entropy difference of two n-gram models (Moore and Lewis, 2010).
 
 One model is of the target documents and one of all documents. They are matched: same order, same
-smoothing and one vocabulary. Neither is pruned, so they grow with the corpus and are never held in one place.
+smoothing and one vocabulary. Nothing is pruned, so they grow with the corpus and are never held in one place.
 Each *chunk* of documents sends the counts of its distinct n-grams to the *shards* that own them, each shard
 adds up and answers with the totals, and each chunk scores its own documents. Even the most frequent
 n-gram is so sent once per chunk only, and no task holds more than a chunk or a shard.
@@ -15,13 +15,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.llm.documents import texts_of
-from dagloom.llm.in_task.arrays import bounds_of, distinct, packed_numbers, rows_of, unpacked_numbers
-from dagloom.llm.in_task.ngrams import BOUNDARY, FIRST_WORD, UNKNOWN, ChunkNgrams
+from dagloom.llm.in_task.arrays import bounds_of, bytes_of, column_of, distinct, packed_numbers, unpacked_numbers
+from dagloom.llm.in_task.ngrams import BOUNDARY, FIRST_WORD, ChunkNgrams
 from dagloom.llm.in_task.words import word_hashes
 from dagloom.llm.tasks import map_slices
 from dagloom.operators.skew import full_width, spread
@@ -29,7 +28,6 @@ from dagloom.scratch import ScratchTable, save
 
 ORDER = 2
 HIGHER_ORDER_WEIGHT = 0.5
-MIN_WORD_SHARE = 1e-6
 CHUNK_BYTES = 4 << 20
 SHARD_NGRAMS = 1_000_000
 
@@ -37,35 +35,28 @@ _SENTENCE_MARKS = ".,;:"
 
 
 def cross_entropy_difference(
-    docs: DataFrame,
-    in_target: Column,
-    order: int = ORDER,
-    weight: float = HIGHER_ORDER_WEIGHT,
-    min_word_share: float = MIN_WORD_SHARE,
+    docs: DataFrame, in_target: Column, order: int = ORDER, weight: float = HIGHER_ORDER_WEIGHT
 ) -> DataFrame:
     """``(doc_id, n_tokens, target_loss, background_loss, score)`` for every row, in bits per token.
 
     ``score`` is the target loss minus the background loss: the lower, the more like the rows where
     ``in_target`` holds. Each document's own n-grams are left out of both models when it is scored, so
-    that membership earns it nothing. Tokens are lower-case words and one end mark. The vocabulary is the
-    words that occur twice in the target and make up ``min_word_share`` of it, which bounds it by the inverse
-    of that share. All other words are counted and scored as one unknown word.
+    that membership earns it nothing. Tokens are lower-case words and one end mark. The vocabulary is
+    every word of every document, so a word that the target lacks weighs by how common it is elsewhere.
+    Words and n-grams are told apart by 64-bit hashes.
 
     A null text counts as empty and is scored by its end mark; texts of any length are scored whole. A null
     ``in_target`` is false, and a model without documents is uniform. Null and repeated ids are passed on,
     repeated rows each count and are each returned, other columns are ignored, and no rows give no rows.
     """
-    if order < 1 or not 0 <= weight < 1 or not 1e-7 <= min_word_share <= 1:
-        raise ValueError("order must be positive, weight below 1, and min_word_share between 1e-7 and 1")
+    if order < 1 or not 0 <= weight < 1:
+        raise ValueError("order must be positive, and weight at least 0 and below 1")
     texts = texts_of(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(texts.where("in_target").select("text"), min_word_share)
-    base = FIRST_WORD + len(vocabulary)
-    if base**order >= 1 << 63:
-        raise ValueError(f"{order}-grams over {len(vocabulary)} words do not fit in 63 bits")
-    chunks = _chunks(texts, vocabulary)
+    chunks = _chunks(texts)
+    n_symbols = FIRST_WORD + chunks.rows.select(F.explode("words")).distinct().count()
     totals = {name: count or 0 for name, count in chunks.totals.items()}
     n_shards = max(full_width(docs.sparkSession), math.ceil(order * totals["tokens"] / SHARD_NGRAMS))
-    ngrams_of = functools.partial(ChunkNgrams, order=order, base=base, n_shards=n_shards)
+    ngrams_of = functools.partial(ChunkNgrams, order=order, n_symbols=n_symbols, n_shards=n_shards)
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams, in_target = _opened(chunk.to_batches()[0], ngrams_of)
@@ -91,72 +82,62 @@ def cross_entropy_difference(
     )
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the known words. The most frequent come first, which gives them the shortest ids."""
+def _chunks(texts: DataFrame) -> ScratchTable:
+    """One row per chunk, with the hashes of its distinct words and its documents as ids of those.
 
-    def tally(rows: pa.RecordBatch) -> dict:
-        words, which = distinct(word_hashes(rows["text"], _SENTENCE_MARKS)[0].view(np.int64))
-        return {"word": words, "uses": np.bincount(which)}
-
-    tallies = map_slices(target, tally, "word long, uses long", CHUNK_BYTES)
-    words = save(tallies.groupBy("word").agg(F.expr("sum(uses) AS uses")), uses="sum(uses)")
-    known = words.rows.where(F.col("uses") >= max(2, min_share * (words.totals["uses"] or 0))).toArrow()
-    return known.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
-
-
-def _chunks(texts: DataFrame, vocabulary: np.ndarray) -> ScratchTable:
-    """One row per chunk, with the token ids of its documents. Chunks are numbered once, as they are stored."""
-    known = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    A chunk's most frequent words come first, which gives them the shortest ids. Chunks are numbered once, as
+    they are stored.
+    """
 
     def tokenize(rows: pa.RecordBatch) -> dict:
-        words, bounds = word_hashes(rows["text"], _SENTENCE_MARKS)
-        ranks = pc.index_in(pa.array(words.view(np.int64)), pa.array(known.value, pa.int64()))
-        tokens = np.insert(pc.add(ranks, FIRST_WORD).fill_null(UNKNOWN).to_numpy(), bounds[1:], BOUNDARY)
+        hashes, bounds = word_hashes(rows["text"], _SENTENCE_MARKS)
+        words, which = distinct(hashes.view(np.int64))
+        by_use = np.argsort(-np.bincount(which), kind="stable")
+        tokens = np.insert(FIRST_WORD + np.argsort(by_use)[which], bounds[1:], BOUNDARY)
         in_target = rows["in_target"].to_numpy(zero_copy_only=False)
         return {
             "doc_ids": [rows["doc_id"]],
             "in_target": [in_target],
+            "words": [words[by_use]],
             "tokens": packed_numbers(tokens, bounds_of([len(tokens)])),
             "sizes": [[len(rows), len(tokens), in_target.sum(), (np.diff(bounds) + 1)[in_target].sum()]],
         }
 
-    schema = "doc_ids array<long>, in_target array<boolean>, tokens binary, sizes array<long>"
+    schema = "doc_ids array<long>, in_target array<boolean>, words array<long>, tokens binary, sizes array<long>"
     chunks = map_slices(texts, tokenize, schema, CHUNK_BYTES).withColumn("chunk", F.monotonically_increasing_id())
     names = ("rows", "tokens", "target_rows", "target_tokens")
     return save(chunks, **{name: f"sum(sizes[{at}])" for at, name in enumerate(names)})
 
 
-def _opened(chunk: pa.RecordBatch, ngrams_of: Callable[[np.ndarray], ChunkNgrams]) -> tuple[ChunkNgrams, np.ndarray]:
+def _opened(chunk: pa.RecordBatch, ngrams_of: Callable[..., ChunkNgrams]) -> tuple[ChunkNgrams, np.ndarray]:
     tokens, _ = unpacked_numbers(chunk["tokens"])
-    return ngrams_of(tokens), chunk["in_target"][0].values.to_numpy(zero_copy_only=False)
+    words = chunk["words"][0].values.to_numpy()
+    return ngrams_of(tokens, words), chunk["in_target"][0].values.to_numpy(zero_copy_only=False)
 
 
-def _questions(chunks: DataFrame, ngrams_of: Callable[[np.ndarray], ChunkNgrams]) -> DataFrame:
-    """One row per chunk and shard: the steps from key to key, and each key's count in the target and in all."""
+def _questions(chunks: DataFrame, ngrams_of: Callable[..., ChunkNgrams]) -> DataFrame:
+    """One row per chunk and shard: the keys, and each key's count in the target and in all."""
 
     def ask(chunk: pa.RecordBatch) -> dict:
         ngrams, in_target = _opened(chunk, ngrams_of)
         firsts = np.flatnonzero(np.diff(ngrams.shards, prepend=-1))
         bounds = np.append(firsts, len(ngrams.keys))
-        steps = np.diff(ngrams.keys, prepend=0)
-        steps[firsts] = ngrams.keys[firsts]
         counts = np.column_stack([ngrams.counts(in_target), ngrams.counts(np.ones_like(in_target))])
         return {
             "asker": pa.repeat(chunk["chunk"][0], len(firsts)),
             "shard": ngrams.shards[firsts].astype(np.int64),
-            "steps": packed_numbers(steps, bounds),
+            "keys": column_of(ngrams.keys.view(np.uint8), 8 * bounds, pa.binary()),
             "counts": packed_numbers(counts.ravel(), 2 * bounds),
         }
 
-    schema = "asker long, shard long, steps binary, counts binary"
-    return map_slices(chunks.select("chunk", "in_target", "tokens"), ask, schema, slice_bytes=0, sized_by="tokens")
+    schema = "asker long, shard long, keys binary, counts binary"
+    return map_slices(chunks.drop("doc_ids", "sizes"), ask, schema, slice_bytes=0, sized_by="tokens")
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Replace the counts that the chunks sent to one shard by their sums over all chunks."""
-    steps, bounds = unpacked_numbers(questions["steps"].combine_chunks())
-    running = bounds_of(steps)
-    _, which = distinct(running[1:] - running[bounds[:-1]][rows_of(bounds)])
+    keys, byte_bounds = bytes_of(questions["keys"].combine_chunks())
+    which, bounds = distinct(keys.view(np.int64))[1], byte_bounds // 8
     counts = unpacked_numbers(questions["counts"].combine_chunks())[0].reshape(-1, 2)
     sums = np.column_stack([np.bincount(which, column)[which] for column in counts.T])
     return questions.select(["asker", "shard"]).append_column("counts", packed_numbers(sums.ravel(), 2 * bounds))

@@ -16,7 +16,7 @@ from dagloom.llm.in_task.arrays import bounds_of, packed_numbers, unpacked_numbe
 from dagloom.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpus import ODD_ROWS, docs_frame, prose, sample_rows, write_corpus
 
-END, UNKNOWN = "<end>", "<unknown>"
+END = "<end>"
 
 
 def loss(scored: list[str], training: list[list[str]], order: int, n_symbols: int) -> float:
@@ -40,39 +40,50 @@ def loss(scored: list[str], training: list[list[str]], order: int, n_symbols: in
     return sum(map(bits, grams(scored))) / len(scored)
 
 
-def brute_force(rows, target_ids, order: int, min_share: float) -> list[tuple]:
+def brute_force(rows, target_ids, order: int) -> list[tuple]:
     texts = [[word.rstrip(".,;:") for word in (text or "").lower().split()] for _, text in rows]
     in_target = [id_ in target_ids for id_, _ in rows]
-    uses = Counter(word for text, chosen in zip(texts, in_target) if chosen for word in text)
-    least = max(2, min_share * uses.total())
-    known = {word for word, count in uses.items() if count >= least}
-    docs = [[*(word if word in known else UNKNOWN for word in text), END] for text in texts]
+    n_symbols = len({word for text in texts for word in text}) + 1
+    docs = [[*text, END] for text in texts]
     scores = []
     for at, tokens in enumerate(docs):
         others = [other for other in range(len(docs)) if other != at]
-        target = loss(tokens, [docs[other] for other in others if in_target[other]], order, len(known) + 2)
-        background = loss(tokens, [docs[other] for other in others], order, len(known) + 2)
+        target = loss(tokens, [docs[other] for other in others if in_target[other]], order, n_symbols)
+        background = loss(tokens, [docs[other] for other in others], order, n_symbols)
         scores.append((rows[at][0], len(tokens), target, background, target - background))
     return scores
 
 
 @pytest.mark.parametrize(
-    "order, target_ids, min_share",
-    [(2, {0, 4, 9, 20, 21}, 1e-6), (3, {4, 20, 21, 22}, 0.01), (1, {20}, 1e-6), (2, set(), 1e-6)],
+    "order, target_ids", [(2, {0, 4, 9, 20, 21}), (3, {4, 20, 21, 22}), (1, {20}), (2, set()), (5, {9, 20})]
 )
-def test_losses_equal_brute_force_over_many_chunks_and_shards(spark, monkeypatch, order, target_ids, min_share):
+def test_losses_equal_brute_force_over_many_chunks_and_shards(spark, monkeypatch, order, target_ids):
     monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 3_000)
     monkeypatch.setattr(lm_scoring, "SHARD_NGRAMS", 400)
     rows = [*ODD_ROWS, *((id_, prose(id_)) for id_ in range(20, 26))]
     in_target = F.col("doc_id").isin(list(target_ids))
-    scored = cross_entropy_difference(docs_frame(spark, rows), in_target, order, min_word_share=min_share).collect()
+    scored = cross_entropy_difference(docs_frame(spark, rows), in_target, order).collect()
     found, expected = (
         sorted(scores, key=lambda row: (str(row[0]), row[1]))
-        for scores in (scored, brute_force(rows, target_ids, order, min_share))
+        for scores in (scored, brute_force(rows, target_ids, order))
     )
     assert [tuple(row) for row in found] == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
+def test_a_common_word_that_the_target_lacks_scores_worse_than_a_rare_one(spark):
+    # All words here are made up.
+    target = [(id_, prose(id_)) for id_ in range(5)]
+    common = [(id_, f"{prose(id_)} grobnik") for id_ in range(5, 25)]
+    docs = docs_frame(spark, [*target, *common, (100, "the grobnik of it"), (101, "the flemmet of it")])
+    scores = dict(cross_entropy_difference(docs, F.col("doc_id") < 5).select("doc_id", "score").collect())
+    assert scores[100] > scores[101] + 1
+
+
+def test_texts_without_any_word_are_scored_by_their_end_mark(spark):
+    scored = cross_entropy_difference(docs_frame(spark, [(1, None), (2, " ")]), F.lit(True))
+    assert sorted(scored.collect()) == [(1, 1, 0, 0, 0), (2, 1, 0, 0, 0)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cross_entropy_difference(docs_frame(spark, []), F.lit(True)).isEmpty()
 
@@ -93,3 +104,15 @@ def test_held_out_junk_scores_worse_than_held_out_good_text(spark, tmp_path):
         np.array([scores[id_] for id_, quality, _ in labels if id_ % 4 == 0 and quality == wanted]) for wanted in (1, 0)
     )
     assert (good[:, None] < junk).mean() > 0.85
+
+
+def test_held_out_toxic_text_scores_worse_than_held_out_clean_text(spark, tmp_path):
+    labels = sample_rows("labels", "doc_id", "quality", "toxic", scale="sf0.1")
+    documents = [(*row, None, None, None) for row in sample_rows("documents", "doc_id", "text", scale="sf0.1")]
+    folder = write_corpus(tmp_path, documents=documents, labels=[label for label in labels if label[0] % 4])
+    scores = dict(queries.cross_entropy_scores(spark, folder).select("doc_id", "score").collect())
+    clean, toxic = (
+        np.array([scores[id_] for id_, quality, toxic in labels if id_ % 4 == 0 and quality and toxic == wanted])
+        for wanted in (0, 1)
+    )
+    assert (clean[:, None] < toxic).mean() > 0.65
