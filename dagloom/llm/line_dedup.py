@@ -1,6 +1,6 @@
 """Removing each site's boilerplate: the lines that too large a share of its own pages have in common.
 
-Only hashes of lines are shuffled for counting. A site with ``n`` lines a page on average has at most
+Only hashes and lengths of lines are shuffled. A site with ``n`` lines a page on average has at most
 ``n / max_ratio`` boilerplate lines however many pages it has, so each page can be handed that whole list.
 """
 
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from dagloom.functions.arrays import let, once, sorted_index
 from dagloom.llm.documents import boxed
-from dagloom.operators.skew import split_join
+from dagloom.operators.skew import lookup_side, split_join
 from dagloom.scratch import materialize, save
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.005
 MIN_PAGES = 5
+# Lines on more of a site's pages than this are its frame, however little else those pages hold.
+FRAME_RATIO = 0.5
 MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -25,18 +27,25 @@ def boilerplate_lines(
     """``(host, line_hash, n_pages, host_pages)``: the lines on more than ``max_ratio`` of a host's pages.
 
     A line must also be on ``min_pages`` pages, or a small site would lose everything. Pages of one host
-    with the same text count once, so that an often copied article is not taken for boilerplate.
+    with the same text count once, so that an often copied article is not taken for boilerplate. So do all
+    near copies that carry a line: the pages with more characters in such repeated lines than in others.
+    The site's frame is left out of that comparison, and counted on every page.
     """
-    hashes = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), _is_filled), _line_hash))
-    hashed = pages.select(_host(host), F.xxhash64("text").alias("page"), hashes.alias("hashes"))
-    distinct = hashed.where("host IS NOT NULL").distinct()
+
+    def measured(line: Column) -> Column:
+        return F.struct(_line_hash(line).alias("line_hash"), F.length(_trimmed(line)).alias("n_chars"))
+
+    lines = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), _is_filled), measured))
+    hashed = pages.select(_host(host), F.xxhash64("text").alias("page"), lines.alias("lines"))
+    distinct = materialize(hashed.where("host IS NOT NULL").distinct())
     # Every page also has the null line, whose count is therefore the number of pages.
-    listed = distinct.select("host", F.expr("explode(array_append(hashes, NULL)) AS line_hash"))
+    listed = distinct.select("host", F.expr("explode(array_append(lines.line_hash, NULL)) AS line_hash"))
     counts = listed.groupBy("host", "line_hash").agg(F.expr("count(1) AS n_pages"))
     counts = materialize(counts.where(F.col("n_pages") >= min_pages))
     totals = counts.where("line_hash IS NULL").selectExpr("host", "n_pages AS host_pages")
     shared = split_join(counts.where("line_hash IS NOT NULL"), totals, "host")
-    return shared.where(F.col("n_pages") / F.col("host_pages") > max_ratio)
+    is_repeated = (F.col("n_pages") >= min_pages) & (F.col("n_pages") / F.col("host_pages") > max_ratio)
+    return _near_copies_counted_once(distinct, shared.where(is_repeated)).where(is_repeated)
 
 
 def drop_boilerplate(
@@ -73,6 +82,22 @@ def drop_boilerplate(
     return joined.select(once(let(_lines(F.col("row.text")), cleaned)).alias("row")).select("row.*")
 
 
+def _near_copies_counted_once(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The ``repeated`` lines, with one page in ``n_pages`` for all the near copies that carry them."""
+    repeated = lookup_side(repeated.withColumn("is_frame", F.col("n_pages") / F.col("host_pages") > FRAME_RATIO))
+    sized = pages.select("*", once(F.expr("aggregate(lines.n_chars, 0L, (sum, n) -> sum + n)")).alias("page_chars"))
+    found = split_join(sized.select("host", "page", "page_chars", F.inline("lines")), repeated, ["host", "line_hash"])
+    judged = found.groupBy("host", "host_pages", "page", "page_chars").agg(
+        F.expr("sum(if(is_frame, 0, n_chars)) > page_chars - sum(n_chars) AS is_copy"),
+        F.expr("collect_list(struct(line_hash, is_frame)) AS lines"),
+    )
+    listed = judged.select("host", "host_pages", "is_copy", F.inline("lines"))
+    counts = listed.groupBy("host", "line_hash", "host_pages").agg(
+        F.expr("count_if(is_frame OR NOT is_copy) + int(any(is_copy AND NOT is_frame)) AS n_pages")
+    )
+    return counts.select("host", "line_hash", "n_pages", "host_pages")
+
+
 def _host(host: Column | str) -> Column:
     return (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
 

@@ -1,6 +1,6 @@
 """What the queries return, stated in DuckDB SQL over views of the input tables, as far as SQL can say it."""
 
-from dagloom.llm.line_dedup import MAX_RATIO, MIN_PAGES
+from dagloom.llm.line_dedup import FRAME_RATIO, MAX_RATIO, MIN_PAGES
 
 TEXTS_WITHOUT_BOILERPLATE = f"""
 WITH page_lines AS (
@@ -8,12 +8,23 @@ WITH page_lines AS (
     FROM (SELECT DISTINCT source, text, string_split(text, chr(10)) AS parts FROM documents)
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM page_lines
-), boilerplate AS (
-    SELECT source, trimmed, true AS dropped
+), repeated AS (
+    SELECT source, trimmed, pages, count(DISTINCT text) / pages > {FRAME_RATIO} AS is_frame
     FROM lines JOIN (SELECT source, count(DISTINCT text) AS pages FROM documents GROUP BY source) USING (source)
     WHERE trimmed <> ''
     GROUP BY source, trimmed, pages
     HAVING count(DISTINCT text) >= {MIN_PAGES} AND count(DISTINCT text) / pages > {MAX_RATIO}
+), judged AS (
+    SELECT source, trimmed, pages, is_frame,
+           sum(CASE WHEN is_frame THEN 0 WHEN NOT is_frame THEN 1 ELSE -1 END * length(trimmed))
+               OVER (PARTITION BY source, text) > 0 AND NOT is_frame AS is_copied
+    FROM (SELECT DISTINCT source, text, trimmed FROM lines) LEFT JOIN repeated USING (source, trimmed)
+), boilerplate AS (
+    SELECT source, trimmed, true AS dropped, count(*) FILTER (NOT is_copied) + max(is_copied::int) AS n_pages
+    FROM judged
+    WHERE pages IS NOT NULL
+    GROUP BY source, trimmed, pages
+    HAVING n_pages >= {MIN_PAGES} AND n_pages / pages > {MAX_RATIO}
 ), cleaned AS (
     SELECT source, text, count(dropped) AS n_dropped_lines,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (dropped IS NULL), '') AS kept

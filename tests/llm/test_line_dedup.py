@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dagloom.llm import line_dedup, queries
 from dagloom.llm.line_dedup import drop_boilerplate
 from dagloom.llm.queries_sql import TEXTS_WITHOUT_BOILERPLATE
-from tests.llm.corpus import ODD_ROWS, docs_frame, sql_result, with_extras, write_corpus
+from tests.llm.corpus import ODD_ROWS, docs_frame, prose, sql_result, with_extras, write_corpus
 from tests.support import assert_same_rows, sample_tables
 
 PAGES = "url string, text string"
@@ -46,6 +46,18 @@ def test_long_pages_with_much_boilerplate(spark):
     assert_same_rows(drop_boilerplate(pages, "url").select("text", "n_dropped_lines"), expected)
 
 
+def test_a_rare_footer_goes_and_the_body_of_many_near_copies_stays(spark, tmp_path):
+    kept = {id_: prose(id_, 24) for id_ in range(680)}
+    kept |= {id_: f"{prose(1000)}\nComment {id_}" for id_ in range(680, 980)}
+    kept |= {id_: f"{prose(1001)}\nComment {id_}" for id_ in range(980, 1000)}
+    footers = dict.fromkeys(range(0, 1000, 100), "\nAll rights reserved.")
+    documents = [(id_, f"Home\n{text}{footers.get(id_, '')}", None, "site", None) for id_, text in kept.items()]
+    folder = write_corpus(tmp_path, documents=documents)
+    cleaned = queries.texts_without_boilerplate(spark, folder)
+    assert_same_rows(cleaned.select("doc_id", "text"), list(kept.items()))
+    assert_same_rows(cleaned, sql_result(TEXTS_WITHOUT_BOILERPLATE, folder))
+
+
 @pytest.mark.parametrize("rows", [None, ODD_ROWS, []], ids=["sample", "odd", "empty"])
 def test_the_query_matches_its_sql(spark, tmp_path, rows):
     documents = [(id_, text and f"Home\n{text}", None, site, None) for id_, text in rows or [] for site in ("a", None)]
