@@ -53,9 +53,10 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A document is contaminated if windows of ``window`` tokens
     match ``min_matched`` tokens of one item, or all of a shorter item. Changed values count only where
-    they are consistent: equal values of the item stay equal, and different names stay different. Windows
-    that are mostly slots, and items shorter than a window, must match value for value. The item with the
-    most matched tokens is reported, on a tie that with fewer changes and then the smallest id.
+    they are consistent: equal values of the item stay equal, and different names stay different. A window
+    that is mostly slots, or of an item shorter than a window and without a number, finds a copy only value
+    for value. Once any window has found a copy, all others of the item are compared with it by template.
+    The item with the most matched tokens is reported, on a tie that with fewer changes and then the smallest id.
 
     Null and empty texts are clean, and items of under ``MIN_ITEM_TOKENS`` tokens match nothing. Texts of any
     length are searched whole. Null and repeated ids are passed on, and repeated rows are each returned.
@@ -113,12 +114,36 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_matched: int)
     def describe(at: Column, width: int) -> Column:
         template, values = (F.slice(name, at + 1, width) for name in ("template", "values"))
         keys = F.array_distinct(F.array(F.xxhash64(template), F.xxhash64(values)))
-        return F.struct(at.alias("at"), values.alias("found"), keys.alias("keys"))
+        return F.struct(at.alias("at"), keys.alias("keys"))
 
     windows = suspects.select("digest", F.inline(F.array(canonical(F.col("text")))))
     windows = windows.select("digest", F.inline(_each_window(F.col("template"), widths, describe)))
-    keyed = windows.select("digest", "at", "found", F.explode("keys").alias("key"))
-    return _best_items(split_join(keyed, lookup_side(items.rows), "key"), min_matched)
+    item_windows = lookup_side(items.rows)
+    anchors = split_join(windows.select("digest", "at", F.explode("keys").alias("key")), item_windows, "key")
+    copy = F.expr("struct(form, item_tokens, at - start AS shift)")
+    copies = anchors.groupBy("digest").agg(F.collect_set(copy).alias("copies"))
+    return _best_items(_matches(split_join(suspects, copies.hint("merge"), "digest"), item_windows), min_matched)
+
+
+def _matches(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows of an item that have the template or the values of their place in one of a text's ``copies``.
+
+    Windows that are mostly slots are so compared at one place each, not with every table of numbers.
+    """
+
+    def passage(copy: Column) -> Column:
+        first = F.greatest(copy["shift"], F.lit(0)) + 1
+        parts = (F.slice(name, first, copy["item_tokens"]).alias(f"passage_{name}") for name in ("template", "values"))
+        return F.struct(copy["form"].alias("form"), copy["shift"].alias("shift"), *parts)
+
+    tokens = texts.select("digest", "copies", F.inline(F.array(canonical(F.col("text")))))
+    pairs = split_join(tokens.select("digest", F.inline(F.transform("copies", passage))), items, "form")
+    # A text may begin in the middle of an item, whose earlier windows then have no place in it.
+    first = F.expr("greatest(start + least(shift, 0), 0) + 1")
+    template, found = (F.slice(name, first, F.size("values")) for name in ("passage_template", "passage_values"))
+    anchors = (F.col("key") == F.xxhash64(template)) | (F.col("key") == F.xxhash64(found))
+    is_alike = anchors | (template == F.col("template")) | (found == F.col("values"))
+    return pairs.where(F.expr("start + shift >= 0") & is_alike).withColumns({"found": found, "anchors": anchors})
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -130,10 +155,12 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     forms = spellings.select("item_id", F.inline(F.array(canonical(F.col("text")))))
     forms = forms.groupBy("template", "values").agg(F.expr("min(item_id) AS item_id"))
     width = F.when(F.size("values") < window, MIN_ITEM_TOKENS).otherwise(window)
+    # A few words without a number share their template with everyday sentences.
+    has_pattern = (F.size("values") >= window) | F.array_contains("template", NUMBER)
 
     def describe(at: Column, width: Column) -> Column:
         template, values = (F.slice(name, at + 1, width) for name in ("template", "values"))
-        is_specific = (width == window) & (2 * F.size(F.filter(template, _is_slot)) <= window)
+        is_specific = has_pattern & (2 * F.size(F.filter(template, _is_slot)) <= width)
         key = F.xxhash64(F.when(is_specific, template).otherwise(values))
         return F.struct(at.alias("start"), template.alias("template"), values.alias("values"), key.alias("key"))
 
@@ -161,7 +188,8 @@ def _suspects(texts: DataFrame, items: DataFrame, widths: Sequence[int]) -> Data
 def _best_items(matches: DataFrame, min_matched: int) -> DataFrame:
     """Windows that lie at the same distance from an item's start belong to one copy, whose slots must agree.
 
-    Such a copy has at most as many tokens as the item.
+    Such a copy has at most as many tokens as the item. If its slots disagree, only the windows that match by
+    their key count, and if theirs do too, only the verbatim ones.
     """
 
     def token(kind: Column, at: Column) -> Column:
@@ -169,14 +197,20 @@ def _best_items(matches: DataFrame, min_matched: int) -> DataFrame:
         return F.struct((F.col("start") + at).alias("place"), F.struct(kind.alias("kind"), was, now).alias("slot"))
 
     copy = ["digest", "item_id", "form", "item_tokens", "shift"]
-    tokens = matches.selectExpr("*", "at - start AS shift", "found = values AS verbatim")
-    tokens = tokens.select(*copy, "verbatim", F.inline(F.transform("template", token)))
+    tokens = matches.selectExpr("*", "found = values AS verbatim")
+    tokens = tokens.select(*copy, "anchors", "verbatim", F.inline(F.transform("template", token)))
+    slot = F.when(_is_slot(F.col("slot.kind")), F.col("slot"))
     copies = tokens.groupBy(copy).agg(
-        F.expr("collect_set(struct(place, slot.was <> slot.now AS changed, verbatim)) AS tokens"),
-        F.collect_set(F.when(_is_slot(F.col("slot.kind")), F.col("slot"))).alias("slots"),
+        F.expr("collect_set(struct(place, slot.was <> slot.now AS changed, anchors, verbatim)) AS tokens"),
+        F.collect_set(slot).alias("slots"),
+        F.collect_set(F.when(F.col("anchors"), slot)).alias("anchor_slots"),
+    )
+    agreeing = (
+        F.when(_is_consistent(F.col("slots")), F.col("tokens"))
+        .when(_is_consistent(F.col("anchor_slots")), F.expr("filter(tokens, token -> token.anchors)"))
+        .otherwise(F.expr("filter(tokens, token -> token.verbatim)"))
     )
-    counted = copies.withColumn("consistent", _is_consistent(F.col("slots")))
-    counted = counted.select(*copy, F.expr("inline(if(consistent, tokens, filter(tokens, token -> token.verbatim)))"))
+    counted = copies.select(*copy, F.inline(agreeing))
     places = counted.groupBy(*copy[:-1], "place").agg(F.expr("every(changed) AS changed"))
     totals = places.groupBy(copy[:-1]).agg(F.expr("count(1) AS matched"), F.expr("count_if(changed) AS changes"))
     enough = totals.where(F.col("matched") >= F.least("item_tokens", F.lit(min_matched)))

@@ -50,6 +50,29 @@ def test_consistent_copies_are_found_and_look_alikes_are_not(spark, monkeypatch,
     assert (found[4].matched_tokens, found[4].changed_slots) == (23, 10)
 
 
+def test_short_problems_full_of_slots_are_found_under_new_values(spark):
+    drive = "{} drives {} miles in {} hours. How fast does {} drive?"
+    walk = "Each day the children of the village walk {} miles to their school and back: {}, {}, {}, {}, {}."
+    items = [
+        (1, drive.format("Tom", 60, 2, "Tom")),
+        (2, "What is the square root of 81?"),
+        (3, walk.format(1, 2, 3, 4, 5, 1)),
+    ]
+    verdicts = {
+        drive.format("Tom", 90, 3, "Tom"): (1, 12, 2),
+        f"{prose(1)} {drive.format('Ida', 90, 3, 'Ida')} {prose(2)}": (1, 12, 4),
+        drive.format("Ida", 90, 3, "Lev"): (None, 0, 0),
+        "Tom walks 90 miles in 3 hours. How fast does Tom drive?": (None, 0, 0),
+        "What is the square root of 49?": (2, 7, 1),
+        "What is the square root of evil?": (None, 0, 0),
+        walk.format(6, 7, 8, 9, 10, 11): (3, 19, 5),
+        walk.format(6, 7, 8, 9, 10, 6).removeprefix("Each day "): (3, 18, 6),
+    }
+    docs = docs_frame(spark, list(enumerate(verdicts)))
+    found = sorted(find_contamination(docs, frame(spark, items, SCHEMAS["benchmark"])).collect())
+    assert [row[2:] for row in found] == list(verdicts.values())
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaked = [(4, QUESTION), (4, QUESTION), (None, QUESTION)]
     docs, items = docs_frame(spark, [*ODD_ROWS, *leaked]), frame(spark, [(None, QUESTION)], SCHEMAS["benchmark"])
