@@ -1,41 +1,66 @@
 """Distances from a few nodes of each connected part to all its nodes, whatever the direction of the edges.
 
-Each block of edges spreads the distances that it knows as far as it can, and the nodes that blocks share then
-keep their least. That takes one pass per border that a shortest path crosses, and any cut gives the exact result.
+A part that fits into a block is never cut, and is measured in one pass. Only larger parts are cut. Each of their
+blocks spreads the distances that it knows as far as it can, and the nodes that blocks share then keep their least.
+That takes one pass per border that a shortest path crosses, and any cut gives the exact result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
-from dagloom.operators.graph.blocks import Level
-from dagloom.operators.graph.in_task.merging import shared_ends, spread_hops
+from dagloom.operators.graph.blocks import Level, whole_part_blocks
+from dagloom.operators.graph.in_task.merging import final_hops, shared_ends, spread_hops
 from dagloom.operators.graph.measures import SHORTEST
 from dagloom.operators.skew import split_join, spread
 from dagloom.scratch import materialize, row_count, save
 
 
 def hops_to_pivots(edges: DataFrame, pivots: DataFrame) -> DataFrame:
-    """``(node, hops)``: for every end of an edge, the array of its distances to the pivots of its part.
+    """``(node, part, hops)``: for every end of an edge, the array of its distances to the pivots of its part.
 
-    ``pivots`` has ``(node, slot)``, with the slots of each part counted from 0. ``edges`` should be cheap to scan.
+    ``edges`` carry their connected ``part``. ``pivots`` has ``(node, part, slot)``, with each part's slots from 0.
     """
+    edges = materialize(edges)
+    whole = save(whole_part_blocks(edges), edges="coalesce(sum(size), 0)")
+    blocks = split_join(edges, whole.rows, "part").select("block", "src", "dst", "part")
+    starts = pivots.join(whole.rows, "part").selectExpr("block AS holder", "node", "slot", "0 AS cost")
+    measured = _measured(blocks, starts)
+    if whole.totals["edges"] == row_count(edges):
+        return measured
+    large = materialize(split_join(edges, whole.rows, "part", "left_anti"))
+    return measured.union(_across_blocks(large, pivots.join(whole.rows, "part", "left_anti")))
+
+
+def _across_blocks(edges: DataFrame, pivots: DataFrame) -> DataFrame:
     flags = {"src_shared": BooleanType(), "dst_shared": BooleanType()}
     blocks = materialize(Level.first(edges, row_count(edges)).annotate(shared_ends, flags).drop("home"))
     holders = materialize(blocks.selectExpr("block AS holder", "explode(array(src, dst)) AS node").distinct())
     schema = blocks.selectExpr("src AS node", "CAST(NULL AS array<int>) AS hops").schema
 
-    def reached(known: DataFrame, only_shared: bool) -> DataFrame:
-        def run(block: pa.Table, starts: pa.Table) -> pa.Table:
-            return spread_hops(block, starts, only_shared)
-
-        starts = spread(split_join(holders, known, "node"), "holder").groupBy("holder")
-        return spread(blocks, "block").groupBy("block").cogroup(starts).applyInArrow(run, schema)
+    def offer(block: pa.Table, starts: pa.Table) -> pa.Table:
+        return spread_hops(block, starts, only_shared=True)
 
     known = save(pivots.selectExpr("node", "slot", "0 AS cost", "true AS fresh"), fresh="count_if(fresh)")
     while known.totals["fresh"]:
-        found = reached(known.rows, only_shared=True).selectExpr("node", "posexplode(hops) AS (slot, cost)")
+        found = _per_block(blocks, split_join(holders, known.rows, "node"), offer, schema)
+        found = found.selectExpr("node", "posexplode(hops) AS (slot, cost)")
         known = known.advance(SHORTEST.merge(known.rows, found.where("cost IS NOT NULL"), ["node", "slot"]))
-    return reached(known.rows, only_shared=False).distinct()
+    return _measured(blocks, split_join(holders, known.rows, "node")).distinct()
+
+
+def _measured(blocks: DataFrame, starts: DataFrame) -> DataFrame:
+    schema = blocks.selectExpr("src AS node", "part", "CAST(NULL AS array<int>) AS hops").schema
+    return _per_block(blocks, starts, final_hops, schema)
+
+
+def _per_block(
+    blocks: DataFrame, starts: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    held = spread(starts, "holder").groupBy("holder")
+    return spread(blocks, "block").groupBy("block").cogroup(held).applyInArrow(function, schema)

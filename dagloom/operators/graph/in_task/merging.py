@@ -33,7 +33,7 @@ def spread_hops(edges: pa.Table, starts: pa.Table, only_shared: bool) -> pa.Tabl
     """``(node, hops)``: the least distances that follow from the ``(node, slot, cost)`` of ``starts``, or nulls."""
     ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
     names, takers = ends.dictionary, ends.indices.to_numpy()
-    is_wanted = np.concatenate([edges["src_shared"], edges["dst_shared"]]) | (not only_shared)
+    is_wanted = np.concatenate([edges["src_shared"], edges["dst_shared"]]) if only_shared else slice(None)
     wanted, order = np.unique(takers[is_wanted]), np.argsort(takers)
     takers, givers = takers[order], np.roll(takers, len(edges))[order]
 
@@ -53,3 +53,10 @@ def spread_hops(edges: pa.Table, starts: pa.Table, only_shared: bool) -> pa.Tabl
     values, bounds = hops[listed], np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
     lists = pa.ListArray.from_arrays(bounds, pa.array(values, mask=values == _UNREACHED))
     return pa.table({"node": names.take(wanted), "hops": lists})
+
+
+def final_hops(edges: pa.Table, starts: pa.Table) -> pa.Table:
+    """``(node, part, hops)`` for the nodes of a block, once its ``starts`` can no longer improve."""
+    found = spread_hops(edges, starts, only_shared=False)
+    mentions = pc.coalesce(*(pc.index_in(found["node"], edges[end]) for end in ("src", "dst")))
+    return found.add_column(1, "part", edges["part"].take(mentions))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The pivots rest after a step that lowers their stress by less than this share.
 _MIN_IMPROVEMENT = 1e-4
@@ -13,13 +14,23 @@ _MIN_IMPROVEMENT = 1e-4
 _MIN_MOVE = 0.02
 _SCATTER = 0.4
 _NODES_AT_ONCE = 500
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def place_pivots(pivots: pa.Table) -> pa.Table:
-    """``(node, part, x, y, slot)`` for the pivots of one part, from their ``hops`` to each other."""
-    pivots = pivots.sort_by("slot")
-    x, y = _positions(_matrix(pivots["hops"].combine_chunks())).T
-    return pa.table({"node": pivots["node"], "part": pivots["part"], "x": x, "y": y, "slot": pivots["slot"]})
+    """``(node, part, x, y, slot, slots)`` for the pivots of whole parts, from their ``hops`` to each other.
+
+    Parts with the same number of ``slots`` are stacked and take their steps together. No part affects another.
+    """
+    pivots = pivots.append_column("slots", pc.list_value_length(pivots["hops"]))
+    pivots = pivots.sort_by([(name, "ascending") for name in ("slots", "part", "slot")])
+    hops, points = pivots["hops"].combine_chunks(), []
+    for count, first, rows in zip(*np.unique(pivots["slots"].to_numpy(), return_index=True, return_counts=True)):
+        alike, step = hops[first : first + rows], count * max(1, _PAIRS_AT_ONCE // count**2)
+        for at in range(0, rows, step):
+            points.append(_positions(_matrix(alike[at : at + step]).reshape(-1, count, count)).reshape(-1, 2))
+    x, y = np.concatenate(points).T
+    return pivots.select(["node", "part", "slot", "slots"]).add_column(2, "x", [x]).add_column(3, "y", [y])
 
 
 def place_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,29 +59,35 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _positions(distances: np.ndarray) -> np.ndarray:
-    """Minimize the Kamada-Kawai energy by stress majorization (Gansner, Koren and North, 2004)."""
-    count = len(distances)
+    """Minimize the Kamada-Kawai energy of each matrix by stress majorization (Gansner, Koren and North, 2004)."""
+    count = distances.shape[1]
     pull = np.divide(1, distances, out=np.zeros_like(distances), where=distances > 0)
     weights = np.square(pull)
-    solver = np.linalg.inv(np.diag(weights.sum(axis=1)) - weights + 1.0)
-    points, stress_before = _first_guess(distances), np.inf
-    while True:
-        x, y = points.T
-        across, along = x[:, None] - x, y[:, None] - y
-        push = pull / np.sqrt(across * across + along * along + 1e-12)
-        forces = push.sum(axis=1)[:, None] * points - push @ points
-        points = solver @ forces
+    solver = np.linalg.inv(weights.sum(axis=2, keepdims=True) * np.eye(count) - weights + 1.0)
+    placed = _first_guess(distances)
+    moving, stress_before, gaps = np.arange(len(placed)), np.inf, np.empty((2, *distances.shape))
+    while len(moving):
+        points, (push, along) = placed[moving], gaps[:, : len(moving)]
+        for axis, squares in zip(points.transpose(2, 0, 1).copy(), (push, along)):
+            np.square(np.subtract(axis[:, :, None], axis[:, None], out=squares), out=squares)
+        push += along
+        push += 1e-12
+        np.divide(pull, np.sqrt(push, out=push), out=push)
+        forces = push.sum(axis=2, keepdims=True) * points - push @ points
+        placed[moving] = points = solver @ forces
         # The step itself yields this tight upper bound on the new stress.
-        stress = count * (count - 1) / 2 - (points * forces).sum()
-        if stress >= (1 - _MIN_IMPROVEMENT) * stress_before or stress < _MIN_IMPROVEMENT * count:
-            return points
-        stress_before = stress
+        stress = count * (count - 1) / 2 - (points * forces).sum(axis=(1, 2))
+        goes_on = (stress < (1 - _MIN_IMPROVEMENT) * stress_before) & (stress >= _MIN_IMPROVEMENT * count)
+        if not goes_on.all():
+            moving, pull, solver = moving[goes_on], pull[goes_on], solver[goes_on]
+        stress_before = stress[goes_on]
+    return placed
 
 
 def _first_guess(distances: np.ndarray) -> np.ndarray:
     """Classical scaling, shaken a little so that interchangeable nodes can part."""
     squares = distances**2
-    centred = squares.mean(axis=0) + squares.mean(axis=1)[:, None] - squares - squares.mean()
-    strengths, axes = np.linalg.eigh(centred / 2)
-    points = axes[:, -2:] * np.sqrt(strengths[-2:].clip(min=0))
-    return points + np.random.default_rng(0).normal(scale=0.1, size=points.shape)
+    by_column, by_row, overall = (squares.mean(axis=axis, keepdims=True) for axis in (1, 2, (1, 2)))
+    strengths, axes = np.linalg.eigh((by_column + by_row - squares - overall) / 2)
+    points = axes[:, :, -2:] * np.sqrt(strengths[:, None, -2:].clip(min=0))
+    return points + np.random.default_rng(0).normal(scale=0.1, size=points.shape[1:])

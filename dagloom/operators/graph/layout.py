@@ -15,11 +15,13 @@ from dagloom.operators.graph.distances import hops_to_pivots
 from dagloom.operators.graph.edges import connection_counts, edge_endpoints, graph_nodes, node_degrees
 from dagloom.operators.graph.in_task.stress import place_others, place_pivots
 from dagloom.operators.graph.reduction import edge_states
-from dagloom.operators.skew import running_total, split_join, spread
-from dagloom.scratch import materialize, save
+from dagloom.operators.skew import full_width, running_total, split_join, spread
+from dagloom.scratch import materialize, row_count, save
 
 # Twice as many lower the stress of a large graph by a few percent, and double the work.
 PIVOTS = 256
+# Up to about this many pivots, of whole parts, are placed in one call.
+_BATCH_PIVOTS = 40_000
 
 
 def layout(nodes: DataFrame, edges: DataFrame, pivots: int = PIVOTS) -> DataFrame:
@@ -33,9 +35,9 @@ def layout(nodes: DataFrame, edges: DataFrame, pivots: int = PIVOTS) -> DataFram
     edges = materialize(edges.select(*(name for name in ("src", "dst", "home") if name in edges.columns)))
     members = materialize(component_leaders(edges).toDF("node", "part"))
     slot = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("node"), "node"))
-    chosen = members.withColumn("slot", slot).where(F.col("slot") <= pivots).selectExpr("node", "slot - 1 AS slot")
-    measured = materialize(members.join(hops_to_pivots(edges, chosen), "node"))
-    placed = nodes.select("graph", "node").join(_within_parts(measured), "node", "left")
+    chosen = members.withColumn("slot", slot).where(F.col("slot") <= pivots).withColumn("slot", F.col("slot") - 1)
+    measured = materialize(hops_to_pivots(split_join(edges, members.toDF("src", "part"), "src"), chosen))
+    placed = nodes.select("graph", "node").join(_within_parts(measured, pivots), "node", "left")
     return _side_by_side(materialize(placed.withColumn("part", F.coalesce("part", "node")).fillna(0.0, ["x", "y"])))
 
 
@@ -61,16 +63,21 @@ def segments(edges: DataFrame) -> DataFrame:
     return edge_endpoints(states.select("src", "dst", "state"), points, "inner")
 
 
-def _within_parts(measured: DataFrame) -> DataFrame:
+def _within_parts(measured: DataFrame, max_pivots: int) -> DataFrame:
     """``(node, part, x, y)`` from ``(node, part, hops)``, with each part around an origin of its own."""
     points = measured.selectExpr("node", "part", "double(NULL) AS x", "double(NULL) AS y")
     pivots = measured.selectExpr("*", "array_position(hops, 0) AS slot").where("slot > 0")
-    with_slot = points.selectExpr("*", "bigint(NULL) AS slot").schema
-    pivots = materialize(spread(pivots, "part").groupBy("part").applyInArrow(place_pivots, with_slot))
-    frames = pivots.groupBy("part").agg(F.expr("sort_array(collect_list(struct(slot, x, y))) AS frame"))
+    width = full_width(measured.sparkSession)
+    n_batches = width * (1 + row_count(measured) // (width * _BATCH_PIVOTS))
+    batches = pivots.selectExpr("*", f"pmod(hash(part), {n_batches}) AS batch").repartitionById(width, "batch")
+    with_slot = points.selectExpr("*", "bigint(NULL) AS slot", "int(NULL) AS slots").schema
+    pivots = materialize(batches.groupBy("batch").applyInArrow(place_pivots, with_slot))
+    # Only a part that has filled all its slots can have other nodes.
+    filled = pivots.where(F.col("slots") == max_pivots)
+    frames = filled.groupBy("part").agg(F.expr("sort_array(collect_list(struct(slot, x, y))) AS frame"))
     others = split_join(measured.where("NOT array_contains(hops, 0)"), frames, "part")
     others = others.selectExpr("node", "part", "hops", "frame.x", "frame.y", "xxhash64(node, 'aside') AS draw")
-    return pivots.drop("slot").union(others.mapInArrow(place_others, points.schema))
+    return pivots.drop("slot", "slots").union(others.mapInArrow(place_others, points.schema))
 
 
 def _side_by_side(placed: DataFrame) -> DataFrame:
