@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from dagloom.operators.graph.blocks import Level, whole_part_blocks
-from dagloom.operators.graph.in_task.merging import final_hops, shared_ends, spread_hops
-from dagloom.operators.graph.measures import SHORTEST
-from dagloom.operators.skew import split_join, spread
+from dagloom.operators.graph.in_task.merging import final_hops, offer_hops, share_hops, shared_ends
+from dagloom.operators.skew import lookup_side, split_join, spread
 from dagloom.scratch import materialize, row_count, save
 
+# Up to about this many offers for shared nodes are compared in one call.
+_BATCH_OFFERS = 50_000
+
 
 def hops_to_pivots(edges: DataFrame, pivots: DataFrame) -> DataFrame:
     """``(node, part, hops)``: for every end of an edge, the array of its distances to the pivots of its part.
@@ -38,20 +40,30 @@ def hops_to_pivots(edges: DataFrame, pivots: DataFrame) -> DataFrame:
 
 
 def _across_blocks(edges: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Blocks exchange one packed row per shared node, and only those that have heard news work again."""
     flags = {"src_shared": BooleanType(), "dst_shared": BooleanType()}
-    blocks = materialize(Level.first(edges, row_count(edges)).annotate(shared_ends, flags).drop("home"))
-    holders = materialize(blocks.selectExpr("block AS holder", "explode(array(src, dst)) AS node").distinct())
-    schema = blocks.selectExpr("src AS node", "CAST(NULL AS array<int>) AS hops").schema
-
-    def offer(block: pa.Table, starts: pa.Table) -> pa.Table:
-        return spread_hops(block, starts, only_shared=True)
-
-    known = save(pivots.selectExpr("node", "slot", "0 AS cost", "true AS fresh"), fresh="count_if(fresh)")
-    while known.totals["fresh"]:
-        found = _per_block(blocks, split_join(holders, known.rows, "node"), offer, schema)
-        found = found.selectExpr("node", "posexplode(hops) AS (slot, cost)")
-        known = known.advance(SHORTEST.merge(known.rows, found.where("cost IS NOT NULL"), ["node", "slot"]))
-    return _measured(blocks, split_join(holders, known.rows, "node")).distinct()
+    blocks = Level.first(edges, row_count(edges)).annotate(shared_ends, flags).drop("home")
+    blocks = save(blocks, shared="count_if(src_shared) + count_if(dst_shared)")
+    ends = blocks.rows.selectExpr("block AS holder", "explode(array(src, dst)) AS node")
+    seeds = ends.join(lookup_side(pivots.selectExpr("node", "slot", "0 AS cost")), "node")
+    seeds = materialize(seeds.distinct())
+    offer = ends.selectExpr("node", "binary(NULL) AS packed", "tinyint(NULL) AS width", "holder")
+    answer = offer.selectExpr("*", "boolean(NULL) AS fresh", "boolean(NULL) AS is_copy")
+    n_batches = 1 + blocks.totals["shared"] // _BATCH_OFFERS
+
+    def shared(offers: DataFrame) -> DataFrame:
+        batches = spread(offers.selectExpr("*", f"pmod(xxhash64(node), {n_batches}) AS batch"), "batch")
+        return batches.groupBy("batch").applyInArrow(share_hops, answer.schema)
+
+    links = blocks.rows.drop("part")
+    offers = _per_block(links, seeds, offer_hops, offer.schema)
+    known = save(shared(offers), due="collect_set(if(fresh, holder, NULL))")
+    while due := list(known.totals["due"]):
+        is_due = F.col("holder").isin(due)
+        starts = seeds.unionByName(known.rows, allowMissingColumns=True).where(is_due)
+        offers = _per_block(links.where(F.col("block").isin(due)), starts, offer_hops, offer.schema)
+        known = known.advance(shared(offers.union(known.rows.where(~is_due).select(offer.columns))))
+    return _measured(blocks.rows, seeds.unionByName(known.rows, allowMissingColumns=True))
 
 
 def _measured(blocks: DataFrame, starts: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dagloom.operators.graph.in_task.block import Block
-
-_UNREACHED = 1 << 30
+from dagloom.operators.graph.in_task.hops import UNREACHED, least_per_node, packed, relaxed, unpacked, widened
 
 
 def connect(edges: pa.Table) -> dict:
@@ -30,33 +29,71 @@ def shared_ends(edges: pa.Table) -> dict:
 
 
 def spread_hops(edges: pa.Table, starts: pa.Table, only_shared: bool) -> pa.Table:
-    """``(node, hops)``: the least distances that follow from the ``(node, slot, cost)`` of ``starts``, or nulls."""
+    """The least distances in a block that follow from ``starts``.
+
+    A start gives a ``node`` its ``cost`` from one ``slot``, or its ``packed`` distances from all. The result is
+    ``(node, hops)`` with nulls where nothing arrives, or, with ``only_shared``, packed rows for other blocks.
+    """
     ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
     names, takers = ends.dictionary, ends.indices.to_numpy()
-    is_wanted = np.concatenate([edges["src_shared"], edges["dst_shared"]]) if only_shared else slice(None)
-    wanted, order = np.unique(takers[is_wanted]), np.argsort(takers)
-    takers, givers = takers[order], np.roll(takers, len(edges))[order]
-
-    slots = starts["slot"].to_numpy()
-    hops = np.full((len(names), slots.max(initial=0) + 1), _UNREACHED, np.int32)
-    hops[pc.index_in(starts["node"], names).to_numpy(), slots] = starts["cost"].to_numpy()
-    has_news = hops.min(axis=1) < _UNREACHED
-    while len(wanted) and len(active := np.flatnonzero(has_news[givers])):
-        nodes, firsts = np.unique(takers[active], return_index=True)
-        best = np.minimum(hops[nodes], np.minimum.reduceat(hops[givers[active]], firsts) + 1)
-        has_news[:] = False
-        has_news[nodes], hops[nodes] = (best < hops[nodes]).any(axis=1), best
-
-    hops = hops[wanted]
+    order = np.argsort(takers)
+    hops = relaxed(_known_hops(names, starts), np.roll(takers, len(edges))[order], takers[order])
+    if only_shared:
+        shared = np.unique(takers[np.concatenate([edges["src_shared"], edges["dst_shared"]])])
+        return pa.table({"node": names.take(shared), **packed(hops[shared])})
+
     # Each list ends with the last slot that was reached.
-    listed = np.logical_or.accumulate(hops[:, ::-1] < _UNREACHED, axis=1)[:, ::-1]
-    values, bounds = hops[listed], np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
-    lists = pa.ListArray.from_arrays(bounds, pa.array(values, mask=values == _UNREACHED))
-    return pa.table({"node": names.take(wanted), "hops": lists})
+    listed = np.logical_or.accumulate(hops[:, ::-1] != UNREACHED, axis=1)[:, ::-1]
+    values, bounds = hops[listed].astype(np.int32), np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
+    lists = pa.ListArray.from_arrays(bounds, pa.array(values, mask=values == UNREACHED))
+    return pa.table({"node": names, "hops": lists})
+
+
+def offer_hops(edges: pa.Table, starts: pa.Table) -> pa.Table:
+    """``(node, packed, width, holder)``: what one block, the holder, knows of the nodes that it shares."""
+    found = spread_hops(edges, starts, only_shared=True)
+    return found.append_column("holder", pa.repeat(edges["block"][0], len(found)))
+
+
+def share_hops(offers: pa.Table) -> pa.Table:
+    """Answer all offers for some nodes with their least, which is ``fresh`` for a holder that knew no such.
+
+    All answers for a node but one are marked ``is_copy``.
+    """
+    nodes = offers["node"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.argsort(nodes)
+    nodes, hops = nodes[order], unpacked(offers)[order]
+    least = least_per_node(hops.copy(), nodes)[1][nodes]
+    return pa.table(
+        {
+            "node": offers["node"].take(order),
+            **packed(least),
+            "holder": offers["holder"].take(order),
+            "fresh": (least != hops).any(axis=1),
+            "is_copy": np.diff(nodes, prepend=-1) == 0,
+        }
+    )
 
 
 def final_hops(edges: pa.Table, starts: pa.Table) -> pa.Table:
-    """``(node, part, hops)`` for the nodes of a block, once its ``starts`` can no longer improve."""
+    """``(node, part, hops)`` for the nodes of a block, once its ``starts`` can no longer improve.
+
+    A node whose start ``is_copy`` is left to another block.
+    """
     found = spread_hops(edges, starts, only_shared=False)
+    if "is_copy" in starts.column_names:
+        found = found.filter(pc.invert(pc.is_in(found["node"], starts["node"].filter(starts["is_copy"]))))
     mentions = pc.coalesce(*(pc.index_in(found["node"], edges[end]) for end in ("src", "dst")))
     return found.add_column(1, "part", edges["part"].take(mentions))
+
+
+def _known_hops(names: pa.Array, starts: pa.Table) -> np.ndarray:
+    """The ``starts`` as a matrix with a row for each of the ``names``."""
+    rows, is_single = pc.index_in(starts["node"], names).to_numpy(), starts["slot"].is_valid().to_numpy()
+    slots, costs = (starts[name].drop_null().to_numpy() for name in ("slot", "cost"))
+    heard = np.empty((0, 0), np.int8) if is_single.all() else unpacked(starts.filter(~is_single))
+    shape = len(names), max(slots.max(initial=0) + 1, heard.shape[1])
+    hops = widened(np.full(shape, UNREACHED, heard.dtype), costs.max(initial=0))
+    hops[rows[~is_single], : heard.shape[1]] = heard
+    hops[rows[is_single], slots] = costs
+    return hops

@@ -13,7 +13,8 @@ _MIN_IMPROVEMENT = 1e-4
 # Any other node rests after a step shorter than this.
 _MIN_MOVE = 0.02
 _SCATTER = 0.4
-_NODES_AT_ONCE = 500
+# Arrays of these sizes stay in the processor's cache.
+_NODES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 16
 
 
@@ -41,14 +42,7 @@ def place_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _NODES_AT_ONCE):
             rows = batch[first : first + _NODES_AT_ONCE]
-            hops, pivots = _matrix(rows["hops"]), _matrix(rows["x"]) + 1j * _matrix(rows["y"])
-            points, moving = np.average(pivots, axis=1, weights=hops**-6), np.arange(len(rows))
-            while len(moving):
-                gaps = points[moving, None] - pivots[moving]
-                errors = gaps * (hops[moving] / (np.abs(gaps) + 1e-9) - 1)
-                steps = np.average(errors, axis=1, weights=1 / np.square(hops[moving]))
-                points[moving] += steps
-                moving = moving[np.abs(steps) > _MIN_MOVE]
+            points = _resting_points(*(_matrix(rows[name]) for name in ("hops", "x", "y")))
             area, turn = rows["draw"].to_numpy().view(np.uint32).reshape(-1, 2).T / 2**32
             points += _SCATTER * np.sqrt(area) * np.exp(2j * np.pi * turn)
             yield pa.record_batch({"node": rows["node"], "part": rows["part"], "x": points.real, "y": points.imag})
@@ -58,6 +52,32 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
 
 
+def _resting_points(hops: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each row, as a complex number, the point of least stress against the pivots at ``x`` and ``y``."""
+    weights = 1 / np.square(hops)
+    nearness = np.square(weights) * weights
+    points, moving = _weighted_sums(nearness, x, y) / nearness.sum(axis=1), np.arange(len(hops))
+    weights /= weights.sum(axis=1, keepdims=True)
+    while len(moving):
+        across, along = points.real[moving, None] - x, points.imag[moving, None] - y
+        errors = np.square(across)
+        errors += np.square(along)
+        np.sqrt(errors, out=errors)
+        errors += 1e-9
+        np.divide(hops, errors, out=errors)
+        errors -= 1
+        errors *= weights
+        steps = _weighted_sums(errors, across, along)
+        points[moving] += steps
+        if not (goes_on := np.abs(steps) > _MIN_MOVE).all():
+            moving, hops, weights, x, y = (rows[goes_on] for rows in (moving, hops, weights, x, y))
+    return points
+
+
+def _weighted_sums(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", weights, x) + 1j * np.einsum("ij,ij->i", weights, y)
+
+
 def _positions(distances: np.ndarray) -> np.ndarray:
     """Minimize the Kamada-Kawai energy of each matrix by stress majorization (Gansner, Koren and North, 2004)."""
     count = distances.shape[1]

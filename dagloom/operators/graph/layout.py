@@ -15,13 +15,15 @@ from dagloom.operators.graph.distances import hops_to_pivots
 from dagloom.operators.graph.edges import connection_counts, edge_endpoints, graph_nodes, node_degrees
 from dagloom.operators.graph.in_task.stress import place_others, place_pivots
 from dagloom.operators.graph.reduction import edge_states
-from dagloom.operators.skew import full_width, running_total, split_join, spread
+from dagloom.operators.skew import full_width, lookup_side, running_total, split_join, spread
 from dagloom.scratch import materialize, row_count, save
 
 # Twice as many lower the stress of a large graph by a few percent, and double the work.
 PIVOTS = 256
 # Up to about this many pivots, of whole parts, are placed in one call.
 _BATCH_PIVOTS = 40_000
+# The points of this many pivots take 32 MB.
+_MAX_BROADCAST_PIVOTS = 2_000_000
 
 
 def layout(nodes: DataFrame, edges: DataFrame, pivots: int = PIVOTS) -> DataFrame:
@@ -75,8 +77,9 @@ def _within_parts(measured: DataFrame, max_pivots: int) -> DataFrame:
     # Only a part that has filled all its slots can have other nodes.
     filled = pivots.where(F.col("slots") == max_pivots)
     frames = filled.groupBy("part").agg(F.expr("sort_array(collect_list(struct(slot, x, y))) AS frame"))
-    others = split_join(measured.where("NOT array_contains(hops, 0)"), frames, "part")
-    others = others.selectExpr("node", "part", "hops", "frame.x", "frame.y", "xxhash64(node, 'aside') AS draw")
+    frames = lookup_side(frames.select("part", "frame.x", "frame.y"), _MAX_BROADCAST_PIVOTS // max_pivots)
+    others = split_join(spread(measured.where("NOT array_contains(hops, 0)"), "node"), frames, "part")
+    others = others.withColumn("draw", F.expr("xxhash64(node, 'aside')"))
     return pivots.drop("slot", "slots").union(others.mapInArrow(place_others, points.schema))
 
 

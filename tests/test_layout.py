@@ -5,11 +5,12 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
-from dagloom.operators.graph import blocks
+from dagloom.operators.graph import blocks, distances
 from dagloom.operators.graph.in_task.stress import place_pivots
 from dagloom.operators.graph.layout import layout
 from dagloom.scratch import ScratchTable
-from tests.support import frame
+from tests.model.graphs import Graph
+from tests.support import assert_same_rows, frame
 
 
 def test_small_parts_take_no_repeated_passes_however_their_ids_sort(spark, monkeypatch):
@@ -37,3 +38,22 @@ def test_parts_are_placed_together_as_they_are_alone():
     parts = [ring(part, *shape) for part, shape in enumerate(shapes)]
     alone = {node: place for rows in parts for node, place in places(rows).items()}
     assert places([row for rows in parts for row in rows][::-1]) == pytest.approx(alone, abs=1e-9)
+
+
+def test_blocks_exchange_one_row_per_shared_node_and_find_exact_distances(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_EDGES", 120)
+    passes, advance = [], ScratchTable.advance
+    monkeypatch.setattr(ScratchTable, "advance", lambda table, rows: passes.append(table) or advance(table, rows))
+    edges = [(node, node + 1, node, 0) for node in range(300)] + [(20, 170, 20, 0), (500, 501, 0, 1)]
+    pivots = {0: range(0, 301, 10), 1: [501, 500]}
+    slots = [(node, part, slot) for part in pivots for slot, node in enumerate(pivots[part])]
+    found = distances.hops_to_pivots(
+        frame(spark, edges, "src bigint, dst bigint, home int, part bigint"),
+        frame(spark, slots, "node bigint, part bigint, slot int"),
+    )
+    graph = Graph(ends for src, dst, *_ in edges for ends in ((src, dst), (dst, src)))
+    hops = {pivot: {**graph.hops(pivot), pivot: 0} for pivot, *_ in slots}
+    parts = {node: node // 500 for node in graph.nodes}
+    assert_same_rows(found, [(node, part, [hops[at][node] for at in pivots[part]]) for node, part in parts.items()])
+    assert max(table.count for table in passes) <= 12
+    assert len(passes[-1].totals["due"]) < len(passes[0].totals["due"])
