@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 UNREACHED = -1
+_SLOTS_AT_ONCE = 64
 
 
 def packed(hops: np.ndarray) -> dict[str, pa.Array]:
@@ -51,7 +52,15 @@ def least_per_node(hops: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def relaxed(hops: np.ndarray, givers: np.ndarray, takers: np.ndarray) -> np.ndarray:
-    """Pass distances from ``givers`` to the sorted ``takers`` until none improves. ``hops`` may be overwritten."""
+    """Pass distances from ``givers`` to the sorted ``takers`` until none improves. ``hops`` may be overwritten.
+
+    Each step copies a row per edge, so only a band of columns is worked on at a time.
+    """
+    bands = (hops[:, first : first + _SLOTS_AT_ONCE] for first in range(0, hops.shape[1], _SLOTS_AT_ONCE))
+    return np.hstack([_relaxed_band(np.ascontiguousarray(band), givers, takers) for band in bands])
+
+
+def _relaxed_band(hops: np.ndarray, givers: np.ndarray, takers: np.ndarray) -> np.ndarray:
     has_news, longest = hops.max(axis=1) != UNREACHED, int(hops.max())
     while len(active := np.flatnonzero(has_news[givers])):
         hops = widened(hops, longest + 1)

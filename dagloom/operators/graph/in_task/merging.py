@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from dagloom.operators.graph.in_task.block import Block
 from dagloom.operators.graph.in_task.hops import UNREACHED, least_per_node, packed, relaxed, unpacked, widened
 
+_LISTS_AT_ONCE = 2_000
+
 
 def connect(edges: pa.Table) -> dict:
     """Each ``node`` of a block, the ``leader`` of its connected part, and whether it is ``shared``."""
@@ -41,12 +43,8 @@ def spread_hops(edges: pa.Table, starts: pa.Table, only_shared: bool) -> pa.Tabl
     if only_shared:
         shared = np.unique(takers[np.concatenate([edges["src_shared"], edges["dst_shared"]])])
         return pa.table({"node": names.take(shared), **packed(hops[shared])})
-
-    # Each list ends with the last slot that was reached.
-    listed = np.logical_or.accumulate(hops[:, ::-1] != UNREACHED, axis=1)[:, ::-1]
-    values, bounds = hops[listed].astype(np.int32), np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
-    lists = pa.ListArray.from_arrays(bounds, pa.array(values, mask=values == UNREACHED))
-    return pa.table({"node": names, "hops": lists})
+    lists = (_as_lists(hops[first : first + _LISTS_AT_ONCE]) for first in range(0, len(hops), _LISTS_AT_ONCE))
+    return pa.table({"node": names, "hops": pa.chunked_array(lists)})
 
 
 def offer_hops(edges: pa.Table, starts: pa.Table) -> pa.Table:
@@ -97,3 +95,10 @@ def _known_hops(names: pa.Array, starts: pa.Table) -> np.ndarray:
     hops[rows[~is_single], : heard.shape[1]] = heard
     hops[rows[is_single], slots] = costs
     return hops
+
+
+def _as_lists(hops: np.ndarray) -> pa.Array:
+    """Each list ends with the last slot that was reached."""
+    listed = np.logical_or.accumulate(hops[:, ::-1] != UNREACHED, axis=1)[:, ::-1]
+    values, bounds = hops[listed].astype(np.int32), np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.array(values, mask=values == UNREACHED))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from dagloom.operators.graph import blocks, distances
+from dagloom.operators.graph.in_task.merging import spread_hops
 from dagloom.operators.graph.in_task.stress import place_pivots
-from dagloom.operators.graph.layout import layout
+from dagloom.operators.graph.layout import PIVOTS, layout
 from dagloom.scratch import ScratchTable
 from tests.model.graphs import Graph
 from tests.support import assert_same_rows, frame
@@ -57,3 +61,19 @@ def test_blocks_exchange_one_row_per_shared_node_and_find_exact_distances(spark,
     assert_same_rows(found, [(node, part, [hops[at][node] for at in pivots[part]]) for node, part in parts.items()])
     assert max(table.count for table in passes) <= 12
     assert len(passes[-1].totals["due"]) < len(passes[0].totals["due"])
+
+
+def test_a_full_block_needs_under_two_bytes_per_distance_beside_its_result():
+    children = np.arange(1, blocks.MAX_BLOCK_EDGES + 1)
+    inner = np.zeros(len(children), bool)
+    tree = pa.table({"src": children // 40, "dst": children, "src_shared": inner, "dst_shared": inner})
+    starts = pa.table({"node": children[:PIVOTS], "slot": np.arange(PIVOTS), "cost": np.zeros(PIVOTS, int)})
+    tracemalloc.start()
+    try:
+        found = spread_hops(tree, starts, only_shared=False)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(children) + 1
+    assert found[:1].to_pylist() == [{"node": 0, "hops": [1 if pivot < 40 else 2 for pivot in children[:PIVOTS]]}]
+    assert peak - found.nbytes < 2 * PIVOTS * len(found)
