@@ -53,6 +53,19 @@ def rows_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def gaps_of(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each value less the one before it in its row. A row's first value stays as it is."""
+    gaps, firsts = np.diff(values, prepend=values[:1]), bounds[:-1][np.diff(bounds) > 0]
+    gaps[firsts] = values[firsts]
+    return gaps
+
+
+def sums_of(gaps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The values that ``gaps_of`` was given."""
+    sums = np.cumsum(np.insert(gaps, 0, 0))
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct numbers in order of first appearance, and for each position which of them stands there."""
     encoded = pa.array(values).dictionary_encode()
@@ -100,3 +113,31 @@ def unpacked_numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         numbers[unfinished] |= (digits & 127).astype(np.int64) << 7 * shift
         unfinished, shift = unfinished[digits > 127], shift + 1
     return numbers, np.searchsorted(places, byte_bounds)
+
+
+def packed_sparse(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column of non-negative integers in which zeros take no room, and small others two bytes."""
+    places = np.flatnonzero(numbers)
+    kept = np.searchsorted(places, bounds)
+    steps = gaps_of(places - np.repeat(bounds[:-1], np.diff(kept)), kept)
+    return packed_numbers(np.column_stack([steps, numbers[places]]).ravel(), 2 * kept)
+
+
+def unpacked_sparse(column: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """The numbers that ``packed_sparse`` was given with these ``bounds``."""
+    pairs, pair_bounds = unpacked_numbers(column)
+    numbers, kept = np.zeros(bounds[-1], np.int64), pair_bounds // 2
+    numbers[sums_of(pairs[::2], kept) + np.repeat(bounds[:-1], np.diff(kept))] = pairs[1::2]
+    return numbers
+
+
+def compressed(numbers: np.ndarray) -> bytes:
+    """Many 64-bit integers as one value. Bytes of equal rank go together, so that unused ones take no room."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def decompressed(data: bytes) -> np.ndarray:
+    """The numbers that ``compressed`` was given."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.flatten().view("<i8")

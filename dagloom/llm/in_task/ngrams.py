@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from dagloom.llm.in_task.arrays import distinct, mixed
+from dagloom.llm.in_task.arrays import (
+    bytes_of,
+    column_of,
+    distinct,
+    gaps_of,
+    mixed,
+    packed_sparse,
+    sums_of,
+    unpacked_sparse,
+)
 
 # The token that ends a document and stands before its start, and the hash that it has in place of a word's.
 BOUNDARY, FIRST_WORD = 0, 1
 _BOUNDARY_HASH = np.ones(1, np.uint64)
+# Nearly all gaps between the keys of a full chunk fit into this many bytes.
+_GAP_BYTES = 6
 
 
 class ChunkNgrams:
     """The n-grams up to ``order`` that end at each of the ``tokens``, which number ``words`` from ``FIRST_WORD``.
 
     An n-gram's key is a 64-bit hash of its words' hashes, and so the same in every chunk.
-    ``keys`` lists each once, by shard and then ascending, and ``shards`` says where each is counted.
+    ``keys`` lists each once, ascending, and ``shards`` says where each is counted: a shard owns a range of keys.
     """
 
     def __init__(self, tokens: np.ndarray, words: np.ndarray, order: int, n_symbols: int, n_shards: int) -> None:
@@ -27,13 +39,9 @@ class ChunkNgrams:
         for _ in range(1, order):
             grams.append(mixed(np.where(self._is_first, padding, np.roll(grams[-1], 1))) + hashes)
             padding = mixed(padding) + _BOUNDARY_HASH
-        keys, which = np.unique(np.concatenate(grams), return_inverse=True)
-        shards = (mixed(keys) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-        arranged = np.argsort(shards, kind="stable")
-        places = np.empty_like(arranged)
-        places[arranged] = np.arange(len(arranged))
-        self.keys, self.shards = keys[arranged], shards[arranged]
-        self._which = places[which].reshape(order, -1)
+        self.keys, which = np.unique(mixed(np.concatenate(grams)), return_inverse=True)
+        self.shards = ((self.keys >> np.uint64(32)).astype(np.int64) * n_shards) >> 32
+        self._which = which.reshape(order, -1)
 
     def counts(self, is_counted: np.ndarray) -> np.ndarray:
         """How often each key occurs in the documents that are counted."""
@@ -62,3 +70,28 @@ class ChunkNgrams:
             probability += share * (contexts > 0) * (seen / np.maximum(contexts, 1) - probability)
             contexts, share = np.where(self._is_first, other_documents, np.roll(seen, 1)), weight
         return np.bincount(self.documents, -np.log2(probability)) / lengths
+
+
+def packed_counts(keys: np.ndarray, in_target: np.ndarray, in_all: np.ndarray, bounds: np.ndarray) -> dict:
+    """The binary columns ``keys`` and ``counts`` for rows of ascending keys that each occur at least once.
+
+    Nothing is lost. ``keys`` has the low bytes of the gaps between them, and ``counts`` all that is unusual:
+    the rest of a wide gap, a count in the target, and occurrences beyond the first.
+    """
+    gaps = gaps_of(keys, bounds).astype("<u8")
+    low, high = gaps.view(np.uint8).reshape(-1, 8)[:, :_GAP_BYTES], gaps >> np.uint64(8 * _GAP_BYTES)
+    unusual = np.column_stack([high.astype(np.int64), in_target, in_all - 1])
+    return {
+        "keys": column_of(low.ravel(), _GAP_BYTES * bounds, pa.binary()),
+        "counts": packed_sparse(unusual.ravel(), 3 * bounds),
+    }
+
+
+def unpacked_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, both counts and the bounds that ``packed_counts`` was given."""
+    low, byte_bounds = bytes_of(rows["keys"].combine_chunks())
+    bounds = byte_bounds // _GAP_BYTES
+    high, in_target, repeats = unpacked_sparse(rows["counts"].combine_chunks(), 3 * bounds).reshape(-1, 3).T
+    gaps = (high.astype(np.uint64) << np.uint64(8 * _GAP_BYTES)).astype("<u8")
+    gaps.view(np.uint8).reshape(-1, 8)[:, :_GAP_BYTES] = low.reshape(-1, _GAP_BYTES)
+    return sums_of(gaps, bounds), in_target, repeats + 1, bounds

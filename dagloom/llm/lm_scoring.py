@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.llm.documents import texts_of
-from dagloom.llm.in_task.arrays import bounds_of, bytes_of, column_of, distinct, packed_numbers, unpacked_numbers
-from dagloom.llm.in_task.ngrams import BOUNDARY, FIRST_WORD, ChunkNgrams
+from dagloom.llm.in_task.arrays import compressed, decompressed, distinct, packed_numbers, unpacked_numbers
+from dagloom.llm.in_task.ngrams import BOUNDARY, FIRST_WORD, ChunkNgrams, packed_counts, unpacked_counts
 from dagloom.llm.in_task.words import word_hashes
 from dagloom.llm.tasks import map_slices
 from dagloom.operators.skew import full_width, spread
@@ -53,7 +53,7 @@ def cross_entropy_difference(
         raise ValueError("order must be positive, and weight at least 0 and below 1")
     texts = texts_of(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
     chunks = _chunks(texts)
-    n_symbols = FIRST_WORD + chunks.rows.select(F.explode("words")).distinct().count()
+    n_symbols = FIRST_WORD + _vocabulary_size(chunks.rows)
     totals = {name: count or 0 for name, count in chunks.totals.items()}
     n_shards = max(full_width(docs.sparkSession), math.ceil(order * totals["tokens"] / SHARD_NGRAMS))
     ngrams_of = functools.partial(ChunkNgrams, order=order, n_symbols=n_symbols, n_shards=n_shards)
@@ -85,34 +85,44 @@ def cross_entropy_difference(
 def _chunks(texts: DataFrame) -> ScratchTable:
     """One row per chunk, with the hashes of its distinct words and its documents as ids of those.
 
-    A chunk's most frequent words come first, which gives them the shortest ids. Chunks are numbered once, as
-    they are stored.
+    A chunk's most frequent words come first, which gives them the shortest ids. Equally frequent ones ascend, so
+    that the gaps between their hashes take less room than those. Chunks are numbered once, as they are stored.
     """
 
     def tokenize(rows: pa.RecordBatch) -> dict:
         hashes, bounds = word_hashes(rows["text"], _SENTENCE_MARKS)
         words, which = distinct(hashes.view(np.int64))
-        by_use = np.argsort(-np.bincount(which), kind="stable")
+        by_use = np.lexsort((words, -np.bincount(which)))
         tokens = np.insert(FIRST_WORD + np.argsort(by_use)[which], bounds[1:], BOUNDARY)
         in_target = rows["in_target"].to_numpy(zero_copy_only=False)
         return {
             "doc_ids": [rows["doc_id"]],
             "in_target": [in_target],
-            "words": [words[by_use]],
-            "tokens": packed_numbers(tokens, bounds_of([len(tokens)])),
+            "words": [compressed(np.diff(words[by_use], prepend=0))],
+            "tokens": [compressed(tokens)],
             "sizes": [[len(rows), len(tokens), in_target.sum(), (np.diff(bounds) + 1)[in_target].sum()]],
         }
 
-    schema = "doc_ids array<long>, in_target array<boolean>, words array<long>, tokens binary, sizes array<long>"
+    schema = "doc_ids array<long>, in_target array<boolean>, words binary, tokens binary, sizes array<long>"
     chunks = map_slices(texts, tokenize, schema, CHUNK_BYTES).withColumn("chunk", F.monotonically_increasing_id())
     names = ("rows", "tokens", "target_rows", "target_tokens")
     return save(chunks, **{name: f"sum(sizes[{at}])" for at, name in enumerate(names)})
 
 
+def _words(chunk: pa.RecordBatch) -> np.ndarray:
+    return np.cumsum(decompressed(chunk["words"][0].as_py()))
+
+
+def _vocabulary_size(chunks: DataFrame) -> int:
+    def listed(chunk: pa.RecordBatch) -> dict:
+        return {"word": _words(chunk)}
+
+    return map_slices(chunks.select("words"), listed, "word long", slice_bytes=0, sized_by="words").distinct().count()
+
+
 def _opened(chunk: pa.RecordBatch, ngrams_of: Callable[..., ChunkNgrams]) -> tuple[ChunkNgrams, np.ndarray]:
-    tokens, _ = unpacked_numbers(chunk["tokens"])
-    words = chunk["words"][0].values.to_numpy()
-    return ngrams_of(tokens, words), chunk["in_target"][0].values.to_numpy(zero_copy_only=False)
+    tokens = decompressed(chunk["tokens"][0].as_py())
+    return ngrams_of(tokens, _words(chunk)), chunk["in_target"][0].values.to_numpy(zero_copy_only=False)
 
 
 def _questions(chunks: DataFrame, ngrams_of: Callable[..., ChunkNgrams]) -> DataFrame:
@@ -122,12 +132,10 @@ def _questions(chunks: DataFrame, ngrams_of: Callable[..., ChunkNgrams]) -> Data
         ngrams, in_target = _opened(chunk, ngrams_of)
         firsts = np.flatnonzero(np.diff(ngrams.shards, prepend=-1))
         bounds = np.append(firsts, len(ngrams.keys))
-        counts = np.column_stack([ngrams.counts(in_target), ngrams.counts(np.ones_like(in_target))])
         return {
             "asker": pa.repeat(chunk["chunk"][0], len(firsts)),
-            "shard": ngrams.shards[firsts].astype(np.int64),
-            "keys": column_of(ngrams.keys.view(np.uint8), 8 * bounds, pa.binary()),
-            "counts": packed_numbers(counts.ravel(), 2 * bounds),
+            "shard": ngrams.shards[firsts],
+            **packed_counts(ngrams.keys, ngrams.counts(in_target), ngrams.counts(np.ones_like(in_target)), bounds),
         }
 
     schema = "asker long, shard long, keys binary, counts binary"
@@ -136,8 +144,7 @@ def _questions(chunks: DataFrame, ngrams_of: Callable[..., ChunkNgrams]) -> Data
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Replace the counts that the chunks sent to one shard by their sums over all chunks."""
-    keys, byte_bounds = bytes_of(questions["keys"].combine_chunks())
-    which, bounds = distinct(keys.view(np.int64))[1], byte_bounds // 8
-    counts = unpacked_numbers(questions["counts"].combine_chunks())[0].reshape(-1, 2)
-    sums = np.column_stack([np.bincount(which, column)[which] for column in counts.T])
+    keys, *counts, bounds = unpacked_counts(questions)
+    which = distinct(keys.view(np.int64))[1]
+    sums = np.column_stack([np.bincount(which, column)[which] for column in counts])
     return questions.select(["asker", "shard"]).append_column("counts", packed_numbers(sums.ravel(), 2 * bounds))

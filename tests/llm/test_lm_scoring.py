@@ -6,13 +6,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dagloom.llm import lm_scoring, queries
-from dagloom.llm.in_task.arrays import bounds_of, packed_numbers, unpacked_numbers
+from dagloom.llm.in_task.arrays import bounds_of, compressed, decompressed, packed_numbers, unpacked_numbers
+from dagloom.llm.in_task.ngrams import packed_counts, unpacked_counts
 from dagloom.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpus import ODD_ROWS, docs_frame, prose, sample_rows, write_corpus
 
@@ -95,6 +97,28 @@ def test_numbers_survive_packing(rows):
     assert [part.tolist() for part in unpacked] == [numbers.tolist(), bounds.tolist()]
 
 
+@given(st.lists(st.lists(st.tuples(st.integers(0, 2**64 - 1), st.integers(0, 2**40), st.integers(1, 2**40)))))
+def test_keys_and_counts_survive_packing(rows):
+    entries, bounds = [entry for row in rows for entry in sorted(row)], bounds_of(list(map(len, rows)))
+    columns = [np.array([entry[at] for entry in entries], kind) for at, kind in enumerate(("u8", "i8", "i8"))]
+    unpacked = unpacked_counts(pa.table(packed_counts(*columns, bounds)))
+    assert [part.tolist() for part in unpacked] == [part.tolist() for part in (*columns, bounds)]
+
+
+@given(st.lists(st.integers(-(2**63), 2**63 - 1)))
+def test_numbers_survive_compression(numbers):
+    assert decompressed(compressed(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_an_ngram_travels_to_its_shard_in_under_seven_bytes(spark, monkeypatch):
+    sent, questions = [], lm_scoring._questions
+    monkeypatch.setattr(lm_scoring, "_questions", lambda *arguments: sent.append(questions(*arguments)) or sent[0])
+    words = [f"w{number}" for number in np.random.default_rng(0).integers(5_000, size=200_000)]
+    cross_entropy_difference(docs_frame(spark, [(1, " ".join(words))]), F.lit(False))
+    n_ngrams = len(set(words)) + len(set(zip(words, words[1:])))
+    assert sent[0].selectExpr("sum(length(keys) + length(counts))").first()[0] < 7 * n_ngrams
+
+
 def test_held_out_junk_scores_worse_than_held_out_good_text(spark, tmp_path):
     labels = sample_rows("labels", "doc_id", "quality", "toxic", scale="sf0.1")
     documents = [(*row, None, None, None) for row in sample_rows("documents", "doc_id", "text", scale="sf0.1")]
