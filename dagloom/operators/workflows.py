workflow_speedup: time only the workflows that are reported

Symptom: workflow_speedup wrote 478 MB and read 573 MB of shuffle for 0.05 GB of input.
Evidence: Both graphs were built and searched for every workflow, and those without a script were dropped only at the end; 1,483,053 edges went through the longest-path shuffles.
Fix: Drop workflows without a scripted task before the graphs are built, and look up only the tasks that name a script. A workflow with a repeated task id stays, since paths can lead out of it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 808 s, shuffle 4.47 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.99 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6985 -> 2844 s, shuffle 29.41 -> 12.41 GB, spill 0.50 -> 0.00 GB, read 8.37 -> 5.74 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 1376 -> 575 MB; with hot keys, at 1 GB of input CPU 1137 -> 896 s, shuffle 3.58 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.97 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 369 -> 370 MB.

@@ -107,12 +107,7 @@ def workflow_speedup(tasks: DataFrame, links: DataFrame, derived: DataFrame, scr
     Those replace the declared links between two such tasks. The others stay, since no code can judge them.
     A run time is the longest path in seconds, or null if the graph has a cycle; ``saved_s`` can be negative.
     """
-    known = scripts.selectExpr("path AS script_path", "true AS known")
-    tasks = materialize(
-        split_join(tasks, known, "script_path", "left").selectExpr(
-            "task_id", "workflow_id", "greatest(bigint(duration_s), 0) AS duration", "known IS NOT NULL AS scripted"
-        )
-    )
+    tasks = materialize(_without_unscripted_workflows(_marked_tasks(tasks, scripts)))
     graphs = "explode(if(src_scripted AND dst_scripted, array(false), array(false, true))) AS proposed"
     inner = inner_edges(tasks, links, "duration", "scripted")
     declared = inner.selectExpr("src", "dst", "home", "src_duration", graphs)
@@ -155,3 +150,24 @@ def workflow_layout(tasks: DataFrame, links: DataFrame) -> DataFrame:
 
 def _between_tasks(tasks: DataFrame, links: DataFrame, *columns: str) -> DataFrame:
     return edge_endpoints(graph_edges(links), tasks.selectExpr("task_id AS node", "workflow_id", *columns), "inner")
+
+
+def _marked_tasks(tasks: DataFrame, scripts: DataFrame) -> DataFrame:
+    """``(task_id, workflow_id, duration, scripted)``. Only the tasks that name a script are looked up."""
+    known = scripts.selectExpr("path AS script_path", "true AS known")
+    looked_up = split_join(tasks.where("script_path IS NOT NULL"), known, "script_path", "left")
+    return looked_up.unionByName(tasks.where("script_path IS NULL"), allowMissingColumns=True).selectExpr(
+        "task_id", "workflow_id", "greatest(bigint(duration_s), 0) AS duration", "known IS NOT NULL AS scripted"
+    )
+
+
+def _without_unscripted_workflows(tasks: DataFrame) -> DataFrame:
+    """The ``tasks`` without those of the workflows in which none is ``scripted``.
+
+    A repeated task id lets paths lead from one workflow into another, so a workflow that has one stays.
+    """
+    tasks = materialize(tasks)
+    repeated = materialize(tasks.groupBy("task_id").agg(F.expr("count(1) > 1 AS repeated")).where("repeated"))
+    workflows = split_join(tasks, repeated, "task_id", "left").groupBy("workflow_id")
+    unscripted = workflows.agg(F.expr("count_if(scripted OR repeated) AS reasons")).where("reasons = 0")
+    return split_join(tasks, unscripted, "workflow_id", "left_anti")
