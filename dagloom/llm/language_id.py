@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dagloom.llm.documents import text_or_empty, texts_of
-from dagloom.llm.in_task.arrays import bounds_of, distinct, lists_of, mixed, random_bits, rows_of
+from dagloom.llm.in_task.arrays import bounds_of, lists_of, mixed, random_bits
 from dagloom.llm.tasks import map_slices
 from dagloom.scratch import save
 
@@ -26,9 +26,13 @@ DIMENSIONS = 2048
 MAX_MODEL_NUMBERS = 1 << 22
 
 _GAP = ord(" ")
-_LETTER_BITS = 21
-_TRIGRAMS_AT_ONCE = 1024
-# Every text of a slice is multiplied with every trigram of the slice, so slices for predicting are short.
+_BOUND_AT_ONCE = 4096
+_MULTIPLIED_AT_ONCE = 512
+# Sums of this many bits fit in bytes, which NumPy adds fastest.
+_ADDED_AT_ONCE = 255
+# Adding a vector to one profile takes about as long as multiplying it into this many in a matrix product.
+_PRODUCT_SPEEDUP = 8
+# Every text of a slice is multiplied with every common trigram of the slice, so slices for predicting are short.
 _PREDICTED_BYTES = 256 << 10
 
 
@@ -90,48 +94,91 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
 def _profiles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
     """A row per group: the sum of the trigram vectors of its texts."""
-    trigrams, which, owners = _trigrams(texts)
-    owners, n_groups = groups[owners], groups.max() + 1
-    sums = np.zeros((n_groups, dimensions))
-    for first in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-        negative = _bound(trigrams[first : first + _TRIGRAMS_AT_ONCE], dimensions)
-        inside = (which >= first) & (which < first + len(negative))
-        cells = owners[inside] * len(negative) + (which[inside] - first)
-        counts = np.bincount(cells, minlength=n_groups * len(negative)).reshape(n_groups, -1)
-        # Single precision is twice as fast, and exact below 2 ** 24.
-        exact = np.float32 if len(cells) < 1 << 24 else np.float64
-        sums += counts.sum(axis=1, keepdims=True) - 2.0 * (counts.astype(exact) @ negative.astype(exact))
-    return sums
-
-
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct trigrams, which of them stands at each place, and the text that the place belongs to.
-
-    A run of anything but letters is one gap, and every text begins and ends with one.
+    trigrams, which, owners, counts = _trigram_counts(texts, groups)
+    negatives = np.zeros((groups.max() + 1, dimensions))
+    for first in range(0, len(trigrams), _BOUND_AT_ONCE):
+        vectors = _bound(trigrams[first : first + _BOUND_AT_ONCE], dimensions)
+        part = slice(*np.searchsorted(which, [first, first + len(vectors)]))
+        _bundle(negatives, vectors, which[part] - first, owners[part], counts[part])
+    return np.bincount(owners, counts, len(negatives))[:, None] - 2 * negatives
+
+
+def _bundle(sums: np.ndarray, vectors: np.ndarray, which: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> None:
+    """Add the bits of ``vectors[which]``, ``counts`` times each, to the rows ``owners`` of ``sums``.
+
+    A matrix product spends as much on a row that lacks a trigram as on one that has it, so it gets only the
+    common trigrams. Most trigrams are rare, and are added just where they occur.
+    """
+    is_common = np.bincount(which, counts) > 1 + len(sums) / _PRODUCT_SPEEDUP
+    common, rare, columns = is_common[which], ~is_common[which], np.cumsum(is_common) - 1
+    _add_by_product(sums, vectors[is_common], columns[which[common]], owners[common], counts[common])
+    _add_one_by_one(sums, vectors, which[rare].repeat(counts[rare]), owners[rare].repeat(counts[rare]))
+
+
+def _add_by_product(
+    sums: np.ndarray, vectors: np.ndarray, which: np.ndarray, owners: np.ndarray, counts: np.ndarray
+) -> None:
+    """Bundle by multiplying a table of the ``counts`` with the ``vectors``. ``which`` must ascend."""
+    # Single precision is twice as fast, and exact below 2 ** 24.
+    exact = np.float32 if counts.sum() < 1 << 24 else np.float64
+    for first in range(0, len(vectors), _MULTIPLIED_AT_ONCE):
+        bits = np.unpackbits(vectors[first : first + _MULTIPLIED_AT_ONCE], axis=1)
+        part = slice(*np.searchsorted(which, [first, first + len(bits)]))
+        table = np.zeros((len(sums), len(bits)), exact)
+        table[owners[part], which[part] - first] = counts[part]
+        sums += table @ bits.astype(exact)
+
+
+def _add_one_by_one(sums: np.ndarray, vectors: np.ndarray, which: np.ndarray, owners: np.ndarray) -> None:
+    """Bundle by adding each of ``vectors[which]`` to the row of its owner."""
+    for row, owned in zip(sums, np.split(which[np.argsort(owners)], np.cumsum(np.bincount(owners)))):
+        for first in range(0, len(owned), _ADDED_AT_ONCE):
+            bits = np.unpackbits(vectors[owned[first : first + _ADDED_AT_ONCE]], axis=1)
+            row += bits.sum(axis=0, dtype=np.uint8)
+
+
+def _trigram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct trigrams, as rows of three letters, and in their order which of them occurs in which group how often."""
+    alphabet, spelled, lengths = _spelled(texts)
+    # Each place gets the number of its cell in a table of three letters by group. Narrow numbers sort fastest.
+    size, n_groups = len(alphabet), int(groups.max()) + 1
+    number = np.int32 if size**3 * n_groups < 1 << 31 else np.int64
+    cells = ((spelled[:-2].astype(number) * size + spelled[1:-1]) * size + spelled[2:]) * n_groups
+    cells += groups.astype(number).repeat(lengths)[2:]
+    cells, counts = np.unique(cells, return_counts=True)
+    numbers, repeats = np.unique(cells // n_groups, return_counts=True)
+    first, second, third = np.unravel_index(numbers, (size, size, size))
+    # Two gaps in a row are the end of one text and the beginning of the next.
+    counts[((second == 0) & ((first == 0) | (third == 0))).repeat(repeats)] = 0
+    trigrams = alphabet[np.column_stack([first, second, third])]
+    return trigrams, np.arange(len(trigrams)).repeat(repeats), cells % n_groups, counts
+
+
+def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The alphabet of the texts, all of them as places in that alphabet, and the length of each.
+
+    A run of anything but letters is one gap, which has place 0, and every text begins and ends with one.
     """
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     bounds = bounds_of(list(map(len, padded)))
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    symbols = np.full(points.max() + 1, _GAP, np.uint64)
     letters = [point for point in np.flatnonzero(np.bincount(points)).tolist() if chr(point).isalpha()]
-    symbols[letters] = letters
-    spelled = symbols[points]
-    is_kept = spelled != _GAP
-    is_kept[1:] |= spelled[:-1] != _GAP
-    is_kept[bounds[:-1]] = True
-    spelled, owners = spelled[is_kept], rows_of(bounds)[is_kept]
-    packed = spelled[:-2] << np.uint64(2 * _LETTER_BITS) | spelled[1:-1] << np.uint64(_LETTER_BITS) | spelled[2:]
-    within_text = owners[:-2] == owners[2:]
-    return *distinct(packed[within_text]), owners[2:][within_text]
+    places = np.zeros(points.max() + 1, np.min_scalar_type(len(letters)))
+    places[letters] = np.arange(1, len(letters) + 1)
+    spelled = places.take(points)
+    is_dropped = spelled == 0
+    is_dropped[1:] &= spelled[:-1] == 0
+    is_dropped[bounds[:-1]] = False
+    bounds -= np.searchsorted(np.flatnonzero(is_dropped), bounds)
+    return np.array([_GAP, *letters], np.uint32), spelled[~is_dropped], np.diff(bounds)
 
 
 def _bound(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     """A row of bits per trigram. A set bit stands for -1, so that multiplying signs is an exclusive or."""
-    vectors = np.zeros((len(trigrams), dimensions // 64), np.uint64)
-    for place in range(3):
-        letters, which = distinct(trigrams >> np.uint64(place * _LETTER_BITS) & np.uint64((1 << _LETTER_BITS) - 1))
-        vectors ^= np.roll(random_bits(mixed(letters), 0, dimensions // 64), place, axis=1)[which]
-    return np.unpackbits(vectors.view(np.uint8), axis=1)
+    letters, which = np.unique(trigrams, return_inverse=True)
+    letter_vectors = random_bits(mixed(letters.astype(np.uint64)), 0, dimensions // 64)
+    first, second, third = letter_vectors.take(which.reshape(-1, 3).T, axis=0)
+    return (np.roll(first, 2, axis=1) ^ np.roll(second, 1, axis=1) ^ third).view(np.uint8)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

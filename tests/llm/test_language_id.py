@@ -6,9 +6,10 @@ import itertools
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dagloom.llm import queries
+from dagloom.llm import language_id, queries
 from dagloom.llm.in_task.arrays import mixed, random_bits
 from dagloom.llm.language_id import identify_language, learn_prototypes
 from tests.llm.corpus import ODD_ROWS, docs_frame, prose, sample_rows, write_corpus
@@ -44,6 +45,34 @@ def test_prototypes_and_scores_follow_the_definition(spark):
     assert predicted.first() == (1, "bb", pytest.approx(cosine))
 
 
+def ideographs(first: int, count: int) -> str:
+    """A run of different letters, made up for the tests, in which no trigram comes twice."""
+    return "".join(chr(0x4E00 + number) for number in range(first, first + count))
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [""],
+        ["", "12 !", "", ""],
+        ["a", "", " x  y ", "\0", "İǅß ΑΣ Σ 𝒜𐐀", "a", "b" * 700],
+        [prose(0, 300), ideographs(0, 5_000), "?", prose(0, 300), ideographs(4_000, 300)],
+    ],
+)
+def test_texts_of_one_slice_keep_their_own_profiles(texts):
+    profiles = language_id._profiles(pa.array(texts), np.arange(len(texts)), DIMENSIONS)
+    assert profiles.shape == (len(texts), DIMENSIONS)
+    assert all((row == profile(text)).all() for row, text in zip(profiles, texts))
+
+
+def test_only_common_trigrams_are_multiplied_with_every_text(monkeypatch):
+    multiplied = []
+    monkeypatch.setattr(language_id, "_add_by_product", lambda sums, vectors, *cells: multiplied.extend(vectors))
+    texts = [f"the {ideographs(50 * number, 50)}" for number in range(40)]
+    language_id._profiles(pa.array(texts), np.arange(len(texts)), DIMENSIONS)
+    assert len(multiplied) == len([" th", "the", "he "])
+
+
 def test_odd_rows_ties_and_empty_tables(spark):
     tied = learn_prototypes(docs_frame(spark, [("b", prose(5)), ("a", prose(5))], EXAMPLES))
     predicted = identify_language(docs_frame(spark, ODD_ROWS), tied).collect()
