workflow_speedup: shuffle narrower rows, and only once

Symptom: workflow_speedup shuffles several times the bytes that it reads.
Evidence: Spark's event log shows every read of a script shuffled twice with the script's path, and two joins run twice. Plain lookups also carry a key hash that does not compress.
Fix: Reads carry a script number, the two joins are computed once, a task that is alone in running its script is not looked up, and joins that have their own shuffles leave out the hash.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 808 s, shuffle 4.47 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.99 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6985 -> 2844 s, shuffle 29.41 -> 12.41 GB, spill 0.50 -> 0.00 GB, read 8.37 -> 5.74 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 1376 -> 575 MB; with hot keys, at 1 GB of input CPU 1137 -> 896 s, shuffle 3.58 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.97 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 369 -> 370 MB.

@@ -17,15 +17,22 @@ MIN_CELL_ROWS = 10_000
 _CELLS_PER_PARTITION = 8
 
 
-def split_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def split_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", *, isolate: bool = True
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split across tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. An aggregation by the join key on either side
     of the join silently rules that out. Joining on a hash of the key as well gives the join
     shuffles of its own. In outer, semi and anti joins the hot side must be ``left``.
+
+    The hash travels with every row and does not compress. Where no step next to the join groups or
+    joins by the same key, the join has its own shuffles anyway, and ``isolate=False`` saves those bytes.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if not isolate:
+        return left.join(right, keys, how)
     hashed = keys
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if any(left_types[key] != right_types[key] for key in keys):

@@ -96,14 +96,22 @@ def _script_needs(tasks: DataFrame, scanned: DataFrame, catalog: DataFrame) -> t
 
     Returns ``(stand_in, task_id, workflow_id)`` and ``(home, object, dst, src)``.
     """
-    scanned = materialize(scanned.select("path", "target", "refs"))
+    # Paths are long, so a script's many reads carry a number instead. Writing the numbers fixes them.
+    scanned = materialize(scanned.select("path", F.monotonically_increasing_id().alias("script"), "target", "refs"))
     running = tasks.where("script_path IS NOT NULL").selectExpr("workflow_id", "script_path AS path", "task_id")
-    listed = materialize(running.groupBy("workflow_id", "path").agg(F.expr("min(task_id) AS stand_in")))
-    builders = split_join(listed, scanned, "path").selectExpr("workflow_id", "target AS object", "stand_in AS src")
-    readers = split_join(listed, script_inputs(scanned, catalog), "path").selectExpr(
+    listed = materialize(
+        running.groupBy("workflow_id", "path").agg(F.expr("min(task_id) AS stand_in"), F.expr("count(1) > 1 AS shared"))
+    )
+    scheduled = split_join(listed, scanned, "path", isolate=False)
+    scheduled = materialize(scheduled.select("workflow_id", "stand_in", "script", "target"))
+    builders = scheduled.selectExpr("workflow_id", "target AS object", "stand_in AS src")
+    readers = split_join(scheduled, script_inputs(scanned.drop("path"), catalog), "script", isolate=False).selectExpr(
         "workflow_id", "object", "stand_in AS dst"
     )
-    runs = split_join(running, listed, ["workflow_id", "path"]).select("stand_in", "task_id", "workflow_id")
+    # A task that is alone in running its script stands in for itself, and need not be looked up.
+    alone = listed.where("NOT shared AND workflow_id IS NOT NULL").selectExpr("stand_in", "stand_in", "workflow_id")
+    sharing = split_join(running, listed.where("shared"), ["workflow_id", "path"], isolate=False)
+    runs = sharing.select("stand_in", "task_id", "workflow_id").union(alone)
     needs = product_join(materialize(readers), builders, ["workflow_id", "object"])
     return materialize(runs), needs.withColumnRenamed("workflow_id", "home")
 
@@ -111,6 +119,6 @@ def _script_needs(tasks: DataFrame, scanned: DataFrame, catalog: DataFrame) -> t
 def _between_tasks(edges: DataFrame, runs: DataFrame) -> DataFrame:
     """Replace each end of ``edges`` by the tasks it stands in for, and add their ``workflow_id``."""
     others = [name for name in edges.columns if name not in ("src", "dst")]
-    from_tasks = product_join(edges, runs.toDF("src", "src_task", "workflow_id"), "src")
+    from_tasks = materialize(product_join(edges, runs.toDF("src", "src_task", "workflow_id"), "src"))
     pairs = product_join(from_tasks, runs.selectExpr("stand_in AS dst", "task_id AS dst_task"), "dst")
     return pairs.selectExpr("src_task AS src", "dst_task AS dst", "workflow_id", *others)

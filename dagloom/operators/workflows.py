@@ -111,7 +111,7 @@ def workflow_speedup(tasks: DataFrame, links: DataFrame, derived: DataFrame, scr
     graphs = "explode(if(src_scripted AND dst_scripted, array(false), array(false, true))) AS proposed"
     inner = inner_edges(tasks, links, "duration", "scripted")
     declared = inner.selectExpr("src", "dst", "home", "src_duration", graphs)
-    needed = split_join(derived, tasks.selectExpr("task_id AS src", "duration"), "src")
+    needed = split_join(derived, tasks.selectExpr("task_id AS src", "duration"), "src", isolate=False)
     both = declared.union(needed.selectExpr("src", "dst", "workflow_id", "duration", "true")).selectExpr(
         "struct(proposed, src AS task_id) AS src", "struct(proposed, dst AS task_id) AS dst", "home", "src_duration"
     )
@@ -155,7 +155,7 @@ def _between_tasks(tasks: DataFrame, links: DataFrame, *columns: str) -> DataFra
 def _marked_tasks(tasks: DataFrame, scripts: DataFrame) -> DataFrame:
     """``(task_id, workflow_id, duration, scripted)``. Only the tasks that name a script are looked up."""
     known = scripts.selectExpr("path AS script_path", "true AS known")
-    looked_up = split_join(tasks.where("script_path IS NOT NULL"), known, "script_path", "left")
+    looked_up = split_join(tasks.where("script_path IS NOT NULL"), known, "script_path", "left", isolate=False)
     return looked_up.unionByName(tasks.where("script_path IS NULL"), allowMissingColumns=True).selectExpr(
         "task_id", "workflow_id", "greatest(bigint(duration_s), 0) AS duration", "known IS NOT NULL AS scripted"
     )
@@ -168,6 +168,6 @@ def _without_unscripted_workflows(tasks: DataFrame) -> DataFrame:
     """
     tasks = materialize(tasks)
     repeated = materialize(tasks.groupBy("task_id").agg(F.expr("count(1) > 1 AS repeated")).where("repeated"))
-    workflows = split_join(tasks, repeated, "task_id", "left").groupBy("workflow_id")
+    workflows = split_join(tasks, repeated, "task_id", "left", isolate=False).groupBy("workflow_id")
     unscripted = workflows.agg(F.expr("count_if(scripted OR repeated) AS reasons")).where("reasons = 0")
-    return split_join(tasks, unscripted, "workflow_id", "left_anti")
+    return split_join(tasks, materialize(unscripted), "workflow_id", "left_anti", isolate=False)

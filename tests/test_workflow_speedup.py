@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from dagloom.operators import workflows
+from dagloom.operators import task_links, workflows
 from dagloom.operators.graph.waves import longest_arrivals
+from dagloom.operators.lineage import script_inputs
+from dagloom.operators.references import scan_scripts
+from dagloom.operators.skew import product_join
+from dagloom.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame
 
 
@@ -49,3 +53,42 @@ def test_every_row_of_a_repeated_task_id_counts(spark):
 def test_nothing_to_report(spark):
     assert speedup(spark, [], []).isEmpty()
     assert speedup(spark, [(1, 10, None, 1), (2, 10, "/removed", 1)], [(1, 2)]).isEmpty()
+
+
+def derived_links(spark, tasks, scripts):
+    return task_links.derive_task_links(
+        frame(spark, tasks, "task_id bigint, workflow_id bigint, script_path string"),
+        frame(spark, [], SCHEMAS["task_links"]),
+        scan_scripts(frame(spark, scripts, "path string, target string, source string")),
+        frame(spark, [], SCHEMAS["catalog_tables"]),
+    ).select("src", "dst", "workflow_id")
+
+
+def test_reads_travel_without_paths_and_no_join_runs_twice(spark, monkeypatch, capsys):
+    carried = []
+
+    def recorded_inputs(scanned, catalog):
+        carried.extend(scanned.columns)
+        return script_inputs(scanned, catalog)
+
+    def explained_join(left, right, on):
+        left.explain()
+        right.explain()
+        return product_join(left, right, on)
+
+    monkeypatch.setattr(task_links, "script_inputs", recorded_inputs)
+    monkeypatch.setattr(task_links, "product_join", explained_join)
+    scripts = [("/a", "delta.a", ""), ("/b", "delta.b", "FROM delta.a")]
+    assert_same_rows(derived_links(spark, [(1, 10, "/a"), (2, 10, "/b")], scripts), [(1, 2, 10)])
+    assert "refs" in carried and "path" not in carried
+    read_twice = capsys.readouterr().out
+    assert "FileScan" in read_twice and "Join" not in read_twice
+
+
+def test_links_are_derived_for_shared_repeated_and_null_keys(spark):
+    twice = [("/b", "delta.b", "FROM delta.a"), ("/b", None, "FROM delta.c")]
+    scripts = [("/a", "delta.a", ""), *twice, ("/c", "delta.c", None), (None, "delta.a", "FROM delta.b")]
+    shared = [(1, 10, "/a"), (2, 10, "/a"), (None, 10, "/a"), (3, 10, "/b"), (4, 10, "/c")]
+    copied = [(5, 20, "/a"), (5, 20, "/a"), (6, 20, "/b"), (7, 20, None), (8, 20, "/removed")]
+    derived = derived_links(spark, [*shared, *copied, (9, None, "/a"), (10, None, "/b")], scripts)
+    assert_same_rows(derived, [(1, 3, 10), (2, 3, 10), (None, 3, 10), (4, 3, 10), (5, 6, 20), (5, 6, 20)])
