Language identification: multiply only trigrams that texts share

Symptom: language_predictions spends most of its CPU in Python, building profiles.
Evidence: A profile puts the dense matrix product first. A trigram that one text repeats was multiplied with every text of its slice.
Fix: Choose the product's trigrams by how many texts have them, weigh the others per text, multiply in cache-sized strips, and rotate letters rather than trigrams.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 447 -> 311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3043 -> 1545 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 57 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 228 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,9 @@ The model has a fixed size, and all sums are of integers, so no result depends o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,15 @@ MAX_MODEL_NUMBERS = 1 << 22
 
 _GAP = ord(" ")
 _BOUND_AT_ONCE = 4096
-_MULTIPLIED_AT_ONCE = 512
+# Bits become floats in pieces that fit the processor's cache: so many dimensions, or so many whole vectors.
+_DIMENSIONS_AT_ONCE = 128
+_MULTIPLIED_AT_ONCE = 128
 # Sums of this many bits fit in bytes, which NumPy adds fastest.
 _ADDED_AT_ONCE = 255
 # Adding a vector to one profile takes about as long as multiplying it into this many in a matrix product.
 _PRODUCT_SPEEDUP = 8
+# Adding a vector this often takes about as long as multiplying it by a count.
+_MAX_ADDED_REPEATS = 4
 # Every text of a slice is multiplied with every common trigram of the slice, so slices for predicting are short.
 _PREDICTED_BYTES = 256 << 10
 
@@ -107,34 +113,56 @@ def _bundle(sums: np.ndarray, vectors: np.ndarray, which: np.ndarray, owners: np
     """Add the bits of ``vectors[which]``, ``counts`` times each, to the rows ``owners`` of ``sums``.
 
     A matrix product spends as much on a row that lacks a trigram as on one that has it, so it gets only the
-    common trigrams. Most trigrams are rare, and are added just where they occur.
+    trigrams that many rows share. The others are added just where they occur, however often a row repeats them.
     """
-    is_common = np.bincount(which, counts) > 1 + len(sums) / _PRODUCT_SPEEDUP
+    is_common = np.bincount(which[counts > 0], minlength=len(vectors)) > 1 + len(sums) / _PRODUCT_SPEEDUP
     common, rare, columns = is_common[which], ~is_common[which], np.cumsum(is_common) - 1
+    few, many = rare & (counts <= _MAX_ADDED_REPEATS), rare & (counts > _MAX_ADDED_REPEATS)
     _add_by_product(sums, vectors[is_common], columns[which[common]], owners[common], counts[common])
-    _add_one_by_one(sums, vectors, which[rare].repeat(counts[rare]), owners[rare].repeat(counts[rare]))
+    _add_one_by_one(sums, vectors, which[few].repeat(counts[few]), owners[few].repeat(counts[few]))
+    _add_multiples(sums, vectors, which[many], owners[many], counts[many])
 
 
 def _add_by_product(
     sums: np.ndarray, vectors: np.ndarray, which: np.ndarray, owners: np.ndarray, counts: np.ndarray
 ) -> None:
-    """Bundle by multiplying a table of the ``counts`` with the ``vectors``. ``which`` must ascend."""
-    # Single precision is twice as fast, and exact below 2 ** 24.
-    exact = np.float32 if counts.sum() < 1 << 24 else np.float64
-    for first in range(0, len(vectors), _MULTIPLIED_AT_ONCE):
-        bits = np.unpackbits(vectors[first : first + _MULTIPLIED_AT_ONCE], axis=1)
-        part = slice(*np.searchsorted(which, [first, first + len(bits)]))
-        table = np.zeros((len(sums), len(bits)), exact)
-        table[owners[part], which[part] - first] = counts[part]
-        sums += table @ bits.astype(exact)
+    """Bundle by multiplying a table of the ``counts`` with the ``vectors``."""
+    table = np.zeros((len(sums), len(vectors)), _exact_type(counts))
+    table[owners, which] = counts
+    for first in range(0, sums.shape[1], _DIMENSIONS_AT_ONCE):
+        last = first + _DIMENSIONS_AT_ONCE
+        bits = np.unpackbits(vectors[:, first // 8 : last // 8], axis=1)
+        sums[:, first:last] += table @ bits.astype(table.dtype)
 
 
 def _add_one_by_one(sums: np.ndarray, vectors: np.ndarray, which: np.ndarray, owners: np.ndarray) -> None:
     """Bundle by adding each of ``vectors[which]`` to the row of its owner."""
-    for row, owned in zip(sums, np.split(which[np.argsort(owners)], np.cumsum(np.bincount(owners)))):
-        for first in range(0, len(owned), _ADDED_AT_ONCE):
-            bits = np.unpackbits(vectors[owned[first : first + _ADDED_AT_ONCE]], axis=1)
-            row += bits.sum(axis=0, dtype=np.uint8)
+    for owner, owned in _by_owner(owners, _ADDED_AT_ONCE):
+        bits = np.unpackbits(vectors.take(which[owned], axis=0), axis=1)
+        sums[owner] += bits.sum(axis=0, dtype=np.uint8)
+
+
+def _add_multiples(
+    sums: np.ndarray, vectors: np.ndarray, which: np.ndarray, owners: np.ndarray, counts: np.ndarray
+) -> None:
+    """Bundle by multiplying each row's own ``counts`` with its own ``vectors``."""
+    weights = counts.astype(_exact_type(counts))
+    for owner, owned in _by_owner(owners, _MULTIPLIED_AT_ONCE):
+        bits = np.unpackbits(vectors.take(which[owned], axis=0), axis=1)
+        sums[owner] += weights[owned] @ bits.astype(weights.dtype)
+
+
+def _by_owner(owners: np.ndarray, at_once: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each owner with its positions in ``owners``, in runs of at most ``at_once``."""
+    order, bounds = np.argsort(owners), bounds_of(np.bincount(owners)).tolist()
+    for owner, (start, end) in enumerate(pairwise(bounds)):
+        for first in range(start, end, at_once):
+            yield owner, order[first : min(first + at_once, end)]
+
+
+def _exact_type(counts: np.ndarray) -> type:
+    """Single precision is twice as fast, and exact below 2 ** 24."""
+    return np.float32 if counts.sum() < 1 << 24 else np.float64
 
 
 def _trigram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -177,8 +205,11 @@ def _bound(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     """A row of bits per trigram. A set bit stands for -1, so that multiplying signs is an exclusive or."""
     letters, which = np.unique(trigrams, return_inverse=True)
     letter_vectors = random_bits(mixed(letters.astype(np.uint64)), 0, dimensions // 64)
-    first, second, third = letter_vectors.take(which.reshape(-1, 3).T, axis=0)
-    return (np.roll(first, 2, axis=1) ^ np.roll(second, 1, axis=1) ^ third).view(np.uint8)
+    first, second, third = which.reshape(-1, 3).T
+    bits = np.roll(letter_vectors, 2, axis=1).take(first, axis=0)
+    bits ^= np.roll(letter_vectors, 1, axis=1).take(second, axis=0)
+    bits ^= letter_vectors.take(third, axis=0)
+    return bits.view(np.uint8)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -73,6 +73,21 @@ def test_only_common_trigrams_are_multiplied_with_every_text(monkeypatch):
     assert len(multiplied) == len([" th", "the", "he "])
 
 
+def test_trigrams_that_one_text_repeats_are_not_multiplied_with_the_others(monkeypatch):
+    multiplied = []
+    monkeypatch.setattr(language_id, "_add_by_product", lambda sums, vectors, *cells: multiplied.extend(vectors))
+    texts = [f"the {ideographs(50 * number, 50) * 20}" for number in range(40)]
+    language_id._profiles(pa.array(texts), np.arange(len(texts)), DIMENSIONS)
+    assert len(multiplied) == len([" th", "the", "he "])
+
+
+def test_every_repeat_of_a_rare_trigram_counts():
+    texts = [f"the {ideographs(300 * number, 300) * repeats}" for number, repeats in enumerate([0, 1, 4, 5, 9])]
+    texts += ["", "ab" * 400, "12 !"]
+    profiles = language_id._profiles(pa.array(texts), np.arange(len(texts)), DIMENSIONS)
+    assert all((row == profile(text)).all() for row, text in zip(profiles, texts, strict=True))
+
+
 def test_odd_rows_ties_and_empty_tables(spark):
     tied = learn_prototypes(docs_frame(spark, [("b", prose(5)), ("a", prose(5))], EXAMPLES))
     predicted = identify_language(docs_frame(spark, ODD_ROWS), tied).collect()
