@@ -70,14 +70,15 @@ def connection_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def edge_endpoints(edges: DataFrame, attrs: DataFrame, how: str = "left") -> DataFrame:
+def edge_endpoints(edges: DataFrame, attrs: DataFrame, how: str = "left", *, isolate: bool = True) -> DataFrame:
     """Add each column of ``attrs``, a table keyed by ``node``, as ``src_<column>`` and ``dst_<column>``.
 
-    An end without a row gets nulls; with ``how="inner"`` its edge is dropped.
+    An end without a row gets nulls; with ``how="inner"`` its edge is dropped. ``isolate`` is as in
+    ``split_join``: it is needed if ``attrs`` or the result is aggregated by node.
     """
     names = [name for name in attrs.columns if name != "node"]
     joined = edges
     for end in ("src", "dst"):
         renamed = attrs.selectExpr(f"node AS {end}", *(f"`{name}` AS `{end}_{name}`" for name in names))
-        joined = split_join(joined, renamed, end, how)
+        joined = split_join(joined, renamed, end, how, isolate=isolate)
     return joined.select(*edges.columns, *(f"`{end}_{name}`" for end in ("src", "dst") for name in names))

@@ -35,7 +35,7 @@ def connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with the position and category of both its ends."""
-    return edges.edge_endpoints(graph_edges(spark, data_dir), Tables(spark, data_dir).attrs)
+    return edges.edge_endpoints(graph_edges(spark, data_dir), Tables(spark, data_dir).attrs, isolate=False)
 
 
 def approx_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:

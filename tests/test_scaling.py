@@ -12,10 +12,11 @@ from dagloom.operators.graph import blocks, paths, routes
 from dagloom.operators.graph.edges import graph_edges
 from dagloom.operators.references import scan_scripts, tokens_both_ways
 from dagloom.operators.skew import product_join, running_total, split_join
+from dagloom.plans import task_graph
 from dagloom.plans.lineage import assign_targets
 from dagloom.plans.workflows import validate_listed_workflows
 from dagloom.sources.tables import SCHEMAS, Tables
-from tests.support import assert_same_rows, frame, sample_tables
+from tests.support import add_file, assert_same_rows, frame, sample_tables, write_tables
 
 
 @pytest.fixture
@@ -77,6 +78,27 @@ def test_a_hot_key_is_split_even_next_to_an_aggregation(cluster_like, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_edge_ends_are_looked_up_without_shuffling_a_hash(cluster_like, tmp_path, plan_of):
+    pairs = [(1, 2), (1, 2), (2, 3), (4, 1), (1, 1), (None, 2), (2, None)]
+    attrs = [(1, 0.5, None, "a"), (2, 1.0, 2.0, None), (2, 3.0, 4.0, "b"), (None, 9.0, 9.0, "c")]
+    folder = write_tables(tmp_path, task_links=[(*pair, None) for pair in pairs], node_attrs=attrs)
+    ends = task_graph.edge_endpoints(cluster_like, folder)
+    one, twos, unknown = attrs[0][1:], [attrs[1][1:], attrs[2][1:]], (None, None, None)
+    expected = [(1, 2, *one, *two) for two in twos] + [(2, 3, *two, *unknown) for two in twos]
+    assert_same_rows(ends, [*expected, (4, 1, *unknown, *one)])
+    assert "_key_hash" not in plan_of(ends)
+
+
+def test_a_hub_is_split_at_either_end_of_its_edges(cluster_like, tmp_path, plan_of):
+    add_file(tmp_path, "node_attrs", [(0, 1.0, 2.0, "hub")])
+    for first in range(1, 9):
+        pairs = [pair for node in range(first, 20_001, 8) for pair in ((0, node), (node, 0))]
+        add_file(tmp_path, "task_links", [(*pair, None) for pair in pairs])
+    ends = task_graph.edge_endpoints(cluster_like, str(tmp_path))
+    assert len(ends.collect()) == 40_000
+    assert plan_of(ends).count("Join(skew=true)") == 2
+
+
 def largest_task_share(rows) -> float:
     return rows.groupBy(F.spark_partition_id()).count().selectExpr("max(count) / sum(count)").first()[0]
 
